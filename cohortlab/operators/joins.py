@@ -1,0 +1,17 @@
+"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 4096
+
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to the single ``lookup`` row of their ``key``, as an inner or left join.
+
+    The rows of a key are spread over tasks by a hash of ``spread_by``. A lookup row is copied only
+    to the salts its key really has, so a rare key costs one copy and a hot one at most ``SALTS``.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
