@@ -1,0 +1,65 @@
+"""Louvain's search for high modularity (Blondel et al., 2008) on the part of a graph that one task holds.
+
+Nodes are numbered from 0 and ``ends`` has two rows, the two nodes of each link. Strengths and their
+total are those of the whole graph, so every gain found here is a gain there.
+"""
+
+import numpy as np
+
+RESTARTS = 6
+
+
+def divide(ends: np.ndarray, weight: np.ndarray, strength: np.ndarray, total_strength: float) -> np.ndarray:
+    """For each node, the smallest node of its community, in the best of several searches."""
+
+    def quality(label: np.ndarray) -> float:
+        inside = weight[label[ends[0]] == label[ends[1]]].sum()
+        return 2 * inside - (np.bincount(label, strength) ** 2).sum() / total_strength
+
+    def search(seed: int) -> np.ndarray:
+        random, label = np.random.default_rng(seed), np.arange(len(strength))
+        # The second search starts from the first result and lets single nodes change sides.
+        for _ in range(2):
+            label = _search(ends, weight, strength / total_strength**0.5, label, random)
+        return label
+
+    return _connected_pieces(ends, max(map(search, range(RESTARTS)), key=quality))
+
+
+def _search(ends, weight, mass, start, random) -> np.ndarray:
+    """Move nodes while that gains, then contract the communities and search among those."""
+    moved = _move_nodes(ends, weight, mass, start.copy(), random)
+    communities, label = np.unique(_connected_pieces(ends, moved), return_inverse=True)
+    if len(communities) == len(mass):
+        return label
+    between = label[ends[0]] != label[ends[1]]
+    alone = np.arange(len(communities))
+    return _search(label[ends[:, between]], weight[between], np.bincount(label, mass), alone, random)[label]
+
+
+def _move_nodes(ends, weight, mass, label, random) -> np.ndarray:
+    order = np.argsort(ends.ravel(), kind="stable")
+    starts = np.searchsorted(ends.ravel()[order], np.arange(1, len(mass)))
+    neighbours, weights = np.split(ends[::-1].ravel()[order], starts), np.split(np.tile(weight, 2)[order], starts)
+    community_mass = np.bincount(label, mass, len(mass))
+    settled = False
+    while not settled:
+        settled = True
+        for node in random.permutation(len(mass)):
+            community_mass[label[node]] -= mass[node]
+            options, option_of = np.unique(np.append(label[neighbours[node]], label[node]), return_inverse=True)
+            gain = np.bincount(option_of, np.append(weights[node], 0.0)) - mass[node] * community_mass[options]
+            if gain.max() > gain[option_of[-1]] + 1e-9:
+                label[node], settled = options[gain.argmax()], False
+            community_mass[label[node]] += mass[node]
+    return label
+
+
+def _connected_pieces(ends: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Split communities that their own links do not hold together; name each by its smallest node."""
+    inner = ends[:, label[ends[0]] == label[ends[1]]]
+    smallest = np.arange(len(label))
+    while (smallest[inner[0]] != smallest[inner[1]]).any():
+        np.minimum.at(smallest, inner, smallest[inner[::-1]])
+        smallest = smallest[smallest]
+    return smallest

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.parsing import patient_of
 from cohortlab.operators.clinical import clean_forms, one_form_per_patient
-from cohortlab.operators.expression import expression_profiles
+from cohortlab.operators.expression import expression_profiles, usable_lines
 from cohortlab.operators.joins import salted_lookup
 
 
@@ -29,6 +29,11 @@ def link_samples(coded_forms: DataFrame, sample_map: DataFrame) -> DataFrame:
     )
 
 
+def measured_samples(samples: DataFrame, expression_raw: DataFrame) -> DataFrame:
+    """The samples whose file has a usable line. Only file names are shuffled."""
+    return samples.join(usable_lines(expression_raw).select("file").distinct().hint("merge"), "file")
+
+
 def sample_profiles(samples: DataFrame, expression_raw: DataFrame) -> DataFrame:
     """The expression profile of every linked file, next to its clinical columns."""
     return expression_profiles(expression_raw, details=samples.drop("pairings"))

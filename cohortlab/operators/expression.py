@@ -1,5 +1,7 @@
 """From raw expression lines to one value per gene file and gene."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +29,21 @@ def unusable_lines(expression_raw: DataFrame) -> DataFrame:
 
 
 def expression_profiles(
-    expression_raw: DataFrame, packing: Packing = LOWEST_PER_FILE, details: DataFrame | None = None
+    expression_raw: DataFrame,
+    packing: Packing = LOWEST_PER_FILE,
+    details: DataFrame | None = None,
+    gene_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """One profile per gene file. Of a gene's repeated measurements the smallest counts.
 
     Taking the smallest makes the result independent of the order and the number of repeats.
     With ``details`` only the files listed there are kept, and they gain its columns.
+    With ``gene_ids`` the lines of all other genes are dropped right after the scan.
     """
-    pieces = combine_locally(parse_lines(expression_raw), packing)
+    lines = parse_lines(expression_raw)
+    if gene_ids is not None:
+        lines = lines.where(F.col("gene_id").isin(*gene_ids))
+    pieces = combine_locally(lines, packing)
     return merge_pieces(pieces, packing, expression_raw.rdd.getNumPartitions(), details)
 
 

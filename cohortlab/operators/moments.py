@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.parsing import is_finite
 
+SCHEMA = "n bigint, positives double, mean double, squares double, products double, low double, high double"
 # A correlation this close to 1 or -1 differs from it by rounding error alone.
 PERFECT_CORRELATION = 1 - 1e-14
 
 
-def summarize(rows: DataFrame, keys: Sequence[str | Column], value: str = "expression") -> DataFrame:
-    """The moments of ``value`` and ``label`` for each group of rows."""
+def summarize(rows: DataFrame, keys: Sequence[str], value: str = "expression", *extra: Column) -> DataFrame:
+    """The moments of ``value`` and ``label`` for each group of rows, and any ``extra`` aggregates."""
     n = F.count("*")
     return rows.groupBy(*keys).agg(
         n.alias("n"),
@@ -28,6 +29,7 @@ def summarize(rows: DataFrame, keys: Sequence[str | Column], value: str = "expre
         (F.covar_pop(value, "label") * n).alias("products"),
         F.min(value).alias("low"),
         F.max(value).alias("high"),
+        *extra,
     )
 
 
@@ -56,6 +58,19 @@ def pool(moments: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     )
 
 
+def negated(moments: DataFrame) -> DataFrame:
+    """Moments that take their rows back out when pooled. ``low`` and ``high`` then remain as outer bounds."""
+    return moments.withColumns({name: -F.col(name) for name in ("n", "positives", "squares", "products")})
+
+
+def outlived_extremes() -> Column:
+    """Whether the rows left after a removal span only a small part of ``low`` to ``high``.
+
+    Values that still spanned it would have ``squares`` of at least half that range squared.
+    """
+    return varies() & ~(is_finite(F.col("squares")) & (F.col("squares") > 0.01 * (F.col("high") - F.col("low")) ** 2))
+
+
 def varies() -> Column:
     """Whether the values differ. Rounding can leave ``squares`` above zero when they do not."""
     return F.col("low") < F.col("high")

@@ -1,0 +1,113 @@
+"""Upserts into plain Parquet, at a cost that follows the batch rather than the table.
+
+Each version is one folder, and counts once Spark has marked it ``_SUCCESS``. A ``changes`` folder holds
+the new rows of the keys that a batch touched; a ``snapshot`` holds all rows. Readers take the last
+snapshot and let later changes replace it key by key. Committed folders are never rewritten, so a
+stop at any moment leaves the previous version whole, and committing a version twice changes nothing.
+Folders older than the last snapshot but one are no longer read and may be removed.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from cohortlab.sources import filesystem
+from cohortlab.sources.tables import local_table
+
+# From the first number of change folders on, they are folded into a snapshot once they outweigh the
+# last one, which keeps the total rewriting linear. At the second number they are folded in any case.
+COMPACTION_FOLDERS = (8, 256)
+# Up to this many keys of a lookup are handed to the Parquet scan, which then skips other row groups.
+MAX_PUSHED_KEYS = 256
+
+
+class _Folder(NamedTuple):
+    version: int
+    kind: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:012d}-{self.kind}"
+
+
+class KeyedTable:
+    """A table at ``path`` in which all rows of one non-null ``key`` are replaced together.
+
+    There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, *key: str):
+        self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+        self._fields = StructType.fromDDL(schema).fields
+
+    def next_version(self) -> int:
+        return max((folder.version + 1 for folder in self._committed()), default=0)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` a version."""
+        return self._resolve(self._live(before))
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the keys that occur in the materialised table ``keys`` only."""
+        folders = self._live(before)
+        rows = self._resolve(folders)
+        if not folders:
+            return rows
+        leading = [row[0] for row in keys.select(self.key[0]).distinct().take(MAX_PUSHED_KEYS + 1)]
+        if len(leading) <= MAX_PUSHED_KEYS:
+            rows = rows.where(F.col(self.key[0]).isin(leading))
+        return rows.join(keys, self.key, "left_semi").select(*rows.columns)
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make ``rows`` the rows of their keys as of ``version``, by default the next, and return them as stored."""
+        folder = self._commit(rows, "changes", version)
+        if self._needs_compaction(live := self._live()):
+            # Sorted by key, a snapshot lets a lookup skip nearly all of its pages.
+            clustered = self._resolve(live).hint("rebalance", *self.key).sortWithinPartitions(*self.key)
+            self._commit(clustered, "snapshot", live[-1].version)
+        return self._resolve([folder])
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table as of ``version``, by default the next, and return them as stored."""
+        return self._resolve([self._commit(rows, "snapshot", version)])
+
+    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> _Folder:
+        folder = _Folder(self.next_version() if version is None else version, kind)
+        path = f"{self.path}/{folder.name}"
+        if not filesystem.exists(self.spark, f"{path}/_SUCCESS"):
+            columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
+            writer = rows.select(*columns, F.lit(folder.version).cast("bigint").alias("_version")).write
+            writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        return folder
+
+    def _committed(self) -> list[_Folder]:
+        names = (marker.split("/")[0].split("-") for marker in filesystem.glob(self.spark, self.path, "*-*/_SUCCESS"))
+        return sorted(_Folder(int(version), kind) for version, kind in names)
+
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        """The last snapshot, if there is one, and the changes after it."""
+        folders = [folder for folder in self._committed() if before is None or folder.version < before]
+        return folders[max((place for place, folder in enumerate(folders) if folder.kind == "snapshot"), default=0) :]
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        paths = [filesystem.escape_glob(f"{self.path}/{folder.name}") for folder in folders]
+        return self.spark.read.schema(StructType([*self._fields, StructField("_version", LongType())])).parquet(*paths)
+
+    def _resolve(self, folders: list[_Folder]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], self.schema)
+        rows = self._scan(folders)
+        if len(folders) > 1:
+            later = self._scan(folders[1:]).select(*self.key, "_version").distinct()
+            same_key = [rows[name] == later[name] for name in self.key]
+            rows = rows.join(later, [*same_key, rows["_version"] < later["_version"]], "left_anti")
+        return rows.drop("_version")
+
+    def _needs_compaction(self, live: list[_Folder]) -> bool:
+        fewest, most = COMPACTION_FOLDERS
+        if len(live) <= fewest:
+            return False
+        base, *changes = (filesystem.size_in_bytes(self.spark, f"{self.path}/{folder.name}") for folder in live)
+        return len(changes) >= most or sum(changes) >= base

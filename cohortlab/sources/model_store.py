@@ -1,0 +1,39 @@
+"""A trained model on disk: gene list, scaling and weights together in one small Parquet table."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlab.models.linear import LinearModel, Scaling, weight_table
+from cohortlab.operators.matrix import complete_vectors
+from cohortlab.sources.filesystem import escape_glob
+from cohortlab.sources.tables import write_table
+
+
+class SavedModel(NamedTuple):
+    """``model`` is None if there was nothing to train on."""
+
+    gene_ids: list[int]
+    model: LinearModel | None
+
+    def score(self, assembled: DataFrame) -> DataFrame:
+        """``file``, ``patient_id`` and ``score`` of the assembled files that have all the model's genes."""
+        score = F.lit(None).cast("double") if self.model is None else self.model.score()
+        return complete_vectors(assembled).select("file", "patient_id", score.alias("score"))
+
+
+def save_model(spark: SparkSession, model: LinearModel | None, gene_ids: Sequence[int], path: str) -> None:
+    write_table(weight_table(spark, model, gene_ids).coalesce(1), path)
+
+
+def load_model(spark: SparkSession, path: str) -> SavedModel:
+    rows = sorted(spark.read.parquet(escape_glob(path)).collect(), key=lambda row: row.position)
+    if not rows:
+        return SavedModel([], None)
+    intercept, *features = rows
+    weights, centre, factor = np.array([(row.weight, row.centre, row.factor) for row in features]).T
+    gene_ids = [row.gene_id for row in features if row.gene_id is not None]
+    return SavedModel(gene_ids, LinearModel(Scaling(centre, factor), weights, intercept.weight))
