@@ -1,35 +1,32 @@
 """Choose genes jointly by recursive elimination with a linear SVM (Guyon et al., 2002)."""
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import as_lists, in_slices
 from cohortlab.models.classifiers import SVM_REGULARIZATION
+from cohortlab.models.margin_search import MarginSearch, run_searches
 from cohortlab.operators.panel import GenePanel
+from cohortlab.operators.profiles import keep_genes
 from cohortlab.operators.selection import SELECTED_GENES
 from cohortlab.sources.tables import local_table
-from cohortlab.workspace import cached
+from cohortlab.workspace import materialize
 
-DROPPED_SHARE = 0.4
+DROPPED_SHARE = 0.3
+# The fits only have to order the weights, which a looser objective than a final model's does as well.
+_TOLERANCE = 2e-3
+# The profiles are cut down to the genes in play whenever those have shrunk by this factor.
+_NARROWING_FACTOR = 5
 
 
-def _svm_weights(cohort: DataFrame, panel: GenePanel, regularization: float) -> np.ndarray:
-    """One weight per gene. A whole genome's Hessian would not fit a task, so this is Spark ML's solver."""
+def _fit(profiles: DataFrame, panel: GenePanel, search: MarginSearch) -> None:
+    def training_rows(batch: pa.RecordBatch, _) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(panel.standardized(batch), batch["label"].to_numpy())]
 
-    def standardize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, panel.rows_per_slice):
-            yield pa.record_batch({"label": batch["label"], "features": as_lists(panel.standardized(batch))})
-
-    vectors = cohort.mapInArrow(standardize, "label double, features array<double>")
-    svm = LinearSVC(regParam=regularization, fitIntercept=False, standardization=False, tol=1e-3)
-    with cached(vectors.withColumn("features", array_to_vector("features"))) as training:
-        return svm.fit(training).coefficients.toArray()
+    run_searches(profiles, {"svm": search}, training_rows, panel.rows_per_slice)
 
 
 def eliminate_genes(
@@ -41,18 +38,29 @@ def eliminate_genes(
     """The ``k`` genes that survive, with their ``weight`` in the last fit and their ``gene_rank`` by it.
 
     Each fit uses all files and the standardised genes still in play, a missing value counting as the
-    gene's mean. Then the ``dropped_share`` with the smallest weights leaves. Unlike a ranking by
-    correlation, this values a gene by what it adds to the others. A cohort of one class gives no rows.
+    gene's mean. Then the ``dropped_share`` with the smallest weights leaves, and the next fit starts
+    from the others' weights. Unlike a ranking by correlation, this values a gene by what it adds to
+    the rest. A cohort of one class gives no rows.
     """
-    survivors = []
-    with cached(cohort.select("label", "gene_id", "expression")) as profiles:
-        panel = GenePanel.of(profiles).varying()
-        if len(panel) and profiles.select("label").distinct().count() == 2:
-            while True:
-                weights = _svm_weights(profiles, panel, regularization)
-                ranking = np.argsort(-np.abs(weights), kind="stable")
-                if len(panel) <= k:
-                    break
-                panel = panel[np.sort(ranking[: max(k, math.floor(len(panel) * (1 - dropped_share)))])]
+    if not 0 < dropped_share <= 1:
+        raise ValueError("the dropped share must be above 0 and at most 1")
+    schema = "gene_id int, gene_rank int, weight double"
+    profiles = materialize(cohort.select("label", "gene_id", "expression"))
+    files, both_classes = profiles.agg(F.count("*"), F.min("label") < F.max("label")).first()
+    panel = GenePanel.of(profiles).varying()
+    if not (both_classes and len(panel)):
+        return local_table(cohort.sparkSession, [], schema)
+
+    stored_genes = len(panel)
+    search = MarginSearch(len(panel), np.full(2, 1 / files), regularization, hinge=True, tolerance=_TOLERANCE)
+    while True:
+        _fit(profiles, panel, search)
+        weights = search.coefficients[:-1]
+        ranking = np.argsort(-np.abs(weights).round(9), kind="stable")
+        if len(panel) <= k:
             survivors = [(panel.ids[place], rank, weights[place]) for rank, place in enumerate(ranking, start=1)]
-    return local_table(cohort.sparkSession, survivors, "gene_id int, gene_rank int, weight double")
+            return local_table(cohort.sparkSession, survivors, schema)
+        kept = np.sort(ranking[: max(k, math.floor(len(panel) * (1 - dropped_share)))])
+        panel, search = panel[kept], search.restricted_to(kept)
+        if stored_genes >= _NARROWING_FACTOR * len(panel):
+            profiles, stored_genes = materialize(keep_genes(profiles, panel.ids)), len(panel)

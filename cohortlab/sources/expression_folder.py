@@ -43,11 +43,12 @@ def read_expression_folder(spark: SparkSession, folder: str, suffix: str = GENE_
     lines = (
         reader.option("recursiveFileLookup", True)
         .csv(filesystem.escape_glob(folder))
-        .where(direct_child)
+        .where(direct_child & ~F.col("_metadata.file_name").contains(":"))
         .select(name.alias("file"), "gene_key", "normalized_count")
     )
-    hidden = filesystem.glob(spark, folder, f"[._]{pattern}")
-    return lines.unionByName(_read_hidden_files(spark, folder, hidden)) if hidden else lines
+    # Spark's scans skip names that start with a dot or an underscore, and fail on a colon.
+    unscanned = filesystem.children(spark, folder, "{[._],*:}" + pattern)
+    return lines.unionByName(_read_named_files(spark, folder, unscanned)) if unscanned else lines
 
 
 def write_expression_folder(expression_raw: DataFrame, folder: str) -> int:
@@ -121,17 +122,16 @@ def _open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 
 
-def _read_hidden_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """Read, in tasks, the gene files that Spark's scans skip because they start with ``.`` or ``_``."""
+def _read_named_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The data lines of the given files, opened by name in tasks."""
     uri = filesystem.absolute_uri(spark, folder)
 
     def read_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open_folder(uri)
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            if system.get_file_info(f"{root}/{name}").is_file:
-                with io.TextIOWrapper(system.open_input_file(f"{root}/{name}"), "utf-8", "replace") as text:
-                    for lines in itertools.batched(itertools.islice(text, 1, None), _LINES_PER_BATCH):
-                        yield pa.record_batch({"file": [name] * len(lines), "line": [x.rstrip("\n") for x in lines]})
+            with io.TextIOWrapper(system.open_input_file(f"{root}/{name}"), "utf-8", "replace") as text:
+                for lines in itertools.batched(itertools.islice(text, 1, None), _LINES_PER_BATCH):
+                    yield pa.record_batch({"file": [name] * len(lines), "line": [x.rstrip("\n") for x in lines]})
 
     return (
         local_table(spark, [(name,) for name in names], "file string")

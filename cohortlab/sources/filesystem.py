@@ -44,6 +44,13 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
 
+def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files directly in ``folder`` that match ``pattern``. Unlike ``glob``, any name is safe."""
+    system, location = _locate(spark, folder)
+    matches = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return [match.getPath().getName() for match in matches if match.isFile()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
