@@ -1,5 +1,7 @@
 """Numbers and identifiers in raw text. Whatever does not parse becomes null."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 # start of a sample barcode, the numeric id in a ``symbol|id`` gene key, and a decimal number.
 GENE_FILE_SUFFIX = "genes.normalized_results"
 PATIENT_ID_LENGTH = 12
-GENE_KEY_PATTERN = r"\A[^|]*+\|([0-9]++)(?:\||\z)"
+GENE_KEY_PATTERN = r"\A[^|]*\|0*(?<id>[0-9]{1,10})(?:\||\z)"
 NUMBER_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
@@ -27,6 +29,13 @@ def gene_id_of(gene_key: Column) -> Column:
     return F.regexp_extract(gene_key, GENE_KEY_PATTERN, 1).try_cast("int")
 
 
+def gene_ids_of(gene_keys: pa.Array) -> pa.Array:
+    """``gene_id_of`` inside a task. Every file repeats the same keys, so only the distinct ones are parsed."""
+    keys = gene_keys.dictionary_encode()
+    ids = pc.struct_field(pc.extract_regex(keys.dictionary, GENE_KEY_PATTERN), "id").cast(pa.int64())
+    return pc.if_else(pc.less(ids, 1 << 31), ids, None).cast(pa.int32()).take(keys.indices)
+
+
 def is_gene_file(file: Column) -> Column:
     """Whether the path names a gene file that lies directly in the expression folder."""
     return file.endswith(GENE_FILE_SUFFIX) & ~file.contains("/")

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from cohortlab.models.linear import LinearModel, Scaling, linear_score
 from cohortlab.operators import splits
 from cohortlab.operators.scatter import Scatter, scatter_by_part
+from cohortlab.operators.skew import spread
 from cohortlab.sources.tables import local_table
 from cohortlab.workspace import materialize
 
-# A pass should not start a task for fewer rows than the first number, nor give one more than the second.
-_ROWS_PER_TASK = (500, 200_000)
+# Vectors are far smaller than the profiles whose partitions they inherit, so a pass takes more per task.
+_ROWS_PER_TASK = 200_000
 
 
 class Fit(NamedTuple):
@@ -58,8 +59,7 @@ class Design:
             if others:
                 training[fit] = functools.reduce(Scatter.merge, others)
         count = sum(scatter.n for (split, _), scatter in by_fold.items() if split == 0)
-        most, fewest = (math.ceil(count / rows_per_task) for rows_per_task in _ROWS_PER_TASK)
-        tasks = max(1, fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_TASK))
         return cls(rows.coalesce(tasks), fits, training)
 
     @classmethod
@@ -74,7 +74,8 @@ class Design:
         if len(seeds) == 1:
             return cls.from_folds(splits.kfold_split(vectors, folds, seeds[0]), folds)
         fits = [Fit(split, fold) for split in range(len(seeds)) for fold in range(1, folds + 1)]
-        return cls.of(materialize(splits.repeated_kfold_split(vectors, seeds, folds)), fits)
+        # So many fits make a row costly, and Spark would size the tasks by bytes alone.
+        return cls.of(materialize(spread(splits.repeated_kfold_split(vectors, seeds, folds), "file")), fits)
 
     @classmethod
     def from_folds(cls, vectors: DataFrame, folds: int = splits.FOLDS) -> "Design":

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.parsing import gene_id_of, is_finite, is_gene_file
 from cohortlab.operators.clinical import clean_forms
 from cohortlab.operators.cohort import with_patient_id
-from cohortlab.operators.joins import salted_lookup
+from cohortlab.operators.skew import salted_lookup
 from cohortlab.operators.ordering import range_bucket, with_row_numbers
 from cohortlab.operators.profiles import Packing, combine_locally, merge_pieces
 

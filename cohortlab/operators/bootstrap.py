@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import as_lists
 from cohortlab.operators.roc import RUN, area_under_curve, score_counts
+from cohortlab.operators.skew import spread
 from cohortlab.workspace import materialize
 
 RESAMPLES = 200
@@ -81,10 +82,8 @@ def resampled_aucs(
             "positives array<bigint>, negatives array<bigint>, lower_negatives array<bigint>",
         )
     )
-    # The work per row is large, so the number of tasks is fixed rather than fitted to the bytes.
-    tasks = int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        counts.repartition(tasks, *group, "bucket")
+        spread(counts, *group, "bucket")
         .groupBy(*group, "bucket")
         .cogroup(allotments.groupBy(*group, "bucket"))
         .applyInArrow(redraw_bucket, f"{group_schema}, pairs double, resample int, wins double")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlab.functions.parsing import patient_of
 from cohortlab.operators.clinical import clean_forms, one_form_per_patient
 from cohortlab.operators.expression import expression_profiles, usable_lines
-from cohortlab.operators.joins import salted_lookup
+from cohortlab.operators.skew import salted_lookup
 
 
 def with_patient_id(sample_map: DataFrame) -> DataFrame:

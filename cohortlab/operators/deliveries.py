@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import array_literal
 from cohortlab.operators import moments
-from cohortlab.operators.expression import parse_lines
+from cohortlab.operators.expression import line_pieces
 from cohortlab.operators.profiles import Packing, combine_locally, merge_pieces, unpack
 from cohortlab.operators.selection import SELECTED_GENES, correlations_of, strongest
 
@@ -18,7 +18,7 @@ _PER_MONTH = Packing(keys=("file", "month"))
 
 def delivered_pieces(expression_raw: DataFrame, file_deliveries: DataFrame) -> DataFrame:
     """The usable lines of listed deliveries, packed by file and delivery, with their ``received_at``."""
-    pieces = combine_locally(parse_lines(expression_raw), _PER_DELIVERY)
+    pieces = line_pieces(expression_raw, _PER_DELIVERY)
     arrivals = file_deliveries.select("delivery_id", "received_at")
     return pieces.join(arrivals.hint("merge"), "delivery_id")
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.parsing import gene_id_of, is_gene_file
+from cohortlab.functions.parsing import GENE_FILE_SUFFIX, gene_id_of, is_gene_file
 from cohortlab.functions.recoding import expression_level
-from cohortlab.operators.profiles import LOWEST_PER_FILE, Packing, combine_locally, merge_pieces, unpack
+from cohortlab.operators.profiles import LOWEST_PER_FILE, Packing, combine_locally, keep_genes, merge_pieces, unpack
 
 
 def parse_lines(expression_raw: DataFrame) -> DataFrame:
@@ -28,6 +28,16 @@ def unusable_lines(expression_raw: DataFrame) -> DataFrame:
     return parse_lines(expression_raw).select(*expression_raw.columns, reason.alias("reason")).dropna(subset="reason")
 
 
+def line_pieces(expression_raw: DataFrame, packing: Packing = LOWEST_PER_FILE) -> DataFrame:
+    """The usable lines of gene files, packed by the tasks that read them.
+
+    The name's ending is tested in the scan, and the whole rule once per piece instead of once per line.
+    """
+    candidates = expression_raw.where(F.col("file").endswith(GENE_FILE_SUFFIX))
+    lines = candidates.withColumn("expression", expression_level(F.col("normalized_count")))
+    return combine_locally(lines, packing).where(is_gene_file(F.col("file")))
+
+
 def expression_profiles(
     expression_raw: DataFrame,
     packing: Packing = LOWEST_PER_FILE,
@@ -38,12 +48,11 @@ def expression_profiles(
 
     Taking the smallest makes the result independent of the order and the number of repeats.
     With ``details`` only the files listed there are kept, and they gain its columns.
-    With ``gene_ids`` the lines of all other genes are dropped right after the scan.
+    With ``gene_ids`` all other genes are dropped before the shuffle.
     """
-    lines = parse_lines(expression_raw)
+    pieces = line_pieces(expression_raw, packing)
     if gene_ids is not None:
-        lines = lines.where(F.col("gene_id").isin(*gene_ids))
-    pieces = combine_locally(lines, packing)
+        pieces = keep_genes(pieces, gene_ids, packing).where(F.size("gene_id") > 0)
     return merge_pieces(pieces, packing, expression_raw.rdd.getNumPartitions(), details)
 
 

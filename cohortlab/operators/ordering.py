@@ -44,7 +44,8 @@ def range_bucket(
         return F.when(reached, passed + step).otherwise(passed)
 
     steps = [1 << bit for bit in reversed(range(max(count, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+    # Known to be non-null, the search is not repeated in a filter ahead of a join on the bucket.
+    return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), bisect), F.lit(0))
 
 
 def _earlier_buckets(group: Sequence[str]) -> Window:

@@ -15,11 +15,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from cohortlab.functions.arrays import flat_values, row_of_values
+from cohortlab.functions.parsing import gene_ids_of
 
 # A task combines this many values at a time, which bounds its memory.
 VALUES_PER_CHUNK = 1 << 19
@@ -49,13 +51,21 @@ LOWEST_PER_FILE = Packing()
 
 
 def combine_locally(rows: DataFrame, packing: Packing = LOWEST_PER_FILE) -> DataFrame:
-    """Reduce lines, or pieces, to fewer pieces within each task. Rows with a null are left out."""
+    """Reduce lines, or pieces, to fewer pieces within each task. Rows with a null are left out.
+
+    Lines may name their gene by its ``gene_key`` instead of a ``gene_id``.
+    """
+    by_key = "gene_id" not in rows.columns
 
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batch.drop_null() for batch in batches):
-            yield _reduce(chunk, packing)
+        for chunk in _chunks(batches):
+            if by_key:
+                chunk = chunk.set_column(len(packing.keys), "gene_id", gene_ids_of(chunk["gene_id"]))
+            if (complete := chunk.drop_null()).num_rows:
+                yield _reduce(complete, packing)
 
-    rows = rows.select(*packing.keys, *packing.arrays)
+    genes = F.col("gene_key" if by_key else "gene_id").alias("gene_id")
+    rows = rows.select(*packing.keys, genes, *packing.measures)
     return rows.mapInArrow(combine, _piece_schema(rows.schema, packing))
 
 
@@ -86,21 +96,27 @@ def unpack(profiles: DataFrame, packing: Packing = LOWEST_PER_FILE) -> DataFrame
     return profiles.select(*others, F.inline(F.arrays_zip(*packing.arrays))).select(*profiles.columns)
 
 
-def keep_genes(profiles: DataFrame, gene_ids: Sequence[int]) -> DataFrame:
+def keep_genes(profiles: DataFrame, gene_ids: Iterable[int], packing: Packing = LOWEST_PER_FILE) -> DataFrame:
     """Cut every profile down to the given genes. This is a semi-join without a shuffle."""
-    wanted = ", ".join(str(int(gene_id)) for gene_id in gene_ids) or "NULL"
+    wanted = np.fromiter(gene_ids, np.int32)
 
-    def kept(array: str) -> Column:
-        return F.expr(f"filter({array}, (entry, place) -> gene_id[place] IN ({wanted}))")
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = pc.is_in(batch["gene_id"].flatten(), pa.array(wanted)).to_numpy(zero_copy_only=False)
+            offsets = np.searchsorted(row_of_values(batch["gene_id"])[kept], np.arange(batch.num_rows + 1))
+            arrays = {name: pa.ListArray.from_arrays(offsets, flat_values(batch[name])[kept]) for name in packing.arrays}
+            yield pa.record_batch({name: batch[name] for name in batch.schema.names} | arrays)
 
-    return profiles.withColumns({array: kept(array) for array in LOWEST_PER_FILE.arrays})
+    return profiles.mapInArrow(cut, _piece_schema(profiles.schema, packing))
 
 
 def _piece_schema(schema: StructType, packing: Packing) -> StructType:
     def piece_type(column: StructField):
-        if column.name not in packing.arrays:
-            return column.dataType
-        return ArrayType(getattr(column.dataType, "elementType", column.dataType))
+        if column.name == "gene_id":
+            return ArrayType(IntegerType())
+        if column.name in packing.measures:
+            return ArrayType(getattr(column.dataType, "elementType", column.dataType))
+        return column.dataType
 
     return StructType([StructField(column.name, piece_type(column)) for column in schema])
 

@@ -41,7 +41,7 @@ def tree_reduce[Summary](
         return merged(map(summarize, in_slices(batches, rows_per_slice)))
 
     def merge_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(pickle.loads(summary.as_py()) for batch in batches for summary in batch["summary"])
+        return merged(pickle.loads(summary.as_buffer()) for batch in batches for summary in batch["summary"])
 
     summaries = rows.mapInArrow(summarize_partition, "summary binary")
     tasks = rows.rdd.getNumPartitions()
@@ -49,5 +49,5 @@ def tree_reduce[Summary](
         tasks = math.ceil(tasks / FAN_IN)
         regrouped = summaries.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
         summaries = regrouped.mapInArrow(merge_partition, "summary binary")
-    last = [pickle.loads(row.summary) for row in summaries.collect()]
+    last = [pickle.loads(summary.as_buffer()) for summary in summaries.toArrow()["summary"]]
     return functools.reduce(merge, last) if last else None

@@ -32,10 +32,9 @@ def usable(predictions: DataFrame) -> DataFrame:
 def score_counts(predictions: DataFrame, group: Sequence[str]) -> DataFrame:
     """``positives`` and ``negatives`` per distinct score, and the score's order-preserving ``bucket``."""
     rows = usable(predictions)
-    counts = rows.groupBy(*group, "score").agg(
+    return rows.groupBy(*group, range_bucket(rows, ["score"], group).alias("bucket"), "score").agg(
         F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
     )
-    return counts.withColumn("bucket", range_bucket(rows, ["score"], group))
 
 
 def _thresholds(predictions: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from cohortlab.functions.arrays import flat_values
 from cohortlab.functions.pair_moments import correlation_of, crosswise_moments
 from cohortlab.functions.parsing import is_gene_file
 from cohortlab.operators.expression import expression_profiles
-from cohortlab.operators.joins import salted_lookup
+from cohortlab.operators.skew import salted_lookup
 from cohortlab.operators.panel import dense_rows
 from cohortlab.workspace import materialize
 

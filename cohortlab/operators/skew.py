@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Keep tasks evenly loaded when one key holds many of the rows, or when rows are costly for their size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,3 +15,8 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str,
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all shuffle partitions, which Spark then does not merge however few bytes they hold."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

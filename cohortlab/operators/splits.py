@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.operators.joins import salted_lookup
+from cohortlab.operators.skew import salted_lookup
 from cohortlab.operators.ordering import with_row_numbers
 from cohortlab.workspace import materialize
 

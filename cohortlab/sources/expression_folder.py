@@ -25,6 +25,8 @@ _HEADER = b"gene_key\tnormalized_count\n"
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 4095
 _LINES_PER_BATCH = 10_000
+# The CSV parser allocates its buffer anew for each file, by default far more than such a file holds.
+_PARSER_BUFFER = 4096
 
 
 def read_expression_folder(spark: SparkSession, folder: str, suffix: str = GENE_FILE_SUFFIX) -> DataFrame:
@@ -39,11 +41,12 @@ def read_expression_folder(spark: SparkSession, folder: str, suffix: str = GENE_
     # applied to the listing, so the files in them are never opened.
     depth = urlsplit(filesystem.absolute_uri(spark, folder)).path.count("/") + 1
     direct_child = F.col("_metadata.file_path").rlike(rf"\A[^:]+:(?://[^/]*+)?+(?:/[^/]+){{{depth}}}\z")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    encoded = F.col("_metadata.file_name")
+    name = F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
     lines = (
-        reader.option("recursiveFileLookup", True)
+        reader.options(recursiveFileLookup=True, inputBufferSize=_PARSER_BUFFER)
         .csv(filesystem.escape_glob(folder))
-        .where(direct_child & ~F.col("_metadata.file_name").contains(":"))
+        .where(direct_child & ~encoded.contains(":"))
         .select(name.alias("file"), "gene_key", "normalized_count")
     )
     # Spark's scans skip names that start with a dot or an underscore, and fail on a colon.

@@ -7,10 +7,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlab.sources.tables import SCHEMAS, STUDY_FIELDS
+from cohortlab.operators.clinical import CLINICAL_FACTORS
+from cohortlab.sources.tables import SCHEMAS, STUDY_FIELDS, local_table
 
 NAN, INF = float("nan"), float("inf")
 ENDING = ".genes.normalized_results"
@@ -224,6 +227,22 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
 
 
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def profiles_of(spark: SparkSession, values: np.ndarray, labels=None, gene_ids=None) -> DataFrame:
+    """A cohort with one file per row of ``values``, in which NaN is a missing gene, and constant clinical factors."""
+    ids = np.arange(values.shape[1]) if gene_ids is None else np.array(gene_ids)
+    labels = np.zeros(len(values)) if labels is None else labels
+    rows = [
+        (f"f{at:05d}", f"p{at}", float(label), ids[~np.isnan(row)].tolist(), row[~np.isnan(row)].tolist())
+        for at, (row, label) in enumerate(zip(values.astype(float), labels))
+    ]
+    schema = "file string, patient_id string, label double, gene_id array<int>, expression array<double>"
+    return local_table(spark, rows, schema).withColumns(dict.fromkeys(CLINICAL_FACTORS, F.lit(0.0)))
+
+
 def write_tables(tables: dict, folder: Path) -> Path:
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
