@@ -3,15 +3,16 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from cohortlab.operators.selection import SELECTED_GENES
 from cohortlab.operators.splits import FOLDS, SEED
-from cohortlab.plans.cross_validation import run_cross_validation
+from cohortlab.plans.cross_validation import STUDY_EXPERIMENTS, Experiment, run_cross_validation
 from cohortlab.plans.evaluation import evaluate_predictions
-from cohortlab.plans.study import read_text_cohort, run_study
+from cohortlab.plans.study import check_paths, read_text_cohort, run_study
 from cohortlab.queries.catalogue import QUERIES
 from cohortlab.session import build_session
 
@@ -26,6 +27,7 @@ _STUDY_OUTPUTS = {
     "positive_network": "GDF file for the genes that rise with metastasis",
     "negative_network": "GDF file for the genes that fall with metastasis",
 }
+_EXPERIMENT_FORMAT = "a model with its seeds, such as regression:1-8 or svm=10:1-5"
 _SHOWN_ROWS = 100
 
 
@@ -33,8 +35,19 @@ def _study(spark: SparkSession, **options) -> None:
     run_study(spark, **options)
 
 
-def _cross_validate(spark: SparkSession, output: str, folds: int, genes: int, **inputs: str) -> None:
-    runs = run_cross_validation(read_text_cohort(spark, **inputs), output, folds=folds, genes=genes)
+def _experiment(text: str) -> Experiment:
+    parts = re.fullmatch(r"(?:regression|svm=([0-9]*\.?[0-9]+)):([0-9]+)(?:-([0-9]+))?", text)
+    seeds = range(int(parts[2]), int(parts[3] or parts[2]) + 1) if parts else ()
+    if not seeds:
+        raise argparse.ArgumentTypeError(f"expected {_EXPERIMENT_FORMAT}, not {text!r}")
+    return Experiment(seeds, parts[1] and float(parts[1]))
+
+
+def _cross_validate(
+    spark: SparkSession, output: str, experiments: list[Experiment] | None, folds: int, genes: int, **inputs: str
+) -> None:
+    check_paths(spark, inputs, outputs={})
+    runs = run_cross_validation(read_text_cohort(spark, **inputs), output, experiments or STUDY_EXPERIMENTS, folds, genes)
     runs.orderBy("model", "setting", "seed").show(_SHOWN_ROWS)
 
 
@@ -63,9 +76,13 @@ def _parser() -> argparse.ArgumentParser:
 
     study = command("study", _study, "run the whole study from its text inputs", _TEXT_INPUTS | _STUDY_OUTPUTS)
     study.add_argument("--seed", type=int, default=SEED, help="seed of the holdout split")
+    study.add_argument("--incomplete-report", metavar="PATH", help="table for the files that lack a selected gene")
     output = {"output": "folder for the fold predictions and the run list"}
     repeated = command("cross-validate", _cross_validate, "repeat cross-validation", _TEXT_INPUTS | output)
     repeated.add_argument("--folds", type=int, default=FOLDS, help="number of folds")
+    repeated.add_argument(
+        "--experiment", dest="experiments", type=_experiment, action="append", metavar="RUNS", help=_EXPERIMENT_FORMAT
+    )
     for selecting in (study, repeated):
         selecting.add_argument("--genes", type=int, default=SELECTED_GENES, help="number of genes to select")
 

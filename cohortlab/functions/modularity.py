@@ -23,6 +23,10 @@ def divide(ends: np.ndarray, weight: np.ndarray, strength: np.ndarray, total_str
             label = _search(ends, weight, strength / total_strength**0.5, label, random)
         return label
 
+    # In a piece this light, even the weakest link outweighs all that a cut could gain.
+    whole_pieces = _connected_pieces(ends, np.zeros(len(strength), int))
+    if np.bincount(whole_pieces, strength).max() ** 2 <= 4 * total_strength * weight.min():
+        return whole_pieces
     return _connected_pieces(ends, max(map(search, range(RESTARTS)), key=quality))
 
 

@@ -13,7 +13,8 @@ from cohortlab.sources.tables import local_table
 
 
 def _centred_products(centre: Column, factor: Column) -> Column:
-    return F.transform("features", lambda value, place: (value - F.get(centre, place)) * F.get(factor, place) + 0.0)
+    deviations = F.zip_with("features", centre, lambda value, mean: value - mean)
+    return F.zip_with(deviations, factor, lambda deviation, scale: deviation * scale + 0.0)
 
 
 def linear_score(centre: Column, slope: Column, intercept: Column) -> Column:

@@ -52,7 +52,8 @@ def find_subtypes(
     if everything is not None:
         scaling = Scaling(everything.mean, everything.inverse_deviation())
         points = materialize(vectors.select("file", "label", scaling.scaled_features().alias("features")))
-        centres = _best_centres(points, subtypes, restarts, seed)
+        all_equal = not scaling.factor.any()
+        centres = [np.zeros_like(scaling.centre)] if all_equal else _best_centres(points, subtypes, restarts, seed)
     while centres:
         with_label = F.array_append("features", F.col("label"))
         clusters = scatter_by_part(_assign(points, centres), with_label, F.array("centre"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cohortlab.functions.parsing import gene_id_of, is_finite, is_gene_file
 from cohortlab.operators.clinical import clean_forms
 from cohortlab.operators.cohort import with_patient_id
-from cohortlab.operators.skew import salted_lookup
+from cohortlab.operators.deliveries import ARRIVAL_ORDER
 from cohortlab.operators.ordering import range_bucket, with_row_numbers
 from cohortlab.operators.profiles import Packing, combine_locally, merge_pieces
+from cohortlab.operators.skew import salted_lookup
 
 # Real gene ids are not negative, so unusable lines can be counted in a profile under these.
 _BAD_KEY = -1
@@ -93,9 +94,8 @@ def audit_linkage(clinical_raw: DataFrame, sample_map: DataFrame, expression_raw
 
 def reconcile_deliveries(file_deliveries: DataFrame, expression_raw: DataFrame) -> DataFrame:
     """Each delivery's lines against the announced number, and its place among its file's arrivals."""
-    arrival = ["received_at", "delivery_id"]
-    listed = file_deliveries.select("file", "declared_lines", *arrival)
-    numbered = with_row_numbers(listed, ["file"], arrival, range_bucket(listed, arrival))
+    listed = file_deliveries.select("file", "declared_lines", *ARRIVAL_ORDER)
+    numbered = with_row_numbers(listed, ["file"], ARRIVAL_ORDER, range_bucket(listed, ARRIVAL_ORDER))
     counted = expression_raw.groupBy("delivery_id").agg(F.count("*").alias("lines"))
     lines, declared = F.col("lines"), F.col("declared_lines")
     status = (

@@ -13,19 +13,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import as_lists
-from cohortlab.operators.roc import RUN, area_under_curve, score_counts
+from cohortlab.operators.roc import RUN, score_counts
 from cohortlab.operators.skew import spread
 from cohortlab.workspace import materialize
 
 RESAMPLES = 200
 
+_CLASSES = ("positives", "negatives")
+_ALLOTMENT_SCHEMA = (
+    "bucket int, stream bigint, pairs double, "
+    "positives array<bigint>, negatives array<bigint>, lower_negatives array<bigint>"
+)
 
-def _generator(seed: int, stream: pa.Scalar, *more: int) -> np.random.Generator:
-    return np.random.default_rng([seed, stream.as_py() % (1 << 64), *more])
 
+def _allot(random: np.random.Generator, sizes: np.ndarray, resamples: int) -> np.ndarray:
+    """For each bucket, its own rows of a class and then the draws that fall in it in each resample."""
+    return np.c_[sizes, random.multinomial(sizes.sum(), sizes / max(sizes.sum(), 1), resamples).T]
 
-def _redraw(random: np.random.Generator, draws: int, counts: np.ndarray) -> np.ndarray:
-    return random.multinomial(draws, counts / counts.sum()) if draws else np.zeros_like(counts)
+
+def _stretches(scores: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Class counts in score order, with neighbouring scores of one and the same class taken together."""
+    positives, negatives = (counts.to_numpy() for counts in scores.sort_by("score").select(_CLASSES).columns)
+    only_class = np.sign(positives) - np.sign(negatives)
+    starts = np.flatnonzero(np.r_[True, only_class[1:] * only_class[:-1] != 1])
+    return np.add.reduceat(positives, starts), np.add.reduceat(negatives, starts)
+
+
+def _wins(random: np.random.Generator, scores: pa.Table, allotment: dict) -> list[float]:
+    """The pairs that a bucket's positives win, in the rows themselves and then in each resample."""
+
+    def redraw(draws: int, counts: np.ndarray) -> np.ndarray:
+        return random.multinomial(draws, counts / max(counts.sum(), 1))
+
+    positives, negatives = _stretches(scores)
+    wins = []
+    for resample, lower in enumerate(allotment["lower_negatives"]):
+        drawn_positives = redraw(allotment["positives"][resample], positives) if resample else positives
+        drawn_negatives = redraw(allotment["negatives"][resample], negatives) if resample else negatives
+        wins.append(drawn_positives @ (lower + np.cumsum(drawn_negatives) - drawn_negatives / 2))
+    return wins
 
 
 def resampled_aucs(
@@ -33,68 +59,56 @@ def resampled_aucs(
 ) -> DataFrame:
     """The ``auc`` of each ``resample`` of each group that has two or more rows of both classes.
 
-    The draws depend on the rows and the seed alone, not on their order or partitioning.
+    Resample 0 is the group's own rows. The draws of the others depend on the rows and the seed alone,
+    not on their order or partitioning.
     """
-    group = list(group)
-    group_schema = predictions.select(*group).schema.toDDL()
+    group_fields = [f"{name} {data_type}" for name, data_type in predictions.select(*group).dtypes]
     counts = materialize(score_counts(predictions, group))
 
     def allot_draws(buckets: pa.Table) -> pa.Table:
         buckets = buckets.sort_by("bucket")
-        random = _generator(seed, buckets["stream"][0])
-        classes = [buckets[name].to_numpy() for name in ("positives", "negatives")]
-        positives, negatives = (random.multinomial(c.sum(), c / max(c.sum(), 1), resamples).T for c in classes)
-        allotted = pa.table(
+        random = np.random.default_rng([seed, buckets["stream"][0].as_py()])
+        positives, negatives = (_allot(random, buckets[name].to_numpy(), resamples) for name in _CLASSES)
+        class_sizes = float(positives[:, 0].sum()), float(negatives[:, 0].sum())
+        allotments = pa.table(
             {
                 **{name: buckets[name] for name in (*group, "bucket", "stream")},
-                "pairs": np.full(len(buckets), float(classes[0].sum()) * float(classes[1].sum())),
+                "pairs": np.full(len(buckets), np.prod(class_sizes)),
                 "positives": as_lists(positives),
                 "negatives": as_lists(negatives),
                 "lower_negatives": as_lists(np.cumsum(negatives, axis=0) - negatives),
             }
         )
-        return allotted if min(c.sum() for c in classes) >= 2 else allotted.slice(0, 0)
+        return allotments if min(class_sizes) >= 2 else allotments.slice(0, 0)
 
     def redraw_bucket(scores: pa.Table, allotted: pa.Table) -> pa.Table:
-        shares = []
-        for plan in allotted.to_pylist():
-            random = _generator(seed, allotted["stream"][0], plan["bucket"] + 1)
-            ordered = scores.sort_by("score")
-            positives, negatives = ordered["positives"].to_numpy(), ordered["negatives"].to_numpy()
-            for resample in range(resamples):
-                drawn_positives = _redraw(random, plan["positives"][resample], positives)
-                drawn_negatives = _redraw(random, plan["negatives"][resample], negatives)
-                beaten = plan["lower_negatives"][resample] + np.cumsum(drawn_negatives) - drawn_negatives / 2
-                shares.append(drawn_positives @ beaten)
-        repeated = allotted.select([*group, "pairs"]).take(np.zeros(len(shares), int))
-        return repeated.append_column("resample", pa.array(range(1, len(shares) + 1), pa.int32())).append_column(
-            "wins", pa.array(shares, pa.float64())
-        )
+        wins = []
+        for allotment in allotted.to_pylist():
+            wins += _wins(np.random.default_rng([seed, allotment["stream"], allotment["bucket"] + 1]), scores, allotment)
+        keys = allotted.select([*group, "pairs"]).take(np.zeros(len(wins), int))
+        numbered = keys.append_column("resample", pa.array(range(len(wins)), pa.int32()))
+        return numbered.append_column("wins", pa.array(wins, pa.float64()))
 
     allotments = (
         counts.groupBy(*group, "bucket")
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-        .withColumn("stream", F.xxhash64(*group))
+        .agg(*(F.sum(name).alias(name) for name in _CLASSES))
+        .withColumn("stream", F.shiftrightunsigned(F.xxhash64(F.lit(0), *group), 1))
         .groupBy(*group)
-        .applyInArrow(
-            allot_draws,
-            f"{group_schema}, bucket int, stream bigint, pairs double, "
-            "positives array<bigint>, negatives array<bigint>, lower_negatives array<bigint>",
-        )
+        .applyInArrow(allot_draws, ", ".join([*group_fields, _ALLOTMENT_SCHEMA]))
     )
     return (
         spread(counts, *group, "bucket")
         .groupBy(*group, "bucket")
         .cogroup(allotments.groupBy(*group, "bucket"))
-        .applyInArrow(redraw_bucket, f"{group_schema}, pairs double, resample int, wins double")
+        .applyInArrow(redraw_bucket, ", ".join([*group_fields, "pairs double, resample int, wins double"]))
         .groupBy(*group, "resample")
         .agg((F.sum("wins") / F.max("pairs")).alias("auc"))
     )
 
 
-def percentile_interval(predictions: DataFrame, resampled: DataFrame, group: Sequence[str] = RUN) -> DataFrame:
-    """The exact ``auc`` between the 2.5% and 97.5% quantiles of its ``resampled_aucs``."""
-    limits = resampled.groupBy(*group).agg(
-        F.percentile("auc", 0.025).alias("low"), F.percentile("auc", 0.975).alias("high")
+def percentile_interval(resampled: DataFrame, group: Sequence[str] = RUN) -> DataFrame:
+    """From ``resampled_aucs``: the exact ``auc`` and the 2.5% and 97.5% quantiles of the redrawn ones."""
+    own, redrawn = (F.when(chosen, F.col("auc")) for chosen in (F.col("resample") == 0, F.col("resample") > 0))
+    return resampled.groupBy(*group).agg(
+        F.max(own).alias("auc"), F.percentile(redrawn, 0.025).alias("low"), F.percentile(redrawn, 0.975).alias("high")
     )
-    return area_under_curve(predictions, group).join(limits, list(group)).select(*group, "auc", "low", "high")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.modularity import divide
 from cohortlab.operators.graph import degrees, module_ids, with_end_values, with_group_size
+from cohortlab.operators.skew import spread
 from cohortlab.workspace import materialize_table
 
 EDGES_PER_TASK = 500_000
@@ -32,12 +33,9 @@ def _divide_parts(nodes: DataFrame, links: DataFrame, total_strength: float) ->
         smallest_member = divide(ends, part["weight"].to_numpy(), strength, total_strength)
         return pa.table({"gene_id": genes, "community": genes[smallest_member]})
 
-    found = (
-        with_end_values(links, nodes)
-        .where(F.col("part_a") == F.col("part_b"))
-        .groupBy("module_id_a", "part_a")
-        .applyInArrow(divide_part, "gene_id int, community int")
-    )
+    inner_links = with_end_values(links, nodes).where(F.col("part_a") == F.col("part_b"))
+    by_part = spread(inner_links, "module_id_a", "part_a").groupBy("module_id_a", "part_a")
+    found = by_part.applyInArrow(divide_part, "gene_id int, community int").hint("shuffle_hash")
     return nodes.join(found, "gene_id", "left").withColumn("community", F.coalesce("community", "gene_id"))
 
 

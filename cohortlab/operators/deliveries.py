@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from cohortlab.functions.arrays import array_literal
 from cohortlab.operators import moments
 from cohortlab.operators.expression import line_pieces
-from cohortlab.operators.profiles import Packing, combine_locally, merge_pieces, unpack
+from cohortlab.operators.profiles import Packing, combine_locally, merge_pieces, merge_within_partitions, unpack
 from cohortlab.operators.selection import SELECTED_GENES, correlations_of, strongest
 
+ARRIVAL_ORDER = ("received_at", "delivery_id")
 UNKNOWN_LAB = "unknown"
 LATE_AFTER_HOURS = 48
 
@@ -19,13 +20,12 @@ _PER_MONTH = Packing(keys=("file", "month"))
 def delivered_pieces(expression_raw: DataFrame, file_deliveries: DataFrame) -> DataFrame:
     """The usable lines of listed deliveries, packed by file and delivery, with their ``received_at``."""
     pieces = line_pieces(expression_raw, _PER_DELIVERY)
-    arrivals = file_deliveries.select("delivery_id", "received_at")
-    return pieces.join(arrivals.hint("merge"), "delivery_id")
+    return pieces.join(file_deliveries.select("delivery_id", "received_at"), "delivery_id")
 
 
 def latest_deliveries(pieces: DataFrame) -> DataFrame:
     """For each file, the ``received_at`` and ``delivery_id`` of the last delivery among the rows."""
-    latest = F.max(F.struct("received_at", "delivery_id")).alias("latest")
+    latest = F.max(F.struct(*ARRIVAL_ORDER)).alias("latest")
     return pieces.groupBy("file").agg(latest).select("file", "latest.*")
 
 
@@ -49,7 +49,8 @@ def _profile_history(pieces: DataFrame, labels: DataFrame, input_tasks: int) ->
         .withColumn("until", F.get("months", F.col("place") + 1))
         .drop("months", "place")
     )
-    return merge_pieces(lent, _PER_MONTH)
+    # The window has already brought each file's rows together.
+    return merge_within_partitions(lent, _PER_MONTH)
 
 
 def top_genes_by_month(

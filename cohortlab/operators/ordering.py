@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 KEYS_PER_BUCKET = 1 << 15
 MAX_BUCKETS = 1 << 16
@@ -25,23 +26,16 @@ def range_bucket(
     buckets therefore hold ``keys_per_bucket`` combinations on average whatever the distribution, and
     are the same for any partitioning of the rows. Beyond ``MAX_BUCKETS`` they grow evenly.
     """
+    key = F.struct(*order) if len(order) > 1 else F.col(order[0])
     draw = F.xxhash64(*group, *order)
     threshold = -(1 << 63) + ((1 << 64) - 1) // (keys_per_bucket or KEYS_PER_BUCKET)
-    count, boundaries_json = (
-        rows.where(draw <= threshold)
-        .select(draw.alias("_draw"), *order)
-        .distinct()
-        .orderBy("_draw", *order)
-        .limit(MAX_BUCKETS - 1)
-        .agg(F.count("*"), F.to_json(F.collect_list(F.struct(*order))))
-        .first()
-    )
-    key_type = rows.select(*order).schema.simpleString()
-    boundaries = F.sort_array(F.from_json(F.lit(boundaries_json), f"array<{key_type}>"))
+    drawn = rows.where(draw <= threshold).select(draw.alias("draw"), key.alias("key")).distinct()
+    chosen = drawn.orderBy("draw", "key").limit(MAX_BUCKETS - 1)
+    count, as_json = chosen.agg(F.count("*"), F.to_json(F.collect_list("key"))).first()
+    boundaries = F.sort_array(F.from_json(F.lit(as_json), ArrayType(drawn.schema["key"].dataType)))
 
     def bisect(passed: Column, step: Column) -> Column:
-        reached = F.get(boundaries, passed + step - 1) <= F.struct(*order)
-        return F.when(reached, passed + step).otherwise(passed)
+        return F.when(F.get(boundaries, passed + step - 1) <= key, passed + step).otherwise(passed)
 
     steps = [1 << bit for bit in reversed(range(max(count, 1).bit_length()))]
     # Known to be non-null, the search is not repeated in a filter ahead of a join on the bucket.

@@ -83,11 +83,28 @@ def merge_pieces(
     """
     if input_tasks > TASKS_PER_MERGE:
         salted = pieces.withColumn("_salt", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
-        pieces = _merge_neighbours(salted.repartition(*packing.keys, "_salt").drop("_salt"), packing)
+        pieces = merge_within_partitions(salted.repartition(*packing.keys, "_salt").drop("_salt"), packing)
     pieces = pieces.repartition(*packing.keys)
     if details is not None:
         pieces = pieces.join(details.hint("merge"), list(packing.keys))
-    return _merge_neighbours(pieces, packing)
+    return merge_within_partitions(pieces, packing)
+
+
+def merge_within_partitions(pieces: DataFrame, packing: Packing) -> DataFrame:
+    """Leave one piece per key in each partition, streaming through it in key order."""
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = None
+        for chunk in _chunks(batches):
+            if unfinished is not None:
+                chunk = pa.concat_batches([unfinished.cast(chunk.schema), chunk])
+            merged = _reduce(chunk, packing)
+            yield merged.slice(0, merged.num_rows - 1)
+            unfinished = merged.slice(merged.num_rows - 1)
+        if unfinished is not None:
+            yield unfinished
+
+    return pieces.sortWithinPartitions(*packing.keys).mapInArrow(merge, _piece_schema(pieces.schema, packing))
 
 
 def unpack(profiles: DataFrame, packing: Packing = LOWEST_PER_FILE) -> DataFrame:
@@ -121,23 +138,6 @@ def _piece_schema(schema: StructType, packing: Packing) -> StructType:
     return StructType([StructField(column.name, piece_type(column)) for column in schema])
 
 
-def _merge_neighbours(pieces: DataFrame, packing: Packing) -> DataFrame:
-    """Leave one piece per key in each partition, streaming through it in key order."""
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = None
-        for chunk in _chunks(batches):
-            if unfinished is not None:
-                chunk = pa.concat_batches([unfinished.cast(chunk.schema), chunk])
-            merged = _reduce(chunk, packing)
-            yield merged.slice(0, merged.num_rows - 1)
-            unfinished = merged.slice(merged.num_rows - 1)
-        if unfinished is not None:
-            yield unfinished
-
-    return pieces.sortWithinPartitions(*packing.keys).mapInArrow(merge, _piece_schema(pieces.schema, packing))
-
-
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until they hold ``VALUES_PER_CHUNK`` values."""
     held, values = [], 0

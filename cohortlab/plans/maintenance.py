@@ -65,14 +65,13 @@ class ExpressionStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "file string, gene_id int, expression double, delivery_id bigint, received_at timestamp_ntz"
-        self.table = KeyedTable(spark, path, schema, "file")
+        self.table = KeyedTable(spark, path, schema, "file", index=("file", *deliveries.ARRIVAL_ORDER))
 
     def load(self, expression_raw: DataFrame, file_deliveries: DataFrame) -> None:
         """Load whole deliveries. One that is newer than a file's stored delivery replaces all its rows."""
         with cached(deliveries.delivered_pieces(expression_raw, file_deliveries)) as pieces:
-            latest = materialize(deliveries.latest_deliveries(pieces))
-            stored = self.table.lookup(latest).select(*latest.columns).distinct()
-            newer = revisions.newer_than(latest, stored, "file", ("received_at", "delivery_id"))
+            latest = deliveries.latest_deliveries(pieces)
+            newer = revisions.newer_than(latest, self.table.read_index(), "file", deliveries.ARRIVAL_ORDER)
             self.table.upsert(deliveries.values_of_deliveries(pieces, newer, expression_raw.rdd.getNumPartitions()))
 
     def load_all(self, expression_raw: DataFrame, file_deliveries: DataFrame, batches: int = BATCHES) -> None:

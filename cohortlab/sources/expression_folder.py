@@ -36,21 +36,22 @@ def read_expression_folder(spark: SparkSession, folder: str, suffix: str = GENE_
     Spark packs many small files into a task and splits a large one.
     """
     pattern = f"*{filesystem.escape_glob(suffix)}"
-    reader = spark.read.schema(_LINE_SCHEMA).options(header=True, pathGlobFilter=pattern, **UNQUOTED_TSV)
-    # Recursive lookup keeps Spark from reading subfolders as partitions. The filter on the path is
-    # applied to the listing, so the files in them are never opened.
-    depth = urlsplit(filesystem.absolute_uri(spark, folder)).path.count("/") + 1
-    direct_child = F.col("_metadata.file_path").rlike(rf"\A[^:]+:(?://[^/]*+)?+(?:/[^/]+){{{depth}}}\z")
+    # Spark's scans skip names that start with a dot or an underscore, fail on a colon, and take a
+    # subfolder with an equals sign for a partition. Each is worked around only where it occurs.
+    odd_files, odd_folders = filesystem.children(spark, folder, "{[._]*,*[:=]*}")
+    unscanned = [name for name in odd_files if name.endswith(suffix) and (name[0] in "._" or ":" in name)]
+    recursive = any("=" in name for name in odd_folders)
+
+    reader = spark.read.schema(_LINE_SCHEMA).options(header=True, inputBufferSize=_PARSER_BUFFER, **UNQUOTED_TSV)
+    lines = reader.csv(filesystem.escape_glob(folder), pathGlobFilter=pattern, recursiveFileLookup=recursive)
     encoded = F.col("_metadata.file_name")
+    if recursive:
+        depth = urlsplit(filesystem.absolute_uri(spark, folder)).path.count("/") + 1
+        lines = lines.where(F.col("_metadata.file_path").rlike(rf"\A[^:]+:(?://[^/]*+)?+(?:/[^/]+){{{depth}}}\z"))
+    if unscanned:
+        lines = lines.where(~encoded.contains(":"))
     name = F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
-    lines = (
-        reader.options(recursiveFileLookup=True, inputBufferSize=_PARSER_BUFFER)
-        .csv(filesystem.escape_glob(folder))
-        .where(direct_child & ~encoded.contains(":"))
-        .select(name.alias("file"), "gene_key", "normalized_count")
-    )
-    # Spark's scans skip names that start with a dot or an underscore, and fail on a colon.
-    unscanned = filesystem.children(spark, folder, "{[._],*:}" + pattern)
+    lines = lines.select(name.alias("file"), "gene_key", "normalized_count")
     return lines.unionByName(_read_named_files(spark, folder, unscanned)) if unscanned else lines
 
 

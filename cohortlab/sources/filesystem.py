@@ -44,11 +44,18 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
 
-def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The names of the files directly in ``folder`` that match ``pattern``. Unlike ``glob``, any name is safe."""
+def children(spark: SparkSession, folder: str, pattern: str) -> tuple[list[str], list[str]]:
+    """The names of the files, and of the folders, directly in ``folder`` that match ``pattern``."""
     system, location = _locate(spark, folder)
-    matches = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return [match.getPath().getName() for match in matches if match.isFile()]
+    files, folders = [], []
+    for match in system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)):
+        (files if match.isFile() else folders).append(match.getPath().getName())
+    return files, folders
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

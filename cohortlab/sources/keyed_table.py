@@ -1,12 +1,13 @@
 """Upserts into plain Parquet, at a cost that follows the batch rather than the table.
 
-Each version is one folder, and counts once Spark has marked it ``_SUCCESS``. A ``changes`` folder holds
+Each version is one folder, and counts once it has a ``_COMMITTED`` marker. A ``changes`` folder holds
 the new rows of the keys that a batch touched; a ``snapshot`` holds all rows. Readers take the last
 snapshot and let later changes replace it key by key. Committed folders are never rewritten, so a
 stop at any moment leaves the previous version whole, and committing a version twice changes nothing.
 Folders older than the last snapshot but one are no longer read and may be removed.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,12 @@ class _Folder(NamedTuple):
 class KeyedTable:
     """A table at ``path`` in which all rows of one non-null ``key`` are replaced together.
 
-    There must be one writer at a time.
+    A table with thousands of rows per key should name an ``index``: the key and any columns that go
+    with it, which are then also stored once per key. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, *key: str):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+    def __init__(self, spark: SparkSession, path: str, schema: str, *key: str, index: Sequence[str] = ()):
+        self.spark, self.path, self.schema, self.key, self.index = spark, path, schema, list(key), list(index)
         self._fields = StructType.fromDDL(schema).fields
 
     def next_version(self) -> int:
@@ -49,13 +51,18 @@ class KeyedTable:
         """The current rows, or the rows as they were ``before`` a version."""
         return self._resolve(self._live(before))
 
+    def read_index(self) -> DataFrame:
+        """The ``index`` columns of the current rows, once per key."""
+        return self._resolve(self._live(), "index").select(*self.index)
+
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, for the keys that occur in the materialised table ``keys`` only."""
         folders = self._live(before)
         rows = self._resolve(folders)
         if not folders:
             return rows
-        leading = [row[0] for row in keys.select(self.key[0]).distinct().take(MAX_PUSHED_KEYS + 1)]
+        known = self._keys(folders).join(keys, self.key, "left_semi")
+        leading = [row[0] for row in known.select(self.key[0]).distinct().take(MAX_PUSHED_KEYS + 1)]
         if len(leading) <= MAX_PUSHED_KEYS:
             rows = rows.where(F.col(self.key[0]).isin(leading))
         return rows.join(keys, self.key, "left_semi").select(*rows.columns)
@@ -76,31 +83,39 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str, version: int | None) -> _Folder:
         folder = _Folder(self.next_version() if version is None else version, kind)
         path = f"{self.path}/{folder.name}"
-        if not filesystem.exists(self.spark, f"{path}/_SUCCESS"):
+        if not filesystem.exists(self.spark, f"{path}/_COMMITTED"):
             columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
-            writer = rows.select(*columns, F.lit(folder.version).cast("bigint").alias("_version")).write
-            writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+            versioned = rows.select(*columns, F.lit(folder.version).cast("bigint").alias("_version"))
+            versioned.write.parquet(f"{path}/rows", mode="overwrite")
+            if self.index:
+                per_key = self._scan([folder], "rows").select(*self.index, "_version").distinct()
+                per_key.write.parquet(f"{path}/index", mode="overwrite")
+            filesystem.touch(self.spark, f"{path}/_COMMITTED")
         return folder
 
     def _committed(self) -> list[_Folder]:
-        names = (marker.split("/")[0].split("-") for marker in filesystem.glob(self.spark, self.path, "*-*/_SUCCESS"))
-        return sorted(_Folder(int(version), kind) for version, kind in names)
+        markers = filesystem.glob(self.spark, self.path, "*-*/_COMMITTED")
+        return sorted(_Folder(int(number), kind) for number, kind in (m.split("/")[0].split("-") for m in markers))
 
     def _live(self, before: int | None = None) -> list[_Folder]:
         """The last snapshot, if there is one, and the changes after it."""
         folders = [folder for folder in self._committed() if before is None or folder.version < before]
         return folders[max((place for place, folder in enumerate(folders) if folder.kind == "snapshot"), default=0) :]
 
-    def _scan(self, folders: list[_Folder]) -> DataFrame:
-        paths = [filesystem.escape_glob(f"{self.path}/{folder.name}") for folder in folders]
-        return self.spark.read.schema(StructType([*self._fields, StructField("_version", LongType())])).parquet(*paths)
+    def _scan(self, folders: list[_Folder], part: str) -> DataFrame:
+        fields = [field for field in self._fields if part == "rows" or field.name in self.index]
+        paths = [filesystem.escape_glob(f"{self.path}/{folder.name}/{part}") for folder in folders]
+        return self.spark.read.schema(StructType([*fields, StructField("_version", LongType())])).parquet(*paths)
+
+    def _keys(self, folders: list[_Folder]) -> DataFrame:
+        return self._scan(folders, "index" if self.index else "rows").select(*self.key, "_version")
 
-    def _resolve(self, folders: list[_Folder]) -> DataFrame:
+    def _resolve(self, folders: list[_Folder], part: str = "rows") -> DataFrame:
         if not folders:
             return local_table(self.spark, [], self.schema)
-        rows = self._scan(folders)
+        rows = self._scan(folders, part)
         if len(folders) > 1:
-            later = self._scan(folders[1:]).select(*self.key, "_version").distinct()
+            later = self._keys(folders[1:]).distinct()
             same_key = [rows[name] == later[name] for name in self.key]
             rows = rows.join(later, [*same_key, rows["_version"] < later["_version"]], "left_anti")
         return rows.drop("_version")

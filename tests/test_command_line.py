@@ -62,13 +62,14 @@ def test_cross_validation_leaves_folds_that_can_be_evaluated(spark, inputs, tmp_
     stale = tmp_path / "predictions" / "run_id=1" / "fold=9"
     stale.mkdir(parents=True)
     (stale / "part-0").write_text("1.0\t0.5\n")
-    main(["cross-validate", *options(**inputs, output=tmp_path, folds=2, genes=3)])
-    assert len(list(tmp_path.glob("predictions/run_id=*/fold=*"))) == 25 * 2
-    assert len(lines_in(tmp_path / "predictions")) == 25 * 40
+    experiments = ["--experiment=regression:4-6", "--experiment=svm=0.5:5"]
+    main(["cross-validate", *experiments, *options(**inputs, output=tmp_path, folds=2, genes=3)])
+    assert len(list(tmp_path.glob("predictions/run_id=*/fold=*"))) == 4 * 2
+    assert len(lines_in(tmp_path / "predictions")) == 4 * 40
     capsys.readouterr()
     main(["evaluate", *options(predictions=tmp_path / "predictions", runs=tmp_path / "model_runs.parquet")])
     shown = capsys.readouterr().out.replace(" ", "")
-    assert all(row in shown for row in ("|regression|default|8|", "|svm|C=1|12|", "|svm|C=10|5|"))
+    assert "|regression|default|3|" in shown and "|svm|C=0.5|1|" in shown
 
 
 def test_any_listed_query_can_be_stored(spark, messy, tmp_path, capsys):

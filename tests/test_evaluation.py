@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -44,8 +45,9 @@ def test_results_hold_across_many_buckets(messy, small_buckets, name):
 
 def test_resamples_across_buckets_have_the_right_spread_and_repeat(noisy, small_buckets):
     resampled = resampled_aucs(noisy, resamples=400).toArrow()
-    exact, areas = roc.delong_interval(noisy).first(), resampled["auc"].to_numpy()
-    assert len(areas) == 400
+    exact = roc.delong_interval(noisy).first()
+    own, areas = np.split(resampled.sort_by("resample")["auc"].to_numpy(), [1])
+    assert own == pytest.approx([exact.auc]) and len(areas) == 400
     assert areas.mean() == pytest.approx(exact.auc, abs=exact.se / 4)
     assert areas.std() == pytest.approx(exact.se, rel=0.15)
     assert_same_rows(resampled_aucs(noisy.repartition(3), resamples=400), resampled, tolerance=0)

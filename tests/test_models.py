@@ -93,8 +93,9 @@ def test_components_of_a_panel_wider_than_a_block(spark):
     assert_close(scores.groupby("component").score.var() / expected, np.ones(5), 1e-3)
 
 
-def test_there_are_no_more_subtypes_than_distinct_points(spark):
-    values = np.array([[0.1, 7.0]] * 20 + [[900.0, 7.0]] * 20 + [[0.1001, 7.0]])
-    subtypes = find_subtypes(vectors_of(spark, values, [0] * 41)).toPandas()
-    assert sorted(subtypes.groupby("subtype").size()) == [1, 20, 20]
+@pytest.mark.parametrize("sizes", [[5], [1, 30], [1, 20, 20]])
+def test_there_are_no_more_subtypes_than_distinct_points(spark, sizes):
+    values = np.repeat([[0.1001, 7.0], [0.1, 7.0], [900.0, 7.0]][: len(sizes)], sizes, axis=0)
+    subtypes = find_subtypes(vectors_of(spark, values, [0] * len(values))).toPandas()
+    assert sorted(subtypes.groupby("subtype").size()) == sizes
     assert subtypes.distance.max() < 1e-9

@@ -41,10 +41,11 @@ def test_the_sample_map_keeps_its_header_and_may_be_compressed(spark, tmp_path):
     assert_same_rows(read_sample_map(spark, str(tmp_path / "map.txt.gz")), expected)
 
 
-def test_only_gene_files_directly_in_the_folder_are_read(spark, tmp_path):
+@pytest.mark.parametrize("subfolder", ["sub", "lab=north"])
+def test_only_gene_files_directly_in_the_folder_are_read(spark, tmp_path, subfolder):
     folder = tmp_path / "my data+{é}"
     gene_files = [name + ENDING for name in AWKWARD_NAMES]
-    for name in [*gene_files, "x.isoforms.normalized_results", f"sub/x{ENDING}", f"dir{ENDING}/x{ENDING}"]:
+    for name in [*gene_files, "x.isoforms.normalized_results", f"{subfolder}/x{ENDING}", f"dir{ENDING}/x{ENDING}"]:
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text('HEADER|1\t1\n?|100\t5000\textra\nNOPIPE\t1\n"A|2\tmany\nB|3\n')
     lines = usable_lines(read_expression_folder(spark, str(folder)))
@@ -91,17 +92,18 @@ def test_each_network_is_one_file_in_numeric_order_even_if_empty(spark, tmp_path
     assert rows_of(read_networks(spark, {1: str(paths[1])}).where("line_no = 5")) == [(1, 5, "edge", None, 9, 10, -0.75)]
 
 
-def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("index", [(), ("key",)])
+def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path, monkeypatch, index):
     monkeypatch.setattr(keyed_table, "COMPACTION_FOLDERS", (2, 2))
     monkeypatch.setattr(keyed_table, "MAX_PUSHED_KEYS", 1)
     schema = "key string, value int"
-    stored = KeyedTable(spark, str(tmp_path), schema, "key")
+    stored = KeyedTable(spark, str(tmp_path), schema, "key", index=index)
     assert stored.read().isEmpty()
     for rows in ([("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5), ("c", 6)], [("c", 7)]):
         stored.upsert(local_table(spark, rows, schema))
     stored.upsert(local_table(spark, [("a", 99)], schema), version=3)
-    local_table(spark, [("b", 99)], schema).write.parquet(str(tmp_path / "000000000004-changes"))
-    (tmp_path / "000000000004-changes" / "_SUCCESS").unlink()
+    never_committed = tmp_path / "000000000004-changes" / "rows"
+    local_table(spark, [("b", 99)], schema).write.parquet(str(never_committed))
 
     assert (tmp_path / "000000000002-snapshot").exists()
     assert_same_rows(stored.read(), [("a", 4), ("b", 3), ("c", 7)])
