@@ -47,7 +47,8 @@ def _cross_validate(
     spark: SparkSession, output: str, experiments: list[Experiment] | None, folds: int, genes: int, **inputs: str
 ) -> None:
     check_paths(spark, inputs, outputs={})
-    runs = run_cross_validation(read_text_cohort(spark, **inputs), output, experiments or STUDY_EXPERIMENTS, folds, genes)
+    cohort = read_text_cohort(spark, **inputs)
+    runs = run_cross_validation(cohort, output, experiments or STUDY_EXPERIMENTS, folds, genes)
     runs.orderBy("model", "setting", "seed").show(_SHOWN_ROWS)
 
 

@@ -28,7 +28,7 @@ def audit_expression_files(expression_raw: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("repeats"),
     )
     packing = Packing(measures={"low": "min", "high": "max", "repeats": "sum"})
-    profiles = merge_pieces(combine_locally(tallied, packing), packing, expression_raw.rdd.getNumPartitions())
+    profiles = merge_pieces(combine_locally(tallied, packing), expression_raw, packing)
 
     def lines_under(marker: int) -> Column:
         return F.coalesce(F.get("repeats", (F.array_position(gene_id, marker) - 1).cast("int")), F.lit(0))

@@ -84,7 +84,8 @@ def resampled_aucs(
     def redraw_bucket(scores: pa.Table, allotted: pa.Table) -> pa.Table:
         wins = []
         for allotment in allotted.to_pylist():
-            wins += _wins(np.random.default_rng([seed, allotment["stream"], allotment["bucket"] + 1]), scores, allotment)
+            random = np.random.default_rng([seed, allotment["stream"], allotment["bucket"] + 1])
+            wins += _wins(random, scores, allotment)
         keys = allotted.select([*group, "pairs"]).take(np.zeros(len(wins), int))
         numbered = keys.append_column("resample", pa.array(range(len(wins)), pa.int32()))
         return numbered.append_column("wins", pa.array(wins, pa.float64()))

@@ -1,6 +1,6 @@
 """Expression data over time: which delivery is current, and what was known in each month."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import array_literal
@@ -29,18 +29,23 @@ def latest_deliveries(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("file").agg(latest).select("file", "latest.*")
 
 
-def values_of_deliveries(pieces: DataFrame, chosen: DataFrame, input_tasks: int) -> DataFrame:
+def values_of_deliveries(pieces: DataFrame, expression_raw: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row per gene of each delivery in ``chosen``, a result of ``latest_deliveries``."""
-    return unpack(merge_pieces(pieces.drop("received_at"), _PER_DELIVERY, input_tasks, details=chosen))
+    return unpack(merge_pieces(pieces.drop("received_at"), expression_raw, _PER_DELIVERY, details=chosen))
 
 
-def _profile_history(pieces: DataFrame, labels: DataFrame, input_tasks: int) -> DataFrame:
+def _month_received() -> Column:
+    return F.trunc(F.col("received_at").cast("date"), "month")
+
+
+def _profile_history(labels: DataFrame, expression_raw: DataFrame, file_deliveries: DataFrame) -> DataFrame:
     """Each labelled file's profile as it stood from one ``month`` with a delivery ``until`` the next.
 
     Most files arrive once and have a single row, however many months follow.
     """
-    dated = combine_locally(pieces.withColumn("month", F.trunc(F.to_date("received_at"), "month")), _PER_MONTH)
-    monthly = merge_pieces(dated, _PER_MONTH, input_tasks).join(labels.hint("merge"), "file")
+    dated = delivered_pieces(expression_raw, file_deliveries).withColumn("month", _month_received())
+    merged = merge_pieces(combine_locally(dated, _PER_MONTH), expression_raw, _PER_MONTH)
+    monthly = merged.join(labels.hint("merge"), "file")
     own_and_later = Window.partitionBy("file").orderBy(F.desc("month"))
     lent = (
         monthly.withColumn("months", F.sort_array(F.collect_list("month").over(own_and_later)))
@@ -61,10 +66,8 @@ def top_genes_by_month(
     The lines are read once. Facts are reduced to moments per period of validity, and only those
     moments are repeated for the months they cover.
     """
-    month_start = F.trunc(F.to_date("received_at"), "month").cast("string")
-    months = sorted(row[0] for row in file_deliveries.select(month_start).distinct().collect())
-    pieces = delivered_pieces(expression_raw, file_deliveries)
-    history = _profile_history(pieces, samples.select("file", "label"), expression_raw.rdd.getNumPartitions())
+    months = sorted(row[0] for row in file_deliveries.select(_month_received().cast("string")).distinct().collect())
+    history = _profile_history(samples.select("file", "label"), expression_raw, file_deliveries)
     in_force = (
         moments.summarize(unpack(history), ["month", "until", "gene_id"])
         .select("*", F.posexplode(array_literal(months, "date")).alias("month_no", "month_start"))

@@ -1,13 +1,11 @@
 """From raw expression lines to one value per gene file and gene."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.parsing import GENE_FILE_SUFFIX, gene_id_of, is_gene_file
 from cohortlab.functions.recoding import expression_level
-from cohortlab.operators.profiles import LOWEST_PER_FILE, Packing, combine_locally, keep_genes, merge_pieces, unpack
+from cohortlab.operators.profiles import LOWEST_PER_FILE, Packing, combine_locally, merge_pieces, unpack
 
 
 def parse_lines(expression_raw: DataFrame) -> DataFrame:
@@ -39,21 +37,14 @@ def line_pieces(expression_raw: DataFrame, packing: Packing = LOWEST_PER_FILE) -
 
 
 def expression_profiles(
-    expression_raw: DataFrame,
-    packing: Packing = LOWEST_PER_FILE,
-    details: DataFrame | None = None,
-    gene_ids: Sequence[int] | None = None,
+    expression_raw: DataFrame, packing: Packing = LOWEST_PER_FILE, details: DataFrame | None = None
 ) -> DataFrame:
     """One profile per gene file. Of a gene's repeated measurements the smallest counts.
 
     Taking the smallest makes the result independent of the order and the number of repeats.
     With ``details`` only the files listed there are kept, and they gain its columns.
-    With ``gene_ids`` all other genes are dropped before the shuffle.
     """
-    pieces = line_pieces(expression_raw, packing)
-    if gene_ids is not None:
-        pieces = keep_genes(pieces, gene_ids, packing).where(F.size("gene_id") > 0)
-    return merge_pieces(pieces, packing, expression_raw.rdd.getNumPartitions(), details)
+    return merge_pieces(line_pieces(expression_raw, packing), expression_raw, packing, details)
 
 
 def expression_values(expression_raw: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def correlate_listed(profiles: DataFrame, panel: GenePanel, pairs: np.ndarray, l
         if moments is not None:
             yield _stripes(0, panel.ids[columns], moments)
 
-    return _merge_stripes(profiles.select("gene_id", "expression").mapInArrow(fold_into_stripes, _STRIPE_SCHEMA), limits)
+    stripes = profiles.select("gene_id", "expression").mapInArrow(fold_into_stripes, _STRIPE_SCHEMA)
+    return _merge_stripes(stripes, limits)
 
 
 def _chunk(tile: int, left: Block, right: Block) -> pa.RecordBatch:

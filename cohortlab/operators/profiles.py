@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
@@ -51,37 +51,29 @@ LOWEST_PER_FILE = Packing()
 
 
 def combine_locally(rows: DataFrame, packing: Packing = LOWEST_PER_FILE) -> DataFrame:
-    """Reduce lines, or pieces, to fewer pieces within each task. Rows with a null are left out.
+    """Reduce lines, or pieces, to fewer pieces within each task. Entries with a null are left out.
 
     Lines may name their gene by its ``gene_key`` instead of a ``gene_id``.
     """
-    by_key = "gene_id" not in rows.columns
 
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            if by_key:
-                chunk = chunk.set_column(len(packing.keys), "gene_id", gene_ids_of(chunk["gene_id"]))
-            if (complete := chunk.drop_null()).num_rows:
-                yield _reduce(complete, packing)
+        return (_reduce(chunk, packing) for chunk in _chunks(_as_runs(batch, packing) for batch in batches))
 
-    genes = F.col("gene_key" if by_key else "gene_id").alias("gene_id")
+    genes = F.col("gene_id" if "gene_id" in rows.columns else "gene_key").alias("gene_id")
     rows = rows.select(*packing.keys, genes, *packing.measures)
     return rows.mapInArrow(combine, _piece_schema(rows.schema, packing))
 
 
 def merge_pieces(
-    pieces: DataFrame,
-    packing: Packing = LOWEST_PER_FILE,
-    input_tasks: int = 1,
-    details: DataFrame | None = None,
+    pieces: DataFrame, source: DataFrame, packing: Packing = LOWEST_PER_FILE, details: DataFrame | None = None
 ) -> DataFrame:
     """Merge the pieces of each key into its profile.
 
-    ``input_tasks`` is the number of tasks that made the pieces. A hot key has pieces from all of
-    them, so with many tasks the key is first salted with the neighbourhood of its task.
+    A hot key has pieces from every task that scanned the ``source`` lines. If those are many, the
+    key is first salted with the neighbourhood of its task and merged in two steps.
     ``details``, with one row per key, is inner-joined on the shuffle that the merge needs anyway.
     """
-    if input_tasks > TASKS_PER_MERGE:
+    if source.rdd.getNumPartitions() > TASKS_PER_MERGE:
         salted = pieces.withColumn("_salt", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
         pieces = merge_within_partitions(salted.repartition(*packing.keys, "_salt").drop("_salt"), packing)
     pieces = pieces.repartition(*packing.keys)
@@ -121,8 +113,10 @@ def keep_genes(profiles: DataFrame, gene_ids: Iterable[int], packing: Packing =
         for batch in batches:
             kept = pc.is_in(batch["gene_id"].flatten(), pa.array(wanted)).to_numpy(zero_copy_only=False)
             offsets = np.searchsorted(row_of_values(batch["gene_id"])[kept], np.arange(batch.num_rows + 1))
-            arrays = {name: pa.ListArray.from_arrays(offsets, flat_values(batch[name])[kept]) for name in packing.arrays}
-            yield pa.record_batch({name: batch[name] for name in batch.schema.names} | arrays)
+            columns = dict(zip(batch.schema.names, batch.columns))
+            for name in packing.arrays:
+                columns[name] = pa.ListArray.from_arrays(offsets, flat_values(batch[name])[kept])
+            yield pa.record_batch(columns)
 
     return profiles.mapInArrow(cut, _piece_schema(profiles.schema, packing))
 
@@ -138,13 +132,22 @@ def _piece_schema(schema: StructType, packing: Packing) -> StructType:
     return StructType([StructField(column.name, piece_type(column)) for column in schema])
 
 
+def _as_runs(batch: pa.RecordBatch, packing: Packing) -> pa.RecordBatch:
+    """View each run of consecutive lines of one key as a piece, without copying them. Pieces pass as they are."""
+    if pa.types.is_list(batch["gene_id"].type):
+        return batch
+    run_ends = [pc.run_end_encode(batch[key]).run_ends.to_numpy() for key in packing.keys]
+    offsets = np.unique(np.concatenate([[0], *run_ends]))
+    keys = {key: batch[key].take(offsets[:-1]) for key in packing.keys}
+    return pa.record_batch(keys | {name: pa.ListArray.from_arrays(offsets, batch[name]) for name in packing.arrays})
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join consecutive batches until they hold ``VALUES_PER_CHUNK`` values."""
+    """Join consecutive batches of pieces until they hold ``VALUES_PER_CHUNK`` values."""
     held, values = [], 0
     for batch in batches:
-        genes = batch["gene_id"]
         held.append(batch)
-        values += len(genes.flatten() if pa.types.is_list(genes.type) else genes)
+        values += len(batch["gene_id"].flatten())
         if values >= VALUES_PER_CHUNK:
             yield pa.concat_batches(held)
             held, values = [], 0
@@ -152,15 +155,20 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+def _entries(chunk: pa.RecordBatch, packing: Packing) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The entries without a null of all pieces: the row that each came from, and its gene id and measures."""
+    columns = {name: chunk[name].flatten() for name in packing.arrays}
+    if not pa.types.is_integer(columns["gene_id"].type):
+        columns["gene_id"] = gene_ids_of(columns["gene_id"])
+    complete = pa.record_batch(columns | {"_row": row_of_values(chunk["gene_id"])}).drop_null()
+    return complete["_row"].to_numpy(), {name: complete[name].to_numpy() for name in columns}
 
 
 def _key_codes(chunk: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Number the distinct keys of a chunk in order of first appearance."""
 
     def codes_of(values: pa.Array) -> np.ndarray:
-        return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+        return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
 
     codes = codes_of(chunk[keys[0]])
     for key in keys[1:]:
@@ -168,30 +176,30 @@ def _key_codes(chunk: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return codes
 
 
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))
+
+
 def _reduce(chunk: pa.RecordBatch, packing: Packing) -> pa.RecordBatch:
     """One piece per key of the chunk. Further columns are taken from any row of the key."""
-    packed = pa.types.is_list(chunk["gene_id"].type)
-    flat = {name: flat_values(chunk[name]) if packed else chunk[name].to_numpy() for name in packing.arrays}
-    source_row = row_of_values(chunk["gene_id"]) if packed else np.arange(chunk.num_rows)
-
+    source_row, entries = _entries(chunk, packing)
     key = _key_codes(chunk, packing.keys)[source_row]
-    cell = (key << 32) + flat["gene_id"]
+    cell = (key << 32) + entries["gene_id"]
     order = np.argsort(cell, kind="stable")
     cell_starts = _run_starts(cell[order])
     first_of_cell = order[cell_starts]
 
-    reduced = {"gene_id": flat["gene_id"][first_of_cell]}
+    reduced = {"gene_id": entries["gene_id"][first_of_cell]}
     leading = next(iter(packing.measures))
     for name, reducer in packing.measures.items():
-        values = flat[name][order]
+        values = entries[name][order]
         if reducer == "tie_break":
             winning = np.repeat(reduced[leading], np.diff(cell_starts, append=len(order)))
-            values, reducer = np.where(flat[leading][order] == winning, values, values.max()), "min"
+            values, reducer = np.where(entries[leading][order] == winning, values, values.max(initial=0)), "min"
         reduced[name] = _REDUCERS[reducer].reduceat(values, cell_starts)
 
     key_starts = _run_starts(key[first_of_cell])
-    offsets = pa.array(np.r_[key_starts, len(cell_starts)], pa.int32())
-    row_of_key = source_row[first_of_cell[key_starts]]
+    offsets, row_of_key = np.r_[key_starts, len(cell_starts)], source_row[first_of_cell[key_starts]]
     return pa.record_batch(
         {
             name: pa.ListArray.from_arrays(offsets, reduced[name]) if name in reduced else chunk[name].take(row_of_key)

@@ -18,5 +18,5 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str,
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all shuffle partitions, which Spark then does not merge however few bytes they hold."""
+    """Partition by ``keys`` over all shuffle partitions, which Spark then keeps apart however small."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -72,7 +72,7 @@ class ExpressionStore:
         with cached(deliveries.delivered_pieces(expression_raw, file_deliveries)) as pieces:
             latest = deliveries.latest_deliveries(pieces)
             newer = revisions.newer_than(latest, self.table.read_index(), "file", deliveries.ARRIVAL_ORDER)
-            self.table.upsert(deliveries.values_of_deliveries(pieces, newer, expression_raw.rdd.getNumPartitions()))
+            self.table.upsert(deliveries.values_of_deliveries(pieces, expression_raw, newer))
 
     def load_all(self, expression_raw: DataFrame, file_deliveries: DataFrame, batches: int = BATCHES) -> None:
         """Load a backlog in ``batches``, each of which is kept if a later one fails."""

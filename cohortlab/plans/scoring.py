@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from cohortlab.models.design import HOLDOUT, Design
 from cohortlab.models.regression import fit_regression
+from cohortlab.models.store import load_model, save_model
 from cohortlab.operators.clinical import clean_forms, unstaged_forms
 from cohortlab.operators.cohort import link_samples, sample_profiles
 from cohortlab.operators.matrix import FeatureMatrix, assemble, incomplete_files
 from cohortlab.plans.preprocessing import report_incomplete_files
-from cohortlab.sources.model_store import load_model, save_model
 from cohortlab.workspace import materialize
 
 

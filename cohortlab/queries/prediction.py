@@ -13,7 +13,7 @@ from cohortlab.operators.evaluation import subgroup_errors
 from cohortlab.operators.matrix import with_clinical_factors
 from cohortlab.plans import cross_validation
 from cohortlab.plans.scoring import score_unstaged, train_and_save
-from cohortlab.plans.study import write_holdout_scores
+from cohortlab.plans.study import evaluate_holdout, write_holdout_scores
 from cohortlab.queries.inputs import load_cohort, load_matrix
 from cohortlab.sources.tables import read_table
 from cohortlab.workspace import materialize, new_folder
@@ -36,6 +36,11 @@ def svm_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_holdout_scores(design, fit_svm(design), f"{new_folder(spark, 'holdout')}/svm")
 
 
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the regression and the SVM rank the holdout: their AUC with its 95% interval."""
+    return evaluate_holdout(Design.holdout(load_matrix(spark, data_dir).vectors))
+
+
 def balanced_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout margins of an SVM that weighs both classes equally, so the rarer one is not neglected."""
     design = Design.holdout(load_matrix(spark, data_dir).vectors)
@@ -90,6 +95,11 @@ def leak_free_cv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validation.leak_free_scores(load_cohort(spark, data_dir))
 
 
+def cross_validation_optimism(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regression's cross-validated AUC and errors with and without the study's two leaks."""
+    return cross_validation.measure_optimism(load_cohort(spark, data_dir))
+
+
 def cross_validation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled AUC of 25 cross-validation runs of the regression and the SVM, with intervals per setting."""
     return cross_validation.run_cross_validation(load_cohort(spark, data_dir), new_folder(spark, "cross-validation"))

@@ -21,7 +21,8 @@ SELECT origin, record_uuid, patient_id, pack_years, days_to_birth, age_at_diagno
              WHEN tumor_stage = 'T3' THEN 0.75
              WHEN tumor_stage = 'T4' THEN 1 END)::DOUBLE AS tumor_size,
        (CASE WHEN node_stage = 'N0' THEN 0 WHEN node_stage IN ('N1', 'N2', 'N3') THEN 1 END)::DOUBLE AS label,
-       CASE WHEN smoking_history = 'Lifelong Non-smoker' THEN 0 WHEN numbers[1] > -10 THEN numbers[1] / 100 END AS smoking,
+       CASE WHEN smoking_history = 'Lifelong Non-smoker' THEN 0
+            WHEN numbers[1] > -10 THEN numbers[1] / 100 END AS smoking,
        -numbers[2] / 36525 AS age,
        -numbers[2] / 365.25 - numbers[3] AS tumor_age
 FROM parsed

@@ -1,7 +1,9 @@
 -- uses: clinical_clean
 WITH patients AS (
     SELECT * FROM clinical_clean
-    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY gender_code, tumor_size, label, smoking, age, tumor_age) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY patient_id ORDER BY gender_code, tumor_size, label, smoking, age, tumor_age
+    ) = 1
 ), entries AS (
     UNPIVOT patients ON gender_code, age, smoking, tumor_size, tumor_age INTO NAME factor VALUE value
 )

@@ -8,7 +8,8 @@ WITH links AS (
            (SELECT count(*) FROM expression_values v WHERE v.file = f.file) AS genes,
            (SELECT count(*) FROM links l WHERE l.file = f.file) AS patients,
            (SELECT count(*) FROM links l JOIN clinical_raw USING (patient_id) WHERE l.file = f.file) AS forms,
-           (SELECT count(DISTINCT label) FROM links l JOIN clinical_clean USING (patient_id) WHERE l.file = f.file) AS labels
+           (SELECT count(DISTINCT label)
+            FROM links l JOIN clinical_clean USING (patient_id) WHERE l.file = f.file) AS labels
     FROM files f
 )
 SELECT file,

@@ -1,6 +1,7 @@
 -- uses: parsed_lines
 WITH per_gene AS (
-    SELECT file, gene_file, gene_id, count(*) AS seen, count(finite_count) AS finite, count(DISTINCT finite_count) AS counts
+    SELECT file, gene_file, gene_id,
+           count(*) AS seen, count(finite_count) AS finite, count(DISTINCT finite_count) AS counts
     FROM parsed_lines
     GROUP BY ALL
 )

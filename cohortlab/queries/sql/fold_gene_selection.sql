@@ -7,7 +7,8 @@ WITH correlations AS (
     GROUP BY ALL
     HAVING min(expression) < max(expression) AND min(f.label) < max(f.label)
 ), selected AS (
-    SELECT fold, gene_id, (row_number() OVER (PARTITION BY fold ORDER BY round(abs(r), 9) DESC, gene_id))::INTEGER AS gene_rank, r
+    SELECT fold, gene_id,
+           (row_number() OVER (PARTITION BY fold ORDER BY round(abs(r), 9) DESC, gene_id))::INTEGER AS gene_rank, r
     FROM correlations
     QUALIFY gene_rank <= 100
 )

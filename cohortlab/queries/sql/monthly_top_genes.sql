@@ -14,7 +14,8 @@ WITH months AS (
     GROUP BY ALL
     HAVING min(expression) < max(expression) AND min(label) < max(label)
 ), selected AS (
-    SELECT *, (row_number() OVER (PARTITION BY month_start ORDER BY round(abs(r), 9) DESC, gene_id))::INTEGER AS gene_rank
+    SELECT *,
+           (row_number() OVER (PARTITION BY month_start ORDER BY round(abs(r), 9) DESC, gene_id))::INTEGER AS gene_rank
     FROM correlations
     QUALIFY gene_rank <= 100
 )

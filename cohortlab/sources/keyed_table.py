@@ -61,6 +61,7 @@ class KeyedTable:
         rows = self._resolve(folders)
         if not folders:
             return rows
+        keys = keys.select(*self.key).distinct()
         known = self._keys(folders).join(keys, self.key, "left_semi")
         leading = [row[0] for row in known.select(self.key[0]).distinct().take(MAX_PUSHED_KEYS + 1)]
         if len(leading) <= MAX_PUSHED_KEYS:

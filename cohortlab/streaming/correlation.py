@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cohortlab.operators import moments
-from cohortlab.operators.expression import expression_profiles
+from cohortlab.operators.expression import line_pieces
 from cohortlab.operators.profiles import merge_pieces, unpack
 from cohortlab.operators.selection import SELECTED_GENES, correlations_of, flag_genes, strongest
 from cohortlab.sources.keyed_table import KeyedTable
@@ -33,9 +33,10 @@ class LiveCorrelations(StreamJob):
         self.moments = KeyedTable(spark, f"{folder}/moments", f"gene_id int, {moments.SCHEMA}", "gene_id")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(expression_profiles(batch, details=self.labels)) as arrived:
+        with cached(line_pieces(batch)) as arrived:
             replaced = materialize(self.profiles.lookup(arrived, before=batch_id))
-            written = self.profiles.upsert(merge_pieces(arrived.unionByName(replaced)), batch_id)
+            merged = merge_pieces(arrived.unionByName(replaced.drop("label")), batch, details=self.labels)
+            written = self.profiles.upsert(merged, batch_id)
         changes = _gene_moments(written).unionByName(moments.negated(_gene_moments(replaced)))
         updated = materialize(moments.pool(self.moments.read(before=batch_id).unionByName(changes), ["gene_id"]))
         correlations = correlations_of(self.moments.replace(self._refreshed(updated, batch_id), batch_id))

@@ -1,13 +1,14 @@
 """Score arriving samples with a saved model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortlab.models.store import load_model
 from cohortlab.operators.clinical import CLINICAL_FACTORS
-from cohortlab.operators.expression import expression_profiles
+from cohortlab.operators.expression import line_pieces
 from cohortlab.operators.matrix import assemble
-from cohortlab.operators.profiles import merge_pieces
+from cohortlab.operators.profiles import keep_genes, merge_pieces
 from cohortlab.sources.keyed_table import KeyedTable
-from cohortlab.sources.model_store import load_model
 from cohortlab.streaming.job import StreamJob
 from cohortlab.workspace import cached, materialize
 
@@ -27,8 +28,8 @@ class SampleScoring(StreamJob):
         self.profiles = KeyedTable(spark, f"{folder}/profiles", profile_schema, "file")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(expression_profiles(batch, gene_ids=self.saved.gene_ids)) as arrived:
+        with cached(keep_genes(line_pieces(batch), self.saved.gene_ids).where(F.size("gene_id") > 0)) as arrived:
             waiting = self.profiles.lookup(arrived, before=batch_id)
-            written = self.profiles.upsert(merge_pieces(arrived.unionByName(waiting)), batch_id)
+            written = self.profiles.upsert(merge_pieces(arrived.unionByName(waiting), batch), batch_id)
         assembled = assemble(written.join(self.samples, "file"), self.saved.gene_ids)
         self.output.upsert(self.saved.score(assembled), batch_id)

@@ -105,7 +105,8 @@ def cross_validate(fit: Callable, vectors: pd.DataFrame, labels: pd.Series, fold
 
 def folds_for(files: pd.Index, seed: int) -> pd.Series:
     ordered = sorted(files, key=lambda file: hashlib.md5(f"{seed}:{file}".encode()).hexdigest())
-    return pd.Series({file: math.ceil(5 * idx / len(files)) for idx, file in enumerate(ordered, start=1)}).reindex(files)
+    folds = {file: math.ceil(5 * idx / len(files)) for idx, file in enumerate(ordered, start=1)}
+    return pd.Series(folds).reindex(files)
 
 
 def modularity(edges: pd.DataFrame, community: pd.Series) -> float:

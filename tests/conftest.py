@@ -28,6 +28,9 @@ def spark(tmp_path_factory):
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Thousands of tiny jobs gain nothing from large memory pages or from the optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, to show that results do not depend on it.

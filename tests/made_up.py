@@ -133,7 +133,8 @@ def _corrupt_expression(tables: dict, random, genes: int) -> None:
     for number in range(6):
         _add_file(tables, random, f"s{number % 4}{ENDING}", None, _gene_counts(random, genes, 0)[: genes - 9 * number])
     for number in range(40):
-        _add_file(tables, random, f"control{ENDING}", None, _gene_counts(random, genes, 0), START if number % 2 else None)
+        received_at = START if number % 2 else None
+        _add_file(tables, random, f"control{ENDING}", None, _gene_counts(random, genes, 0), received_at)
     _add_file(tables, random, f"cut short{ENDING}", patients[3], _gene_counts(random, genes, 0)[:30])
     _add_file(tables, random, f"one gene{ENDING}", patients[3], [NAN] * 40 + [5.0])
     _add_file(tables, random, f"no counts{ENDING}", patients[4], [None, NAN, INF, -INF])

@@ -1,7 +1,5 @@
 """The building blocks that spread work over tasks, with their limits lowered so that small data reaches them."""
 
-import itertools
-
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -39,10 +37,11 @@ def test_a_hot_file_is_reduced_before_the_shuffle(spark):
 def test_measures_reduce_per_compound_key(spark):
     packing = Packing(("file", "batch"), {"low": "min", "witness": "tie_break", "high": "max", "lines": "sum"})
     rows = [("a", 1, 7, 2.0, 1), ("a", 1, 7, 1.0, 9), ("a", 1, 7, 1.0, 5), ("a", 2, 7, 3.0, 4), ("a", 1, -2, 0.0, 0)]
-    lines = local_table(spark, [*rows, ("b", 1, None, 1.0, 1)], "file string, batch int, gene_id int, low double, witness int")
+    rows.append(("b", 1, None, 1.0, 1))
+    lines = local_table(spark, rows, "file string, batch int, gene_id int, low double, witness int")
     lines = lines.withColumns({"high": F.col("low"), "lines": F.lit(1).cast("bigint")})
     expected = [("a", 1, -2, 0.0, 0, 0.0, 1), ("a", 1, 7, 1.0, 5, 2.0, 3), ("a", 2, 7, 3.0, 4, 3.0, 1)]
-    assert_same_rows(unpack(merge_pieces(combine_locally(lines, packing), packing), packing), expected)
+    assert_same_rows(unpack(merge_pieces(combine_locally(lines, packing), lines, packing), packing), expected)
 
 
 def test_keeping_genes_keeps_files_that_have_none_of_them(spark):
@@ -76,7 +75,8 @@ def test_bucketed_windows_equal_plain_ones(crowded):
     bucket = range_bucket(crowded, order, keys_per_bucket=50)
     group = Window.partitionBy("group")
     numbered = with_row_numbers(crowded, ["group"], order, bucket).select("id", "row_no", "row_count")
-    assert_same_rows(numbered, crowded.select("id", F.row_number().over(group.orderBy(*order)), F.count("*").over(group)))
+    plain = crowded.select("id", F.row_number().over(group.orderBy(*order)), F.count("*").over(group))
+    assert_same_rows(numbered, plain)
     noise = F.hash("id") % 1000 - F.col("id")
     lowest = with_running_minimum(crowded, order, bucket, noise, "lowest").select("id", "lowest")
     assert_same_rows(lowest, crowded.select("id", F.min(noise).over(Window.orderBy(*order))))
@@ -105,4 +105,4 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
     folders = [new_folder(spark, "test") for _ in range(2)]
     assert all(folder.startswith(shared) for folder in folders)
-    assert all(first != second for first, second in itertools.pairwise(folders))
+    assert folders[0] != folders[1]

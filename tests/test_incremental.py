@@ -6,12 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortlab.models.store import load_model
 from cohortlab.operators.expression import unusable_lines
 from cohortlab.operators.revisions import invalid_revisions
 from cohortlab.plans.maintenance import ClinicalStore, ExpressionStore, id_ranges
 from cohortlab.plans.scoring import train_and_save
 from cohortlab.queries.inputs import load_matrix
-from cohortlab.sources.model_store import load_model
 from cohortlab.sources.tables import local_table, stream_table
 from cohortlab.streaming.correlation import LiveCorrelations
 from cohortlab.streaming.ingest import ExpressionIngest
@@ -82,7 +82,8 @@ def test_live_correlations_recover_from_a_replaced_outlier(spark, tmp_path):
 def test_sample_scoring(messy, run_with_a_stop, tmp_path):
     matrix, model_path = load_matrix(messy.spark, str(messy.folder)), str(tmp_path / "model")
     train_and_save(matrix, model_path)
-    job = run_with_a_stop(lambda folder: SampleScoring(model_path, messy.query("cohort_samples"), folder), "expression_raw")
+    samples = messy.query("cohort_samples")
+    job = run_with_a_stop(lambda folder: SampleScoring(model_path, samples, folder), "expression_raw")
     assert job.output.read(before=1).isEmpty()
     assert_same_rows(job.output.read(), load_model(messy.spark, model_path).score(matrix.assembled))
 

@@ -167,16 +167,40 @@ def test_subgroup_error_analysis(dataset, matrix):
         assert_close(row, [files, labels.sum(), area, (own - labels).mean(), rmse])
 
 
-def test_leak_free_cv_scores(dataset):
+def leak_free_scores(dataset) -> pd.Series:
     split, facts = dataset.expected("patient_kfold_split", "file"), dataset.expected("cohort_facts")
-    expected = {}
+    scores = {}
     for fold, genes in dataset.expected("fold_gene_selection").groupby("fold"):
         vectors = vectors_for(dataset.expected("cohort_samples", "file"), facts, genes.gene_id)
         own = split.fold[vectors.index] == fold
-        expected |= score(descent, vectors[~own], split.label, vectors[own]).dropna().to_dict()
+        scores |= score(descent, vectors[~own], split.label, vectors[own]).dropna().to_dict()
+    return pd.Series(scores, dtype=float).sort_index()
+
+
+def test_leak_free_cv_scores(dataset):
     actual = dataset.actual("leak_free_cv_scores", "file")
-    assert_close(actual.score, pd.Series(expected, dtype=float).sort_index())
-    assert_close(actual.fold, split.fold[actual.index])
+    assert_close(actual.score, leak_free_scores(dataset))
+    assert_close(actual.fold, dataset.expected("patient_kfold_split", "file").fold[actual.index])
+
+
+def test_cross_validation_optimism(dataset, matrix):
+    actual = dataset.actual("cross_validation_optimism", "protocol")
+    protocols = {"leak_free": leak_free_scores(dataset), "study": matrix.fold_scores(descent).dropna()}
+    assert list(actual.index) == [name for name, scores in protocols.items() if len(scores)]
+    for name, row in actual.iterrows():
+        scores = protocols[name]
+        labels = dataset.expected("cohort_samples", "file").label[scores.index]
+        errors = scores - labels
+        assert_close(row, [len(scores), labels.sum(), auc(labels, scores), errors.mean(), (errors**2).mean() ** 0.5])
+
+
+def test_holdout_evaluation(dataset, matrix):
+    actual, labels = dataset.actual("holdout_evaluation", "model"), matrix.labels[matrix.test.index]
+    assert list(actual.index) == (["regression", "svm"] if 2 <= labels.sum() <= len(labels) - 2 else [])
+    for row, fit in zip(actual.itertuples(), (descent, svm)):
+        wins = (np.sign(np.subtract.outer(*(matrix.holdout_scores(fit)[labels == y].values for y in (1, 0)))) + 1) / 2
+        variance = sum(wins.mean(axis=axis).var(ddof=1) / wins.shape[1 - axis] for axis in (0, 1))
+        assert_close([row.auc, row.se], [wins.mean(), variance**0.5], 1e-9 if fit is descent else 0.01)
 
 
 def test_unstaged_patient_scores(dataset, matrix):

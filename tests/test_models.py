@@ -13,8 +13,8 @@ from cohortlab.models.design import HOLDOUT, Design
 from cohortlab.models.elimination import eliminate_genes
 from cohortlab.models.margin_search import MarginSearch
 from cohortlab.models.regression import fit_regression
+from cohortlab.models.store import load_model, save_model
 from cohortlab.models.subtypes import find_subtypes
-from cohortlab.sources.model_store import load_model, save_model
 from cohortlab.sources.tables import local_table
 from tests import brute_force
 from tests.made_up import profiles_of

@@ -37,7 +37,9 @@ def test_rows_are_ranked_within_buckets_only(plan_of, name, order):
     assert partitions and all("bucket" in keys for keys in partitions)
 
 
-@pytest.mark.parametrize("name", ["monthly_top_genes", "model_comparison", "replicate_concordance", "network_hub_genes"])
+@pytest.mark.parametrize(
+    "name", ["monthly_top_genes", "model_comparison", "replicate_concordance", "network_hub_genes"]
+)
 def test_no_cross_joins_and_no_python_per_row(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(name))
 

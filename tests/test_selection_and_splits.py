@@ -40,7 +40,8 @@ def test_networks_hold_no_pair_across_signs_and_no_gene_without_one(spark):
     matrix = FeatureMatrix.of(profiles_of(spark, VALUES, LABELS, list(COUNTS)))
     pairs = network.pair_correlations(matrix)
     assert_same_rows(pairs.where("gene_a = 2 AND gene_b = 30"), [(2, 30, 6, -0.924222)], 1e-6)
-    assert_same_rows(network.network_edges(matrix.selected, pairs), [(2, 10, 1, 0.903381), (30, 40, -1, 0.720604)], 1e-6)
+    edges = network.network_edges(matrix.selected, pairs)
+    assert_same_rows(edges, [(2, 10, 1, 0.903381), (30, 40, -1, 0.720604)], 1e-6)
     assert 60 in matrix.gene_ids
     assert_same_rows(network.network_nodes(matrix.selected).drop("size"), [(2, 1), (10, 1), (30, -1), (40, -1)])
 
@@ -52,7 +53,9 @@ def test_a_file_that_lacks_a_selected_gene_is_reported_not_padded(spark):
     assert sorted(row.features[5:] for row in matrix.vectors.collect()) == VALUES[:, :4].tolist()
 
 
-@pytest.mark.parametrize("count, held_out, sizes", [(9, 0, [1, 2, 2, 2, 2]), (23, 3, [4, 5, 4, 5, 5]), (420, 83, [84] * 5)])
+@pytest.mark.parametrize(
+    "count, held_out, sizes", [(9, 0, [1, 2, 2, 2, 2]), (23, 3, [4, 5, 4, 5, 5]), (420, 83, [84] * 5)]
+)
 def test_split_sizes(spark, count, held_out, sizes):
     assert splits.holdout_split(samples(spark, count)).where("split = 'test'").count() == held_out
     assert_same_rows(splits.kfold_split(samples(spark, count)).groupBy("fold").count(), list(enumerate(sizes, 1)))

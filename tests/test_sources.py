@@ -89,7 +89,8 @@ def test_each_network_is_one_file_in_numeric_order_even_if_empty(spark, tmp_path
     headers = ["nodedef>name Int,pearsCorCoef DOUBLE,signum INT", "edgedef>node1 Int,node2 Int,weight DOUBLE"]
     assert paths[1].read_text().splitlines() == [headers[0], "9,40.0,1", "10,-2.5,1", headers[1], "9,10,-0.75"]
     assert paths[-1].read_text().splitlines() == headers
-    assert rows_of(read_networks(spark, {1: str(paths[1])}).where("line_no = 5")) == [(1, 5, "edge", None, 9, 10, -0.75)]
+    lines = read_networks(spark, {1: str(paths[1])})
+    assert rows_of(lines.where("line_no = 5")) == [(1, 5, "edge", None, 9, 10, -0.75)]
 
 
 @pytest.mark.parametrize("index", [(), ("key",)])
