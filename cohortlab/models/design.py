@@ -1,23 +1,26 @@
 """A design: labelled vectors together with the ways in which they are split for training.
 
 All the models of a design, for every fold of every split, are fitted in the same passes over the
-vectors and scored in one join. A fit sees its own training rows only, also for scaling.
+vectors and applied in one more. A fit sees its own training rows only, also for scaling.
 """
 
 import functools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortlab.models.linear import LinearModel, Scaling, linear_score
+from cohortlab.functions.arrays import as_matrix
+from cohortlab.models.linear import LinearModel, Scaling
 from cohortlab.operators import splits
-from cohortlab.operators.scatter import Scatter, scatter_by_part
+from cohortlab.operators.scatter import NO_PART, Scatter, scatter_by_part
 from cohortlab.operators.skew import spread
-from cohortlab.sources.tables import local_table
 from cohortlab.workspace import materialize
 
 # Vectors are far smaller than the profiles whose partitions they inherit, so a pass takes more per task.
@@ -30,6 +33,12 @@ class Fit(NamedTuple):
     split: int
     fold: int
 
+    def holds_out(self, folds: np.ndarray) -> np.ndarray:
+        return folds[:, self.split] == self.fold
+
+    def trains_on(self, folds: np.ndarray) -> np.ndarray:
+        return ~self.holds_out(folds) & (folds[:, self.split] != NO_PART)
+
 
 HOLDOUT = Fit(0, 1)
 
@@ -39,7 +48,7 @@ Models = Mapping[Fit, LinearModel | None]
 
 @dataclass(frozen=True)
 class Design:
-    """``rows`` has ``features``, ``label`` and ``folds``, the row's fold in each split.
+    """``rows`` has ``features``, ``label`` and ``folds``, the row's fold in each split or ``NO_PART``.
 
     ``training`` has, for each fit with training rows, the scatter of their features and label.
     """
@@ -109,22 +118,21 @@ class Design:
     def held_out_scores(self, *variants: Models) -> DataFrame:
         """Score each row with the models that did not train on it.
 
-        Adds ``variant`` (the place of the models among the arguments), ``split_no``, ``fold`` and
-        ``score``, which is null where the fit has no model.
+        ``features`` and ``folds`` give way to ``variant`` (the place of the models among the arguments),
+        ``split_no``, ``fold`` and ``score``, which is null where the fit has no model.
         """
-
-        def parameters(model: LinearModel | None) -> tuple:
-            return (None, None, None) if model is None else (model.scaling.centre, model.slope, model.intercept)
-
-        # One row per model, so the size of this table does not depend on the number of samples.
-        models = local_table(
-            self.rows.sparkSession,
-            [(number, *fit, *parameters(model)) for number, each in enumerate(variants) for fit, model in each.items()],
-            "variant int, split_no int, fold int, centre array<double>, slope array<double>, intercept double",
-        )
-        return (
-            self.rows.select("*", F.posexplode("folds").alias("split_no", "fold"))
-            .join(F.broadcast(models), ["split_no", "fold"])
-            .withColumn("score", linear_score(F.col("centre"), F.col("slope"), F.col("intercept")))
-            .drop("folds", "centre", "slope", "intercept")
-        )
+        kept = self.rows.drop("features", "folds").columns
+        added = StructType.fromDDL("variant int, split_no int, fold int, score double")
+        schema = StructType([*self.rows.select(*kept).schema, *added])
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                features, folds = as_matrix(batch["features"]), as_matrix(batch["folds"])
+                for variant, models in enumerate(variants):
+                    for fit, model in models.items():
+                        own = np.flatnonzero(fit.holds_out(folds))
+                        tags = [np.full(len(own), tag, np.int32) for tag in (variant, *fit)]
+                        scores = model.predict(features[own]) if model else pa.nulls(len(own), pa.float64())
+                        yield pa.record_batch([*batch.select(kept).take(own).columns, *tags, scores], schema.names)
+
+        return self.rows.mapInArrow(score, schema)

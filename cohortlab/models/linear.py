@@ -1,4 +1,4 @@
-"""Standard scaling and linear scores, as Spark expressions over a ``features`` array."""
+"""Standard scaling and linear scores: as expressions on a ``features`` array, and on matrices in tasks."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,16 +12,6 @@ from cohortlab.operators.clinical import CLINICAL_FACTORS
 from cohortlab.sources.tables import local_table
 
 
-def _centred_products(centre: Column, factor: Column) -> Column:
-    deviations = F.zip_with("features", centre, lambda value, mean: value - mean)
-    return F.zip_with(deviations, factor, lambda deviation, scale: deviation * scale + 0.0)
-
-
-def linear_score(centre: Column, slope: Column, intercept: Column) -> Column:
-    """The intercept plus the sum of ``(feature - centre) * slope``."""
-    return F.aggregate(_centred_products(centre, slope), intercept, lambda total, term: total + term)
-
-
 @dataclass(frozen=True)
 class Scaling:
     """Each feature's training mean and one over its sample deviation, which is 0 for a constant."""
@@ -30,7 +20,13 @@ class Scaling:
     factor: np.ndarray
 
     def scaled_features(self) -> Column:
-        return _centred_products(array_literal(self.centre), array_literal(self.factor))
+        deviations = F.zip_with("features", array_literal(self.centre), lambda value, mean: value - mean)
+        return F.zip_with(deviations, array_literal(self.factor), lambda deviation, factor: deviation * factor + 0.0)
+
+    def apply(self, features: np.ndarray) -> np.ndarray:
+        scaled = features - self.centre
+        scaled *= self.factor
+        return scaled
 
 
 @dataclass(frozen=True)
@@ -41,12 +37,13 @@ class LinearModel:
     weights: np.ndarray
     intercept: float = 0.0
 
-    @property
-    def slope(self) -> np.ndarray:
-        return self.weights * self.scaling.factor
-
     def score(self) -> Column:
-        return linear_score(array_literal(self.scaling.centre), array_literal(self.slope), F.lit(self.intercept))
+        terms = F.zip_with(self.scaling.scaled_features(), array_literal(self.weights), lambda z, weight: z * weight)
+        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """Summed row by row, because a matrix product may round equal rows differently and so break ties."""
+        return (self.scaling.apply(features) * self.weights).sum(axis=1) + self.intercept
 
 
 def weight_table(spark: SparkSession, model: LinearModel | None, gene_ids: Sequence[int]) -> DataFrame:

@@ -36,7 +36,9 @@ def _assign(points: DataFrame, centres: Sequence[np.ndarray]) -> DataFrame:
 
 def _best_centres(points: DataFrame, subtypes: int, restarts: int, seed: int) -> list[np.ndarray]:
     vectors = points.select(array_to_vector("features").alias("features"))
-    fits = [KMeans(k=subtypes, seed=seed + restart, maxIter=100, tol=0.02).fit(vectors) for restart in range(restarts)]
+    # The block solver fails when it starts with fewer centres than clusters; the row solver does not.
+    kmeans = KMeans(k=subtypes, maxIter=100, tol=0.02, solver="row")
+    fits = [kmeans.setSeed(seed + restart).fit(vectors) for restart in range(restarts)]
     return min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 
@@ -52,8 +54,7 @@ def find_subtypes(
     if everything is not None:
         scaling = Scaling(everything.mean, everything.inverse_deviation())
         points = materialize(vectors.select("file", "label", scaling.scaled_features().alias("features")))
-        all_equal = not scaling.factor.any()
-        centres = [np.zeros_like(scaling.centre)] if all_equal else _best_centres(points, subtypes, restarts, seed)
+        centres = _best_centres(points, subtypes, restarts, seed)
     while centres:
         with_label = F.array_append("features", F.col("label"))
         clusters = scatter_by_part(_assign(points, centres), with_label, F.array("centre"))

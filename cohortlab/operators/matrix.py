@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import array_literal
@@ -38,6 +38,13 @@ def incomplete_files(assembled: DataFrame) -> DataFrame:
     return assembled.where(F.size("missing_genes") > 0).select("file", "patient_id", "missing_genes")
 
 
+def padded_features(gene_ids: Sequence[int]) -> Column:
+    """A profile's ``features`` with 0 for a missing gene, for models that never look at those places."""
+    places = F.transform(array_literal(gene_ids, "int"), lambda gene: F.array_position("gene_id", gene).cast("int"))
+    genes = F.transform(places, lambda place: F.coalesce(F.get("expression", place - 1), F.lit(0.0)))
+    return F.concat(F.array(*CLINICAL_FACTORS), genes).alias("features")
+
+
 def with_clinical_factors(vectors: DataFrame) -> DataFrame:
     """Add the clinical factors that open the ``features`` as columns of their own."""
     return vectors.withColumns({name: F.col("features")[place] for place, name in enumerate(CLINICAL_FACTORS)})

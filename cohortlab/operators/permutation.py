@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import array_literal, as_lists, as_matrix
@@ -72,7 +72,8 @@ def permutation_test(
         labels = Block(np.arange(shuffles), as_matrix(batch["shuffled"]).astype(float))
         return [(genes, labels) for genes in blocks_of(panel.ids, panel.dense(batch), block_width)]
 
-    rows = cohort.join(shuffled_labels(cohort, shuffles, seed), "file").select("gene_id", "expression", "shuffled")
+    dealt = shuffled_labels(cohort, shuffles, seed).hint("merge")
+    rows = cohort.join(dealt, "file").select("gene_id", "expression", "shuffled")
     pairs = correlate_tiles(rows, cut, math.ceil(len(panel) / block_width), panel.rows_per_slice, Limits())
     by_chance = materialize(
         pairs.select(F.col("left_id").alias("gene_id"), F.col("right_id").alias("shuffle"), F.abs("r").alias("reach"))
@@ -80,7 +81,7 @@ def permutation_test(
     best_of_shuffle = [row[1] for row in by_chance.groupBy("shuffle").max("reach").collect()]
     per_gene = by_chance.groupBy("gene_id").agg(F.collect_list("reach").alias("reaches"))
 
-    def estimate(reaches):
+    def estimate(reaches: Column) -> Column:
         # A shuffle whose correlation is undefined has no entry and counts as a reach of 0.
         level = F.abs("r") - _TOLERANCE
         hits = F.when(level <= 0, shuffles).otherwise(F.size(F.filter(reaches, lambda reach: reach >= level)))

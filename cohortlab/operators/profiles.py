@@ -76,6 +76,7 @@ def merge_pieces(
     if source.rdd.getNumPartitions() > TASKS_PER_MERGE:
         salted = pieces.withColumn("_salt", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
         pieces = merge_within_partitions(salted.repartition(*packing.keys, "_salt").drop("_salt"), packing)
+    # Spark may split a skewed partition of a join's own shuffle, but never one of an explicit repartition.
     pieces = pieces.repartition(*packing.keys)
     if details is not None:
         pieces = pieces.join(details.hint("merge"), list(packing.keys))

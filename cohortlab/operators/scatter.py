@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from cohortlab.functions.arrays import as_matrix
 from cohortlab.operators.reduction import tree_reduce
 
+# The part of a row that a division leaves out altogether.
+NO_PART = -1
+
 
 class Scatter(NamedTuple):
     n: int
@@ -62,7 +65,7 @@ def scatter_by_part(rows: DataFrame, vector: Column, parts: Column) -> dict[tupl
         return {
             (division, int(part)): tuple(Scatter.of(vectors[assigned == part]))
             for division, assigned in enumerate(as_matrix(batch["parts"]).T)
-            for part in np.unique(assigned)
+            for part in np.setdiff1d(assigned, NO_PART)
         }
 
     def merge(left: dict, right: dict) -> dict:

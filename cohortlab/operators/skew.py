@@ -18,5 +18,7 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str,
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all shuffle partitions, which Spark then keeps apart however small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Partition by ``keys`` over enough tasks for all cores, which Spark then keeps apart however small."""
+    spark = rows.sparkSession
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)

@@ -53,7 +53,7 @@ def repeated_kfold_split(samples: DataFrame, seeds: Sequence[int], folds: int =
         .groupBy("file")
         .agg(F.sort_array(F.collect_list(F.struct("place", _fold(folds))))["fold"].alias("folds"))
     )
-    return samples.join(assigned, "file")
+    return samples.join(assigned.hint("merge"), "file")
 
 
 def stratified_kfold_split(samples: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:

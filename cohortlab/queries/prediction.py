@@ -117,9 +117,8 @@ def ridge_penalty_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgroup_error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated regression's AUC and errors by gender, smoking and tumour size."""
-    design = Design.kfold(load_matrix(spark, data_dir).vectors)
-    scored = with_clinical_factors(design.held_out_scores(fit_regression(design))).drop("features")
-    return subgroup_errors(materialize(scored))
+    design = Design.kfold(with_clinical_factors(load_matrix(spark, data_dir).vectors))
+    return subgroup_errors(materialize(design.held_out_scores(fit_regression(design))))
 
 
 def unstaged_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:

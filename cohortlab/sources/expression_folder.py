@@ -65,35 +65,27 @@ def write_expression_folder(expression_raw: DataFrame, folder: str) -> int:
     uri = filesystem.absolute_uri(expression_raw.sparkSession, folder)
     filesystem.make_folder(expression_raw.sparkSession, folder)
 
-    def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(uri)
-        blocks = (block for batch in batches for block in zip(batch["file"].to_pylist(), batch["text"]))
-        written = 0
-        for name, parts in itertools.groupby(blocks, lambda block: block[0]):
-            unfinished = f"{root}/_unfinished-{uuid.uuid4().hex}"
-            with system.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(_HEADER)
-                for _, text in parts:
-                    stream.write(text.as_buffer())
-            if "/" in name:
-                system.create_dir(f"{root}/{posixpath.dirname(name)}")
-            system.move(unfinished, f"{root}/{name}")
-            written += 1
-        yield pa.record_batch({"files": [written]})
+    def write_file(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), name = _open_folder(uri), key[0].as_py()
+        unfinished = f"{root}/_unfinished-{uuid.uuid4().hex}"
+        with system.open_output_stream(unfinished, compression=None) as stream:
+            stream.write(_HEADER)
+            for batch in blocks:
+                stream.write("".join(batch["text"].to_pylist()).encode())
+        if "/" in name:
+            system.create_dir(f"{root}/{posixpath.dirname(name)}")
+        system.move(unfinished, f"{root}/{name}")
+        yield pa.record_batch({"file": [name]})
 
     line = F.concat(tab_separated(expression_raw, "gene_key", "normalized_count"), F.lit("\n"))
-    blocks = (
+    return (
         expression_raw.select("file", line.alias("line"))
         .mapInArrow(_join_lines, "file string, text string")
         .where(_is_path_inside(F.col("file"), _MAX_PATH_BYTES - len(uri) - 1))
-    )
-    return (
-        blocks.repartition("file")
         .join(_below_another_file(expression_raw).hint("merge"), "file", "left_anti")
-        .sortWithinPartitions("file")
-        .mapInArrow(write_files, "files bigint")
-        .agg(F.coalesce(F.sum("files"), F.lit(0)))
-        .first()[0]
+        .groupBy("file")
+        .applyInArrow(write_file, "file string")
+        .count()
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,7 +60,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    # Unless this is set while it plans the cache, Spark keeps all shuffle partitions, however empty.
+    settings = rows.sparkSession.conf
+    before = settings.get(_ADAPTIVE_CACHE_SETTING)
+    settings.set(_ADAPTIVE_CACHE_SETTING, "true")
     try:
-        yield rows.persist()
+        rows.persist()
+    finally:
+        settings.set(_ADAPTIVE_CACHE_SETTING, before)
+    try:
+        yield rows
     finally:
         rows.unpersist()

@@ -41,6 +41,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change SQL settings that are at their defaults, for the length of one test."""
+    changed = []
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            changed.append(f"spark.sql.{name}")
+            spark.conf.set(changed[-1], value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def open_dataset(spark, tmp_path_factory):
     opened = {}

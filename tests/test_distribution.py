@@ -1,30 +1,49 @@
 """The building blocks that spread work over tasks, with their limits lowered so that small data reaches them."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators import ordering, profiles, reduction
-from cohortlab.operators.expression import expression_values
+from cohortlab.operators.expression import expression_profiles, expression_values
 from cohortlab.operators.ordering import range_bucket, with_row_numbers, with_running_minimum
 from cohortlab.operators.profiles import Packing, combine_locally, keep_genes, merge_pieces, unpack
 from cohortlab.operators.skew import salted_lookup
+from cohortlab.sources.expression_folder import write_expression_folder
 from cohortlab.sources.tables import local_table
-from cohortlab.workspace import materialize, new_folder
-from tests.made_up import NAN, profiles_of
+from cohortlab.workspace import materialize, new_folder, shared_folder
+from tests.made_up import ENDING, NAN, profiles_of
 from tests.support import assert_same_rows, rows_of
 
 
-def test_profiles_do_not_depend_on_order_chunks_or_merge_steps(messy, monkeypatch):
+def test_profiles_do_not_depend_on_order_chunks_or_merge_steps(messy, monkeypatch, configure):
     monkeypatch.setattr(profiles, "VALUES_PER_CHUNK", 200)
     monkeypatch.setattr(profiles, "TASKS_PER_MERGE", 2)
-    messy.spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
-    try:
-        scattered = messy.table("expression_raw").repartition(7, "normalized_count")
-        assert_same_rows(expression_values(scattered), messy.stated("expression_values"))
-    finally:
-        messy.spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure({"execution.arrow.maxRecordsPerBatch": 37})
+    scattered = messy.table("expression_raw").repartition(7, "normalized_count")
+    assert_same_rows(expression_values(scattered), messy.stated("expression_values"))
+
+
+def test_a_hot_file_stays_whole_when_spark_splits_skewed_joins(spark, configure, tmp_path):
+    configure(
+        {
+            "autoBroadcastJoinThreshold": -1,
+            "adaptive.forceOptimizeSkewedJoin": True,
+            "adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
+            "adaptive.advisoryPartitionSizeInBytes": 1,
+        }
+    )
+    hot, number = f"hot{ENDING}", F.col("id")
+    lines = spark.range(0, 6000, 1, 6).select(F.lit(hot), F.concat(F.lit("|"), number % 50), number.cast("double"))
+    lines = materialize(lines.toDF("file", "gene_key", "normalized_count"))
+    details = local_table(spark, [(hot, 1.0)], "file string, label double")
+    assert rows_of(expression_profiles(lines, details=details).select(F.size("gene_id"))) == [(50,)]
+    beside = local_table(spark, [("a", "|1", 1.0), ("a/b", "|1", 1.0)], lines.schema.toDDL())
+    assert write_expression_folder(lines.union(beside), str(tmp_path)) == 2
+    assert len((tmp_path / hot).read_text().splitlines()) == 6001
 
 
 def test_a_hot_file_is_reduced_before_the_shuffle(spark):
@@ -106,3 +125,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     folders = [new_folder(spark, "test") for _ in range(2)]
     assert all(folder.startswith(shared) for folder in folders)
     assert folders[0] != folders[1]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

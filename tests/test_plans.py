@@ -9,16 +9,15 @@ from cohortlab.sources.tables import local_table
 
 
 @pytest.fixture
-def plan_of(messy, capsys):
+def plan_of(messy, configure, capsys):
     """A query's plan as it would be if no input were small enough to broadcast."""
 
     def explain(name: str) -> str:
         messy.query(name).explain("formatted")
         return re.sub(r"#\d+L?", "", capsys.readouterr().out)
 
-    messy.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield explain
-    messy.spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure({"autoBroadcastJoinThreshold": -1})
+    return explain
 
 
 def test_gene_selection_reads_the_lines_once_and_shuffles_them_once_packed(plan_of):
