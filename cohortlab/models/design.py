@@ -92,11 +92,6 @@ class Design:
         fits = [Fit(0, fold) for fold in range(1, folds + 1)]
         return cls.of(materialize(vectors.withColumn("folds", F.array("fold")).drop("fold")), fits)
 
-    @property
-    def width(self) -> int:
-        """The number of features; 0 if nothing can be trained."""
-        return max((len(scatter.mean) - 1 for scatter in self.training.values()), default=0)
-
     def scaling(self, fit: Fit) -> Scaling:
         scatter = self.training[fit]
         return Scaling(scatter.mean[:-1], scatter.inverse_deviation()[:-1])

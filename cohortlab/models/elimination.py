@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.models.classifiers import SVM_REGULARIZATION
-from cohortlab.models.margin_search import MarginSearch, run_searches
+from cohortlab.models.margin_search import MarginSearch, Objective, run_searches
 from cohortlab.operators.panel import GenePanel
 from cohortlab.operators.profiles import keep_genes
 from cohortlab.operators.selection import SELECTED_GENES
@@ -46,13 +46,14 @@ def eliminate_genes(
         raise ValueError("the dropped share must be above 0 and at most 1")
     schema = "gene_id int, gene_rank int, weight double"
     profiles = materialize(cohort.select("label", "gene_id", "expression"))
-    files, both_classes = profiles.agg(F.count("*"), F.min("label") < F.max("label")).first()
+    class_sizes = profiles.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     panel = GenePanel.of(profiles).varying()
-    if not (both_classes and len(panel)):
+    if not (all(class_sizes) and len(panel)):
         return local_table(cohort.sparkSession, [], schema)
 
     stored_genes = len(panel)
-    search = MarginSearch(len(panel), np.full(2, 1 / files), regularization, hinge=True, tolerance=_TOLERANCE)
+    objective = Objective(hinge=True, regularization=regularization, tolerance=_TOLERANCE)
+    search = MarginSearch(objective, len(panel), class_sizes)
     while True:
         _fit(profiles, panel, search)
         weights = search.coefficients[:-1]

@@ -1,12 +1,12 @@
 """Run queries and their SQL statements on the same tables, and compare the results."""
 
 import functools
-import math
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.queries.catalogue import QUERIES
@@ -41,31 +41,27 @@ def _indexed(frame: pd.DataFrame, key: tuple[str, ...]) -> pd.DataFrame:
     return frame.set_index(list(key), verify_integrity=True).sort_index() if key else frame
 
 
-def rows_of(table) -> list[tuple]:
-    """The rows of a Spark or Arrow table, or of a list."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    if isinstance(table, list):
-        return [tuple(row) for row in table]
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+def rows_of(rows: DataFrame) -> list[tuple]:
+    return [tuple(row) for row in rows.collect()]
 
 
-def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
-    """The same rows, as often, in any order, with floats equal up to the tolerance."""
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list, tolerance=1e-9) -> None:
+    """The same rows, as often, in any order, with floats equal up to the tolerance. Columns match by position."""
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    names = actual.schema.names
+    if isinstance(expected, list):
+        expected = pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in expected], actual.schema)
+    assert actual.num_rows == expected.num_rows
 
-    def order(row: tuple) -> tuple:
-        exact = [repr(value) if not isinstance(value, float) else "" for value in row]
-        return exact, [value for value in row if isinstance(value, float)]
-
-    def same(first, second) -> bool:
-        if isinstance(first, float) and isinstance(second, float):
-            return math.isclose(first, second, rel_tol=tolerance, abs_tol=tolerance) or repr(first) == repr(second)
-        return first == second
-
-    actual, expected = sorted(rows_of(actual), key=order), sorted(rows_of(expected), key=order)
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} is not {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(names, key=floats.__contains__)]
+    actual, expected = actual.sort_by(order), expected.rename_columns(names).sort_by(order)
+    for name in names:
+        if name in floats:
+            assert actual[name].is_null().equals(expected[name].is_null()), f"nulls differ in {name}"
+            np.testing.assert_allclose(actual[name], expected[name], tolerance, tolerance, err_msg=name)
+        elif not actual[name].equals(expected[name]):
+            assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
 def assert_close(actual, expected, tolerance: float = 1e-8) -> None:

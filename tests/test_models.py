@@ -11,7 +11,7 @@ from cohortlab.models.classifiers import fit_logistic, fit_svm
 from cohortlab.models.components import principal_component_scores
 from cohortlab.models.design import HOLDOUT, Design
 from cohortlab.models.elimination import eliminate_genes
-from cohortlab.models.margin_search import MarginSearch
+from cohortlab.models.margin_search import MarginSearch, Objective
 from cohortlab.models.regression import fit_regression
 from cohortlab.models.store import load_model, save_model
 from cohortlab.models.subtypes import find_subtypes
@@ -58,10 +58,10 @@ def test_the_svm_search_reaches_its_tolerance_with_and_without_a_hessian(monkeyp
     monkeypatch.setattr(margin_search, "MAX_HESSIAN_FEATURES", hessian_features)
     labels = np.arange(rows) % 2.0
     z = brute_force.scaled(*[np.random.default_rng(rows).standard_t(2, (rows, features)) + labels[:, None]] * 2)
-    search = MarginSearch(features, np.full(2, 1 / rows), 1.0, hinge=True, tolerance=1e-4)
+    search = MarginSearch(Objective(hinge=True, regularization=1.0, tolerance=1e-4), features, [rows // 2] * 2)
     for _ in range(margin_search.MAX_PASSES):
         if not search.done:
-            search.advance(*search.probe()(z, labels))
+            search.advance(*search.probe().measure(z, labels))
     best = brute_force.svm_objective(brute_force.svm(z, labels)[0], z, labels, 1.0)
     assert search.done and brute_force.svm_objective(search.coefficients[:-1], z, labels, 1.0) <= best + 1e-4
 
