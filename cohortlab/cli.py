@@ -12,9 +12,10 @@ from cohortlab.operators.selection import SELECTED_GENES
 from cohortlab.operators.splits import FOLDS, SEED
 from cohortlab.plans.cross_validation import STUDY_EXPERIMENTS, Experiment, run_cross_validation
 from cohortlab.plans.evaluation import evaluate_predictions
-from cohortlab.plans.study import check_paths, read_text_cohort, run_study
+from cohortlab.plans.study import read_text_cohort, run_study
 from cohortlab.queries.catalogue import QUERIES
 from cohortlab.session import build_session
+from cohortlab.sources.filesystem import PathError, check_paths
 
 _TEXT_INPUTS = {
     "clinical": "tab-separated clinical file, or a folder of them",
@@ -46,13 +47,14 @@ def _experiment(text: str) -> Experiment:
 def _cross_validate(
     spark: SparkSession, output: str, experiments: list[Experiment] | None, folds: int, genes: int, **inputs: str
 ) -> None:
-    check_paths(spark, inputs, outputs={})
+    check_paths(spark, inputs, outputs={"output": output and f"{output}/predictions"})
     cohort = read_text_cohort(spark, **inputs)
     runs = run_cross_validation(cohort, output, experiments or STUDY_EXPERIMENTS, folds, genes)
     runs.orderBy("model", "setting", "seed").show(_SHOWN_ROWS)
 
 
 def _evaluate(spark: SparkSession, predictions: str, runs: str) -> None:
+    check_paths(spark, {"predictions": predictions, "runs": runs}, outputs={})
     evaluate_predictions(predictions, spark.read.parquet(runs)).summary.orderBy("model", "setting").show(_SHOWN_ROWS)
 
 
@@ -98,11 +100,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job = options.pop("job")
     if job is None:
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    else:
-        logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+        return
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    try:
         job(build_session(), **options)
+    except PathError as error:
+        parser.error(str(error))

@@ -23,8 +23,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from cohortlab.functions.arrays import flat_values, row_of_values
 from cohortlab.functions.parsing import gene_ids_of
 
-# A task combines this many values at a time, which bounds its memory.
-VALUES_PER_CHUNK = 1 << 19
+# A task combines this much at a time, some half a million lines, which bounds its memory.
+BYTES_PER_CHUNK = 12 << 20
 # The pieces of at most this many input tasks meet directly; larger inputs are merged in two steps.
 TASKS_PER_MERGE = 256
 
@@ -92,8 +92,8 @@ def merge_within_partitions(pieces: DataFrame, packing: Packing) -> DataFrame:
             if unfinished is not None:
                 chunk = pa.concat_batches([unfinished.cast(chunk.schema), chunk])
             merged = _reduce(chunk, packing)
-            yield merged.slice(0, merged.num_rows - 1)
-            unfinished = merged.slice(merged.num_rows - 1)
+            yield merged[:-1]
+            unfinished = merged[-1:]
         if unfinished is not None:
             yield unfinished
 
@@ -144,15 +144,15 @@ def _as_runs(batch: pa.RecordBatch, packing: Packing) -> pa.RecordBatch:
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join consecutive batches of pieces until they hold ``VALUES_PER_CHUNK`` values."""
-    held, values = [], 0
+    """Join consecutive batches until they hold ``BYTES_PER_CHUNK``."""
+    held, size = [], 0
     for batch in batches:
         held.append(batch)
-        values += len(batch["gene_id"].flatten())
-        if values >= VALUES_PER_CHUNK:
+        size += batch.nbytes
+        if size >= BYTES_PER_CHUNK:
             yield pa.concat_batches(held)
-            held, values = [], 0
-    if values:
+            held, size = [], 0
+    if held:
         yield pa.concat_batches(held)
 
 

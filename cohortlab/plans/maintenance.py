@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import deliveries, revisions
 from cohortlab.sources.keyed_table import KeyedTable
 from cohortlab.sources.tables import SCHEMAS
-from cohortlab.workspace import cached, materialize
+from cohortlab.workspace import materialize
 
 BATCHES = 3
 
@@ -69,10 +69,10 @@ class ExpressionStore:
 
     def load(self, expression_raw: DataFrame, file_deliveries: DataFrame) -> None:
         """Load whole deliveries. One that is newer than a file's stored delivery replaces all its rows."""
-        with cached(deliveries.delivered_pieces(expression_raw, file_deliveries)) as pieces:
-            latest = deliveries.latest_deliveries(pieces)
-            newer = revisions.newer_than(latest, self.table.read_index(), "file", deliveries.ARRIVAL_ORDER)
-            self.table.upsert(deliveries.values_of_deliveries(pieces, expression_raw, newer))
+        pieces = materialize(deliveries.delivered_pieces(expression_raw, file_deliveries))
+        latest = deliveries.latest_deliveries(pieces)
+        newer = revisions.newer_than(latest, self.table.read_index(), "file", deliveries.ARRIVAL_ORDER)
+        self.table.upsert(deliveries.values_of_deliveries(pieces, expression_raw, newer))
 
     def load_all(self, expression_raw: DataFrame, file_deliveries: DataFrame, batches: int = BATCHES) -> None:
         """Load a backlog in ``batches``, each of which is kept if a later one fails."""

@@ -20,8 +20,9 @@ from cohortlab.sources import filesystem
 from cohortlab.sources.delimited import UNQUOTED_TSV, tab_separated
 from cohortlab.sources.tables import local_table
 
-_LINE_SCHEMA = "gene_key string, normalized_count double"
-_HEADER = b"gene_key\tnormalized_count\n"
+# The header that gene files usually have. Any other is skipped just the same, but Spark logs each.
+_HEADER = b"gene_id\tnormalized_count\n"
+_LINE_SCHEMA = "gene_id string, normalized_count double"
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 4095
 _LINES_PER_BATCH = 10_000
@@ -51,8 +52,10 @@ def read_expression_folder(spark: SparkSession, folder: str, suffix: str = GENE_
     if unscanned:
         lines = lines.where(~encoded.contains(":"))
     name = F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
-    lines = lines.select(name.alias("file"), "gene_key", "normalized_count")
-    return lines.unionByName(_read_named_files(spark, folder, unscanned)) if unscanned else lines
+    lines = lines.select(name.alias("file"), "gene_id", "normalized_count")
+    if unscanned:
+        lines = lines.unionByName(_read_named_files(spark, folder, unscanned))
+    return lines.withColumnRenamed("gene_id", "gene_key")
 
 
 def write_expression_folder(expression_raw: DataFrame, folder: str) -> int:
@@ -107,10 +110,10 @@ def _is_path_inside(name: Column, max_bytes: int) -> Column:
 def _below_another_file(expression_raw: DataFrame) -> DataFrame:
     """The names that would need a folder where another name needs a file."""
     names = expression_raw.select("file").distinct()
-    segments = F.split("file", "/")
-    folders = F.transform(segments, lambda _, depth: F.array_join(F.slice(segments, 1, depth), "/"))
-    nested = names.select("file", F.explode(F.array_remove(folders, "")).alias("folder"))
-    return nested.join(names.toDF("folder"), "folder", "left_semi").select("file")
+    depths = F.sequence(F.lit(1), F.regexp_count("file", F.lit("/")))
+    nested = names.where(F.col("file").contains("/")).withColumn("depth", F.explode(depths))
+    folder = F.call_function("substring_index", F.col("file"), F.lit("/"), F.col("depth"))
+    return nested.join(names.toDF("folder"), folder == F.col("folder"), "left_semi").select("file")
 
 
 def _open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:

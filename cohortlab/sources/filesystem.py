@@ -1,9 +1,17 @@
 """Path operations on any file system that the session's Hadoop configuration knows."""
 
+import itertools
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_OUTPUT_ENTRIES = "{part-*,*=*,_*,.spark-staging-*,.*.crc}"
+
+
+class PathError(ValueError):
+    """A job's paths cannot be used as given."""
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -31,6 +39,30 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
+def check_paths(spark: SparkSession, inputs: Mapping[str, str], outputs: Mapping[str, str]) -> None:
+    """Refuse a missing path, and an output whose replacement would destroy an input or another output."""
+    paths = {**inputs, **outputs}
+    for name, path in paths.items():
+        if not path:
+            raise PathError(f"no path given for {name}")
+    for name, path in inputs.items():
+        if not exists(spark, path):
+            raise PathError(f"{name} does not exist: {path}")
+    uris = {name: f"{absolute_uri(spark, path)}/" for name, path in paths.items()}
+    for output, other in itertools.product(outputs, paths):
+        if output != other and uris[other].startswith(uris[output]):
+            raise PathError(f"writing {output} would replace {other}")
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse an output folder that holds anything but an earlier output, since overwriting empties it."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        written_by_spark = spark._jvm.org.apache.hadoop.fs.GlobFilter(_OUTPUT_ENTRIES)
+        if len(system.listStatus(location, written_by_spark)) < len(system.listStatus(location)):
+            raise PathError(f"{folder} holds something other than an earlier output")
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches ``path`` and nothing else. Spark's readers take paths as patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

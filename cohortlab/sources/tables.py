@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cohortlab.sources.filesystem import escape_glob
+from cohortlab.sources.filesystem import check_replaceable, escape_glob
 
 # The fields of the clinical form that the study uses, by their 0-based position in the form.
 STUDY_FIELD_POSITIONS = {
@@ -70,6 +70,7 @@ def stream_table(
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, replacing an earlier one, and read it back."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 

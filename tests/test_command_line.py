@@ -3,6 +3,7 @@ import pytest
 from cohortlab.cli import main
 from cohortlab.plans.study import run_study
 from cohortlab.queries.catalogue import QUERIES
+from cohortlab.sources.filesystem import PathError
 from cohortlab.sources.tables import CLINICAL_FIELDS
 from tests.made_up import clean_study
 
@@ -43,16 +44,21 @@ def test_a_second_study_replaces_all_four_outputs(spark, inputs, tmp_path):
     assert sum(section.count("\n") - 1 for section in node_sections) == 5
 
 
-def test_a_study_with_a_bad_path_writes_nothing(spark, inputs, tmp_path):
+def test_a_study_with_a_bad_path_writes_nothing(spark, inputs, tmp_path, tmp_path_factory):
+    unrelated = tmp_path_factory.mktemp("unrelated")
+    (unrelated / "notes.txt").touch()
     paths = inputs | {name: str(tmp_path / name) for name in OUTPUTS}
-    for change, error in [
-        ({"sample_map": str(tmp_path / "absent")}, FileNotFoundError),
-        ({"negative_network": ""}, ValueError),
-        ({"svm_output": inputs["expression_folder"] + "/.."}, ValueError),
-        ({"svm_output": paths["regression_output"]}, ValueError),
+    for change in [
+        {"sample_map": str(tmp_path / "absent")},
+        {"negative_network": ""},
+        {"svm_output": str(unrelated)},
+        {"svm_output": inputs["expression_folder"] + "/.."},
+        {"svm_output": paths["regression_output"]},
     ]:
-        with pytest.raises(error):
+        with pytest.raises(PathError):
             run_study(spark, **paths | change)
+        with pytest.raises(SystemExit):
+            main(["study", *options(**paths | change)])
     with pytest.raises(SystemExit):
         main(["study", *options(**inputs)])
     assert not list(tmp_path.iterdir())

@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, rows_of
 
 
 def test_profiles_do_not_depend_on_order_chunks_or_merge_steps(messy, monkeypatch, configure):
-    monkeypatch.setattr(profiles, "VALUES_PER_CHUNK", 200)
+    monkeypatch.setattr(profiles, "BYTES_PER_CHUNK", 4000)
     monkeypatch.setattr(profiles, "TASKS_PER_MERGE", 2)
     configure({"execution.arrow.maxRecordsPerBatch": 37})
     scattered = messy.table("expression_raw").repartition(7, "normalized_count")

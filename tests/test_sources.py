@@ -59,7 +59,7 @@ def test_the_expression_writer_stays_inside_its_folder(spark, tmp_path):
         assert write_expression_folder(table(spark, "expression_raw", lines), str(tmp_path / "out")) == 3
     written = {str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*") if path.is_file()}
     assert written == {"out/a.gz", "out/sub/dir/b", "out/plain"}
-    assert (tmp_path / "out/a.gz").read_text() == "gene_key\tnormalized_count\n" + "A |1\t0.30000000000000004\n" * 2
+    assert (tmp_path / "out/a.gz").read_text() == "gene_id\tnormalized_count\n" + "A |1\t0.30000000000000004\n" * 2
 
 
 def test_fold_files_are_replaced_and_lose_nothing(spark, tmp_path):
