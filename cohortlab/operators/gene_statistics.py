@@ -128,9 +128,8 @@ def adjusted_correlations(cohort: DataFrame, factors: Sequence[str] = CLINICAL_F
         for name in ("expression", "label")
     ]
     partial_r = F.try_divide(cell("expression", "label"), left_over[0] * left_over[1])
-    return table.select("gene_id", "n", moments.label_correlation().alias("r"), partial_r.alias("partial_r")).dropna(
-        subset="r"
-    )
+    correlations = table.select("gene_id", "n", moments.label_correlation().alias("r"), partial_r.alias("partial_r"))
+    return correlations.dropna(subset="r")
 
 
 def sketched_quantiles(

@@ -11,7 +11,7 @@ from tests.support import Dataset
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="messy,sf0.001",
+        default="messy",
         help=f"tables to run the queries on: any of {', '.join(made_up.STUDIES)}, or folders of TEST_DATA_DIR",
     )
 

@@ -4,10 +4,21 @@ from cohortlab.queries.catalogue import QUERIES
 from cohortlab.queries.statements import has_statement
 from tests.support import assert_same_rows
 
+STUDY_STEPS = ["cohort_facts", "top_genes", "standardized_features", "network_gdf_export", "prediction_evaluation"]
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_returns_what_its_statement_does(dataset, name):
+
+def assert_matches_statement(dataset, name: str) -> None:
     actual, expected = dataset.query(name).toArrow(), dataset.stated(name)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
+def test_query_returns_what_its_statement_does(dataset, name):
+    assert_matches_statement(dataset, name)
+
+
+@pytest.mark.parametrize("name", STUDY_STEPS)
+def test_the_study_steps_on_the_stored_tables(open_dataset, name):
+    assert_matches_statement(open_dataset("sf0.01"), name)
