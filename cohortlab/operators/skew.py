@@ -4,6 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 4096
+BROADCAST_ROWS = 1 << 18
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it has few of them.
+
+    The rows are counted unless a bound is known as ``max_rows``. A larger table is joined by a
+    shuffle, in which Spark splits the partitions of hot keys.
+    """
+    rows = table.count() if max_rows is None else max_rows
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

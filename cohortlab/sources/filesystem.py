@@ -104,6 +104,14 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder ahead of time that ``make_transient_folder`` made. Any other path is refused."""
+    system, location = _locate(spark, folder)
+    if not system.cancelDeleteOnExit(location):
+        raise PathError(f"{folder} was not made by this application")
+    system.delete(location, True)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write the bytes of ``source`` to the file ``target``, in place of what it held."""
     if is_folder(spark, target):

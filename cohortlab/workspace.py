@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from cohortlab.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups bound the memory of readers and writers when rows hold whole texts or long arrays.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 8 << 20}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,15 +47,59 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    with _switched_on(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING):
+        rows.write.options(**_TABLE_OPTIONS).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet.
+    """Compute ``rows`` once into Parquet, and free the shuffle files that it took.
 
     Unlike a checkpoint, a table tells the planner its true size. Loops of joins need that, because
     estimated sizes multiply with every join.
     """
-    path = f"{new_folder(rows.sparkSession, 'table')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "table"))
+
+
+class Scratch:
+    """Tables that only one job reads. Each gets a new folder, which goes when the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, as ``materialize_table`` does."""
+        folder = new_folder(rows.sparkSession, "scratch")
+        table = _write_and_read(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Compute ``rows``, which may read ``table``, and then release that: one step of a loop."""
+        successor = self.table(rows)
+        self.release(table)
+        return successor
+
+    def release(self, table: DataFrame) -> None:
+        filesystem.remove(table.sparkSession, self._folders.pop(table))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for table in list(self._folders):
+            self.release(table)
 
 
 @contextmanager
@@ -61,13 +109,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
         return
     # Unless this is set while it plans the cache, Spark keeps all shuffle partitions, however empty.
-    settings = rows.sparkSession.conf
-    before = settings.get(_ADAPTIVE_CACHE_SETTING)
-    settings.set(_ADAPTIVE_CACHE_SETTING, "true")
-    try:
+    with _switched_on(rows.sparkSession, _ADAPTIVE_CACHE_SETTING):
         rows.persist()
-    finally:
-        settings.set(_ADAPTIVE_CACHE_SETTING, before)
     try:
         yield rows
     finally:
