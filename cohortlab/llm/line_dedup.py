@@ -11,7 +11,6 @@ which connects most of a family of variants, and then against the lines that thi
 
 import functools
 import itertools
-import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +25,7 @@ MIN_SIMILARITY = 0.8
 
 _BITS = 64
 _LANE = 32
-# Edit distance costs the length times the bound, so the true bound is only tried when these fail.
-_CHEAP_EDIT_BOUNDS = (16, 256)
+_PIECE_CHARACTERS = 256
 
 
 def normalized_line(line: Column) -> Column:
@@ -103,6 +101,24 @@ def _remaining_pairs(entries: DataFrame, roots: DataFrame, max_hamming: int, scr
     return pairs.select("a.line_id", "b.line_id")
 
 
+def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether the edit distance is at most ``allowed``.
+
+    That distance costs the square of the length. Editing the lines piece by piece costs only their
+    length and gives an upper bound, so it is tried first, from the front and from the back.
+    """
+
+    def of_pieces(a: Column, b: Column) -> Column:
+        return F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(F.coalesce(a, b))))
+
+    def piece_by_piece(*lines: Column) -> Column:
+        pieces = (F.regexp_extract_all(line, F.lit(f".{{1,{_PIECE_CHARACTERS}}}"), 0) for line in lines)
+        return F.aggregate(F.zip_with(*pieces, of_pieces), F.lit(0), lambda total, edits: total + edits)
+
+    bounded = (piece_by_piece(one, other) <= allowed) | (piece_by_piece(F.reverse(one), F.reverse(other)) <= allowed)
+    return bounded | (F.call_function("levenshtein", one, other, allowed) >= 0)
+
+
 def _verified(pairs: DataFrame, occurrences: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
     """The pairs whose edit distance is at most ``1 - min_similarity`` of the longer line."""
     ordered = pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -113,9 +129,7 @@ def _verified(pairs: DataFrame, occurrences: DataFrame, min_similarity: float, s
     texts = pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
     longer = F.greatest(F.length("line_a"), F.length("line_b"))
     allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
-    bounds = [*(F.least(allowed, F.lit(bound)) for bound in _CHEAP_EDIT_BOUNDS), allowed]
-    within = (F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), bound) >= 0 for bound in bounds)
-    return texts.where(functools.reduce(operator.or_, within)).select("a", "b")
+    return texts.where(_within_edits(F.col("line_a"), F.col("line_b"), allowed)).select("a", "b")
 
 
 def _with_group(lines: DataFrame, roots: DataFrame) -> DataFrame:
