@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from cohortlab.session import build_session
 from tests import made_up
-from tests.support import Dataset
+from tests.support import Dataset, stored_tables
 
 
 def pytest_addoption(parser):
@@ -65,7 +62,7 @@ def open_dataset(spark, tmp_path_factory):
             if name in made_up.STUDIES:
                 folder = made_up.write_tables(made_up.STUDIES[name](), tmp_path_factory.mktemp(name))
             else:
-                folder = Path(os.environ["TEST_DATA_DIR"]) / name
+                folder = stored_tables(name)
             opened[name] = Dataset(spark, folder)
         return opened[name]
 

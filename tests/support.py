@@ -1,12 +1,14 @@
 """Run queries and their SQL statements on the same tables, and compare the results."""
 
 import functools
+import os
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab.queries.catalogue import QUERIES
@@ -14,6 +16,12 @@ from cohortlab.queries.statements import statement
 from cohortlab.sources.tables import SCHEMAS, read_table
 
 
+def stored_tables(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 class Dataset:
     def __init__(self, spark: SparkSession, folder: Path):
         self.spark, self.folder = spark, folder
