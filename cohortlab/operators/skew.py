@@ -5,6 +5,13 @@ from pyspark.sql import functions as F
 
 SALTS = 4096
 BROADCAST_ROWS = 1 << 18
+MAX_HOT_KEYS = 4096
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int) -> list:
+    """The largest keys with more than ``min_rows`` rows. Any other has that few, or under one row in 4,096."""
+    sizes = rows.groupBy(key).count().where(F.col("count") > min_rows)
+    return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()]
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:

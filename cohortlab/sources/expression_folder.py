@@ -1,31 +1,34 @@
 """A folder with one tab-separated expression file per sample: a header, then gene key and count."""
 
-import io
 import itertools
 import posixpath
-import re
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.functions.parsing import GENE_FILE_SUFFIX
+from cohortlab.operators.skew import hot_keys
 from cohortlab.sources import filesystem
-from cohortlab.sources.delimited import UNQUOTED_TSV, tab_separated
-from cohortlab.sources.tables import local_table
+from cohortlab.sources.delimited import UNQUOTED_TSV, is_skipped_by_scans, read_lines_by_name, tab_separated
+from cohortlab.sources.filesystem import open_in_task
+from cohortlab.workspace import materialize_table, new_folder
+
+LINES_PER_TASK = 1 << 21
 
 # The header that gene files usually have. Any other is skipped just the same, but Spark logs each.
 _HEADER = b"gene_id\tnormalized_count\n"
 _LINE_SCHEMA = "gene_id string, normalized_count double"
 _MAX_NAME_BYTES = 255
 _MAX_PATH_BYTES = 4095
-_LINES_PER_BATCH = 10_000
+_COPY_BYTES = 8 << 20
+_WRITTEN_SCHEMA = "file string, part bigint"
+_WHOLE = -1
 # The CSV parser allocates its buffer anew for each file, by default far more than such a file holds.
 _PARSER_BUFFER = 4096
 
@@ -40,7 +43,7 @@ def read_expression_folder(spark: SparkSession, folder: str, suffix: str = GENE_
     # Spark's scans skip names that start with a dot or an underscore, fail on a colon, and take a
     # subfolder with an equals sign for a partition. Each is worked around only where it occurs.
     odd_files, odd_folders = filesystem.children(spark, folder, "{[._]*,*[:=]*}")
-    unscanned = [name for name in odd_files if name.endswith(suffix) and (name[0] in "._" or ":" in name)]
+    unscanned = [name for name in odd_files if name.endswith(suffix) and is_skipped_by_scans(name)]
     recursive = any("=" in name for name in odd_folders)
 
     reader = spark.read.schema(_LINE_SCHEMA).options(header=True, inputBufferSize=_PARSER_BUFFER, **UNQUOTED_TSV)
@@ -58,38 +61,74 @@ def read_expression_folder(spark: SparkSession, folder: str, suffix: str = GENE_
     return lines.withColumnRenamed("gene_id", "gene_key")
 
 
-def write_expression_folder(expression_raw: DataFrame, folder: str) -> int:
-    """Write one file per ``file`` value below ``folder`` and return their number.
+def _publish(uri: str, name: str, blocks: Iterable[bytes]) -> None:
+    """Move the finished file into place, so that a repeated task leaves no partial or doubled file."""
+    system, root = open_in_task(uri)
+    unfinished = f"{root}/_unfinished-{uuid.uuid4().hex}"
+    with system.open_output_stream(unfinished, compression=None) as stream:
+        for block in blocks:
+            stream.write(block)
+    if "/" in name:
+        system.create_dir(f"{root}/{posixpath.dirname(name)}")
+    system.move(unfinished, f"{root}/{name}")
+
+
+def _bytes_of(uri: str, names: Iterable[str]) -> Iterator[bytes]:
+    system, root = open_in_task(uri)
+    for name in names:
+        with system.open_input_file(f"{root}/{name}") as stream:
+            yield from iter(lambda: stream.read(_COPY_BYTES), b"")
+
+
+def write_expression_folder(expression_raw: DataFrame, folder: str, lines_per_task: int = LINES_PER_TASK) -> int:
+    """Write one file per ``file`` value into a new or empty ``folder`` and return their number.
 
     A ``/`` makes a subfolder, and values that cannot be a path inside the folder are skipped. Lines
-    are formatted and joined where they are read; the one task that owns a file only appends blocks of
-    text. It moves the finished file into place, so a repeated task leaves no partial or doubled file.
+    are formatted and joined where they are read, and the task that owns a file only appends blocks of
+    text. A file above ``lines_per_task`` is written in parts by many tasks, whose bytes are then joined.
     """
-    uri = filesystem.absolute_uri(expression_raw.sparkSession, folder)
-    filesystem.make_folder(expression_raw.sparkSession, folder)
-
-    def write_file(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, root), name = _open_folder(uri), key[0].as_py()
-        unfinished = f"{root}/_unfinished-{uuid.uuid4().hex}"
-        with system.open_output_stream(unfinished, compression=None) as stream:
-            stream.write(_HEADER)
-            for batch in blocks:
-                stream.write("".join(batch["text"].to_pylist()).encode())
-        if "/" in name:
-            system.create_dir(f"{root}/{posixpath.dirname(name)}")
-        system.move(unfinished, f"{root}/{name}")
-        yield pa.record_batch({"file": [name]})
+    spark = expression_raw.sparkSession
+    filesystem.make_empty_folder(spark, folder)
+    staging = new_folder(spark, "parts")
+    uri, staging_uri = (filesystem.absolute_uri(spark, path) for path in (folder, staging))
+    hot = hot_keys(expression_raw, "file", lines_per_task)
+
+    def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, part = (value.as_py() for value in key)
+        blocks = ("".join(batch["text"].to_pylist()).encode() for batch in batches)
+        if part == _WHOLE:
+            _publish(uri, name, itertools.chain([_HEADER], blocks))
+        else:
+            _publish(staging_uri, f"{hot.index(name)}-{part}", blocks)
+        yield pa.record_batch({"file": [name], "part": [part]})
+
+    def johot_unwritable(parts: pa.Table) -> pa.Table:
+        name = parts["file"][0].as_py()
+        names = (f"{hot.index(name)}-{part}" for part in sorted(parts["part"].to_pylist()))
+        _publish(uri, name, itertools.chain([_HEADER], _bytes_of(staging_uri, names)))
+        return parts[:1]
 
     line = F.concat(tab_separated(expression_raw, "gene_key", "normalized_count"), F.lit("\n"))
-    return (
-        expression_raw.select("file", line.alias("line"))
+    # As a plain constant, the part would be folded out of the join's keys, and a hot file would meet in one partition.
+    unwritable = _below_another_file(expression_raw).withColumn("part", F.explode(F.lit([_WHOLE])))
+    hot_unwritable = [row.file for row in unwritable.where(F.col("file").isin(hot)).collect()] if hot else []
+    written = (
+        expression_raw.where(~F.col("file").isin(hot_unwritable))
+        .select("file", line.alias("line"))
         .mapInArrow(_join_lines, "file string, text string")
         .where(_is_path_inside(F.col("file"), _MAX_PATH_BYTES - len(uri) - 1))
-        .join(_below_another_file(expression_raw).hint("merge"), "file", "left_anti")
-        .groupBy("file")
-        .applyInArrow(write_file, "file string")
-        .count()
+        .withColumn("part", F.when(F.col("file").isin(hot), F.spark_partition_id()).otherwise(_WHOLE))
+        .join(unwritable.hint("merge"), ["file", "part"], "left_anti")
+        .groupBy("file", "part")
+        .applyInArrow(write, _WRITTEN_SCHEMA)
     )
+    if hot:
+        written, is_whole = materialize_table(written), F.col("part") == _WHOLE
+        joined = written.where(~is_whole).groupBy("file").applyInArrow(johot_unwritable, _WRITTEN_SCHEMA)
+        written = written.where(is_whole).unionByName(joined)
+    count = written.count()
+    filesystem.remove(spark, staging)
+    return count
 
 
 def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,25 +155,8 @@ def _below_another_file(expression_raw: DataFrame) -> DataFrame:
     return nested.join(names.toDF("folder"), folder == F.col("folder"), "left_semi").select("file")
 
 
-def _open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Spark's own writers choose their file names, so tasks reach the folder through PyArrow."""
-    return arrow_fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
-
-
 def _read_named_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """The data lines of the given files, opened by name in tasks."""
     uri = filesystem.absolute_uri(spark, folder)
-
-    def read_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open_folder(uri)
-        for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            with io.TextIOWrapper(system.open_input_file(f"{root}/{name}"), "utf-8", "replace") as text:
-                for lines in itertools.batched(itertools.islice(text, 1, None), _LINES_PER_BATCH):
-                    yield pa.record_batch({"file": [name] * len(lines), "line": [x.rstrip("\n") for x in lines]})
-
-    return (
-        local_table(spark, [(name,) for name in names], "file string")
-        .mapInArrow(read_lines, "file string, line string")
-        .select("file", F.from_csv("line", _LINE_SCHEMA, UNQUOTED_TSV).alias("fields"))
-        .select("file", "fields.*")
-    )
+    lines = read_lines_by_name(spark, {name: f"{uri}/{quote(name)}" for name in names}, skip=1)
+    fields = F.from_csv("value", _LINE_SCHEMA, UNQUOTED_TSV)
+    return lines.select("file", fields.alias("fields")).select("file", "fields.*")

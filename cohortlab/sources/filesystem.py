@@ -1,9 +1,13 @@
 """Path operations on any file system that the session's Hadoop configuration knows."""
 
 import itertools
+import posixpath
 import re
+import uuid
 from collections.abc import Mapping
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _OUTPUT_ENTRIES = "{part-*,*=*,_*,.spark-staging-*,.*.crc}"
@@ -63,6 +67,14 @@ def check_replaceable(spark: SparkSession, folder: str) -> None:
             raise PathError(f"{folder} holds something other than an earlier output")
 
 
+def make_empty_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder for files of our own naming. One that holds anything is refused, as old files would stay."""
+    system, location = _locate(spark, folder)
+    if system.exists(location) and system.listStatusIterator(location).hasNext():
+        raise PathError(f"{folder} is not empty")
+    system.mkdirs(location)
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches ``path`` and nothing else. Spark's readers take paths as patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -85,6 +97,12 @@ def children(spark: SparkSession, folder: str, pattern: str) -> tuple[list[str],
     return files, folders
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The URI of a file, or those of the files directly in a folder, but for markers and checksums."""
+    uri = absolute_uri(spark, path)
+    return [f"{uri}/{quote(name)}" for name in children(spark, path, "[^._]*")[0]] if is_folder(spark, path) else [uri]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.createNewFile(location)
@@ -105,22 +123,35 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
 
 
 def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder ahead of time that ``make_transient_folder`` made. Any other path is refused."""
+    """Remove a folder. Callers pass only folders that they have made themselves."""
     system, location = _locate(spark, folder)
-    if not system.cancelDeleteOnExit(location):
-        raise PathError(f"{folder} was not made by this application")
+    system.cancelDeleteOnExit(location)
     system.delete(location, True)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name on its file system, in place of any file of that name."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if not system.rename(old, new):
+        # HDFS replaces a file only through its newer interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write the bytes of ``source`` to the file ``target``, in place of what it held."""
+    """Copy ``source`` next to the file ``target`` and rename it, so that a stop never leaves a cut file there."""
     if is_folder(spark, target):
         raise IsADirectoryError(target)
-    delete_source, overwrite = False, True
+    draft = posixpath.join(posixpath.dirname(target), f"_unfinished-{uuid.uuid4().hex}")
+    delete_source, configuration = False, spark._jsc.hadoopConfiguration()
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_locate(spark, source),
-        *_locate(spark, target),
-        delete_source,
-        overwrite,
-        spark._jsc.hadoopConfiguration(),
+        *_locate(spark, source), *_locate(spark, draft), delete_source, configuration
     )
+    rename(spark, draft, target)
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """Spark's own readers and writers skip or choose file names, so tasks reach named files through PyArrow."""
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
