@@ -8,7 +8,7 @@ from cohortlab.operators.clinical import clean_forms
 from cohortlab.operators.cohort import with_patient_id
 from cohortlab.operators.deliveries import ARRIVAL_ORDER
 from cohortlab.operators.ordering import range_bucket, with_row_numbers
-from cohortlab.operators.profiles import Packing, combine_locally, merge_pieces
+from cohortlab.operators.profiles import Packing, combine_locally, pack_lines
 from cohortlab.operators.skew import salted_lookup
 
 # Real gene ids are not negative, so unusable lines can be counted in a profile under these.
@@ -28,7 +28,7 @@ def audit_expression_files(expression_raw: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("repeats"),
     )
     packing = Packing(measures={"low": "min", "high": "max", "repeats": "sum"})
-    profiles = merge_pieces(combine_locally(tallied, packing), expression_raw, packing)
+    profiles = pack_lines(tallied, lambda lines: combine_locally(lines, packing), packing)
 
     def lines_under(marker: int) -> Column:
         return F.coalesce(F.get("repeats", (F.array_position(gene_id, marker) - 1).cast("int")), F.lit(0))

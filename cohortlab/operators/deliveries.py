@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from cohortlab.functions.arrays import array_literal
 from cohortlab.operators import moments
 from cohortlab.operators.expression import line_pieces
-from cohortlab.operators.profiles import Packing, combine_locally, merge_pieces, merge_within_partitions, unpack
+from cohortlab.operators.profiles import (
+    Packing,
+    combine_locally,
+    gather_pieces,
+    merge_pieces,
+    merge_within_partitions,
+    unpack,
+)
 from cohortlab.operators.selection import SELECTED_GENES, correlations_of, strongest
 
 ARRIVAL_ORDER = ("received_at", "delivery_id")
@@ -43,18 +50,21 @@ def _profile_history(labels: DataFrame, expression_raw: DataFrame, file_deliveri
 
     Most files arrive once and have a single row, however many months follow.
     """
-    dated = delivered_pieces(expression_raw, file_deliveries).withColumn("month", _month_received())
-    merged = merge_pieces(combine_locally(dated, _PER_MONTH), expression_raw, _PER_MONTH)
-    monthly = merged.join(labels.hint("merge"), "file")
+
+    def monthly_pieces(files: Column) -> DataFrame:
+        dated = delivered_pieces(expression_raw.where(files), file_deliveries).withColumn("month", _month_received())
+        return combine_locally(dated, _PER_MONTH)
+
+    monthly = gather_pieces(monthly_pieces, expression_raw, _PER_MONTH, details=labels)
     own_and_later = Window.partitionBy("file").orderBy(F.desc("month"))
     lent = (
-        monthly.withColumn("months", F.sort_array(F.collect_list("month").over(own_and_later)))
+        monthly.withColumn("months", F.sort_array(F.collect_set("month").over(own_and_later)))
         .drop("month")
         .select("*", F.posexplode("months").alias("place", "month"))
         .withColumn("until", F.get("months", F.col("place") + 1))
         .drop("months", "place")
     )
-    # The window has already brought each file's rows together.
+    # The join, the window and this merge all work on the one shuffle by file.
     return merge_within_partitions(lent, _PER_MONTH)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.parsing import GENE_FILE_SUFFIX, gene_id_of, is_gene_file
 from cohortlab.functions.recoding import expression_level
-from cohortlab.operators.profiles import LOWEST_PER_FILE, Packing, combine_locally, merge_pieces, unpack
+from cohortlab.operators.profiles import LOWEST_PER_FILE, Packing, combine_locally, pack_lines, unpack
 
 
 def parse_lines(expression_raw: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def expression_profiles(
     Taking the smallest makes the result independent of the order and the number of repeats.
     With ``details`` only the files listed there are kept, and they gain its columns.
     """
-    return merge_pieces(line_pieces(expression_raw, packing), expression_raw, packing, details)
+    return pack_lines(expression_raw, lambda lines: line_pieces(lines, packing), packing, details)
 
 
 def expression_values(expression_raw: DataFrame) -> DataFrame:

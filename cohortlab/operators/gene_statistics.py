@@ -1,23 +1,30 @@
 """Statistics with one row per gene. The facts are reduced inside each task before they are shuffled."""
 
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.arrays import array_literal
 from cohortlab.functions.parsing import site_of
-from cohortlab.functions.statistics import of_class, two_sided_p_value
+from cohortlab.functions.statistics import SMALLEST_P_VALUE, of_class, two_sided_p_value
 from cohortlab.operators import moments
 from cohortlab.operators.clinical import CLINICAL_FACTORS
 from cohortlab.operators.ordering import range_bucket, with_row_numbers, with_running_minimum
 from cohortlab.operators.profiles import unpack
-from cohortlab.operators.roc import area_under_curve
-from cohortlab.workspace import materialize
+from cohortlab.operators.roc import area_from_buckets
+from cohortlab.operators.skew import broadcast_if_small
+from cohortlab.workspace import materialize, materialize_table
 
 FALSE_DISCOVERY_RATE = 0.05
-SMALLEST_P_VALUE = 1e-300
 QUANTILE_PERCENTS = (5, 25, 50, 75, 95)
+FACTS_PER_BUCKET = 1 << 19
+# So many of a gene's bucket boundaries count as one row when their broadcast is sized.
+_CUTS_PER_ROW = 32
 
 # Shares of a variable's sum of squares. Left with less, a factor merely repeats the earlier ones,
 # and expression or label are fully explained by the factors.
@@ -59,10 +66,45 @@ def false_discovery(correlations: DataFrame, rate: float = FALSE_DISCOVERY_RATE)
     )
 
 
-def marker_auc(cohort: DataFrame) -> DataFrame:
-    """The AUC of each gene's expression, taken as a score for the label."""
-    facts = unpack(materialize(cohort.select("label", "gene_id", "expression")))
-    return area_under_curve(facts.withColumnRenamed("expression", "score"), ["gene_id"])
+def _wins_within_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lead(positives: pa.ListScalar, negatives: pa.ListScalar) -> float:
+        """By how many pairs the positives win more than half."""
+        values, ordered = positives.values.to_numpy(), np.sort(negatives.values.to_numpy())
+        return (ordered.searchsorted(values) + ordered.searchsorted(values, "right") - len(ordered)).sum() / 2
+
+    for batch in batches:
+        half = batch["positives"].to_numpy() / 2 * batch["negatives"].to_numpy()
+        wins = half + np.fromiter(map(lead, batch["positive_values"], batch["negative_values"]), float)
+        yield batch.drop_columns(["positive_values", "negative_values"]).append_column("wins", pa.array(wins))
+
+
+def marker_auc(cohort: DataFrame, facts_per_bucket: int = FACTS_PER_BUCKET) -> DataFrame:
+    """The AUC of each gene's expression, taken as a score for the label.
+
+    Each gene's own quantiles cut its facts into buckets, which are shuffled once, as arrays. A value
+    that many files share is such a quantile; it gets a bucket of its own and is only counted.
+    """
+    profiles = materialize(cohort.select("label", "gene_id", "expression"))
+    facts, value = unpack(profiles), F.col("expression")
+    n_cuts = profiles.count() // facts_per_bucket + 1
+    shares = array_literal(np.arange(1, n_cuts + 1) / (n_cuts + 1))
+    cuts = materialize_table(facts.groupBy("gene_id").agg(F.percentile_approx(value, shares, 8 * n_cuts).alias("cuts")))
+
+    def bisect(below: Column, step: Column) -> Column:
+        return F.when(F.get("cuts", below + step - 1) < value, below + step).otherwise(below)
+
+    steps = F.lit([1 << bit for bit in reversed(range(n_cuts.bit_length()))])
+    placed = facts.join(broadcast_if_small(cuts, cuts.count() * math.ceil(n_cuts / _CUTS_PER_ROW)), "gene_id")
+    placed = placed.withColumn("below", F.aggregate(steps, F.lit(0), bisect))
+    bucket = 2 * F.col("below") + F.get("cuts", "below").eqNullSafe(value).cast("int")
+    at_cut = F.col("bucket") % 2 == 1
+    classes = {"positive": F.col("label") == 1, "negative": F.col("label") == 0}
+    buckets = placed.withColumn("bucket", bucket).groupBy("gene_id", "bucket").agg(
+        *(F.count_if(member).alias(f"{name}s") for name, member in classes.items()),
+        *(F.collect_list(F.when(member & ~at_cut, value)).alias(f"{name}_values") for name, member in classes.items()),
+    )
+    schema = "gene_id int, bucket int, positives bigint, negatives bigint, wins double"
+    return area_from_buckets(buckets.mapInArrow(_wins_within_buckets, schema), ["gene_id"])
 
 
 def site_effects(cohort: DataFrame) -> DataFrame:

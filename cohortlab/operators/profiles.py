@@ -10,22 +10,24 @@ repeated genes as they go, so a file that was measured a million times is never
 is no longer than the catalogue of genes. ``gene_id`` is ascending in pieces and profiles.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from cohortlab.functions.arrays import flat_values, row_of_values
 from cohortlab.functions.parsing import gene_ids_of
+from cohortlab.operators.skew import hot_keys
 
 # A task combines this much at a time, some half a million lines, which bounds its memory.
 BYTES_PER_CHUNK = 12 << 20
-# The pieces of at most this many input tasks meet directly; larger inputs are merged in two steps.
+# A file is hot above this many lines. Its pieces from at most this many input tasks meet directly.
+HOT_FILE_LINES = 1 << 22
 TASKS_PER_MERGE = 256
 
 _REDUCERS = {"min": np.minimum, "max": np.maximum, "sum": np.add}
@@ -64,23 +66,41 @@ def combine_locally(rows: DataFrame, packing: Packing = LOWEST_PER_FILE) -> Data
     return rows.mapInArrow(combine, _piece_schema(rows.schema, packing))
 
 
-def merge_pieces(
-    pieces: DataFrame, source: DataFrame, packing: Packing = LOWEST_PER_FILE, details: DataFrame | None = None
+def gather_pieces(
+    pieces_of: Callable[[Column], DataFrame], lines: DataFrame, packing: Packing, details: DataFrame | None = None
 ) -> DataFrame:
-    """Merge the pieces of each key into its profile.
+    """Bring the pieces of each key into one partition, with a single shuffle for all but the hot files.
 
-    A hot key has pieces from every task that scanned the ``source`` lines. If those are many, the
-    key is first salted with the neighbourhood of its task and merged in two steps.
-    ``details``, with one row per key, is inner-joined on the shuffle that the merge needs anyway.
+    ``pieces_of`` gives the pieces of the files that meet a condition. A hot file has pieces from every
+    task that scanned the ``lines``; they are first merged among neighbouring tasks. ``details`` has one
+    row for each value of the key columns that it has, and is inner-joined on the same shuffle.
     """
-    if source.rdd.getNumPartitions() > TASKS_PER_MERGE:
-        salted = pieces.withColumn("_salt", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
-        pieces = merge_within_partitions(salted.repartition(*packing.keys, "_salt").drop("_salt"), packing)
+    hot = hot_keys(lines, "file", HOT_FILE_LINES) if lines.rdd.getNumPartitions() > TASKS_PER_MERGE else []
+    pieces = pieces_of(~F.col("file").isin(hot))
+    if hot:
+        salt = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+        salted = pieces_of(F.col("file").isin(hot)).withColumn("_salt", salt)
+        premerged = merge_within_partitions(salted.repartition(*packing.keys, "_salt").drop("_salt"), packing)
+        pieces = pieces.unionByName(premerged)
+    keys = [key for key in packing.keys if details is None or key in details.columns]
     # Spark may split a skewed partition of a join's own shuffle, but never one of an explicit repartition.
-    pieces = pieces.repartition(*packing.keys)
-    if details is not None:
-        pieces = pieces.join(details.hint("merge"), list(packing.keys))
-    return merge_within_partitions(pieces, packing)
+    pieces = pieces.repartition(*keys)
+    return pieces if details is None else pieces.join(details.hint("merge"), keys)
+
+
+def merge_pieces(
+    pieces: DataFrame, lines: DataFrame, packing: Packing = LOWEST_PER_FILE, details: DataFrame | None = None
+) -> DataFrame:
+    """Merge stored or cached ``pieces`` of the ``lines`` into one profile per key, joined with any ``details``."""
+    return merge_within_partitions(gather_pieces(pieces.where, lines, packing, details), packing)
+
+
+def pack_lines(
+    lines: DataFrame, to_pieces: Callable[[DataFrame], DataFrame], packing: Packing, details: DataFrame | None = None
+) -> DataFrame:
+    """Like ``merge_pieces`` for pieces that are yet to be made. Hot files are told apart in the scan."""
+    gathered = gather_pieces(lambda files: to_pieces(lines.where(files)), lines, packing, details)
+    return merge_within_partitions(gathered, packing)
 
 
 def merge_within_partitions(pieces: DataFrame, packing: Packing) -> DataFrame:
@@ -106,14 +126,21 @@ def unpack(profiles: DataFrame, packing: Packing = LOWEST_PER_FILE) -> DataFrame
     return profiles.select(*others, F.inline(F.arrays_zip(*packing.arrays))).select(*profiles.columns)
 
 
-def keep_genes(profiles: DataFrame, gene_ids: Iterable[int], packing: Packing = LOWEST_PER_FILE) -> DataFrame:
-    """Cut every profile down to the given genes. This is a semi-join without a shuffle."""
+def keep_genes(
+    profiles: DataFrame, gene_ids: Iterable[int], packing: Packing = LOWEST_PER_FILE, and_first: bool = False
+) -> DataFrame:
+    """Cut every profile down to the given genes. This is a semi-join without a shuffle.
+
+    Merging drops empty pieces. ``and_first`` also keeps each row's first gene, so that no file is lost.
+    """
     wanted = np.fromiter(gene_ids, np.int32)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = pc.is_in(batch["gene_id"].flatten(), pa.array(wanted)).to_numpy(zero_copy_only=False)
-            offsets = np.searchsorted(row_of_values(batch["gene_id"])[kept], np.arange(batch.num_rows + 1))
+            rows = row_of_values(batch["gene_id"])
+            kept[_run_starts(rows)] |= and_first
+            offsets = np.searchsorted(rows[kept], np.arange(batch.num_rows + 1))
             columns = dict(zip(batch.schema.names, batch.columns))
             for name in packing.arrays:
                 columns[name] = pa.ListArray.from_arrays(offsets, flat_values(batch[name])[kept])

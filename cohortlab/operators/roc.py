@@ -75,6 +75,11 @@ def area_under_curve(predictions: DataFrame, group: Sequence[str] = RUN) -> Data
     """
     ties = F.col("positives").cast("double") * F.col("negatives") / 2
     buckets = _pool_ranges(score_counts(predictions, group).withColumn("wins", ties), [*group, "bucket"], "score")
+    return area_from_buckets(buckets, group)
+
+
+def area_from_buckets(buckets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The AUC from each order-preserving ``bucket``'s class counts and the ``wins`` among its own pairs."""
     auc = F.try_divide("wins", F.col("positives").cast("double") * F.col("negatives"))
     return _pool_ranges(buckets, group, "bucket").select(*group, "positives", "negatives", auc.alias("auc"))
 
@@ -122,6 +127,17 @@ def delong_interval(predictions: DataFrame, group: Sequence[str] = RUN) -> DataF
     )
 
 
+def placements(predictions: DataFrame) -> DataFrame:
+    """For each distinct ``score``, the share of the other class that it is rightly ranked against, ties counting half.
+
+    That is ``of_positive`` for a positive with this score, and ``of_negative`` for a negative.
+    """
+    above_positive = F.try_divide(F.col("fp") - F.col("negatives") / 2, "total_negatives")
+    above_negative = F.try_divide(F.col("tp") - F.col("positives") / 2, "total_positives")
+    shares = (1 - above_positive).alias("of_positive"), above_negative.alias("of_negative")
+    return _thresholds(predictions, []).select("score", *shares)
+
+
 def best_threshold(predictions: DataFrame, group: Sequence[str] = RUN) -> DataFrame:
     """The cut-off with the largest sensitivity plus specificity, the highest among ties."""
     tp, fp, positives, negatives = map(F.col, ("tp", "fp", "total_positives", "total_negatives"))

@@ -6,8 +6,10 @@ from cohortlab.models.design import HOLDOUT, Design
 from cohortlab.models.regression import fit_regression
 from cohortlab.models.store import load_model, save_model
 from cohortlab.operators.clinical import clean_forms, unstaged_forms
-from cohortlab.operators.cohort import link_samples, sample_profiles
+from cohortlab.operators.cohort import link_samples
+from cohortlab.operators.expression import line_pieces
 from cohortlab.operators.matrix import FeatureMatrix, assemble, incomplete_files
+from cohortlab.operators.profiles import LOWEST_PER_FILE, keep_genes, pack_lines
 from cohortlab.plans.preprocessing import report_incomplete_files
 from cohortlab.workspace import materialize
 
@@ -23,11 +25,16 @@ def score_unstaged(
 ) -> DataFrame:
     """Score, with the saved model, the files outside the cohort whose patient lacks only a node stage.
 
-    Those that lack one of the model's genes are listed at ``report_path``.
+    Only the model's genes are shuffled. Files that lack one of them are listed at ``report_path``.
     """
     saved = load_model(clinical_raw.sparkSession, model_path)
     staged_files = link_samples(clean_forms(clinical_raw), sample_map).select("file")
     unstaged = link_samples(unstaged_forms(clinical_raw), sample_map).join(staged_files, "file", "left_anti")
-    assembled = materialize(assemble(sample_profiles(unstaged, expression_raw), saved.gene_ids))
+
+    def model_genes(lines: DataFrame) -> DataFrame:
+        return keep_genes(line_pieces(lines), saved.gene_ids, and_first=True)
+
+    profiles = pack_lines(expression_raw, model_genes, LOWEST_PER_FILE, details=unstaged.drop("pairings"))
+    assembled = materialize(assemble(profiles, saved.gene_ids))
     report_incomplete_files(incomplete_files(assembled), report_path)
     return saved.score(assembled)
