@@ -56,6 +56,13 @@ def listed_moments(columns: np.ndarray, pairs: np.ndarray, pairs_at_once: int =
     return np.concatenate(parts, axis=1)
 
 
+def weighted(moments: np.ndarray, weight: float) -> np.ndarray:
+    """Change the moments, in place, to those of rows that each count ``weight`` times."""
+    moments[0] *= weight
+    moments[3:] *= weight
+    return moments
+
+
 def merge_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     merged = first + second
     share = second[0] / np.maximum(merged[0], 1)

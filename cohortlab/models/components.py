@@ -58,7 +58,7 @@ def principal_component_scores(
     chosen so that its largest loading is positive.
     """
     profiles = materialize(profiles.select("file", "gene_id", "expression"))
-    panel = GenePanel.of(profiles).varying()
+    panel = GenePanel.of(profiles)
     directions = np.empty((0, 0))
     if len(panel):
         directions = _leading_directions(profiles.drop("file"), panel, components, block_cells)

@@ -47,7 +47,7 @@ def eliminate_genes(
     schema = "gene_id int, gene_rank int, weight double"
     profiles = materialize(cohort.select("label", "gene_id", "expression"))
     class_sizes = profiles.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    panel = GenePanel.of(profiles).varying()
+    panel = GenePanel.of(profiles)
     if not (all(class_sizes) and len(panel)):
         return local_table(cohort.sparkSession, [], schema)
 

@@ -9,14 +9,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import as_lists, in_slices
 from cohortlab.functions.statistics import strength
 from cohortlab.operators.network import EDGE_THRESHOLD
-from cohortlab.operators.pairwise import BLOCK_WIDTH, Block, Limits, blocks_of, correlate_listed, correlate_tiles
+from cohortlab.operators.pairwise import (
+    BLOCK_WIDTH,
+    Block,
+    Limits,
+    blocks_of,
+    correlate_chunks,
+    correlate_listed,
+    tile_chunks,
+)
 from cohortlab.operators.panel import GenePanel
+from cohortlab.workspace import materialize_table
 
 MIN_SHARED_FILES = 3
 
@@ -24,21 +33,21 @@ SKETCH_ROWS = 512
 # A sketched correlation this far below the threshold still makes a candidate: some three standard
 # errors for a pair at the threshold, and seven for a pair that exceeds it by as much again.
 SCREENING_MARGIN = 0.1
-# The sketch counts a missing value as the mean, which understates genes that many files lack.
-MIN_SKETCHED_COVERAGE = 0.9
-MAX_CANDIDATES = 2_000_000
 
 
-def _all_pairs(profiles: DataFrame, panel: GenePanel, limits: Limits, block_width: int) -> DataFrame:
+def _chunks(profiles: DataFrame, panel: GenePanel, block_width: int, weight: float = 1.0) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Iterable[tuple[Block, Block]]:
         return itertools.combinations_with_replacement(blocks_of(panel.ids, panel.dense(batch), block_width), 2)
 
-    tiles = math.comb(math.ceil(len(panel) / block_width) + 1, 2)
-    return correlate_tiles(profiles.select("gene_id", "expression"), cut, tiles, panel.rows_per_slice, limits)
+    return tile_chunks(profiles.select("gene_id", "expression"), cut, panel.rows_per_slice, weight)
+
+
+def _tile_count(panel: GenePanel, block_width: int) -> int:
+    return math.comb(math.ceil(len(panel) / block_width) + 1, 2)
 
 
 def _as_edges(pairs: DataFrame, threshold: float) -> DataFrame:
-    return pairs.where(strength(F.col("r")) > threshold).toDF("gene_a", "gene_b", "n", "weight")
+    return pairs.where(strength(F.col("r")) > threshold).drop("tile").toDF("gene_a", "gene_b", "n", "weight")
 
 
 def coexpression_edges(
@@ -48,58 +57,54 @@ def coexpression_edges(
 
     The ``weight`` is Pearson's r over the ``n`` files that hold both genes; nothing is filled in.
     """
-    panel = GenePanel.of(profiles).varying()
-    return _as_edges(_all_pairs(profiles, panel, Limits(MIN_SHARED_FILES, threshold), block_width), threshold)
+    panel = GenePanel.of(profiles)
+    chunks, tiles = _chunks(profiles, panel, block_width), _tile_count(panel, block_width)
+    return _as_edges(correlate_chunks(chunks, tiles, Limits(MIN_SHARED_FILES, threshold)), threshold)
 
 
-def _count_sketch(profiles: DataFrame, panel: GenePanel, rows: int) -> DataFrame:
-    """Fold all files, each with a random sign, into at most ``rows`` profiles (Charikar et al., 2002).
+def _count_sketch(alike: DataFrame, row: Column, files_per_row: float) -> DataFrame:
+    """Fold files that have the same genes, each with a random sign, into a profile per ``row``.
 
-    Inner products between genes survive in expectation, and unlike in a sample no outlier is missed.
+    Weighted by ``files_per_row``, these profiles have the files' means and covariances in expectation
+    (Charikar et al., 2002), and unlike a sample they miss no outlier.
     """
+    varying = GenePanel.of(alike)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(varying))
+        for batch in in_slices(batches, varying.rows_per_slice):
+            total += batch["sign"].to_numpy() @ (varying.dense(batch) - varying.mean)
+        ids, values = (np.array(batch[name][0].values) for name in ("gene_id", "expression"))
+        values[np.searchsorted(ids, varying.ids)] = varying.mean + total / math.sqrt(files_per_row)
+        yield pa.record_batch({"gene_id": as_lists(ids[None]), "expression": as_lists(values[None])})
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signed = (
-            entry
-            for batch in in_slices(batches, panel.rows_per_slice)
-            for entry in zip(batch["row"].to_pylist(), panel.standardized(batch) * batch["sign"].to_numpy()[:, None])
-        )
-        sums = (sum(values for _, values in run) for _, run in itertools.groupby(signed, lambda entry: entry[0]))
-        for held in itertools.batched(sums, panel.rows_per_slice):
-            ids = np.tile(panel.ids, (len(held), 1))
-            yield pa.record_batch({"gene_id": as_lists(ids), "expression": as_lists(np.stack(held))})
-
-    row = F.pmod(F.xxhash64("file"), F.lit(rows))
     sign = F.when(F.xxhash64("file") < 0, -1.0).otherwise(1.0)
-    hashed = profiles.select(row.alias("row"), sign.alias("sign"), "gene_id", "expression")
-    ordered = hashed.repartition("row").sortWithinPartitions("row")
-    return ordered.mapInArrow(add_up, "gene_id array<int>, expression array<double>")
+    hashed = alike.select(row.alias("row"), sign.alias("sign"), "gene_id", "expression")
+    return hashed.groupBy("row").applyInArrow(add_up, "gene_id array<int>, expression array<double>")
 
 
 def screened_coexpression_edges(
     profiles: DataFrame,
     threshold: float = EDGE_THRESHOLD,
     sketch_rows: int = SKETCH_ROWS,
-    max_candidates: int = MAX_CANDIDATES,
+    block_width: int = BLOCK_WIDTH,
 ) -> DataFrame:
     """Nearly all ``coexpression_edges``, without multiplying every pair of genes for every file.
 
-    All pairs are correlated on a sketch of fixed height, and only the promising ones on the files.
-    Reported weights are exact; the price is that a pair near the threshold may be missed. Genes with
-    many gaps skip the screen. Where screening cannot save work, all pairs are correlated exactly.
+    The files that have the most usual set of genes are folded into a sketch of fixed height. All pairs
+    are correlated on that sketch together with the other files as they are, so a pair is judged only on
+    files that hold both its genes. The promising pairs are then correlated on all files, tile by tile.
+    Reported weights are exact; the price is that a pair near the threshold may be missed.
     """
-    panel = GenePanel.of(profiles).varying()
-    files = profiles.count()
+    panel = GenePanel.of(profiles)
+    gene_set, row = F.xxhash64("gene_id"), F.pmod(F.xxhash64("file"), F.lit(sketch_rows))
+    gene_sets = profiles.groupBy(gene_set.alias("genes")).agg(F.count("*").alias("files"), F.count_distinct(row))
+    usual, files, rows = gene_sets.orderBy(F.desc("files"), "genes").first() or (0, 1, 1)
+    sketch = _count_sketch(profiles.where(gene_set == usual), row, files / rows)
+    others = _chunks(profiles.where(gene_set != usual), panel, block_width)
+    screen = _chunks(sketch, panel, block_width, files / rows).unionByName(others)
+
+    tiles = _tile_count(panel, block_width)
+    promising = materialize_table(correlate_chunks(screen, tiles, Limits(min_strength=threshold - SCREENING_MARGIN)))
     limits = Limits(MIN_SHARED_FILES, threshold)
-    covered = panel.files >= MIN_SKETCHED_COVERAGE * files
-    room = max_candidates - int((~covered).sum()) * len(panel)
-    if files > sketch_rows and room > 0:
-        sketch = _count_sketch(profiles, panel[covered], sketch_rows)
-        promising = _all_pairs(sketch, panel[covered], Limits(min_strength=threshold - SCREENING_MARGIN), BLOCK_WIDTH)
-        screened = promising.select("left_id", "right_id").limit(room + 1).toArrow()
-        if screened.num_rows <= room:
-            unscreened = np.stack(np.meshgrid(panel.ids[~covered], panel.ids)).reshape(2, -1)
-            pairs = np.sort(np.hstack([[ids.to_numpy() for ids in screened.columns], unscreened]), axis=0)
-            pairs = np.unique(pairs[:, pairs[0] < pairs[1]], axis=1)
-            return _as_edges(correlate_listed(profiles, panel, pairs, limits), threshold)
-    return _as_edges(_all_pairs(profiles, panel, limits, BLOCK_WIDTH), threshold)
+    return _as_edges(correlate_listed(_chunks(profiles, panel, block_width), promising, tiles, limits), threshold)

@@ -10,6 +10,7 @@ import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import in_slices
-from cohortlab.functions.pair_moments import correlation_of, crosswise_moments, listed_moments, merge_moments
-from cohortlab.operators.panel import GenePanel
+from cohortlab.functions.pair_moments import correlation_of, crosswise_moments, listed_moments, merge_moments, weighted
+from cohortlab.operators.skew import broadcast_if_small
 
 BLOCK_WIDTH = 1024
 ROWS_PER_PRODUCT = 2048
@@ -26,7 +27,7 @@ PAIRS_PER_STRIPE = 1 << 14
 
 _CHUNK_SCHEMA = "tile int, left_ids binary, right_ids binary, values binary"
 _STRIPE_SCHEMA = "tile int, stripe int, pairs binary, moments binary"
-_RESULT_SCHEMA = "left_id int, right_id int, n bigint, r double"
+_RESULT_SCHEMA = "tile int, left_id int, right_id int, n bigint, r double"
 
 
 @dataclass(frozen=True)
@@ -49,17 +50,16 @@ def blocks_of(ids: np.ndarray, values: np.ndarray, width: int) -> list[Block]:
     return [Block(ids[start : start + width], values[:, start : start + width]) for start in range(0, len(ids), width)]
 
 
-def correlate_tiles(
+def tile_chunks(
     rows: DataFrame,
     cut: Callable[[pa.RecordBatch], Iterable[tuple[Block, Block]]],
-    tiles: int,
     rows_per_slice: int,
-    limits: Limits,
+    weight: float = 1.0,
 ) -> DataFrame:
-    """``left_id``, ``right_id``, ``n`` and ``r`` for the pairs of all tiles.
+    """The rows as chunks of tiles, each row standing for ``weight`` rows.
 
-    ``cut`` turns a slice of rows into the two blocks of each of the ``tiles``, always in the same
-    order. A block set against itself gives each of its pairs once.
+    ``cut`` turns a slice of rows into the two blocks of each tile, always in the same order. A block
+    set against itself gives each of its pairs once.
     """
 
     def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,42 +67,66 @@ def correlate_tiles(
             for tile, (left, right) in enumerate(cut(batch)):
                 yield _chunk(tile, left, right)
 
+    return rows.mapInArrow(to_chunks, _CHUNK_SCHEMA).withColumn("weight", F.lit(weight))
+
+
+def _lane_count(chunks: DataFrame, tiles: int) -> int:
+    """A task holds one tile at a time. With more cores than tiles, a tile's rows share several lanes."""
+    return math.ceil(chunks.sparkSession.sparkContext.defaultParallelism / max(tiles, 1))
+
+
+def _with_task(chunks: DataFrame, lanes: int) -> DataFrame:
+    return chunks.withColumn("task", F.col("tile") * lanes + F.pmod(F.spark_partition_id(), F.lit(lanes)))
+
+
+def correlate_chunks(chunks: DataFrame, tiles: int, limits: Limits) -> DataFrame:
+    """``tile``, ``left_id``, ``right_id``, ``n`` and ``r`` for the pairs of all ``tiles``."""
+
     def fold_into_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile, pairs, moments in _fold_chunks(batches):
             yield _stripes(tile, pairs, moments)
 
     def fold_into_results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pairs, moments in _fold_chunks(batches):
-            yield _results(pairs, moments, limits)
+        for tile, pairs, moments in _fold_chunks(batches):
+            yield _results(tile, pairs, moments, limits)
 
-    chunks = rows.mapInArrow(to_chunks, _CHUNK_SCHEMA)
     if tiles > 1:
-        # A task holds one tile at a time. With more cores than tiles, a tile's rows share several lanes.
-        lanes = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / tiles)
-        task = F.col("tile") * lanes + F.pmod(F.spark_partition_id(), F.lit(lanes))
-        chunks = chunks.withColumn("task", task).repartitionById(tiles * lanes, "task").sortWithinPartitions("tile")
+        lanes = _lane_count(chunks, tiles)
+        chunks = _with_task(chunks, lanes).repartitionById(tiles * lanes, "task").sortWithinPartitions("tile", "weight")
         if lanes == 1:
             return chunks.mapInArrow(fold_into_results, _RESULT_SCHEMA)
     return _merge_stripes(chunks.mapInArrow(fold_into_stripes, _STRIPE_SCHEMA), limits)
 
 
-def correlate_listed(profiles: DataFrame, panel: GenePanel, pairs: np.ndarray, limits: Limits) -> DataFrame:
-    """The same result for the gene id ``pairs`` (two rows) alone, in one pass without moving profiles.
+def correlate_listed(chunks: DataFrame, pairs: DataFrame, tiles: int, limits: Limits) -> DataFrame:
+    """The same result for the ``pairs`` alone, a stored result of ``correlate_chunks`` on the same tiles.
 
-    Every task holds the whole list, so the caller bounds its length.
+    A tile's list of pairs travels ahead of its chunks, and the chunks of a tile without pairs stay behind.
     """
-    columns = np.searchsorted(panel.ids, pairs).astype(np.int32)
 
     def fold_into_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = None
-        for batch in in_slices(batches, panel.rows_per_slice) if columns.size else ():
-            added = listed_moments(panel.dense(batch), columns)
-            moments = added if moments is None else merge_moments(moments, added)
-        if moments is not None:
-            yield _stripes(0, panel.ids[columns], moments)
-
-    stripes = profiles.select("gene_id", "expression").mapInArrow(fold_into_stripes, _STRIPE_SCHEMA)
-    return _merge_stripes(stripes, limits)
+        rows = (row for batch in in_slices(batches, 1) for row in batch.to_pylist())
+        for _, run in itertools.groupby(rows, itemgetter("task")):
+            listing = next(run)
+            listed = np.array([listing["lefts"], listing["rights"]])
+            parts = (_moments_of_listed(chunk, listed) for chunk in run)
+            moments = functools.reduce(merge_moments, parts, np.zeros((6, listed.shape[1])))
+            yield _stripes(listing["tile"], listed, moments)
+
+    lanes = _lane_count(chunks, tiles)
+    in_order = F.sort_array(F.collect_list(F.struct("left_id", "right_id")))
+    lists = pairs.groupBy("tile").agg(in_order["left_id"].alias("lefts"), in_order["right_id"].alias("rights"))
+    lists = lists.withColumn("task", F.explode(F.sequence(F.col("tile") * lanes, (F.col("tile") + 1) * lanes - 1)))
+    needed = _with_task(chunks, lanes).join(broadcast_if_small(pairs.select("tile").distinct(), tiles), "tile")
+    both = lists.unionByName(needed, allowMissingColumns=True).repartitionById(max(tiles, 1) * lanes, "task")
+    ordered = both.sortWithinPartitions("task", F.isnull("lefts"))
+    return _merge_stripes(ordered.mapInArrow(fold_into_stripes, _STRIPE_SCHEMA), limits)
+
+
+def _moments_of_listed(chunk: dict, pairs: np.ndarray) -> np.ndarray:
+    ids = np.frombuffer(chunk["left_ids"] + chunk["right_ids"], np.int32)
+    used, columns = np.unique(np.searchsorted(ids, pairs), return_inverse=True)
+    return listed_moments(np.frombuffer(chunk["values"]).reshape(-1, len(ids))[:, used], columns)
 
 
 def _chunk(tile: int, left: Block, right: Block) -> pa.RecordBatch:
@@ -121,17 +145,21 @@ def _chunk(tile: int, left: Block, right: Block) -> pa.RecordBatch:
 def _fold_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The id pairs and their moments for each run of chunks of one tile."""
     chunks = (chunk for batch in batches for chunk in batch.to_pylist())
-    for (tile, *ids), run in itertools.groupby(chunks, lambda c: (c["tile"], c["left_ids"], c["right_ids"])):
+    for (tile, *ids), run in itertools.groupby(chunks, itemgetter("tile", "left_ids", "right_ids")):
         left_ids, right_ids = (np.frombuffer(side, np.int32) for side in ids)
-        split, alone = len(left_ids), not len(right_ids)
-        slices = (np.frombuffer(chunk["values"]).reshape(-1, split + len(right_ids)) for chunk in run)
-        products = (crosswise_moments(rows[:, :split], rows if alone else rows[:, split:]) for rows in _stacked(slices))
-        moments = functools.reduce(merge_moments, products).reshape(6, -1)
+        alone = not len(right_ids)
+        moments = functools.reduce(merge_moments, _products(run, len(left_ids), len(right_ids))).reshape(6, -1)
         pairs = np.stack(np.meshgrid(left_ids, left_ids if alone else right_ids, indexing="ij")).reshape(2, -1)
         wanted = pairs[0] < pairs[1] if alone else slice(None)
         yield tile, pairs[:, wanted], moments[:, wanted]
 
 
+def _products(chunks: Iterable[dict], n_left: int, n_right: int) -> Iterator[np.ndarray]:
+    for weight, run in itertools.groupby(chunks, itemgetter("weight")):
+        for rows in _stacked(np.frombuffer(chunk["values"]).reshape(-1, n_left + n_right) for chunk in run):
+            yield weighted(crosswise_moments(rows[:, :n_left], rows[:, n_left:] if n_right else rows), weight)
+
+
 def _stacked(slices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Stack short slices, because merging moments costs as much as multiplying hundreds of rows."""
     held = []
@@ -159,15 +187,16 @@ def _stripes(tile: int, pairs: np.ndarray, moments: np.ndarray) -> pa.RecordBatc
 def _merge_stripes(stripes: DataFrame, limits: Limits) -> DataFrame:
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
-        for (*_, pairs), run in itertools.groupby(parts, lambda part: (part["tile"], part["stripe"], part["pairs"])):
+        for (tile, _, pairs), run in itertools.groupby(parts, itemgetter("tile", "stripe", "pairs")):
             moments = functools.reduce(merge_moments, (np.frombuffer(part["moments"]).reshape(6, -1) for part in run))
-            yield _results(np.frombuffer(pairs, np.int32).reshape(2, -1), moments, limits)
+            yield _results(tile, np.frombuffer(pairs, np.int32).reshape(2, -1), moments, limits)
 
     ordered = stripes.repartition("tile", "stripe").sortWithinPartitions("tile", "stripe")
     return ordered.mapInArrow(merge, _RESULT_SCHEMA)
 
 
-def _results(pairs: np.ndarray, moments: np.ndarray, limits: Limits) -> pa.RecordBatch:
-    n, r = moments[0].astype(np.int64), correlation_of(moments)
+def _results(tile: int, pairs: np.ndarray, moments: np.ndarray, limits: Limits) -> pa.RecordBatch:
+    n, r = moments[0].round().astype(np.int64), correlation_of(moments)
     kept = (n >= limits.min_rows) & (np.abs(r) >= limits.min_strength)
-    return pa.record_batch({"left_id": pairs[0, kept], "right_id": pairs[1, kept], "n": n[kept], "r": r[kept]})
+    columns = [np.full(kept.sum(), tile, np.int32), pairs[0, kept], pairs[1, kept], n[kept], r[kept]]
+    return pa.record_batch(columns, ["tile", "left_id", "right_id", "n", "r"])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import array_literal, as_lists, as_matrix
-from cohortlab.operators.pairwise import BLOCK_WIDTH, Block, Limits, blocks_of, correlate_tiles
+from cohortlab.operators.pairwise import BLOCK_WIDTH, Block, Limits, blocks_of, correlate_chunks, tile_chunks
 from cohortlab.operators.panel import GenePanel
 from cohortlab.operators.selection import gene_correlations
 from cohortlab.operators.splits import SEED, in_split_order
@@ -66,7 +66,7 @@ def permutation_test(
     for having searched them all (Westfall and Young, 1993).
     """
     cohort = materialize(cohort.select("file", "label", "gene_id", "expression"))
-    panel = GenePanel.of(cohort).varying()
+    panel = GenePanel.of(cohort)
 
     def cut(batch: pa.RecordBatch) -> Iterable[tuple[Block, Block]]:
         labels = Block(np.arange(shuffles), as_matrix(batch["shuffled"]).astype(float))
@@ -74,7 +74,8 @@ def permutation_test(
 
     dealt = shuffled_labels(cohort, shuffles, seed).hint("merge")
     rows = cohort.join(dealt, "file").select("gene_id", "expression", "shuffled")
-    pairs = correlate_tiles(rows, cut, math.ceil(len(panel) / block_width), panel.rows_per_slice, Limits())
+    chunks = tile_chunks(rows, cut, panel.rows_per_slice)
+    pairs = correlate_chunks(chunks, math.ceil(len(panel) / block_width), Limits()).drop("tile")
     by_chance = materialize(
         pairs.select(F.col("left_id").alias("gene_id"), F.col("right_id").alias("shuffle"), F.abs("r").alias("reach"))
     )
