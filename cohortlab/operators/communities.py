@@ -1,82 +1,119 @@
-"""Divide a gene network into communities of high modularity.
+"""Divide a gene network into communities of high modularity, by Louvain's method (Blondel et al., 2008).
 
-No community spans two connected modules, so Spark hands each module to a task of its own. A module
-with too many edges for one task is cut into parts; the communities found there are contracted to
-single nodes, and the smaller graph goes through the same steps again.
-"""
+A sweep joins all edges with the communities of their ends and finds every node's best move at once.
+When moves gain no more, communities are contracted to nodes and moved in turn; at the end the single
+genes move again. Several independent ``trial``s share all these joins, and the best one counts.
 
-import itertools
+A *division* has a row per trial and ``node`` with its ``strength`` and ``community``. *Arcs* are the
+edges from both ends. Weights are scaled so that all strengths of a trial sum to 1.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.modularity import divide
-from cohortlab.operators.graph import degrees, module_ids, with_end_values, with_group_size
-from cohortlab.operators.skew import spread
-from cohortlab.workspace import materialize_table
+from cohortlab.operators.graph import both_directions, degrees, module_ids, with_end_values, with_group_size
+from cohortlab.operators.skew import broadcast_if_small
+from cohortlab.workspace import Scratch, materialize_table
+
+TRIALS = 3
+
+# If all nodes moved at once, neighbours would swap places for ever. The share that may move shrinks slowly.
+_MOVING_SHARE = 0.7
+_COOLING = 0.98
+# Moves end when all together promise less modularity than this, and less than this share of their best sweep.
+_NEGLIGIBLE_GAIN = 1e-3
+_NEGLIGIBLE_SHARE = 0.05
+
+
+def _sweep(division: DataFrame, arcs: DataFrame, n_rows: int, number: int) -> DataFrame:
+    """Move a random share of the nodes to their best community. ``gain`` is what each node's move promised."""
+    mass = F.sum("strength").over(Window.partitionBy("trial", "community"))
+    nodes = division.select("trial", "node", "strength", "community", mass.alias("mass"))
+    targets = nodes.drop("strength").toDF("trial", "neighbour", "target", "target_mass")
+    pulls = (
+        arcs.join(broadcast_if_small(targets, n_rows), ["trial", "neighbour"])
+        .groupBy("trial", "node", "target")
+        .agg(F.sum("weight").alias("pull"), F.max("target_mass").alias("target_mass"))
+    )
+    pull, strength, is_own = F.col("pull"), F.col("strength"), F.col("target") == F.col("community")
+    merit = F.round(pull - strength * F.col("target_mass"), 14).alias("merit")
+    best = F.max(F.when(~is_own, F.struct(merit, F.xxhash64("trial", "target"), "target")))
+    staying = F.sum(F.when(is_own, pull).otherwise(0.0)) - strength * (F.max("mass") - strength)
+    options = (
+        nodes.join(pulls, ["trial", "node"], "left")
+        .groupBy("trial", "node", "strength", "community")
+        .agg(best["target"].alias("target"), F.round(2 * (best["merit"] - staying), 12).alias("gain"))
+    )
+    draw = F.pmod(F.xxhash64("trial", "node", F.lit(number)), F.lit(1000)) / 1000
+    moves = (F.col("gain") > 0) & (draw < _MOVING_SHARE * _COOLING**number)
+    community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+    return options.select("trial", "node", "strength", community.alias("community"), "gain")
+
+
+def _settle(division: DataFrame, arcs: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
+    peak, number = 0.0, 0
+    while True:
+        division = scratch.table(_sweep(division, arcs, n_rows, number))
+        promised = (division.where(F.col("gain") > 0).agg(F.sum("gain")).first()[0] or 0.0) / TRIALS
+        peak, number = max(peak, promised), number + 1
+        if promised <= min(_NEGLIGIBLE_GAIN, _NEGLIGIBLE_SHARE * peak):
+            return division
+
+
+def _between_communities(arcs: DataFrame, division: DataFrame, n_rows: int) -> DataFrame:
+    """The arcs summed by the communities of their ends, those within a community included."""
+    for end in ("node", "neighbour"):
+        labels = broadcast_if_small(division.select("trial", F.col("node").alias(end), "community"), n_rows)
+        arcs = arcs.join(labels, ["trial", end]).drop(end).withColumnRenamed("community", end)
+    return arcs.groupBy("trial", "node", "neighbour").agg(F.sum("weight").alias("weight"))
+
 
-EDGES_PER_TASK = 500_000
-# After this many different cuts in a row have found nothing to merge, the division is final.
-_FRUITLESS_CUTS = 3
+def _contracted(division: DataFrame) -> DataFrame:
+    merged = division.groupBy("trial", "community").agg(F.sum("strength").alias("strength"))
+    return merged.withColumn("node", F.col("community"))
 
 
-def _divide_parts(nodes: DataFrame, links: DataFrame, total_strength: float) -> DataFrame:
-    """Each node's ``community``, found on the links inside its ``part`` of its module."""
+def _divide(division: DataFrame, arcs: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame | None:
+    """Settle the nodes, divide their communities in the same way, and settle again; None if nothing merges."""
+    division = _settle(division, arcs, n_rows, scratch)
+    n_communities = _contracted(division).count()
+    if n_communities == n_rows:
+        return None
+    outer = scratch.table(_between_communities(arcs, division, n_rows).where(F.col("node") != F.col("neighbour")))
+    coarser = _divide(_contracted(division), outer, n_communities, scratch)
+    if coarser is None:
+        return division
+    merged = coarser.select("trial", F.col("node").alias("community"), F.col("community").alias("merged"))
+    division = division.join(merged, ["trial", "community"]).withColumn("community", F.col("merged"))
+    return _settle(division, arcs, n_rows, scratch)
 
-    def divide_part(part: pa.Table) -> pa.Table:
-        part = part.sort_by([("gene_a", "ascending"), ("gene_b", "ascending")])
-        genes, ends = np.unique([part["gene_a"].to_numpy(), part["gene_b"].to_numpy()], return_inverse=True)
-        strength = np.zeros(len(genes))
-        strength[ends] = [part["strength_a"].to_numpy(), part["strength_b"].to_numpy()]
-        smallest_member = divide(ends, part["weight"].to_numpy(), strength, total_strength)
-        return pa.table({"gene_id": genes, "community": genes[smallest_member]})
 
-    inner_links = with_end_values(links, nodes).where(F.col("part_a") == F.col("part_b"))
-    by_part = spread(inner_links, "module_id_a", "part_a").groupBy("module_id_a", "part_a")
-    found = by_part.applyInArrow(divide_part, "gene_id int, community int").hint("shuffle_hash")
-    return nodes.join(found, "gene_id", "left").withColumn("community", F.coalesce("community", "gene_id"))
+def _best_trial(division: DataFrame, arcs: DataFrame, n_rows: int) -> int:
+    inside = F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0.0))
+    shares = _between_communities(arcs, division, n_rows).groupBy("trial", "node")
+    shares = shares.agg((inside - F.sum("weight") ** 2).alias("share"))
+    modularities = dict(shares.groupBy("trial").agg(F.round(F.sum("share"), 9)).collect())
+    return max(sorted(modularities), key=modularities.get, default=0)
 
 
-def find_communities(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """``community_id`` (its smallest gene) and ``community_size`` for every gene with an edge.
 
-    Weights count by their magnitude, and every community is connected by its own edges.
+    Weights count by their magnitude, and every community is connected by its own edges. ``edges`` is
+    read in every sweep, so pass a materialised table.
     """
-    links = edges.select("gene_a", "gene_b", F.abs("weight").alias("weight"))
-    total_strength = 2 * (links.agg(F.sum("weight")).first()[0] or 0.0)
-    nodes = materialize_table(module_ids(degrees(links).drop("degree"), links))
-    members = nodes.select("gene_id", F.col("gene_id").alias("community_id"))
-    fruitless = 0
-    for cut in itertools.count():
-        # Cutting the nodes into p parts leaves about 1 / p^2 of the links inside each part.
-        parts = (
-            links.join(nodes.withColumnRenamed("gene_id", "gene_a"), "gene_a")
-            .groupBy("module_id")
-            .agg(F.ceil(F.sqrt(F.count("*") / edges_per_task)).alias("parts"))
-        )
-        placed = nodes.join(parts, "module_id").withColumn("part", F.pmod(F.xxhash64("gene_id", F.lit(cut)), "parts"))
-        divided = materialize_table(_divide_parts(materialize_table(placed), links, total_strength))
-        moves = divided.select(F.col("gene_id").alias("community_id"), "community")
-        members = members.join(moves, "community_id", "left").select(
-            "gene_id", F.coalesce("community", "community_id").alias("community_id")
-        )
-
-        unfinished = divided.where(F.col("parts") > 1)
-        merged_any = unfinished.agg(F.bool_or(F.col("community") != F.col("gene_id"))).first()[0]
-        fruitless = 0 if merged_any else fruitless + 1
-        if merged_any is None or fruitless == _FRUITLESS_CUTS:
-            break
-        members = materialize_table(members)
-        nodes = unfinished.groupBy(F.col("community").alias("gene_id"), "module_id").agg(
-            F.sum("strength").alias("strength")
-        )
-        ends = "community_a", "community_b"
-        links = materialize_table(
-            with_end_values(links, unfinished.select("gene_id", "community"))
-            .where(F.col("community_a") != F.col("community_b"))
-            .groupBy(F.least(*ends).alias("gene_a"), F.greatest(*ends).alias("gene_b"))
-            .agg(F.sum("weight").alias("weight"))
-        )
-    return with_group_size(members, "community_id", "community_size")
+    total_strength = 2 * (edges.agg(F.sum(F.abs("weight"))).first()[0] or 1.0)
+    links = edges.select("gene_a", "gene_b", (F.abs("weight") / total_strength).alias("weight"))
+    trial = F.explode(F.sequence(F.lit(1), F.lit(TRIALS))).alias("trial")
+    arcs = both_directions(links, "weight").select(trial, F.col("gene_id").alias("node"), "neighbour", "weight")
+    with Scratch() as scratch:
+        genes = degrees(links).select(trial, F.col("gene_id").alias("node"), "strength")
+        alone = scratch.table(genes.withColumn("community", F.col("node")))
+        n_rows = alone.count()
+        division = _divide(alone, arcs, n_rows, scratch) or alone
+        best = division.where(F.col("trial") == _best_trial(division, arcs, n_rows))
+        members = best.select(F.col("node").alias("gene_id"), "community")
+        inner = scratch.table(with_end_values(links, members).where(F.col("community_a") == F.col("community_b")))
+        # Parting a community that has fallen into pieces can only raise the modularity.
+        pieces = module_ids(members.select("gene_id"), inner).withColumnRenamed("module_id", "community_id")
+        return materialize_table(with_group_size(pieces, "community_id", "community_size"))

@@ -17,7 +17,7 @@ PROPAGATION_ERROR = 1e-11
 _STEPS_PER_CYCLE = 7
 
 
-def _both_directions(edges: DataFrame, *columns) -> DataFrame:
+def both_directions(edges: DataFrame, *columns) -> DataFrame:
     """Each edge as ``gene_id`` and ``neighbour``, once from either end."""
     ends = [("gene_a", "gene_b"), ("gene_b", "gene_a")]
     directions = F.array(*(F.struct(F.col(a).alias("gene_id"), F.col(b).alias("neighbour")) for a, b in ends))
@@ -27,7 +27,7 @@ def _both_directions(edges: DataFrame, *columns) -> DataFrame:
 def degrees(edges: DataFrame) -> DataFrame:
     """``degree`` and ``strength``, the sum of absolute weights, of every gene with an edge."""
     totals = F.count("*").alias("degree"), F.sum(F.abs("weight")).alias("strength")
-    return _both_directions(edges, "weight").groupBy("gene_id").agg(*totals)
+    return both_directions(edges, "weight").groupBy("gene_id").agg(*totals)
 
 
 def with_end_values(edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
@@ -86,7 +86,7 @@ def module_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     links = edges.select("gene_a", "gene_b")
     while not _is_star_forest(links):
         large_star = (
-            _both_directions(links)
+            both_directions(links)
             .withColumn("smallest", F.least(gene, F.min(neighbour).over(around)))
             .where(neighbour > gene)
             .select(neighbour.alias("gene_id"), smallest.alias("neighbour"))
@@ -101,7 +101,7 @@ def module_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every gene that has a smaller neighbour has no other."""
-    per_gene = _both_directions(links).groupBy("gene_id").agg(F.min("neighbour").alias("low"), F.count("*").alias("n"))
+    per_gene = both_directions(links).groupBy("gene_id").agg(F.min("neighbour").alias("low"), F.count("*").alias("n"))
     return per_gene.where((F.col("low") < F.col("gene_id")) & (F.col("n") > 1)).isEmpty()
 
 
@@ -125,7 +125,7 @@ def propagate(nodes: DataFrame, edges: DataFrame, selected: DataFrame, damping:
     priors = selected.select("gene_id", (F.abs("r") / (evidence or 1)).alias("prior"))
     genes = nodes.where(F.lit(bool(evidence))).join(priors, "gene_id", "left").fillna({"prior": 0.0})
     strengths = degrees(edges).select("gene_id", "strength")
-    handed_on = _both_directions(edges, "weight").join(strengths, "gene_id")
+    handed_on = both_directions(edges, "weight").join(strengths, "gene_id")
     # Every gene also links to itself. That link carries its prior and its last score into the next
     # step, and gives an isolated gene its own score back.
     kept = genes.join(strengths, "gene_id", "left").withColumn("neighbour", F.col("gene_id"))
