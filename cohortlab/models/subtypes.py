@@ -1,21 +1,31 @@
-"""Cluster samples into expression subtypes with k-means."""
+"""Cluster samples into expression subtypes with k-means.
 
-from collections.abc import Sequence
+A single start often merges a small subtype into a large one. So many starts are tried on a weighted
+sample of fixed size, and the best few are refined on all rows, in passes that they share.
+"""
+
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import array_literal
+from cohortlab.functions.arrays import array_literal, as_matrix
 from cohortlab.models.linear import Scaling
+from cohortlab.operators.reduction import tree_reduce
 from cohortlab.operators.scatter import scatter_by_part
 from cohortlab.operators.splits import SEED
 from cohortlab.workspace import materialize
 
 SUBTYPES = 4
-RESTARTS = 2
+STARTS = 48
+SAMPLE_ROWS = 4096
+
+_FINALISTS = 4
+_MAX_STEPS = 100
+# Centres that move by less than this distance have settled.
+_SETTLED = 0.01
 # Standardised points that are closer than this squared distance are the same point.
 _SAME_POINT = 1e-18
 
@@ -34,17 +44,62 @@ def _assign(points: DataFrame, centres: Sequence[np.ndarray]) -> DataFrame:
     return measured.withColumn("centre", F.array_position("gaps", F.col("gap")).cast("int")).drop("gaps")
 
 
-def _best_centres(points: DataFrame, subtypes: int, restarts: int, seed: int) -> list[np.ndarray]:
-    vectors = points.select(array_to_vector("features").alias("features"))
-    # The block solver fails when it starts with fewer centres than clusters; the row solver does not.
-    kmeans = KMeans(k=subtypes, maxIter=100, tol=0.02, solver="row")
-    fits = [kmeans.setSeed(seed + restart).fit(vectors) for restart in range(restarts)]
-    return min(fits, key=lambda model: model.summary.trainingCost).clusterCenters()
+def _weighted_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points, and how many each stands for. Far ones are likelier, so outliers are in (Bachem et al., 2018)."""
+    squares = F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value)
+    importance = 1 + squares / F.size("features")
+    draw = (F.xxhash64(F.lit(seed), "file") / 2.0**64 + 0.5) / importance
+    drawn = points.select("features", importance.alias("importance"), draw.alias("draw"))
+    sample = drawn.orderBy("draw").limit(SAMPLE_ROWS).toArrow()
+    cut_off = sample["draw"][-1].as_py() if sample.num_rows == SAMPLE_ROWS else 1.0
+    return as_matrix(sample["features"].combine_chunks()), 1 / np.minimum(1, sample["importance"].to_numpy() * cut_off)
+
+
+def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007)."""
+    centres, gaps, odds = [], np.inf, weights
+    for _ in range(count):
+        centres.append(random.choice(points, p=odds / odds.sum()))
+        gaps = np.minimum(gaps, np.square(points - centres[-1]).sum(axis=1))
+        odds = weights * (gaps + _SAME_POINT)
+    return np.array(centres)
+
+
+def _cluster_totals(points: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each start's centres: the weight and the sum of each one's nearest points, and the total cost."""
+    products = (starts.reshape(-1, points.shape[1]) @ points.T).reshape(*starts.shape[:2], -1)
+    gaps = np.square(starts).sum(axis=2, keepdims=True) - 2 * products + np.square(points).sum(axis=1)
+    members = (gaps.argmin(axis=1, keepdims=True) == np.arange(starts.shape[1])[:, None]) * weights
+    return members.sum(axis=2), members @ points, gaps.min(axis=1) @ weights
+
+
+def _lloyd(starts: np.ndarray, totals_of: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Move all centres to their points' means until they settle. The cheapest start comes first."""
+    costs, moving = np.zeros(len(starts)), np.arange(len(starts))
+    for _ in range(_MAX_STEPS):
+        before = starts[moving]
+        sizes, sums, costs[moving] = totals_of(before)
+        starts[moving] = np.divide(sums, sizes[..., None], out=before.copy(), where=sizes[..., None] > 0)
+        moving = moving[np.linalg.norm(starts[moving] - before, axis=2).max(axis=1) >= _SETTLED]
+        if not len(moving):
+            break
+    return starts[np.argsort(costs.astype(np.float32), kind="stable")]
+
+
+def _best_centres(points: DataFrame, subtypes: int, starts: int, seed: int) -> list[np.ndarray]:
+    def totals_of_all_rows(centres: np.ndarray) -> tuple[np.ndarray, ...]:
+        def summarize(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            return _cluster_totals(as_matrix(batch["features"]), np.ones(batch.num_rows), centres)
+
+        return tree_reduce(points.select("features"), summarize)
+
+    sample, random = _weighted_sample(points, seed), np.random.default_rng(seed)
+    first = np.array([_spread_out(*sample, subtypes, random) for _ in range(starts)])
+    finalists = _lloyd(first, lambda centres: _cluster_totals(*sample, centres))[:_FINALISTS]
+    return list(_lloyd(finalists, totals_of_all_rows)[0])
 
 
-def find_subtypes(
-    vectors: DataFrame, subtypes: int = SUBTYPES, restarts: int = RESTARTS, seed: int = SEED
-) -> DataFrame:
+def find_subtypes(vectors: DataFrame, subtypes: int = SUBTYPES, starts: int = STARTS, seed: int = SEED) -> DataFrame:
     """Each file's ``subtype``, its ``distance`` to that subtype's mean, and the subtype's mean label.
 
     Features are standardised over all files. There are fewer subtypes only if there are fewer points.
@@ -54,7 +109,7 @@ def find_subtypes(
     if everything is not None:
         scaling = Scaling(everything.mean, everything.inverse_deviation())
         points = materialize(vectors.select("file", "label", scaling.scaled_features().alias("features")))
-        centres = _best_centres(points, subtypes, restarts, seed)
+        centres = _best_centres(points, subtypes, starts, seed)
     while centres:
         with_label = F.array_append("features", F.col("label"))
         clusters = scatter_by_part(_assign(points, centres), with_label, F.array("centre"))

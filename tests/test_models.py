@@ -99,3 +99,14 @@ def test_there_are_no_more_subtypes_than_distinct_points(spark, sizes):
     subtypes = find_subtypes(vectors_of(spark, values, [0] * len(values))).toPandas()
     assert sorted(subtypes.groupby("subtype").size()) == sizes
     assert subtypes.distance.max() < 1e-9
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_subtypes_of_very_unequal_size_are_as_tight_as_the_planted_ones(spark, monkeypatch, seed):
+    monkeypatch.setattr("cohortlab.models.subtypes.SAMPLE_ROWS", 300 if seed % 2 else 4096)
+    random = np.random.default_rng(seed)
+    planted = random.choice(4, 600, p=[0.6, 0.25, 0.1, 0.05])
+    values = 1.5 * random.normal(size=(4, 100))[planted] + random.normal(size=(600, 100))
+    found = find_subtypes(vectors_of(spark, values, range(600))).toPandas()
+    z = brute_force.scaled(values, values)
+    assert (found.distance**2).sum() <= 1.001 * sum(z[planted == each].var(axis=0).sum() for each in planted)
