@@ -33,7 +33,8 @@ class ClinicalStore:
     """The clinical forms in ``<folder>/forms`` and the revisions set aside in ``<folder>/quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.forms = KeyedTable(spark, f"{folder}/forms", revisions.STORED_FORM_SCHEMA, "patient_id")
+        key = "patient_id"
+        self.forms = KeyedTable(spark, f"{folder}/forms", revisions.STORED_FORM_SCHEMA, key, index=[key])
         quarantine_schema = f"{SCHEMAS['clinical_revisions']}, reason string"
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", quarantine_schema, "revision_id")
 

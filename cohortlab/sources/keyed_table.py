@@ -4,24 +4,24 @@ Each version is one folder, and counts once it has a ``_COMMITTED`` marker. A ``
 the new rows of the keys that a batch touched; a ``snapshot`` holds all rows. Readers take the last
 snapshot and let later changes replace it key by key. Committed folders are never rewritten, so a
 stop at any moment leaves the previous version whole, and committing a version twice changes nothing.
-Folders older than the last snapshot but one are no longer read and may be removed.
+Folders older than the last snapshot but one are no longer read; a table removes those that it wrote itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cohortlab.operators.skew import broadcast_if_small
 from cohortlab.sources import filesystem
 from cohortlab.sources.tables import local_table
+from cohortlab.workspace import materialize_table
 
 # From the first number of change folders on, they are folded into a snapshot once they outweigh the
 # last one, which keeps the total rewriting linear. At the second number they are folded in any case.
 COMPACTION_FOLDERS = (8, 256)
-# Up to this many keys of a lookup are handed to the Parquet scan, which then skips other row groups.
-MAX_PUSHED_KEYS = 256
 
 
 class _Folder(NamedTuple):
@@ -36,13 +36,14 @@ class _Folder(NamedTuple):
 class KeyedTable:
     """A table at ``path`` in which all rows of one non-null ``key`` are replaced together.
 
-    A table with thousands of rows per key should name an ``index``: the key and any columns that go
-    with it, which are then also stored once per key. There must be one writer at a time.
+    A table that serves lookups names an ``index``: the key and any columns that go with it. These are
+    also stored once per key, with the data file that holds its rows. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, *key: str, index: Sequence[str] = ()):
         self.spark, self.path, self.schema, self.key, self.index = spark, path, schema, list(key), list(index)
         self._fields = StructType.fromDDL(schema).fields
+        self._written: list[_Folder] = []
 
     def next_version(self) -> int:
         return max((folder.version + 1 for folder in self._committed()), default=0)
@@ -52,27 +53,31 @@ class KeyedTable:
         return self._resolve(self._live(before))
 
     def read_index(self) -> DataFrame:
-        """The ``index`` columns of the current rows, once per key."""
+        """The ``index`` columns of the current rows, once per key and data file."""
         return self._resolve(self._live(), "index").select(*self.index)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, for the keys that occur in the materialised table ``keys`` only."""
+        """Like ``read``, for the keys that occur in ``keys`` only. Just the data files that hold them are opened."""
+        if not self.index:
+            raise ValueError("a lookup needs a table with an index")
         folders = self._live(before)
-        rows = self._resolve(folders)
         if not folders:
-            return rows
-        keys = keys.select(*self.key).distinct()
-        known = self._keys(folders).join(keys, self.key, "left_semi")
-        leading = [row[0] for row in known.select(self.key[0]).distinct().take(MAX_PUSHED_KEYS + 1)]
-        if len(leading) <= MAX_PUSHED_KEYS:
-            rows = rows.where(F.col(self.key[0]).isin(leading))
-        return rows.join(keys, self.key, "left_semi").select(*rows.columns)
+            return self._resolve([])
+        entries = self._scan(folders, "index").join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        newest = F.max("_version").over(Window.partitionBy(*self.key))
+        current = materialize_table(entries.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest")))
+        keys_by_file = dict(current.groupBy("_data_file").count().collect())
+        if not keys_by_file:
+            return self._resolve([])
+        rows = self._read(sorted(keys_by_file), self._fields)
+        wanted = broadcast_if_small(current.select(*self.key, "_version"), sum(keys_by_file.values()))
+        return rows.join(wanted, wanted.columns, "left_semi").select(*(field.name for field in self._fields))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the rows of their keys as of ``version``, by default the next, and return them as stored."""
         folder = self._commit(rows, "changes", version)
         if self._needs_compaction(live := self._live()):
-            # Sorted by key, a snapshot lets a lookup skip nearly all of its pages.
+            # In a snapshot, the rows of a key lie together in one data file.
             clustered = self._resolve(live).hint("rebalance", *self.key).sortWithinPartitions(*self.key)
             self._commit(clustered, "snapshot", live[-1].version)
         return self._resolve([folder])
@@ -85,15 +90,25 @@ class KeyedTable:
         folder = _Folder(self.next_version() if version is None else version, kind)
         path = f"{self.path}/{folder.name}"
         if not filesystem.exists(self.spark, f"{path}/_COMMITTED"):
+            self._remove_superseded()
+            if not filesystem.exists(self.spark, path):
+                self._written.append(folder)
             columns = [F.col(field.name).cast(field.dataType) for field in self._fields]
             versioned = rows.select(*columns, F.lit(folder.version).cast("bigint").alias("_version"))
             versioned.write.parquet(f"{path}/rows", mode="overwrite")
             if self.index:
-                per_key = self._scan([folder], "rows").select(*self.index, "_version").distinct()
+                data_file = F.concat(F.lit(f"{folder.name}/rows/"), "_metadata.file_name").alias("_data_file")
+                per_key = self._scan([folder], "rows").select(*self.index, "_version", data_file).distinct()
                 per_key.write.parquet(f"{path}/index", mode="overwrite")
             filesystem.touch(self.spark, f"{path}/_COMMITTED")
         return folder
 
+    def _remove_superseded(self) -> None:
+        snapshots = [folder for folder in self._committed() if folder.kind == "snapshot"]
+        for folder in [folder for folder in self._written if len(snapshots) > 1 and folder < snapshots[-2]]:
+            filesystem.remove(self.spark, f"{self.path}/{folder.name}")
+            self._written.remove(folder)
+
     def _committed(self) -> list[_Folder]:
         markers = filesystem.glob(self.spark, self.path, "*-*/_COMMITTED")
         return sorted(_Folder(int(number), kind) for number, kind in (m.split("/")[0].split("-") for m in markers))
@@ -103,10 +118,14 @@ class KeyedTable:
         folders = [folder for folder in self._committed() if before is None or folder.version < before]
         return folders[max((place for place, folder in enumerate(folders) if folder.kind == "snapshot"), default=0) :]
 
+    def _read(self, paths: Iterable[str], fields: list[StructField]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*fields, StructField("_version", LongType())]))
+        return reader.parquet(*(filesystem.escape_glob(f"{self.path}/{path}") for path in paths))
+
     def _scan(self, folders: list[_Folder], part: str) -> DataFrame:
-        fields = [field for field in self._fields if part == "rows" or field.name in self.index]
-        paths = [filesystem.escape_glob(f"{self.path}/{folder.name}/{part}") for folder in folders]
-        return self.spark.read.schema(StructType([*fields, StructField("_version", LongType())])).parquet(*paths)
+        indexed = [field for field in self._fields if field.name in self.index]
+        indexed.append(StructField("_data_file", StringType()))
+        return self._read((f"{folder.name}/{part}" for folder in folders), self._fields if part == "rows" else indexed)
 
     def _keys(self, folders: list[_Folder]) -> DataFrame:
         return self._scan(folders, "index" if self.index else "rows").select(*self.key, "_version")

@@ -29,7 +29,7 @@ class LiveCorrelations(StreamJob):
         super().__init__(spark, folder, "gene_id int, n bigint, r double, selected boolean", "gene_id")
         self.k = k
         self.labels = materialize(samples.select("file", "label"))
-        self.profiles = KeyedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, "file")
+        self.profiles = KeyedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, "file", index=["file"])
         self.moments = KeyedTable(spark, f"{folder}/moments", f"gene_id int, {moments.SCHEMA}", "gene_id")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -25,7 +25,7 @@ class SampleScoring(StreamJob):
         self.saved = load_model(spark, model_path)
         self.samples = materialize(samples.select("file", "patient_id", *CLINICAL_FACTORS))
         profile_schema = "file string, gene_id array<int>, expression array<double>"
-        self.profiles = KeyedTable(spark, f"{folder}/profiles", profile_schema, "file")
+        self.profiles = KeyedTable(spark, f"{folder}/profiles", profile_schema, "file", index=["file"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(keep_genes(line_pieces(batch), self.saved.gene_ids).where(F.size("gene_id") > 0)) as arrived:
