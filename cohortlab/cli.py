@@ -1,6 +1,7 @@
-"""The command line: run the study, cross-validate, evaluate predictions, or store any query's result."""
+"""The command line: run the study, cross-validate, choose a model, evaluate predictions, or run any query."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import re
@@ -11,8 +12,9 @@ from pyspark.sql import SparkSession
 from cohortlab.operators.selection import SELECTED_GENES
 from cohortlab.operators.splits import FOLDS, SEED
 from cohortlab.plans.cross_validation import STUDY_EXPERIMENTS, Experiment, run_cross_validation
-from cohortlab.plans.evaluation import evaluate_predictions
-from cohortlab.plans.study import read_text_cohort, run_study
+from cohortlab.plans.evaluation import evaluate_predictions, report_prediction_files
+from cohortlab.plans.model_selection import select_model
+from cohortlab.plans.study import StudySettings, read_text_cohort, run_study
 from cohortlab.queries.catalogue import QUERIES
 from cohortlab.session import build_session
 from cohortlab.sources.filesystem import PathError, check_paths
@@ -28,12 +30,19 @@ _STUDY_OUTPUTS = {
     "positive_network": "GDF file for the genes that rise with metastasis",
     "negative_network": "GDF file for the genes that fall with metastasis",
 }
+_STUDY_SETTINGS = {
+    "regularization": "regularisation of the SVM",
+    "steps": "number of gradient steps of the regression",
+    "step_size": "size of the regression's first step",
+    "edge_threshold": "magnitude of correlation above which two genes are linked",
+}
 _EXPERIMENT_FORMAT = "a model with its seeds, such as regression:1-8 or svm=10:1-5"
 _SHOWN_ROWS = 100
 
 
 def _study(spark: SparkSession, **options) -> None:
-    run_study(spark, **options)
+    settings = StudySettings(**{name: options.pop(name) for name in _STUDY_SETTINGS})
+    run_study(spark, settings=settings, **options)
 
 
 def _experiment(text: str) -> Experiment:
@@ -45,15 +54,32 @@ def _experiment(text: str) -> Experiment:
 
 
 def _cross_validate(
-    spark: SparkSession, output: str, experiments: list[Experiment] | None, folds: int, genes: int, **inputs: str
+    spark: SparkSession,
+    output: str,
+    experiments: list[Experiment] | None,
+    folds: int,
+    genes: int,
+    stratified: bool,
+    **inputs: str,
 ) -> None:
     check_paths(spark, inputs, outputs={"output": output and f"{output}/predictions"})
     cohort = read_text_cohort(spark, **inputs)
-    runs = run_cross_validation(cohort, output, experiments or STUDY_EXPERIMENTS, folds, genes)
+    runs = run_cross_validation(cohort, output, experiments or STUDY_EXPERIMENTS, folds, genes, stratified)
     runs.orderBy("model", "setting", "seed").show(_SHOWN_ROWS)
 
 
-def _evaluate(spark: SparkSession, predictions: str, runs: str) -> None:
+def _select_model(spark: SparkSession, output: str, genes: int, **inputs: str) -> None:
+    check_paths(spark, inputs, {name: output and f"{output}/{name}" for name in ("predictions", "model", "holdout")})
+    select_model(read_text_cohort(spark, **inputs), output, genes=genes).orderBy("candidate", "seed").show(_SHOWN_ROWS)
+
+
+def _evaluate(
+    spark: SparkSession, predictions: str | None, runs: str | None, lists: list[list[str]] | None, output: str | None
+) -> None:
+    if lists:
+        report = report_prediction_files(spark, {name: paths for name, *paths in lists}, output)
+        report.orderBy("list_name", "source").show(_SHOWN_ROWS)
+        return
     check_paths(spark, {"predictions": predictions, "runs": runs}, outputs={})
     evaluate_predictions(predictions, spark.read.parquet(runs)).summary.orderBy("model", "setting").show(_SHOWN_ROWS)
 
@@ -80,17 +106,29 @@ def _parser() -> argparse.ArgumentParser:
     study = command("study", _study, "run the whole study from its text inputs", _TEXT_INPUTS | _STUDY_OUTPUTS)
     study.add_argument("--seed", type=int, default=SEED, help="seed of the holdout split")
     study.add_argument("--incomplete-report", metavar="PATH", help="table for the files that lack a selected gene")
+    for setting in dataclasses.fields(StudySettings):
+        option = f"--{setting.name.replace('_', '-')}"
+        study.add_argument(option, type=setting.type, default=setting.default, help=_STUDY_SETTINGS[setting.name])
     output = {"output": "folder for the fold predictions and the run list"}
     repeated = command("cross-validate", _cross_validate, "repeat cross-validation", _TEXT_INPUTS | output)
     repeated.add_argument("--folds", type=int, default=FOLDS, help="number of folds")
     repeated.add_argument(
         "--experiment", dest="experiments", type=_experiment, action="append", metavar="RUNS", help=_EXPERIMENT_FORMAT
     )
-    for selecting in (study, repeated):
+    repeated.add_argument("--stratified", action="store_true", help="keep the class balance in every fold")
+    output = {"output": "folder for the fold predictions, the best model and its holdout predictions"}
+    choice = command("select-model", _select_model, "choose, save and test the best model", _TEXT_INPUTS | output)
+    for selecting in (study, repeated, choice):
         selecting.add_argument("--genes", type=int, default=SELECTED_GENES, help="number of genes to select")
 
-    stored = {"predictions": "folder of run_id=<id>/fold=<number> outputs", "runs": "Parquet list of the runs"}
-    command("evaluate", _evaluate, "summarise stored fold predictions", stored)
+    evaluate = command("evaluate", _evaluate, "summarise cross-validation runs, or lists of prediction files", {})
+    stored = evaluate.add_mutually_exclusive_group(required=True)
+    stored.add_argument("--predictions", metavar="PATH", help="folder of run_id=<id>/fold=<number> outputs")
+    stored.add_argument(
+        "--list", dest="lists", nargs="+", action="append", metavar=("NAME", "PATH"), help="files or folders to pool"
+    )
+    evaluate.add_argument("--runs", metavar="PATH", help="Parquet list of the runs, for --predictions")
+    evaluate.add_argument("--output", metavar="PATH", help="folder for the pooled ROC curves, for --list")
 
     query = command("query", _query, "run one query on Parquet tables", {"data_dir": "folder of the tables"})
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")

@@ -78,13 +78,20 @@ class Design:
         return cls.of(materialize(splits.holdout_split(vectors, percent, seed).withColumn("folds", folds)), [HOLDOUT])
 
     @classmethod
-    def kfold(cls, vectors: DataFrame, seeds: Sequence[int] = (splits.SEED,), folds: int = splits.FOLDS) -> "Design":
-        """Cross-validation, with one split per seed."""
+    def kfold(
+        cls,
+        vectors: DataFrame,
+        seeds: Sequence[int] = (splits.SEED,),
+        folds: int = splits.FOLDS,
+        stratified: bool = False,
+    ) -> "Design":
+        """Cross-validation, with one split per seed. ``stratified`` folds all have the same class balance."""
         if len(seeds) == 1:
-            return cls.from_folds(splits.kfold_split(vectors, folds, seeds[0]), folds)
+            split = splits.stratified_kfold_split if stratified else splits.kfold_split
+            return cls.from_folds(split(vectors, folds, seeds[0]), folds)
         fits = [Fit(split, fold) for split in range(len(seeds)) for fold in range(1, folds + 1)]
         # So many fits make a row costly, and Spark would size the tasks by bytes alone.
-        return cls.of(materialize(spread(splits.repeated_kfold_split(vectors, seeds, folds), "file")), fits)
+        return cls.of(materialize(spread(splits.repeated_kfold_split(vectors, seeds, folds, stratified), "file")), fits)
 
     @classmethod
     def from_folds(cls, vectors: DataFrame, folds: int = splits.FOLDS) -> "Design":

@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.statistics import interval_95
-from cohortlab.operators.roc import area_under_curve, is_usable
+from cohortlab.functions.statistics import SMALLEST_P_VALUE, interval_95, of_class, two_sided_p_value
+from cohortlab.operators.roc import area_under_curve, is_usable, placements
+from cohortlab.workspace import materialize, materialize_table
 
 DEFAULT_SETTING = "default"
 # The score from which a prediction counts as positive: a regression estimates the 0/1 label,
 # any other model gives a signed margin.
 REGRESSION_CUT_OFF = 0.5
 MARGIN_CUT_OFF = 0.0
+# A standard error below this is rounding noise.
+_SMALLEST_ERROR = 1e-12
 
 
 def _class_shares(positives: Column, negatives: Column) -> tuple[Column, Column]:
@@ -81,6 +84,33 @@ def compare_models(summaries: DataFrame) -> DataFrame:
     )
 
 
+def compare_paired(scores: DataFrame, first: str, second: str) -> DataFrame:
+    """Test whether two models that scored the same rows differ in AUC (DeLong et al., 1988).
+
+    ``scores`` has ``label`` and a ``<model>_score`` for both. Each row gains both ``<model>_auc``, their
+    ``difference`` with its ``se``, ``z`` and ``p_value``; all are null with fewer than two rows of a class.
+    """
+    scores = placed = materialize(scores.dropna(subset=[f"{first}_score", f"{second}_score"]))
+    for model in (first, second):
+        score = f"{model}_score"
+        shares = placements(scores.withColumnRenamed(score, "score"))
+        shares = materialize_table(shares.withColumnRenamed("score", score))
+        placement = F.when(F.col("label") == 1, F.col("of_positive")).otherwise(F.col("of_negative"))
+        placed = placed.join(shares, score).select(*placed.columns, placement.alias(model))
+
+    variance = F.var_samp(F.col(first) - F.col(second)) / F.count("*")
+    means = (F.avg(model).alias(model) for model in (first, second))
+    classes = placed.groupBy("label").agg(variance.alias("variance"), *means)
+    se = F.sqrt(of_class(0, "variance") + of_class(1, "variance"))
+    areas = {f"{model}_auc": F.when(se.isNotNull(), of_class(1, model)) for model in (first, second)}
+    figures = areas | {"difference": areas[f"{first}_auc"] - areas[f"{second}_auc"], "se": se}
+    test = classes.agg(*(value.alias(name) for name, value in figures.items()))
+    test = test.withColumn("z", F.when(F.col("se") >= _SMALLEST_ERROR, F.col("difference") / F.col("se")))
+    p_value = F.when(F.isnotnull("z"), F.greatest(two_sided_p_value(F.col("z")), F.lit(SMALLEST_P_VALUE)))
+    result = test.withColumn("p_value", p_value).first().asDict()
+    return scores.withColumns({name: F.lit(value).cast("double") for name, value in result.items()})
+
+
 def score_quality(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """``files``, ``positives``, ``auc``, ``mean_error`` and ``rmse`` of each group's non-null scores."""
     scored = scores.dropna(subset="score")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cohortlab.functions.parsing import is_finite
 
@@ -58,6 +59,41 @@ def pool(moments: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     )
 
 
+def pool_others(moments: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """For every value of ``part``, the merged moments of all other parts, by ``keys``. Pass a materialised table.
+
+    The parts before and those after are summed apart, because taking a part back out of a total loses
+    precision. Means are measured from the one nearest zero, which no outlier can be.
+    """
+    every_part = F.lit(moments.agg(F.collect_set(part)).first()[0]).cast(ArrayType(moments.schema[part].dataType))
+    grid = moments.select(*keys).distinct().withColumn(part, F.explode(every_part)).join(moments, [*keys, part], "left")
+    alike = Window.partitionBy(*keys)
+    sides = [alike.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc(part), F.desc(part))]
+    n, positives, offset = F.col("n"), F.col("positives"), F.col("mean") - F.col("origin")
+    amounts = {
+        "n": n,
+        "positives": positives,
+        "total": n * offset,
+        "squares": F.col("squares") + n * offset * offset,
+        "products": F.col("products") + positives * offset,
+    }
+    summed = grid.withColumn("origin", F.min_by("mean", F.abs("mean")).over(alike)).select(
+        *keys,
+        part,
+        "origin",
+        *(sum(F.zeroifnull(F.sum(each).over(side)) for side in sides).alias(name) for name, each in amounts.items()),
+        F.least(*(F.min("low").over(side) for side in sides)).alias("low"),
+        F.greatest(*(F.max("high").over(side) for side in sides)).alias("high"),
+    )
+    shift = F.try_divide("total", n)
+    centred = {
+        "mean": F.col("origin") + shift,
+        "squares": F.col("squares") - n * shift * shift,
+        "products": F.col("products") - positives * shift,
+    }
+    return summed.where(n > 0).withColumns(centred).drop("origin", "total")
+
+
 def negated(moments: DataFrame) -> DataFrame:
     """Moments that take their rows back out when pooled. ``low`` and ``high`` then remain as outer bounds."""
     return moments.withColumns({name: -F.col(name) for name in ("n", "positives", "squares", "products")})

@@ -45,11 +45,14 @@ def kfold_split(samples: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Dat
     return in_split_order(samples, "file", seed).select(*samples.columns, F.col("row_no").alias("idx"), _fold(folds))
 
 
-def repeated_kfold_split(samples: DataFrame, seeds: Sequence[int], folds: int = FOLDS) -> DataFrame:
+def repeated_kfold_split(
+    samples: DataFrame, seeds: Sequence[int], folds: int = FOLDS, stratified: bool = False
+) -> DataFrame:
     """Add ``folds``: the file's fold under each of the seeds. Only the names are copied per seed."""
-    copies = samples.select("file", F.posexplode(F.lit(list(seeds))).alias("place", "seed"))
+    strata = ["label"] if stratified else []
+    copies = samples.select("file", *strata, F.posexplode(F.lit(list(seeds))).alias("place", "seed"))
     assigned = (
-        in_split_order(copies, "file", F.col("seed"), ["place"])
+        in_split_order(copies, "file", F.col("seed"), ["place", *strata])
         .groupBy("file")
         .agg(F.sort_array(F.collect_list(F.struct("place", _fold(folds))))["fold"].alias("folds"))
     )

@@ -1,13 +1,22 @@
-"""Evaluate the fold predictions that cross-validation runs have left in a folder."""
+"""Evaluate stored predictions: the folds that cross-validation runs have left, or any loose files."""
 
+import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlab.functions.arrays import array_literal
 from cohortlab.operators.evaluation import summarize_runs
-from cohortlab.operators.roc import area_under_curve
-from cohortlab.sources.predictions import read_fold_predictions, report_unusable_lines
-from cohortlab.workspace import cached, materialize
+from cohortlab.operators.roc import area_under_curve, roc_curve
+from cohortlab.operators.skew import broadcast_if_small
+from cohortlab.sources.filesystem import check_paths
+from cohortlab.sources.predictions import read_fold_files, read_fold_predictions, report_unusable_lines
+from cohortlab.sources.tables import local_table, write_table
+from cohortlab.workspace import cached, materialize, materialize_table
+
+POOLED = "pooled"
 
 
 @dataclass(frozen=True)
@@ -28,3 +37,34 @@ def evaluate_predictions(folder: str, model_runs: DataFrame) -> Evaluation:
         unusable_lines = report_unusable_lines(predictions, folder)
         runs = materialize(area_under_curve(predictions))
     return Evaluation(runs, summarize_runs(runs, model_runs), unusable_lines)
+
+
+def report_prediction_files(spark: SparkSession, lists: Mapping[str, Sequence[str]], output_folder: str) -> DataFrame:
+    """Class counts and AUC of each path of each named list, and of each list's lines ``pooled``.
+
+    A path is a prediction file or a folder of them, such as an output of the study. Each list's pooled
+    ROC curve is written to the table ``roc_curves`` in the output folder, replacing an earlier one.
+    """
+    listed = [(name, path) for name, paths in lists.items() for path in dict.fromkeys(paths)]
+    curves = output_folder and f"{output_folder}/roc_curves"
+    check_paths(spark, {f"a path of {name} ({path})": path for name, path in listed}, {"the output folder": curves})
+    # Paths are numbered from 0 as folds, and the pools of the lists from -1 downwards.
+    pools = {name: -number for number, name in enumerate(lists, 1)}
+    sources = [(fold, name, posixpath.basename(path.rstrip("/"))) for fold, (name, path) in enumerate(listed)]
+    sources += [(fold, name, POOLED) for name, fold in pools.items()]
+    named = local_table(spark, sources, "fold int, list_name string, source string")
+
+    single = materialize_table(read_fold_files(spark, {fold: path for fold, (_, path) in enumerate(listed)}))
+    pooled = single.withColumn("fold", F.get(array_literal([pools[name] for name, _ in listed], "int"), "fold"))
+    points = broadcast_if_small(named, len(sources)).join(roc_curve(pooled, ["fold"]), "fold")
+    write_table(points.drop("fold", "source"), curves)
+
+    lines = single.unionByName(pooled)
+    measured = lines.groupBy("fold").count().join(area_under_curve(lines, ["fold"]), "fold", "left")
+    usable = F.col("positives") + F.col("negatives")
+    return (
+        named.join(measured, "fold", "left")
+        .fillna(0, ["count", "positives", "negatives"])
+        .withColumns({"unusable": F.col("count") - usable, "positive_share": F.try_divide("positives", usable)})
+        .select("list_name", "source", "positives", "negatives", "unusable", "positive_share", "auc")
+    )

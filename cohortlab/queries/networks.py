@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.models.module_activity import module_activities
 from cohortlab.operators import graph, network
 from cohortlab.operators.coexpression import coexpression_edges, screened_coexpression_edges
 from cohortlab.operators.communities import find_communities
 from cohortlab.operators.selection import top_genes
 from cohortlab.plans.study import export_networks
 from cohortlab.queries.inputs import load_matrix, load_profiles, load_samples
+from cohortlab.sources.gdf import read_genome_network, write_genome_network
 from cohortlab.workspace import materialize, materialize_table, new_folder
 
 
@@ -71,6 +73,22 @@ def gene_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_communities(materialize_table(genome_wide_coexpression(spark, data_dir)))
 
 
+def genome_network_gdf_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the genome-wide network's GDF file, with each gene's community and degree, as read back."""
+    nodes, edges = _genome_graph(materialize(load_profiles(spark, data_dir)))
+    nodes = nodes.join(find_communities(edges), "gene_id", "left").join(graph.degrees(edges), "gene_id", "left")
+    nodes = nodes.fillna({"degree": 0}).withColumn("community_id", F.coalesce("community_id", "gene_id"))
+    path = f"{new_folder(spark, 'gdf')}/genome.gdf"
+    write_genome_network(nodes, edges, path)
+    return read_genome_network(spark, path)
+
+
+def module_metastasis_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each co-expression module's activity in each file, and how it goes with metastasis."""
+    profiles = materialize(load_profiles(spark, data_dir))
+    return module_activities(profiles, graph.connected_modules(*_genome_graph(profiles)), load_samples(spark, data_dir))
+
+
 def metastasis_network_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selected genes' evidence spread through the genome-wide network, to rank further candidates."""
     profiles = materialize(load_profiles(spark, data_dir))

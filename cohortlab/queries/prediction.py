@@ -9,9 +9,10 @@ from cohortlab.models.classifiers import SvmSetting, fit_svm, fit_svms
 from cohortlab.models.design import HOLDOUT, Design
 from cohortlab.models.linear import weight_table
 from cohortlab.models.regression import fit_lasso, fit_regression
-from cohortlab.operators.evaluation import subgroup_errors
+from cohortlab.operators.evaluation import compare_paired, subgroup_errors
 from cohortlab.operators.matrix import with_clinical_factors
-from cohortlab.plans import cross_validation
+from cohortlab.plans import cross_validation, site_holdout
+from cohortlab.plans.model_selection import select_model
 from cohortlab.plans.scoring import score_unstaged, train_and_save
 from cohortlab.plans.study import evaluate_holdout, write_holdout_scores
 from cohortlab.queries.inputs import load_cohort, load_matrix
@@ -105,6 +106,24 @@ def cross_validation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validation.run_cross_validation(load_cohort(spark, data_dir), new_folder(spark, "cross-validation"))
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the regression and the SVM differ in cross-validated AUC, tested on the same samples."""
+    design = Design.kfold(load_matrix(spark, data_dir).vectors)
+    scores = design.held_out_scores(fit_regression(design), fit_svm(design))
+    paired = scores.groupBy("file", "label").pivot("variant", [0, 1]).max("score")
+    return compare_paired(paired.toDF("file", "label", "regression_score", "svm_score"), "regression", "svm")
+
+
+def site_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression scores with each collecting site held out in turn, to show whether they carry over to a new one."""
+    return site_holdout.site_holdout_scores(load_cohort(spark, data_dir))
+
+
+def model_selection_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best of the regression and two SVMs by stratified cross-validation, saved and tested on the holdout."""
+    return select_model(load_cohort(spark, data_dir), new_folder(spark, "model-selection"))
+
+
 def gene_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated regression's quality with ever more genes, starting from none."""
     return cross_validation.sweep_gene_counts(load_matrix(spark, data_dir))
