@@ -24,12 +24,12 @@ def scaled(train: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return result
 
 
-def descent(z: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+def descent(z: np.ndarray, labels: np.ndarray, steps: int = 50, size: float = 0.05) -> tuple[np.ndarray, float]:
     weights, intercept = np.zeros(z.shape[1]), 0.0
-    for step in range(1, 51):
+    for step in range(1, steps + 1):
         errors = z @ weights + intercept - labels
-        weights = weights - 0.05 / math.sqrt(step) * errors @ z / len(z)
-        intercept = intercept - 0.05 / math.sqrt(step) * errors.mean()
+        weights = weights - size / math.sqrt(step) * errors @ z / len(z)
+        intercept = intercept - size / math.sqrt(step) * errors.mean()
     return weights, intercept
 
 

@@ -44,6 +44,18 @@ def test_a_second_study_replaces_all_four_outputs(spark, inputs, tmp_path):
     assert sum(section.count("\n") - 1 for section in node_sections) == 5
 
 
+def test_a_study_takes_settings_and_its_outputs_can_be_evaluated(spark, inputs, tmp_path, capsys):
+    outputs = {name: tmp_path / name for name in OUTPUTS}
+    settings = {"regularization": 1e6, "steps": 1, "step_size": 1e-6, "edge_threshold": 1}
+    main(["study", *options(**inputs, **outputs, **settings)])
+    assert all(abs(float(line.split("\t")[1])) < 1e-4 for line in lines_in(tmp_path))
+    assert outputs["positive_network"].read_text().splitlines()[-1].startswith("edgedef>")
+    predictions = [str(outputs[name]) for name in OUTPUTS[:2]]
+    main(["evaluate", "--list", "both", *predictions, *options(output=tmp_path / "out")])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(f"|both|{source}|" in shown for source in ("pooled", *OUTPUTS[:2]))
+
+
 def test_a_study_with_a_bad_path_writes_nothing(spark, inputs, tmp_path, tmp_path_factory):
     unrelated = tmp_path_factory.mktemp("unrelated")
     (unrelated / "notes.txt").touch()
@@ -68,10 +80,12 @@ def test_cross_validation_leaves_folds_that_can_be_evaluated(spark, inputs, tmp_
     stale = tmp_path / "predictions" / "run_id=1" / "fold=9"
     stale.mkdir(parents=True)
     (stale / "part-0").write_text("1.0\t0.5\n")
-    experiments = ["--experiment=regression:4-6", "--experiment=svm=0.5:5"]
+    experiments = ["--experiment=regression:4-6", "--experiment=svm=0.5:5", "--stratified"]
     main(["cross-validate", *experiments, *options(**inputs, output=tmp_path, folds=2, genes=3)])
     assert len(list(tmp_path.glob("predictions/run_id=*/fold=*"))) == 4 * 2
     assert len(lines_in(tmp_path / "predictions")) == 4 * 40
+    for fold in tmp_path.glob("predictions/run_id=*/fold=1"):
+        assert sum(line.startswith("1.0") for line in lines_in(fold)) == 17 // 2
     capsys.readouterr()
     main(["evaluate", *options(predictions=tmp_path / "predictions", runs=tmp_path / "model_runs.parquet")])
     shown = capsys.readouterr().out.replace(" ", "")

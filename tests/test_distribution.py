@@ -1,5 +1,6 @@
 """The building blocks that spread work over tasks, with their limits lowered so that small data reaches them."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,13 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators import ordering, profiles, reduction
+from cohortlab.operators.deliveries import top_genes_by_month
 from cohortlab.operators.expression import expression_profiles, expression_values
+from cohortlab.operators.gene_statistics import marker_auc
 from cohortlab.operators.ordering import range_bucket, with_row_numbers, with_running_minimum
 from cohortlab.operators.profiles import Packing, combine_locally, keep_genes, merge_pieces, unpack
 from cohortlab.operators.skew import salted_lookup
+from cohortlab.queries.inputs import load_cohort
 from cohortlab.sources.expression_folder import write_expression_folder
 from cohortlab.sources.tables import local_table
-from cohortlab.workspace import materialize, new_folder, shared_folder
+from cohortlab.workspace import Scratch, materialize, new_folder, shared_folder
 from tests.made_up import ENDING, NAN, profiles_of
 from tests.support import assert_same_rows, rows_of
 
@@ -22,12 +26,20 @@ from tests.support import assert_same_rows, rows_of
 def test_profiles_do_not_depend_on_order_chunks_or_merge_steps(messy, monkeypatch, configure):
     monkeypatch.setattr(profiles, "BYTES_PER_CHUNK", 4000)
     monkeypatch.setattr(profiles, "TASKS_PER_MERGE", 2)
+    monkeypatch.setattr(profiles, "HOT_FILE_LINES", 200)
     configure({"execution.arrow.maxRecordsPerBatch": 37})
     scattered = messy.table("expression_raw").repartition(7, "normalized_count")
     assert_same_rows(expression_values(scattered), messy.stated("expression_values"))
+    monthly = top_genes_by_month(messy.query("cohort_samples"), scattered, messy.table("file_deliveries"))
+    assert_same_rows(monthly, messy.stated("monthly_top_genes"))
 
 
-def test_a_hot_file_stays_whole_when_spark_splits_skewed_joins(spark, configure, tmp_path):
+def test_marker_aucs_hold_across_many_buckets(messy):
+    assert_same_rows(marker_auc(load_cohort(messy.spark, str(messy.folder)), 9), messy.stated("gene_auc"))
+
+
+@pytest.mark.parametrize("lines_per_task", [0, 1000, 10_000])
+def test_a_hot_file_stays_whole_when_spark_splits_skewed_joins(spark, configure, tmp_path, lines_per_task):
     configure(
         {
             "autoBroadcastJoinThreshold": -1,
@@ -42,8 +54,9 @@ def test_a_hot_file_stays_whole_when_spark_splits_skewed_joins(spark, configure,
     details = local_table(spark, [(hot, 1.0)], "file string, label double")
     assert rows_of(expression_profiles(lines, details=details).select(F.size("gene_id"))) == [(50,)]
     beside = local_table(spark, [("a", "|1", 1.0), ("a/b", "|1", 1.0)], lines.schema.toDDL())
-    assert write_expression_folder(lines.union(beside), str(tmp_path)) == 2
-    assert len((tmp_path / hot).read_text().splitlines()) == 6001
+    assert write_expression_folder(lines.union(beside), str(tmp_path), lines_per_task) == 2
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", hot]
+    assert sorted((tmp_path / hot).read_text().splitlines()[1:]) == sorted(f"|{n % 50}\t{n}.0" for n in range(6000))
 
 
 def test_a_hot_file_is_reduced_before_the_shuffle(spark):
@@ -127,6 +140,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert folders[0] != folders[1]
 
 
+def test_scratch_tables_go_when_they_are_replaced_or_their_block_ends(spark):
+    def folders() -> int:
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*")))
+
+    before = folders()
+    with Scratch() as scratch:
+        first = scratch.table(spark.range(3))
+        assert scratch.replace(first, first.where("id > 0")).count() == 2 and folders() == before + 1
+    assert folders() == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -271,3 +271,65 @@ def test_gene_elimination_ends_with_an_svm_on_the_survivors(dataset):
         problem = z, facts.groupby("file").label.first().to_numpy(), 1.0
         best = brute_force.svm_objective(svm(*problem)[0], *problem)
         assert brute_force.svm_objective(actual.weight.to_numpy(), *problem) <= best + 0.005
+
+
+def test_paired_model_comparison(dataset, matrix):
+    actual = dataset.actual("paired_model_comparison", "file")
+    assert_close(actual.regression_score, matrix.fold_scores(descent).dropna())
+    assert_margins_close(actual.svm_score, matrix.fold_scores(svm).dropna())
+    positive = actual.label == 1
+    if min(positive.sum(), (~positive).sum()) < 2:
+        assert actual.loc[:, "regression_auc":].isna().all(axis=None)
+        return
+    scores = actual.regression_score.to_numpy(), actual.svm_score.to_numpy()
+    first, second = ((np.sign(np.subtract.outer(each[positive], each[~positive])) + 1) / 2 for each in scores)
+    gaps = first - second
+    se = math.sqrt(sum(gaps.mean(axis=axis).var(ddof=1) / gaps.shape[1 - axis] for axis in (0, 1)))
+    z = gaps.mean() / se if se >= 1e-12 else math.nan
+    figures = [first.mean(), second.mean(), gaps.mean(), se, z, math.erfc(abs(z) / math.sqrt(2))]
+    assert_close(actual.loc[:, "regression_auc":], [figures] * len(actual))
+
+
+def test_site_holdout_scores(dataset, monkeypatch):
+    monkeypatch.setattr("cohortlab.plans.site_holdout.TURNS_PER_PASS", 3)
+    facts = dataset.expected("cohort_facts")
+    samples, sites, expected = facts.groupby("file").first(), facts.patient_id.str[5:7], {}
+    for site in sites.unique():
+        by_gene = facts[sites != site].groupby("gene_id")[["expression", "label"]]
+        strengths = {gene: abs(round(rows.corr().iat[0, 1], 9)) for gene, rows in by_gene if (rows.nunique() > 1).all()}
+        vectors = vectors_for(samples, facts, sorted(strengths, key=lambda gene: (-strengths[gene], gene))[:100])
+        own = samples.patient_id[vectors.index].str[5:7] == site
+        if strengths and not own.all():
+            scores = score(descent, vectors[~own], samples.label, vectors[own])
+            site_auc = auc(samples.label[scores.index], scores.round(12))
+            expected |= {file: (each, site_auc) for file, each in scores.items()}
+    actual = dataset.actual("site_holdout_scores", "file")
+    assert list(actual.index) == sorted(expected)
+    assert_close(actual[["score", "site_auc"]], np.reshape([expected[file] for file in actual.index], (-1, 2)))
+
+
+def test_model_selection_study(dataset, matrix):
+    actual, labels = dataset.actual("model_selection_study", "candidate", "seed"), matrix.labels[matrix.train.index]
+    fits = {"regression": descent, "svm C=1": svm, "svm C=10": functools.partial(svm, regularization=10)}
+    assert list(actual.index) == [(candidate, seed) for candidate in fits for seed in range(1, 6)]
+    for (candidate, seed), run in actual.iterrows():
+        folds = pd.concat(brute_force.folds_for(labels.index[labels == label], seed) for label in (0, 1))
+        scores = cross_validate(fits[candidate], matrix.train, labels, folds[labels.index])
+        assert_close([run.files, run.auc], matrix.quality(scores)[:2], 1e-8 if candidate == "regression" else 0.01)
+    assert_close(actual.mean_auc, actual.groupby("candidate").auc.transform("mean"))
+    winner, _ = actual.mean_auc.round(9).fillna(-1).idxmax()
+    assert list(actual.chosen) == [candidate == winner for candidate, _ in actual.index]
+    holdout_auc = matrix.quality(matrix.holdout_scores(fits[winner]))[1]
+    assert_close(actual.holdout_auc, np.where(actual.chosen, holdout_auc, math.nan), 0.02)
+
+
+def test_study_sensitivity_report(dataset, matrix):
+    actual, edges = dataset.actual("study_sensitivity_report", "setting"), dataset.expected("network_edges")
+    settings = [("default", 1, 50, 0.05, 0.5), ("alternative", 10, 200, 0.04, 0.7)]
+    for name, regularization, steps, size, threshold in settings:
+        row, signs = actual.loc[name], edges.sign[edges.weight.abs() > threshold]
+        regression = matrix.holdout_scores(functools.partial(descent, steps=steps, size=size))
+        margins = matrix.holdout_scores(functools.partial(svm, regularization=regularization))
+        assert_close(row[:"regression_rmse"], matrix.quality(regression))
+        assert_close([row.svm_auc, row.margin_rms], [matrix.quality(margins)[1], math.sqrt((margins**2).mean())], 0.02)
+        assert_close(row["nodes":], [dataset.stated("network_nodes").num_rows, sum(signs == 1), sum(signs == -1)])

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from cohortlab.operators import profiles
+from cohortlab.plans import scoring
 from cohortlab.sources.keyed_table import KeyedTable
 from cohortlab.sources.tables import local_table
 
@@ -20,17 +22,53 @@ def plan_of(messy, configure, capsys):
     return explain
 
 
+def shuffle_keys(plan: str, carried: str) -> list[str]:
+    """The keys of each shuffle that carries a matching column, from the scans upwards."""
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (?:\w+\((.*?), \d+\))?", plan)
+    return [keys for columns, keys in shuffles if re.search(carried, columns)]
+
+
 def test_gene_selection_reads_the_lines_once_and_shuffles_them_once_packed(plan_of):
     plan = plan_of("top_genes")
     assert plan.count("ReadSchema: struct<file:string,gene_key:string,normalized_count:double>") == 1
     assert "StringEndsWith(file,genes.normalized_results)" in plan
     assert "field_02" not in plan and "note_text" not in plan
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (\w+\(\w+)", plan)
-    assert [keys for columns, keys in shuffled if "expression" in columns] == ["hashpartitioning(file"]
+    assert shuffle_keys(plan, "expression") == ["file"]
     assert "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize("name, order", [("roc_curve", "score"), ("holdout_split", "_digest"), ("gene_auc", "score")])
+def test_of_very_many_partitions_only_the_hot_file_is_shuffled_twice(plan_of, configure, monkeypatch, messy):
+    configure({"files.maxPartitionBytes": (messy.folder / "expression_raw.parquet").stat().st_size // 260})
+    lines = messy.table("expression_raw")
+    (hot, _), (_, next_largest) = lines.groupBy("file").count().orderBy("count", ascending=False).take(2)
+    monkeypatch.setattr(profiles, "HOT_FILE_LINES", next_largest)
+    plan = plan_of("expression_values")
+    assert lines.rdd.getNumPartitions() > profiles.TASKS_PER_MERGE
+    assert shuffle_keys(plan, "expression") == ["file, _salt", "file"]
+    assert re.findall(rf"(Not\()?EqualTo\(file,{re.escape(hot)}\)", plan) == ["Not(", ""]
+
+
+def test_marker_aucs_shuffle_the_facts_once(plan_of):
+    assert shuffle_keys(plan_of("gene_auc"), "expression|buf|values") == ["gene_id, bucket"]
+
+
+def test_the_monthly_selection_shuffles_by_file_once(plan_of):
+    assert shuffle_keys(plan_of("monthly_top_genes"), "expression") == ["delivery_id", "file"]
+
+
+def test_unstaged_files_are_cut_to_the_model_before_their_shuffle(messy, monkeypatch):
+    longest = []
+
+    def measure(lines, to_pieces, *arguments, **keywords):
+        longest.append(to_pieces(lines).selectExpr("max(size(gene_id))").first()[0])
+        return profiles.pack_lines(lines, to_pieces, *arguments, **keywords)
+
+    monkeypatch.setattr(scoring, "pack_lines", measure)
+    messy.query("unstaged_patient_scores")
+    assert longest[0] <= messy.stated("top_genes").num_rows + 1
+
+
+@pytest.mark.parametrize("name, order", [("roc_curve", "score"), ("holdout_split", "_digest")])
 def test_rows_are_ranked_within_buckets_only(plan_of, name, order):
     partitions = re.findall(rf"windowspecdefinition\(([^()]*){order} ASC", plan_of(name))
     assert partitions and all("bucket" in keys for keys in partitions)
@@ -43,8 +81,10 @@ def test_no_cross_joins_and_no_python_per_row(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(name))
 
 
-def test_a_lookup_hands_the_stored_keys_to_the_scan(spark, tmp_path, capsys):
-    stored = KeyedTable(spark, str(tmp_path), "key string, value int", "key", index=["key"])
-    stored.upsert(local_table(spark, [("a", 1), ("b", 2)], stored.schema))
-    stored.lookup(local_table(spark, [("b",), ("new",)], "key string")).explain("formatted")
-    assert "EqualTo(key,b)" in capsys.readouterr().out
+def test_a_lookup_of_many_keys_opens_only_the_files_that_hold_them(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "key int, value int", "key", index=["key"])
+    for version, keys in enumerate([range(400), range(400, 800), range(400), range(800, 1200)]):
+        stored.upsert(local_table(spark, [(key, version) for key in keys], stored.schema).coalesce(2))
+    found = stored.lookup(local_table(spark, [(key,) for key in range(-50, 450)], "key int"))
+    assert sorted(found.collect()) == [(key, 2 if key < 400 else 1) for key in range(450)]
+    assert sorted(re.findall(r"(\d)-changes", " ".join(found.inputFiles()))) == ["1", "2", "2"]

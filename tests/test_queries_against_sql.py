@@ -22,3 +22,9 @@ def test_query_returns_what_its_statement_does(dataset, name):
 @pytest.mark.parametrize("name", STUDY_STEPS)
 def test_the_study_steps_on_the_stored_tables(open_dataset, name):
     assert_matches_statement(open_dataset("sf0.01"), name)
+
+
+@pytest.mark.parametrize("study", ["empty", "one_class"])
+@pytest.mark.parametrize("name", ["top_genes", "gene_auc", "roc_auc", "network_gdf_export"])
+def test_studies_without_rows_or_with_one_class(open_dataset, study, name):
+    assert_matches_statement(open_dataset(study), name)

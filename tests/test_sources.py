@@ -5,9 +5,11 @@ import gzip
 import pytest
 
 from cohortlab.operators.expression import usable_lines
+from cohortlab.plans.evaluation import report_prediction_files
 from cohortlab.sources import keyed_table
 from cohortlab.sources.delimited import read_clinical, read_sample_map, write_delimited
 from cohortlab.sources.expression_folder import read_expression_folder, write_expression_folder
+from cohortlab.sources.filesystem import PathError
 from cohortlab.sources.gdf import read_networks, write_networks
 from cohortlab.sources.keyed_table import KeyedTable
 from cohortlab.sources.predictions import (
@@ -55,8 +57,9 @@ def test_only_gene_files_directly_in_the_folder_are_read(spark, tmp_path, subfol
 def test_the_expression_writer_stays_inside_its_folder(spark, tmp_path):
     names = ["a.gz", "a.gz", "sub/dir/b", *UNWRITABLE_NAMES]
     lines = [{"file": name, "gene_key": "A\t|1", "normalized_count": 0.1 + 0.2} for name in names]
-    for _ in range(2):
-        assert write_expression_folder(table(spark, "expression_raw", lines), str(tmp_path / "out")) == 3
+    assert write_expression_folder(table(spark, "expression_raw", lines), str(tmp_path / "out")) == 3
+    with pytest.raises(PathError, match="not empty"):
+        write_expression_folder(table(spark, "expression_raw", lines[:1]), str(tmp_path / "out"))
     written = {str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*") if path.is_file()}
     assert written == {"out/a.gz", "out/sub/dir/b", "out/plain"}
     assert (tmp_path / "out/a.gz").read_text() == "gene_id\tnormalized_count\n" + "A |1\t0.30000000000000004\n" * 2
@@ -80,6 +83,27 @@ def test_loose_fold_files_are_pooled_with_their_first_lines(spark, tmp_path):
         read_fold_predictions(spark, str(tmp_path))
 
 
+def test_lists_of_files_and_folders_of_any_name_are_reported(spark, tmp_path):
+    names = [*AWKWARD_NAMES, "folder=1/part-0"]
+    for name in [*names, "folder=1/_SUCCESS"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("1\t0.9\n\t\n0\t0.2\n")
+    (tmp_path / "low").write_text("1\t0.1\n")
+    (tmp_path / "empty").touch()
+    sources = [name.partition("/")[0] for name in names]
+    lists = {"odd": sources, "mixed": ["a b", "low", "empty", "low"]}
+    lists = {name: [str(tmp_path / source) for source in listed] for name, listed in lists.items()}
+    with pytest.raises(PathError, match="absent"):
+        report_prediction_files(spark, lists | {"typo": [str(tmp_path / "absent")]}, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+    expected = [("odd", source, 1, 1, 1, 0.5, 1.0) for source in sources] + [("odd", "pooled", 13, 13, 13, 0.5, 1.0)]
+    expected += [("mixed", "a b", 1, 1, 1, 0.5, 1.0), ("mixed", "low", 1, 0, 0, 1.0, None)]
+    expected += [("mixed", "empty", 0, 0, 0, None, None), ("mixed", "pooled", 2, 1, 1, 2 / 3, 0.5)]
+    assert_same_rows(report_prediction_files(spark, lists, str(tmp_path / "out")), expected)
+    assert spark.read.parquet(str(tmp_path / "out" / "roc_curves")).count() == 2 + 3
+
+
 def test_each_network_is_one_file_in_numeric_order_even_if_empty(spark, tmp_path):
     nodes = local_table(spark, [(10, 1, -2.5), (9, 1, 40.0)], "gene_id int, sign int, size double")
     edges = local_table(spark, [(9, 10, 1, -0.75)], "gene_a int, gene_b int, sign int, weight double")
@@ -96,7 +120,6 @@ def test_each_network_is_one_file_in_numeric_order_even_if_empty(spark, tmp_path
 @pytest.mark.parametrize("index", [(), ("key",)])
 def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path, monkeypatch, index):
     monkeypatch.setattr(keyed_table, "COMPACTION_FOLDERS", (2, 2))
-    monkeypatch.setattr(keyed_table, "MAX_PUSHED_KEYS", 1)
     schema = "key string, value int"
     stored = KeyedTable(spark, str(tmp_path), schema, "key", index=index)
     assert stored.read().isEmpty()
@@ -109,5 +132,15 @@ def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path, m
     assert (tmp_path / "000000000002-snapshot").exists()
     assert_same_rows(stored.read(), [("a", 4), ("b", 3), ("c", 7)])
     assert_same_rows(stored.read(before=2), [("a", 4), ("b", 3)])
-    assert_same_rows(stored.lookup(local_table(spark, [("c",)], "key string"), before=3), [("c", 5), ("c", 6)])
-    assert_same_rows(stored.lookup(local_table(spark, [("c",), ("a",), ("z",)], "key string")), [("a", 4), ("c", 7)])
+    if index:
+        keys = local_table(spark, [("c",), ("a",), ("z",)], "key string")
+        assert_same_rows(stored.lookup(keys.where("key = 'c'"), before=3), [("c", 5), ("c", 6)])
+        assert_same_rows(stored.lookup(keys), [("a", 4), ("c", 7)])
+
+
+def test_a_keyed_table_removes_the_superseded_versions_that_it_wrote_itself(spark, tmp_path):
+    earlier, stored = (KeyedTable(spark, str(tmp_path), "key int", "key") for _ in range(2))
+    for version, writer in enumerate([earlier, *[stored] * 5]):
+        writer.replace(local_table(spark, [(version,)], "key int"))
+    assert [int(folder.name[:12]) for folder in sorted(tmp_path.iterdir())] == [0, 3, 4, 5]
+    assert rows_of(stored.read()) == [(5,)] and rows_of(stored.read(before=5)) == [(4,)]

@@ -147,3 +147,67 @@ def test_metastasis_network_propagation(dataset):
         assert_close(actual.score, expected, 1e-11)
         assert not actual.score[expected == 0].any()
         assert list(actual.index[actual.selected]) == list(evidence.index)
+
+
+def test_genome_network_gdf_export(dataset):
+    lines = dataset.actual("genome_network_gdf_export", "line_no")
+    genes, edges = dataset.expected("network_hub_genes", "gene_id"), dataset.expected("genome_wide_coexpression")
+    assert list(lines.index) == list(range(1, len(lines) + 1))
+    assert list(lines.kind) == ["header", *["node"] * len(genes), "header", *["edge"] * len(edges)]
+    assert lines.header[1] == "nodedef>name Int,community INT,degree INT"
+    nodes, ends = lines[lines.kind == "node"].set_index("gene_a"), ["gene_a", "gene_b"]
+    assert_close(nodes.degree, genes.degree)
+    assert_close(lines[lines.kind == "edge"][[*ends, "weight"]], edges.sort_values(ends)[[*ends, "weight"]])
+    inside = [(a, b) for a, b in zip(edges.gene_a, edges.gene_b) if nodes.community_id[a] == nodes.community_id[b]]
+    assert nodes.community_id.to_dict() == brute_force.components(genes.index, inside)
+
+
+def test_module_metastasis_association(dataset):
+    actual = dataset.actual("module_metastasis_association", "module_id", "file")
+    values = by_file_and_gene(dataset.expected("expression_values"))
+    z = ((values - values.mean()) / values.std()).fillna(0)
+    labels = dataset.expected("cohort_samples", "file").label.reindex(values.index)
+    modules = dataset.expected("coexpression_modules").query("module_size > 1").groupby("module_id").gene_id
+    assert len(actual) == modules.ngroups * len(values)
+    for module_id, genes in modules:
+        rows, covariance = actual.loc[module_id], z[genes].cov()
+        assert_close(rows.label, labels)
+        assert_close(np.linalg.norm(np.linalg.lstsq(z[genes], rows.activity, rcond=1e-8)[0]), 1, 1e-3)
+        assert_close(rows.activity.var() / np.linalg.eigvalsh(covariance)[-1], 1, 1e-3)
+        r = rows.activity.corr(labels) if labels.nunique() > 1 else math.nan
+        figures = [len(genes), rows.activity.var() / np.trace(covariance), r]
+        assert_close(rows[["module_size", "variance_share", "r"]], [figures] * len(rows))
+
+
+def test_quantile_normalized_expression(dataset):
+    actual = dataset.actual("quantile_normalized_expression", "file", "gene_id")
+    values = dataset.expected("expression_values", "file", "gene_id").expression
+    assert_close(actual.expression, values)
+    if len(values):
+        files = values.groupby("file")
+        target = np.mean([np.quantile(own, np.linspace(0, 1, max(files.size().max(), 2))) for _, own in files], axis=0)
+        shares = (files.rank() - 1) / (files.transform("size") - 1)
+        assert_close(actual.normalized, np.quantile(target, shares.fillna(0.5)))
+
+
+def test_site_corrected_expression(dataset):
+    actual = dataset.actual("site_corrected_expression", "gene_id", "file")
+    facts = dataset.expected("cohort_facts", "gene_id", "file")
+    assert_close(actual.expression, facts.expression)
+    for gene, own in facts.groupby("gene_id"):
+        sites = own.patient_id.str[5:7]
+        indicators = pd.get_dummies(sites).to_numpy(float)
+        label = own.label * (own.label.groupby(sites).nunique() > 1).any()
+        levels = indicators @ np.linalg.lstsq(np.c_[indicators, label], own.expression)[0][:-1]
+        assert_close(actual.corrected[gene].to_numpy(), own.expression - (levels - levels.mean()))
+
+
+def test_loose_prediction_report(dataset):
+    actual = dataset.actual("loose_prediction_report", "list_name", "source")
+    folds, counts = dataset.expected("fold_class_balance", "run_id", "fold"), ["positives", "negatives"]
+    assert len(actual) == len(folds) + len(folds.index.unique("run_id"))
+    for (run, fold), expected in folds[[*counts, "unusable", "positive_share"]].iterrows():
+        assert_close(actual.loc[str(run), f"{run}_{fold}.csv"][expected.index], expected)
+    for run, expected in dataset.expected("roc_auc", "run_id").iterrows():
+        assert_close(actual.loc[str(run), "pooled"][[*counts, "auc"]], expected[[*counts, "auc"]])
+        assert_close(actual.auc[str(run)].drop("pooled").mean(), expected.mean_fold_auc)
