@@ -89,7 +89,8 @@ def _slots(counts: DataFrame, sources: DataFrame, block_tokens: int, seed: int)
     bucket = _quotient(F.col("shard"), 256)
     counts = with_running_totals(counts, ["source_no"], ["shard"], bucket, {"count": F.col("count")})
     first, last = F.col("running_count") - F.col("count"), F.least("running_count", "n_draws") - 1
-    draws = counts.join(sources, "source_no").where(first <= last).withColumn("draw", F.explode(F.sequence(first, last)))
+    owed = counts.join(sources, "source_no").where(first <= last)
+    draws = owed.withColumn("draw", F.explode(F.sequence(first, last)))
 
     size = F.col("source_size")
     n_blocks, n_full = _quotient(size + block_tokens - 1, block_tokens), _quotient(size, block_tokens)
@@ -161,7 +162,8 @@ class Mixture:
             start = F.col("running_size") - F.col("size")
             placed = rows.select("key", "doc_id", "source", "source_no", "size", start.alias("start"))
             placed = placed.join(sources.select("source_no", "source_size", "target"), "source_no", "left")
-            slots = _slots(scratch.table(_shard_counts(spark, n_draws, blocks_per_shard, seed)), sources, block_tokens, seed)
+            counts = scratch.table(_shard_counts(spark, n_draws, blocks_per_shard, seed))
+            slots = _slots(counts, sources, block_tokens, seed)
             return cls(docs, materialize_table(placed), materialize_table(slots), block_tokens)
 
     def _pieces(self, placed: DataFrame) -> DataFrame:
@@ -174,7 +176,7 @@ class Mixture:
         return pieces.withColumns({"first": begins - start, "offset": begins - block_start, "length": ends - begins})
 
     def spans(self) -> DataFrame:
-        """What fills each ``shard`` and ``slot`` from ``offset`` on: ``length`` tokens of a document from ``first`` on."""
+        """The pieces of documents, as in ``_pieces``, that fill each ``slot`` of each ``shard``."""
         drawn = self._pieces(self.placed).join(self.slots, ["source_no", "block"])
         drawn = drawn.withColumn("length", F.least("length", F.col("limit") - F.col("offset")))
         return drawn.where(F.col("length") > 0).drop("limit")

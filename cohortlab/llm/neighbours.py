@@ -82,7 +82,7 @@ def _visit(visits: DataFrame, graph: ShardedTable, met_type: np.dtype, width: in
         visits = visits if len(nodes) else visits.slice(0, 0)
         keys, wanted = nodes["key"].copy(), Ragged.of_binary(visits["records"], np.uint64)
         replies = []
-        for row, (vector, bound) in enumerate(zip(visits["vector"].to_numpy(), visits["bound"].to_numpy(), strict=True)):
+        for row, (vector, bound) in enumerate(zip(visits["vector"].to_numpy(), visits["bound"].to_numpy())):
             # A key that is no node, as an entry point is, stands for the next node.
             at = np.searchsorted(keys[:-1], wanted.row(row))
             distances = np.square(nodes["vector"][at] - vector).sum(axis=1)

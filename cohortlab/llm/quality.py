@@ -184,7 +184,8 @@ def _assess(
         sites = scratch.table(_site_posteriors(paths, prior, scratch))
 
         others = (F.col("total") - own + prior.path_strength * F.col("parent")) / (F.col("n") - 1 + prior.path_strength)
-        path_score = F.when(F.col("has_words"), F.least(F.greatest(others, F.lit(_PRIOR_RANGE[0])), F.lit(_PRIOR_RANGE[1])))
+        lowest, highest = map(F.lit, _PRIOR_RANGE)
+        path_score = F.when(F.col("has_words"), F.least(F.greatest(others, lowest), highest))
         log_odds = F.col("evidence") + F.log(path_score / (1 - path_score))
         quality = F.coalesce(F.round((1 + F.tanh(log_odds / 2)) / 2, 9), F.lit(0.0))
         assessed = rows.join(broadcast_if_small(sites), "path", "left").select(

@@ -40,14 +40,22 @@ class Rule:
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 GENERIC_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, group=2),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=8,
+        group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
 # Published formats of credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----)?"),
+    Rule(
+        "private_key",
+        r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----)?",
+    ),
     Rule("github_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,})"),
     Rule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe_key", r"\b[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"),

@@ -133,7 +133,8 @@ class ShardedTable:
                 hits = np.flatnonzero(keys[at] == wanted.values)
                 for field in fields:
                     found[field][hits] = records[field][at[hits]]
-            return requests.select(["chunk", "place"]).append_column("records", Ragged(found, wanted.bounds).to_binary())
+            replies = Ragged(found, wanted.bounds).to_binary()
+            return requests.select(["chunk", "place"]).append_column("records", replies)
 
         def finish(rows: pa.Table, responses: pa.Table) -> pa.Table:
             keys, state = ask(rows)

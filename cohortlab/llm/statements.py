@@ -41,7 +41,8 @@ WITH worded AS MATERIALIZED (
     SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE is_item AND len(words) > 0
 ), ahead AS (
     SELECT row_no, is_item, id, n, place,
-           [word, lead(word) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text, lead(word, 4) OVER text] AS run
+           [word, lead(word) OVER text, lead(word, 2) OVER text,
+            lead(word, 3) OVER text, lead(word, 4) OVER text] AS run
     FROM (SELECT row_no, is_item, id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
           FROM worded)
     WINDOW text AS (PARTITION BY row_no ORDER BY place)

@@ -19,7 +19,6 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from cohortlab.llm.words import BATCH_BYTES, Ragged, opens_run, text_batches
 from cohortlab.operators.ordering import with_running_totals
 from cohortlab.operators.skew import spread
 from cohortlab.sources import filesystem
+from cohortlab.sources.filesystem import open_in_task
 from cohortlab.workspace import Scratch
 
 IDS_PER_FILE = 1 << 23
@@ -100,7 +100,7 @@ def _fill_files(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
 
 def _publish(uri: str, name: str, content: bytes) -> None:
     """Every attempt of a task writes the same bytes, so whichever renames its draft last is right."""
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = open_in_task(uri)
     draft = f"{folder}/_{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as stream:
         stream.write(content)
@@ -118,9 +118,7 @@ def write_token_files(
     ids come last. A document is never split between files. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    if filesystem.exists(spark, folder) and any(filesystem.children(spark, folder, "*")):
-        raise filesystem.PathError(f"{folder} is not empty")
-    filesystem.make_folder(spark, folder)
+    filesystem.make_empty_folder(spark, folder)
     uri = filesystem.absolute_uri(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
@@ -156,7 +154,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = filesystem.absolute_uri(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = FileSystem.from_uri(uri)
+        system, path = open_in_task(uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with system.open_input_file(f"{path}/{entry['file']}") as stream:
                 file = TokenFile.from_bytes(stream.read())

@@ -159,7 +159,8 @@ def _postings(term: Query | int) -> Column:
         return F.coalesce(F.try_element_at("lists", F.lit(term)), F.array().cast("array<int>"))
     parts = F.array(*map(_postings, term.terms))
     combine = F.array_intersect if term.needs_all else F.array_union
-    return F.aggregate(parts, F.lit(None).cast("array<int>"), lambda so_far, part: F.coalesce(combine(so_far, part), part))
+    nothing_yet = F.lit(None).cast("array<int>")
+    return F.aggregate(parts, nothing_yet, lambda so_far, part: F.coalesce(combine(so_far, part), part))
 
 
 def search_index(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
@@ -171,7 +172,10 @@ def search_index(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
         F.first("text_keys", ignorenulls=True).alias("text_keys"),
     )
     hits = [
-        F.struct(F.lit(number).alias("query"), F.transform(_postings(query), lambda row: F.get("text_keys", row)).alias("keys"))
+        F.struct(
+            F.lit(number).alias("query"),
+            F.transform(_postings(query), lambda row: F.get("text_keys", row)).alias("keys"),
+        )
         for number, query in queries.items()
     ]
     found = segments.select(F.inline(F.array(*hits))).select("query", F.explode("keys").alias("text_key"))

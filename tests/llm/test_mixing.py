@@ -60,7 +60,8 @@ def test_blocks_documents_and_usage_describe_the_same_mix(spark, mixture):
 
     assert sum(len(block.tokens) != 8 for block in blocks) <= 4 * len(WEIGHTS)
     sizes = Counter(block.shard for block in blocks)
-    assert sorted(block[:2] for block in blocks) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    every_slot = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted(block[:2] for block in blocks) == every_slot
     hot = Counter(block.shard for block in blocks if block.source == "hot")
     assert {sizes[shard] for shard in range(20)} == {50}
     assert 1.5 < np.std([hot[shard] for shard in range(20)]) < 5

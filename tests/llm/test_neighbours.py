@@ -33,7 +33,7 @@ def test_the_graph_and_the_search_find_the_true_neighbours(spark, monkeypatch):
 
 def test_copies_ties_and_odd_rows(spark):
     copies = [(vec_id, [1.0, 0.0]) for vec_id in range(100, 400)]
-    usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (3, [1.0, 3.0]), (2, [1.0, 1.0]), (500, [1.0, 4.0]), (7, [2.0**100, 0.0])]
+    usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (3, [1.0, 3.0]), (2, [1.0, 1.0]), (500, [1.0, 4.0]), (7, [1e30, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [-INF, 2.0], [1.0, 2.0, 0.0]]
     rows = embeddings(spark, [*copies, *usable, *enumerate(unusable, 10), (None, [1.0, 2.0])], "float")
     found = NeighbourIndex.build(rows).search(rows.where("vec_id IN (1, 101, 300) OR vec_id BETWEEN 10 AND 20"), k=3)

@@ -26,13 +26,14 @@ def mostly_good(seeds: range) -> list[tuple]:
 def test_features_worked_by_hand():
     features = dict(zip(FEATURES, text_features(pa.array(["", "Go go GO 42 $$$$!\n"]))[1], strict=True))
     assert features["log_words"] == np.log(6)
-    assert [features[name] * 43 for name in ("capitals", "digits", "symbols", "line_ends")] == pytest.approx([3, 2, 4, 1])
+    characters = [features[name] * 43 for name in ("capitals", "digits", "symbols", "line_ends")]
+    assert characters == pytest.approx([3, 2, 4, 1])
     assert [features[name] * 9 for name in ("short_words", "letterless_words", "stutters")] == pytest.approx([4, 2, 2])
 
 
 def test_urls_give_host_and_path(spark):
     urls = local_table(spark, [("https://WWW.Example.org/blog/1?x=/y",), ("not a url",), (None,)], "url string")
-    assert list(map(tuple, urls.select(*url_site(F.col("url"))).collect())) == [("example.org", "blog"), *[(None,) * 2] * 2]
+    assert urls.select(*url_site(F.col("url"))).collect() == [("example.org", "blog"), (None, None), (None, None)]
 
 
 def test_held_out_documents_are_judged_right_from_a_bounded_sample(spark):

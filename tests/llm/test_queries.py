@@ -91,7 +91,8 @@ def test_the_language_model_beats_word_frequencies_on_held_out_documents(docs, b
     denominator = counts.total() + len(counts) + 1
     found = by_document(queries.katz_scores)
     assert (found.held_out == held_out).all() and (found.train_tokens == counts.total()).all()
-    assert_close(found.base_score, [sum(math.log10((counts[token] + 1) / denominator) for token in row) for row in tokens])
+    add_one = [sum(math.log10((counts[token] + 1) / denominator) for token in row) for row in tokens]
+    assert_close(found.base_score, add_one)
     assert found.score[held_out].sum() > found.base_score[held_out].sum()
 
 
@@ -112,7 +113,7 @@ def test_secret_digests(docs, by_document):
     def plain_digest(text: str) -> str:
         matches = [(kind, match) for kind, (pattern, _) in patterns.items() for match in re.finditer(pattern, text)]
         matches.sort(key=lambda each: each[1].start())
-        spans = [f"{kind}:{match.start()}:{match.end()}" for kind, match in matches if len(match[1]) >= patterns[kind][1]]
+        spans = [f"{kind}:{each.start()}:{each.end()}" for kind, each in matches if len(each[1]) >= patterns[kind][1]]
         return hashlib.sha256(",".join(spans).encode()).hexdigest()
 
     found = by_document(queries.secret_spans)

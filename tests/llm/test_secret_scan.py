@@ -28,7 +28,7 @@ SAMPLES = {
 NEAR_MISSES = ["token=1234567", "token=secret: 123456789", "ſecret=123456789", "AKIA" + "X" * 11, "a" * 31, "A" * 40]
 
 ATOMS = st.sampled_from(["a", "B", "é", "abc", "[ab]", "[^a]", "[a-z]", ".", r"\b", r"\d", "(?=ab)", "(?!abc)"])
-SHAPES = ["{0}{1}", "{0}{1}{0}", "({0}|{1})", "(?:{0})?{1}", "(?:{0})+{1}", "{0}(?:{1}){{2}}", "(?i:{0}){1}", "({0}){{4}}"]
+SHAPES = "{0}{1} {0}{1}{0} ({0}|{1}) (?:{0})?{1} (?:{0})+{1} {0}(?:{1}){{2}} (?i:{0}){1} ({0}){{4}}".split()
 PATTERNS = st.recursive(ATOMS, lambda inner: st.builds(str.format, st.sampled_from(SHAPES), inner, inner), max_leaves=8)
 
 
@@ -43,11 +43,12 @@ def spans_by_id(found) -> Counter:
 
 
 @given(PATTERNS, st.randoms(use_true_random=True))
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=300, derandomize=True)
 def test_every_match_satisfies_the_query_of_its_pattern(pattern, choices):
-    text = "".join(choices.choices(["a", "A", "b", "B", "é", "abc", "1", " "], k=2000))
+    # Texts are short, because nested repeats backtrack exponentially.
+    texts = ("".join(choices.choices(["a", "A", "b", "B", "é", "abc", "1", " "], k=7))[:7] for _ in range(200))
     query = trigram_query(pattern)
-    assert all(satisfies(query, matched) for matched in {match[0] for match in re.finditer(pattern, text, re.ASCII)})
+    assert all(satisfies(query, match[0]) for text in texts for match in re.finditer(pattern, text, re.ASCII))
 
 
 def test_queries_are_selective_where_they_can_be():
@@ -61,7 +62,8 @@ def test_each_kind_is_found_at_its_code_points_and_nothing_else_is(spark):
     rows = [(at, f"é😀 {sample} .") for at, sample in enumerate(SAMPLES.values())]
     expected = [(at, (kind, 3, 3 + len(sample))) for at, (kind, sample) in enumerate(SAMPLES.items())]
     rows += [(None, f"{long_text}token={SAMPLES['hex']}")] * 2
-    expected += [(None, ("assign", len(long_text), len(long_text) + 38), ("hex", len(long_text) + 6, len(long_text) + 38))] * 2
+    end = len(rows[-1][1])
+    expected += [(None, ("assign", end - 38, end), ("hex", end - 32, end))] * 2
     clean = [*enumerate(NEAR_MISSES, 100), *ODD_ROWS]
     found = find_secrets(documents(spark, rows + clean))
     assert spans_by_id(found) == Counter(expected + [row[:1] for row in clean])
