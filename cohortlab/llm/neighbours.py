@@ -6,6 +6,7 @@ those that have just entered it. It ends when its beam no longer changes. Equal
 in the graph and among the queries, so copies neither crowd a neighbourhood nor repeat a walk.
 """
 
+import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -23,7 +24,6 @@ from cohortlab.workspace import Scratch, materialize_table
 
 DEGREE = 32
 MAX_ITERATIONS = 12
-BEAM_WIDTH = 192
 COMPONENTS_PER_SHARD = 1 << 18
 
 _ENTRY_POINTS = 32
@@ -43,6 +43,11 @@ _WALK_FIELDS = pa.schema(
 )
 
 
+def default_beam_width(n_nodes: int) -> int:
+    """Among vectors without structure, the same recall takes a beam that grows like the root of their number."""
+    return min(max(2 * math.isqrt(n_nodes), 64), 4096)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     """The distinct ``vec_id`` and ``vector`` of the rows that take part, with the ``node`` of that vector."""
     single = rows.select("embedding").schema[0].dataType.elementType == FloatType()
@@ -76,6 +81,8 @@ def _start(queries: DataFrame, n_shards: int) -> DataFrame:
 def _visit(visits: DataFrame, graph: ShardedTable, met_type: np.dtype, width: int) -> DataFrame:
     """The nodes that each walk meets within its bound. A shard that many walks visit is copied to several tasks."""
     node_type = graph.dtype
+    # Nodes lie in shards at random, so no shard supplies much more than its share of a beam.
+    most_per_shard = 2 * width // graph.n_shards + 16
 
     def measure(visits: pa.Table, blocks: pa.Table) -> pa.Table:
         nodes = unpack_sorted(blocks, node_type)
@@ -87,7 +94,7 @@ def _visit(visits: DataFrame, graph: ShardedTable, met_type: np.dtype, width: in
             at = np.searchsorted(keys[:-1], wanted.row(row))
             distances = np.square(nodes["vector"][at] - vector).sum(axis=1)
             near = np.flatnonzero(distances <= bound)
-            near = near[np.argsort(distances[near], kind="stable")[:width]]
+            near = near[np.argsort(distances[near], kind="stable")[:most_per_shard]]
             met = np.rec.fromarrays([keys[at[near]], distances[near], nodes["links"][at[near]]], dtype=met_type)
             replies.append(met.tobytes())
         return pa.table({"query": visits["query"], "records": pa.array(replies, pa.binary())})
@@ -129,6 +136,7 @@ class NeighbourIndex:
     """The ``graph`` of the distinct vectors, and every indexed row with its node as ``rows``."""
 
     graph: ShardedTable
+    n_nodes: int
     rows: DataFrame
 
     @classmethod
@@ -154,7 +162,7 @@ class NeighbourIndex:
             component = "f4" if rows.schema["vector"].dataType.elementType == FloatType() else "f8"
             n_shards = shard_count(n_nodes * max(dimension, 2 * degree), components_per_shard)
             vector_type = np.dtype((component, (dimension,)))
-            return cls(neighbour_graph(vectors, vector_type, n_nodes, n_shards, degree, max_iterations), rows)
+            return cls(neighbour_graph(vectors, vector_type, n_nodes, n_shards, degree, max_iterations), n_nodes, rows)
 
     def _nearest_nodes(self, queries: DataFrame, n_wanted: int, width: int) -> DataFrame:
         with Scratch() as scratch:
@@ -163,7 +171,7 @@ class NeighbourIndex:
                 hops.append(scratch.table(_hop(hops[-1], self.graph, width, n_wanted)))
             return materialize_table(union_all(hops).select("query", F.explode("found").alias("node")))
 
-    def search(self, queries: DataFrame, k: int = 10, beam_width: int = BEAM_WIDTH) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, beam_width: int | None = None) -> DataFrame:
         """The ``k`` nearest rows found for each of ``queries``: ``query_id``, ``rank``, ``vec_id`` and ``distance``.
 
         Queries have the columns of the index and take part by the same rules. A query never finds its
@@ -173,7 +181,7 @@ class NeighbourIndex:
         """
         (dimension,) = self.graph.dtype["vector"].shape
         queries = materialize_table(_usable(queries).where(F.size("vector") == dimension))
-        nodes = self._nearest_nodes(queries, k + 1, max(beam_width, k + 1))
+        nodes = self._nearest_nodes(queries, k + 1, max(beam_width or default_beam_width(self.n_nodes), k + 1))
         # Of equal vectors only the first few ids can be among the nearest; Spark cuts the rest in the scan's task.
         among_copies = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
         rows = self.rows.withColumn("copy", among_copies).where(F.col("copy") <= k + 1)

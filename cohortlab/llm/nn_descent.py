@@ -81,7 +81,7 @@ def _rounded(distances: np.ndarray) -> np.ndarray:
 
 
 def _random_graph(vectors: DataFrame, node_type: np.dtype, n_shards: int) -> DataFrame:
-    """Link each node to the next ones in a second random order, which cuts across the shards."""
+    """Link nodes at random within the groups of two independent dealings, so that every group reaches every other."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 4096):
@@ -93,14 +93,15 @@ def _random_graph(vectors: DataFrame, node_type: np.dtype, n_shards: int) -> Dat
         nodes = unpack_sorted(blocks, node_type)
         points = nodes["vector"].astype(np.float64)
         steps = np.random.default_rng(nodes["key"][0]).permutation(len(nodes) - 1)[: nodes["others"].shape[1]] + 1
-        edges = [np.empty(0, _EDGE)]
+        edges = [_out_edges(nodes)]
         for step in steps:
             distances = _rounded(np.square(points - np.roll(points, step, axis=0)).sum(axis=1))
             edges.append(_edges(nodes["key"], np.roll(nodes["key"], step), distances, True))
         _link(nodes, np.concatenate(edges))
         return pack_by_key(nodes, n_shards)
 
-    return vectors.mapInArrow(deal, BLOCKS).groupBy("shard").applyInArrow(link, BLOCKS)
+    across_shards = vectors.mapInArrow(deal, BLOCKS).groupBy("shard").applyInArrow(link, BLOCKS)
+    return across_shards.groupBy("shard").applyInArrow(link, BLOCKS)
 
 
 def _with_reversed_edges(graph: ShardedTable):

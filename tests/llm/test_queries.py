@@ -1,4 +1,4 @@
-"""The ready-made queries on the smallest stored tables, against plain versions of what they promise."""
+"""The ready-made queries on stored tables, against plain versions of what they promise."""
 
 import hashlib
 import math
@@ -20,7 +20,7 @@ from tests.support import assert_close, assert_same_rows, stored_tables
 
 @pytest.fixture(scope="module")
 def folder():
-    return stored_tables("sf0.001")
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="module")
