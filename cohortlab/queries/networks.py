@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.models.module_activity import module_activities
 from cohortlab.operators import graph, network
+from cohortlab.operators.centrality import path_centralities
 from cohortlab.operators.coexpression import coexpression_edges, screened_coexpression_edges
 from cohortlab.operators.communities import find_communities
 from cohortlab.operators.selection import top_genes
@@ -63,6 +64,11 @@ def network_hub_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.hub_statistics(*_genome_graph(materialize(load_profiles(spark, data_dir))))
 
 
+def network_bridge_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genes that link distant parts of the genome-wide network, by the shortest paths through them."""
+    return path_centralities(*_genome_graph(materialize(load_profiles(spark, data_dir))))
+
+
 def coexpression_modules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected modules of the genome-wide network."""
     return graph.connected_modules(*_genome_graph(materialize(load_profiles(spark, data_dir))))
