@@ -18,7 +18,7 @@ from cohortlab.workspace import Scratch, materialize_table
 TRIALS = 3
 
 # If all nodes moved at once, neighbours would swap places for ever. The share that may move shrinks slowly.
-_MOVING_SHARE = 0.7
+_FIRST_SHARE, _LEAST_SHARE = 0.7, 0.25
 _COOLING = 0.98
 # Moves end when all together promise less modularity than this, and less than this share of their best sweep.
 _NEGLIGIBLE_GAIN = 1e-3
@@ -45,7 +45,7 @@ def _sweep(division: DataFrame, arcs: DataFrame, n_rows: int, number: int) -> Da
         .agg(best["target"].alias("target"), F.round(2 * (best["merit"] - staying), 12).alias("gain"))
     )
     draw = F.pmod(F.xxhash64("trial", "node", F.lit(number)), F.lit(1000)) / 1000
-    moves = (F.col("gain") > 0) & (draw < _MOVING_SHARE * _COOLING**number)
+    moves = (F.col("gain") > 0) & (draw < max(_FIRST_SHARE * _COOLING**number, _LEAST_SHARE))
     community = F.when(moves, F.col("target")).otherwise(F.col("community"))
     return options.select("trial", "node", "strength", community.alias("community"), "gain")
 
