@@ -47,9 +47,9 @@ def source_weights(docs: DataFrame) -> dict[str | None, int]:
     return dict(zip(in_order, itertools.cycle(SOURCE_WEIGHTS)))
 
 
-def export_tokens(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` as token files into a new shared folder, and describe each document as read back from them."""
-    folder = new_folder(docs.sparkSession, "tokens")
+def export_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``docs`` as token files, by default into a temporary folder, and describe each as read back from them."""
+    folder = folder or new_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID)
     written = read_token_files(docs.sparkSession, folder)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
