@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 Its result is written as Parquet and read again, so a lost executor never repeats an earlier stage.
+All stages use whole texts, pass further columns on under any name, and turn an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,33 +13,39 @@ from cohortlab.llm.jaccard_join import drop_near_duplicates
 from cohortlab.llm.mixing import Mixture
 from cohortlab.llm.quality import keep_good_documents
 from cohortlab.llm.queries import HOST, PATH, export_tokens, read_table, source_weights
-from cohortlab.workspace import materialize_table
+from cohortlab.workspace import Scratch, materialize_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, among them all null and wordless texts."""
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"), HOST, PATH)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    """Keep one document of each group whose five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    It is the one with the smallest id, null last. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, min_similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item. Null and wordless texts contain none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut and leave out documents so that every source has its weight's share of the words."""
+    """Repeat, cut and leave out documents so that every source, null included, has its share of the words.
+
+    A repeated document keeps its id, and a text without words is never taken.
+    """
     mixed = Mixture.plan(docs, source_weights(docs)).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write the token files, and return the place, length and checksum of each document in them."""
-    return export_tokens(docs)
+    return export_tokens(docs, folder)
 
 
 STAGES = [
@@ -50,9 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of the folder."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of the folder.
+
+    The token files go into ``token_folder``. Without one, they last as long as the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_table(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Scratch() as scratch:
+        for stage in earlier:
+            docs = scratch.table(stage(spark, docs, sf_dir))
+        return materialize_table(last(spark, docs, sf_dir, token_folder))
