@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.graph import both_directions, degrees, module_ids, with_end_values, with_group_size
-from cohortlab.operators.skew import broadcast_if_small
+from cohortlab.operators.skew import broadcast_if_small, spread
 from cohortlab.workspace import Scratch, materialize_table
 
 TRIALS = 3
@@ -21,29 +21,29 @@ TRIALS = 3
 _FIRST_SHARE, _LEAST_SHARE = 0.7, 0.25
 _COOLING = 0.98
 # Moves end when all together promise less modularity than this, and less than this share of their best sweep.
-_NEGLIGIBLE_GAIN = 1e-3
-_NEGLIGIBLE_SHARE = 0.05
+_NEGLIGIBLE_GAIN = 4e-3
+_NEGLIGIBLE_SHARE = 0.15
+# Scales a hash to just above rounding error, so that it decides between equally good communities.
+_TIE_BREAK = 1e-22
 
 
 def _sweep(division: DataFrame, arcs: DataFrame, n_rows: int, number: int) -> DataFrame:
     """Move a random share of the nodes to their best community. ``gain`` is what each node's move promised."""
     mass = F.sum("strength").over(Window.partitionBy("trial", "community"))
-    nodes = division.select("trial", "node", "strength", "community", mass.alias("mass"))
+    nodes = broadcast_if_small(division.select("trial", "node", "strength", "community", mass.alias("mass")), n_rows)
     targets = nodes.drop("strength").toDF("trial", "neighbour", "target", "target_mass")
     pulls = (
-        arcs.join(broadcast_if_small(targets, n_rows), ["trial", "neighbour"])
+        arcs.join(targets, ["trial", "neighbour"])
         .groupBy("trial", "node", "target")
         .agg(F.sum("weight").alias("pull"), F.max("target_mass").alias("target_mass"))
     )
     pull, strength, is_own = F.col("pull"), F.col("strength"), F.col("target") == F.col("community")
-    merit = F.round(pull - strength * F.col("target_mass"), 14).alias("merit")
-    best = F.max(F.when(~is_own, F.struct(merit, F.xxhash64("trial", "target"), "target")))
-    staying = F.sum(F.when(is_own, pull).otherwise(0.0)) - strength * (F.max("mass") - strength)
-    options = (
-        nodes.join(pulls, ["trial", "node"], "left")
-        .groupBy("trial", "node", "strength", "community")
-        .agg(best["target"].alias("target"), F.round(2 * (best["merit"] - staying), 12).alias("gain"))
-    )
+    merit = F.when(~is_own, pull - strength * F.col("target_mass"))
+    staying = F.sum(F.when(is_own, pull).otherwise(0.0)) - F.max(strength * (F.col("mass") - strength))
+    best = F.max_by("target", merit + F.hash("trial", "target") * _TIE_BREAK).alias("target")
+    gain = F.round(2 * (F.max(merit) - staying), 12).alias("gain")
+    choices = pulls.join(nodes, ["trial", "node"]).groupBy("trial", "node").agg(best, gain)
+    options = division.drop("gain").join(choices, ["trial", "node"], "left")
     draw = F.pmod(F.xxhash64("trial", "node", F.lit(number)), F.lit(1000)) / 1000
     moves = (F.col("gain") > 0) & (draw < max(_FIRST_SHARE * _COOLING**number, _LEAST_SHARE))
     community = F.when(moves, F.col("target")).otherwise(F.col("community"))
@@ -105,7 +105,8 @@ def find_communities(edges: DataFrame) -> DataFrame:
     total_strength = 2 * (edges.agg(F.sum(F.abs("weight"))).first()[0] or 1.0)
     links = edges.select("gene_a", "gene_b", (F.abs("weight") / total_strength).alias("weight"))
     trial = F.explode(F.sequence(F.lit(1), F.lit(TRIALS))).alias("trial")
-    arcs = both_directions(links, "weight").select(trial, F.col("gene_id").alias("node"), "neighbour", "weight")
+    # Partitioned by node before they are copied for the trials, the arcs need no other shuffle in a sweep.
+    arcs = spread(both_directions(links, "weight").withColumnRenamed("gene_id", "node"), "node").select(trial, "*")
     with Scratch() as scratch:
         genes = degrees(links).select(trial, F.col("gene_id").alias("node"), "strength")
         alone = scratch.table(genes.withColumn("community", F.col("node")))
