@@ -34,8 +34,8 @@ from cohortlab.sources import filesystem
 from cohortlab.sources.filesystem import open_in_task
 from cohortlab.workspace import Scratch
 
-IDS_PER_FILE = 1 << 23
-TEXT_BYTES_PER_TASK = 256 << 20
+IDS_PER_FILE = 1 << 22
+TEXT_BYTES_PER_TASK = 64 << 20
 MAGIC = b"TOKS8B01"
 
 _HEADER = "<8s8Q"
