@@ -45,7 +45,7 @@ _WALK_FIELDS = pa.schema(
 
 def default_beam_width(n_nodes: int) -> int:
     """Among vectors without structure, the same recall takes a beam that grows like the root of their number."""
-    return min(max(2 * math.isqrt(n_nodes), 64), 4096)
+    return min(max(math.isqrt(2 * n_nodes), 256), 4096)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
