@@ -102,7 +102,7 @@ def write_expression_folder(expression_raw: DataFrame, folder: str, lines_per_ta
             _publish(staging_uri, f"{hot.index(name)}-{part}", blocks)
         yield pa.record_batch({"file": [name], "part": [part]})
 
-    def johot_unwritable(parts: pa.Table) -> pa.Table:
+    def join_parts(parts: pa.Table) -> pa.Table:
         name = parts["file"][0].as_py()
         names = (f"{hot.index(name)}-{part}" for part in sorted(parts["part"].to_pylist()))
         _publish(uri, name, itertools.chain([_HEADER], _bytes_of(staging_uri, names)))
@@ -124,7 +124,7 @@ def write_expression_folder(expression_raw: DataFrame, folder: str, lines_per_ta
     )
     if hot:
         written, is_whole = materialize_table(written), F.col("part") == _WHOLE
-        joined = written.where(~is_whole).groupBy("file").applyInArrow(johot_unwritable, _WRITTEN_SCHEMA)
+        joined = written.where(~is_whole).groupBy("file").applyInArrow(join_parts, _WRITTEN_SCHEMA)
         written = written.where(is_whole).unionByName(joined)
     count = written.count()
     filesystem.remove(spark, staging)

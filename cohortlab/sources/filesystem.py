@@ -108,11 +108,6 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that does not exist yet, and have it removed when the application ends."""
     system, location = _locate(spark, path)
