@@ -25,6 +25,8 @@ MIN_SIMILARITY = 0.8
 
 _BITS = 64
 _LANE = 32
+# With keys this much longer than it takes to number the lines, one line in 256 shares a bucket by chance.
+_SPARE_KEY_BITS = 8
 _PIECE_CHARACTERS = 256
 
 
@@ -59,9 +61,8 @@ def block_masks(n_lines: int, max_hamming: int) -> list[int]:
 
     More lines get more and wider masks, to keep chance meetings rare. The links found are the same.
     """
-    agreeing = next(
-        count for count in itertools.count(1) if _BITS * count // (count + max_hamming) >= n_lines.bit_length() + 3
-    )
+    key_bits = n_lines.bit_length() + _SPARE_KEY_BITS
+    agreeing = next(count for count in itertools.count(1) if _BITS * count // (count + max_hamming) >= key_bits)
     n_blocks = agreeing + max_hamming
     blocks = [sum(1 << bit for bit in range(block, _BITS, n_blocks)) for block in range(n_blocks)]
     masks = map(sum, itertools.combinations(blocks, agreeing))
