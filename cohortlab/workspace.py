@@ -48,9 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+def switched(spark: SparkSession, setting: str, on: bool) -> Iterator[None]:
+    """Turn a setting of the session on or off for the length of a block."""
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, on)
     try:
         yield
     finally:
@@ -58,7 +59,7 @@ def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    with _switched_on(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING):
+    with switched(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, on=True):
         rows.write.options(**_TABLE_OPTIONS).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
@@ -109,7 +110,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
         return
     # Unless this is set while it plans the cache, Spark keeps all shuffle partitions, however empty.
-    with _switched_on(rows.sparkSession, _ADAPTIVE_CACHE_SETTING):
+    with switched(rows.sparkSession, _ADAPTIVE_CACHE_SETTING, on=True):
         rows.persist()
     try:
         yield rows
