@@ -9,7 +9,9 @@
    a prefix shingle. It filters their group pairs, expands those to members and verifies them.
 
 A tile reports a spanning forest and link counts instead of its pairs, so a large family of near
-copies is spread over many tasks and never becomes a row per pair.
+copies is spread over many tasks and never becomes a row per pair. Unless links are to be counted,
+such a family is first joined along a tree of its blocks. What that connects is *settled*, and is
+then compared only with the texts outside it, so a family costs its size and not its square.
 """
 
 from collections.abc import Iterable, Iterator
@@ -46,6 +48,8 @@ MAX_WAVES = 3
 
 # Every text weighs this many shingles more than it has, which bounds the texts in a block.
 _TEXT_WEIGHT = 512
+# All tiles of a family with this many blocks cost less than a first pass over it would.
+_SMALL_FAMILY_BLOCKS = 8
 _SHINGLES_PER_PRODUCT = 4096
 _FREQUENCY = np.dtype([("key", "u8"), ("count", "i8")])
 
@@ -108,44 +112,75 @@ def _prefixes(texts: DataFrame, width: int, threshold: Fraction, scratch: Scratc
     return union_all(scratch.table(frequencies.join(part, ["count"], ask, use, schema)) for part in parts)
 
 
+def _load(block_size: int) -> Column:
+    """The share of a block that one text fills."""
+    return F.least((F.col("n_shingles") + _TEXT_WEIGHT) / block_size, F.lit(1.0))
+
+
+def _with_group(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("group", digest("n_shingles", "prefix", "settled"))
+
+
 def _placed_groups(members: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
     """One row per group, with what ``_block`` needs to place its members.
 
-    A group's ``anchor`` is the shingle of its prefix that most prefixes have. Groups with the same
-    anchor share ``n_blocks`` blocks, so that a family of near copies fills few blocks.
+    A group's ``anchor`` is the shingle of its prefix that most prefixes have, or its ``settled`` set.
+    Groups with the same anchor share ``n_blocks`` blocks, so that a family of near copies fills few blocks.
     """
-    same = [F.first(name).alias(name) for name in ("n_shingles", "prefix")]
+    same = [F.first(name).alias(name) for name in ("n_shingles", "prefix", "settled")]
     groups = scratch.table(members.groupBy("group").agg(*same, F.count("*").alias("members")))
     postings = groups.select("group", F.explode("prefix").alias("shingle"))
     popularity = scratch.table(postings.groupBy("shingle").count())
     most_popular = F.max(F.struct("count", "shingle"))["shingle"]
     anchors = postings.join(popularity, "shingle").groupBy("group").agg(most_popular.alias("anchor"))
-    load = F.col("members") * F.least((F.col("n_shingles") + _TEXT_WEIGHT) / block_size, F.lit(1.0))
-    anchored = scratch.table(groups.join(anchors, "group").withColumn("n_slices", F.ceil(load)))
+    load = F.col("members") * _load(block_size)
+    placing = {"anchor": F.coalesce("settled", "anchor"), "n_slices": F.ceil(load)}
+    anchored = scratch.table(groups.join(anchors, "group").withColumns(placing))
     families = scratch.table(anchored.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("n_blocks")))
     return scratch.table(anchored.join(families, "anchor"))
 
 
-def _block(slice_no: Column) -> Column:
-    """The block of one of the ``n_slices`` into which a large group is cut."""
-    return F.xxhash64("anchor", F.pmod(F.hash("group") + slice_no, "n_blocks"))
+def _block_no(slice_no: Column) -> Column:
+    """Which of its anchor's blocks holds one of the ``n_slices`` into which a large group is cut."""
+    return F.pmod(F.hash("group") + slice_no, "n_blocks")
+
+
+def _block(block_no: Column | str) -> Column:
+    return F.xxhash64("anchor", block_no)
+
+
+def _slices(groups: DataFrame) -> DataFrame:
+    slices = groups.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    return slices.withColumn("block_no", _block_no(F.col("slice_no")))
+
+
+def _tree_tiles(groups: DataFrame) -> DataFrame:
+    """Every block with itself and with its parent in a binary tree of its anchor's blocks."""
+    blocks = _slices(groups).select("anchor", "block_no").distinct()
+    partners = F.explode(F.array_distinct(F.array("block_no", F.shiftright("block_no", 1))))
+    return blocks.withColumn("partner", partners).select(_block("partner"), _block("block_no")).toDF("left", "right")
 
 
 def _tiles(groups: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The pairs of blocks that share a prefix shingle early enough for some of their sets to be similar."""
-    blocks = groups.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    """The pairs of blocks that share a prefix shingle early enough for some of their sets to be similar.
+
+    The blocks of a settled set are one ``party``, any other block is its own, and only different parties meet.
+    """
+    blocks = _slices(groups).withColumn("block", _block("block_no"))
     postings = blocks.select("*", F.posexplode("prefix").alias("place", "shingle"))
     passed = _prefix_length(F.col("n_shingles"), threshold).cast("long") - F.size("prefix") + F.col("place")
     index = scratch.table(
-        postings.groupBy("shingle", _block(F.col("slice_no")).alias("block")).agg(
+        postings.groupBy("shingle", F.coalesce("settled", "block").alias("party"), "block").agg(
             F.min("n_shingles").alias("size"),
             F.max(F.col("n_shingles") - passed).alias("remaining"),
             F.sum("members").alias("members"),
         )
     )
     reachable = _suffices(F.least("a.remaining", "b.remaining"), F.col("a.size") + F.col("b.size"), threshold)
-    across = index.alias("a").join(index.alias("b"), "shingle").where((F.col("a.block") < F.col("b.block")) & reachable)
-    within = index.where(F.col("members") > 1).select("block", "block")
+    rivals = index.withColumnRenamed("party", "rival")
+    meetings = index.join(rivals.select("shingle", "rival").distinct(), "shingle").where("party < rival")
+    across = meetings.alias("a").join(rivals.alias("b"), ["shingle", "rival"]).where(reachable)
+    within = index.where((F.col("members") > 1) & (F.col("party") == F.col("block"))).select("block", "block")
     return across.select("a.block", "b.block").toDF("left", "right").union(within).distinct()
 
 
@@ -199,20 +234,48 @@ def _verify_tile(members: pa.Table, threshold: Fraction) -> pa.Table:
     return links.filter(linked.any(axis=1))
 
 
-def _links(prefixes: DataFrame, threshold: Fraction, block_size: int, scratch: Scratch) -> DataFrame:
-    members = prefixes.where(F.size("prefix") > 0).withColumn("group", digest("n_shingles", "prefix"))
-    groups = _placed_groups(members, block_size, scratch)
+def _verified(
+    members: DataFrame, groups: DataFrame, tiles: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
     sides = F.explode(F.array_distinct(F.array("left", "right")))
-    tiles = scratch.table(_tiles(groups, threshold, scratch).withColumn("block", sides))
+    tiles = scratch.table(tiles.withColumn("block", sides))
     placed = members.join(broadcast_if_small(groups.select("group", "anchor", "n_blocks", "n_slices")), "group")
-    placed = placed.withColumn("block", _block(F.pmod(F.xxhash64("text_id"), "n_slices")))
-    by_tile = placed.drop("anchor", "n_blocks", "n_slices").join(broadcast_if_small(tiles), "block")
+    placed = placed.withColumn("block", _block(_block_no(F.pmod(F.xxhash64("text_id"), "n_slices"))))
+    dealt = placed.drop("anchor", "n_blocks", "n_slices", "settled").join(broadcast_if_small(tiles), "block")
     schema = "text_id long, root long, n_links long"
-    return by_tile.groupBy("left", "right").applyInArrow(lambda tile: _verify_tile(tile, threshold), schema)
+    verified = dealt.groupBy("left", "right").applyInArrow(lambda tile: _verify_tile(tile, threshold), schema)
+    return scratch.table(verified)
+
 
+def _settled_sets(texts: DataFrame, links: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """For each text that ``links`` put into a connected set of more than a block, that set's root as ``settled``."""
+    roots = component_roots(links.select("text_id", "root"), scratch).withColumnRenamed("node", "text_id")
+    root = F.coalesce("root", "text_id").alias("settled")
+    rooted = scratch.table(texts.join(roots, "text_id", "left").select("text_id", "n_shingles", root))
+    large = scratch.table(rooted.groupBy("settled").agg(F.sum(_load(block_size)).alias("load")).where("load > 1"))
+    return scratch.table(rooted.join(broadcast_if_small(large), "settled").select("text_id", "settled"))
+
+
+def _links(prefixes: DataFrame, threshold: Fraction, block_size: int, count_links: bool, scratch: Scratch) -> DataFrame:
+    texts = prefixes.where(F.size("prefix") > 0)
+    members = _with_group(texts.withColumn("settled", F.lit(None).cast("long")))
+    groups = _placed_groups(members, block_size, scratch)
+    of_large_families = groups.where(F.col("n_blocks") > _SMALL_FAMILY_BLOCKS)
+    if count_links or of_large_families.isEmpty():
+        return _verified(members, groups, _tiles(groups, threshold, scratch), threshold, scratch)
 
-def _text_classes(docs: DataFrame, width: int, min_similarity: float, block_size: int) -> DataFrame:
-    """One row per distinct text with words. ``first`` is the smallest id of its component, with that text's key."""
+    early = _verified(members, of_large_families, _tree_tiles(of_large_families), threshold, scratch)
+    settled = _settled_sets(texts, early, block_size, scratch)
+    members = _with_group(texts.join(broadcast_if_small(settled), "text_id", "left"))
+    groups = _placed_groups(members, block_size, scratch)
+    return early.union(_verified(members, groups, _tiles(groups, threshold, scratch), threshold, scratch))
+
+
+def _text_classes(docs: DataFrame, width: int, min_similarity: float, block_size: int, count_links: bool) -> DataFrame:
+    """One row per distinct text with words. ``first`` is the smallest id of its component, with that text's key.
+
+    Without ``count_links``, ``n_links`` only tells whether there are any.
+    """
     if width < 1 or not 0 < min_similarity <= 1:
         raise ValueError("shingles need at least one word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(min_similarity).limit_denominator(10**6)
@@ -223,7 +286,7 @@ def _text_classes(docs: DataFrame, width: int, min_similarity: float, block_size
     with Scratch() as scratch:
         texts = scratch.table(with_chunks(collapsed.withColumn("text_id", F.monotonically_increasing_id())))
         prefixes = _prefixes(texts, width, threshold, scratch)
-        links = scratch.table(_links(prefixes, threshold, block_size, scratch))
+        links = _links(prefixes, threshold, block_size, count_links, scratch)
         roots = component_roots(links.select("text_id", "root"), scratch).withColumnRenamed("node", "text_id")
         own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key").alias("own")
         facts = scratch.table(
@@ -244,6 +307,7 @@ def similarity_classes(
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     shingles_per_block: int = SHINGLES_PER_BLOCK,
+    count_links: bool = True,
 ) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -251,19 +315,22 @@ def similarity_classes(
     case; a text with fewer words is one shingle. Two rows link if their Jaccard similarity is at
     least ``min_similarity``, equality included. ``component_id`` is the smallest id reachable by
     links, and ``n_links`` counts the other rows linked directly. Texts of any length are used whole.
+    Counting takes every pair of a family of near copies. Without ``count_links`` that column is left
+    out, and the same components cost only the family's size.
 
     A null or wordless text has an empty set and links with nothing. Repeated rows link with each
     other and are all returned. A null id takes part but is never a component's id, unless there is
     no other. An empty table gives no rows. ``shingles_per_block`` sizes tasks and changes no result.
     """
-    classes = _text_classes(docs, shingle_words, min_similarity, shingles_per_block)
+    classes = _text_classes(docs, shingle_words, min_similarity, shingles_per_block, count_links)
     rows = id_and_text(docs).select("doc_id", digest("text").alias("key"))
-    return rows.join(classes, "key", "left").select(
+    classified = rows.join(classes, "key", "left").select(
         "doc_id",
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return classified if count_links else classified.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -273,7 +340,7 @@ def drop_near_duplicates(
 
     Of rows that tie on the id exactly one stays. Rows without words link with nothing, so all stay.
     """
-    classes = _text_classes(docs, shingle_words, min_similarity, SHINGLES_PER_BLOCK)
+    classes = _text_classes(docs, shingle_words, min_similarity, SHINGLES_PER_BLOCK, count_links=False)
     linked = broadcast_if_small(classes.where(F.col("n_links") > 0).select("key", "first"))
     keyed = docs.select(digest("text").alias("key"), F.struct("*").alias("row"))
     is_first = (F.col("key") == F.col("first.key")) & F.col("row.doc_id").eqNullSafe(F.col("first.doc_id"))

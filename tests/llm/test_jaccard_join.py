@@ -51,6 +51,26 @@ def test_many_shards_waves_and_tiles_without_broadcasts_change_nothing(spark, mo
     assert tally(found, "*") == Counter(all_pairs(ROWS, 5, 80))
 
 
+def test_settling_large_families_first_loses_no_link(spark):
+    found = similarity_classes(documents(spark, ROWS), 5, 0.8, shingles_per_block=4000, count_links=False)
+    assert tally(found, "*") == Counter(row[:3] for row in all_pairs(ROWS, 5, 80))
+
+
+def test_a_large_family_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    verify, n_tiles = jaccard_join._verified, []
+
+    def counted(members, groups, tiles, *settings):
+        n_tiles.append(tiles.count())
+        return verify(members, groups, tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    # The family fills 50 blocks, which make 1,275 pairs.
+    family = documents(spark, [(number, f"{prose(1, 131)} {number}") for number in range(1000)])
+    found = similarity_classes(family, shingles_per_block=12_801, count_links=False)
+    assert tally(found, "component_id") == {(0,): 1000}
+    assert sum(n_tiles) < 100
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [(5, text), (3, edited(text, 0, 1)), (3, edited(text, 1, 1)), (None, text), (4, edited(text, 0, 40))]
