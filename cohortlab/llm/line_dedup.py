@@ -17,22 +17,26 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.components import component_roots
 from cohortlab.llm.documents import digest, one_row_per_key
-from cohortlab.operators.skew import broadcast_if_small
-from cohortlab.workspace import Scratch, materialize_table
+from cohortlab.operators.skew import BROADCAST_ROWS, broadcast_if_small
+from cohortlab.workspace import Scratch, materialize_table, switched
 
 MAX_HAMMING = 3
 MIN_SIMILARITY = 0.8
 
 _BITS = 64
 _LANE = 32
-# With keys this much longer than it takes to number the lines, one line in 256 shares a bucket by chance.
-_SPARE_KEY_BITS = 8
-_PIECE_CHARACTERS = 256
+# With keys this much longer than it takes to number the lines, at most one line in 128 meets two others by chance.
+_SPARE_KEY_BITS = 3
+_WORDS, _STRETCHES = "[^ ]+ ?", ".{1,256}"
+# Naming a to z first spares most characters the Unicode tables.
+_SEPARATOR = r"[^a-z\p{L}\p{M}\p{N}]"
+_OVERFLOW_CHECKS = "spark.sql.ansi.enabled"
 
 
 def normalized_line(line: Column) -> Column:
     """The line's runs of letters and digits in lower case, with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
+    all_but_a_lone_space = f"{_SEPARATOR}(?:{_SEPARATOR}+|(?<! ))"
+    return F.trim(F.regexp_replace(F.lower(line), all_but_a_lone_space, " "))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
@@ -44,7 +48,9 @@ def simhashes(lines: DataFrame) -> DataFrame:
     votes = words.select("line_id", F.xxhash64("word").alias("bits"), F.octet_length("word").alias("weight"))
     pairs = [F.shiftrightunsigned("bits", bit).bitwiseAND(1 << _LANE | 1) * F.col("weight") for bit in range(_LANE)]
     tallies = (F.sum(pair).alias(f"tally_{bit}") for bit, pair in enumerate(pairs))
-    counted = votes.groupBy("line_id").agg(F.shiftright(F.sum("weight"), 1).alias("half"), *tallies)
+    # No line is long enough to fill a lane, and checking for that costs more than the sums themselves.
+    with switched(lines.sparkSession, _OVERFLOW_CHECKS, on=False):
+        counted = votes.groupBy("line_id").agg(F.shiftright(F.sum("weight"), 1).alias("half"), *tallies)
 
     # Each lane starts at 2^30 plus half of all votes, so taking away a majority clears its bit 30.
     lanes = 1 << _LANE | 1
@@ -70,13 +76,19 @@ def block_masks(n_lines: int, max_hamming: int) -> list[int]:
 
 
 def _shared_buckets(fingerprints: DataFrame, max_hamming: int, scratch: Scratch) -> DataFrame:
-    """Every line in every ``bucket`` that it shares with another, with the bucket's ``pivot`` line."""
+    """Every line in every ``bucket`` that it shares with another, with the bucket's ``pivot`` line.
+
+    Nearly all chance meetings are of just two lines, whose distance the count of the bucket can tell.
+    """
     masks = block_masks(fingerprints.count(), max_hamming)
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
     entries = fingerprints.withColumn("bucket", F.explode(buckets))
-    sizes = entries.groupBy("bucket").agg(F.min("line_id").alias("pivot"), F.count("*").alias("size"))
-    shared = scratch.table(sizes.where(F.col("size") > 1))
-    return scratch.table(entries.join(shared.hint("shuffle_hash"), "bucket"))
+    size, distance = F.count("*"), F.bit_count(F.bit_xor("simhash"))
+    promising = ((size > 2) | ((size == 2) & (distance <= max_hamming))).alias("promising")
+    sizes = entries.groupBy("bucket").agg(F.min("line_id").alias("pivot"), size.alias("size"), promising)
+    shared = scratch.table(sizes.where("promising").drop("promising"))
+    strategy = "broadcast" if shared.count() <= BROADCAST_ROWS else "shuffle_hash"
+    return scratch.table(entries.join(shared.hint(strategy), "bucket"))
 
 
 def _is_close(max_hamming: int) -> Column:
@@ -106,17 +118,18 @@ def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
     """Whether the edit distance is at most ``allowed``.
 
     That distance costs the square of the length. Editing the lines piece by piece costs only their
-    length and gives an upper bound, so it is tried first, from the front and from the back.
+    length and gives an upper bound, so it is tried first: word by word, then in stretches from either end.
     """
 
     def of_pieces(a: Column, b: Column) -> Column:
         return F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(F.coalesce(a, b))))
 
-    def piece_by_piece(*lines: Column) -> Column:
-        pieces = (F.regexp_extract_all(line, F.lit(f".{{1,{_PIECE_CHARACTERS}}}"), 0) for line in lines)
-        return F.aggregate(F.zip_with(*pieces, of_pieces), F.lit(0), lambda total, edits: total + edits)
+    def within_by(piece: str, *lines: Column) -> Column:
+        pieces = (F.regexp_extract_all(line, F.lit(piece), 0) for line in lines)
+        return F.aggregate(F.zip_with(*pieces, of_pieces), F.lit(0), lambda total, edits: total + edits) <= allowed
 
-    bounded = (piece_by_piece(one, other) <= allowed) | (piece_by_piece(F.reverse(one), F.reverse(other)) <= allowed)
+    from_the_back = within_by(_STRETCHES, F.reverse(one), F.reverse(other))
+    bounded = within_by(_WORDS, one, other) | within_by(_STRETCHES, one, other) | from_the_back
     return bounded | (F.call_function("levenshtein", one, other, allowed) >= 0)
 
 
