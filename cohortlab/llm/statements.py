@@ -27,8 +27,7 @@ WITH RECURSIVE worded AS MATERIALIZED (
     SELECT links.other, reached.doc_id FROM reached JOIN links USING (row_no)
 )
 SELECT doc_id, size AS n_shingles,
-       (SELECT min(doc_id) FROM reached WHERE reached.row_no = sizes.row_no) AS component_id,
-       (SELECT count(*) FROM links WHERE links.row_no = sizes.row_no) AS n_links
+       (SELECT min(doc_id) FROM reached WHERE reached.row_no = sizes.row_no) AS component_id
 FROM sizes
 """
 
