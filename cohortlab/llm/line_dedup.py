@@ -2,8 +2,9 @@
 
 Every distinct normalised line gets a 64-bit SimHash (Charikar, 2002). Fingerprints that differ in
 few bits agree in most of their blocks, so an equi-join on combinations of blocks finds them all
-(Manku et al., 2007). Such lines link if their edit similarity confirms it, and each connected group
-keeps only its first occurrence.
+(Manku et al., 2007). A few changed words already move a fingerprint further than that, so lines also
+meet in bands of min-hashes of their character shingles (Broder, 1997). Lines that meet either way link
+if their edit similarity confirms it, and each connected group keeps only its first occurrence.
 
 Buckets are not expanded into all their pairs. Each line is first tried against one pivot per bucket,
 which connects most of a family of variants, and then against the lines that this left in other groups.
@@ -11,6 +12,7 @@ which connects most of a family of variants, and then against the lines that thi
 
 import functools
 import itertools
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,19 @@ _BITS = 64
 _LANE = 32
 # With keys this much longer than it takes to number the lines, at most one line in 128 meets two others by chance.
 _SPARE_KEY_BITS = 3
+# Each band takes the min-hashes at these distances from its own number, so that two bands share one at most.
+_BAND = (0, 1, 3, 7)
+# Up to each length, the characters of a shingle: few enough to survive edits, and too many to be shared by chance.
+_SHINGLE_WIDTHS = {16: 2, 64: 3, 1 << 10: 5, 1 << 14: 7, 1 << 31: 9}
+# Unrelated lines that meet in a band agree in the sketches of about 10 of their 64 min-hashes.
+_SKETCH = [f"sketch_{bit}" for bit in range(4)]
+_MIN_AGREEING = 16
+# Updating a minimum costs more than hashing a shingle, so each update serves several.
+_SHINGLES_PER_ROW = 8
+# Buckets are joined in waves, each of which frees its shuffle files before the next.
+_LINES_PER_WAVE, _ENTRIES_PER_WAVE, _MAX_WAVES = 50_000, 600_000, 8
 _WORDS, _STRETCHES = "[^ ]+ ?", ".{1,256}"
+_LONG_LINE = 2048
 # Naming a to z first spares most characters the Unicode tables.
 _SEPARATOR = r"[^a-z\p{L}\p{M}\p{N}]"
 _OVERFLOW_CHECKS = "spark.sql.ansi.enabled"
@@ -59,7 +73,7 @@ def simhashes(lines: DataFrame) -> DataFrame:
         F.shiftleft(F.shiftright(F.bitwise_not(start - F.col(f"tally_{bit}")), _LANE - 2).bitwiseAND(lanes), bit)
         for bit in range(_LANE)
     )
-    return counted.select("line_id", functools.reduce(lambda a, b: a.bitwiseOR(b), majorities).alias("simhash"))
+    return counted.select("line_id", _any_bits(majorities).alias("simhash"))
 
 
 def block_masks(n_lines: int, max_hamming: int) -> list[int]:
@@ -75,6 +89,62 @@ def block_masks(n_lines: int, max_hamming: int) -> list[int]:
     return [mask - (mask >> (_BITS - 1) << _BITS) for mask in masks]
 
 
+def _any_bits(values: Iterable[Column]) -> Column:
+    return functools.reduce(lambda a, b: a.bitwiseOR(b), values)
+
+
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    return F.floor(length * (1 - min_similarity) + 5e-7).cast("int")
+
+
+def _min_hashes(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """64 min-hashes of each line, for its own shingle ``width`` and that of any shorter line it could link with."""
+    length, width = F.col("length"), F.col("width")
+    shortest = length - _allowed_edits(length, min_similarity)
+    classes = itertools.pairwise([0, *_SHINGLE_WIDTHS])
+    widths = F.array(*(F.when((length > low) & (shortest <= high), _SHINGLE_WIDTHS[high]) for low, high in classes))
+    sized = lines.withColumn("length", F.length("line")).withColumn("width", F.explode(widths)).dropna(subset="width")
+    # With four bytes to every character, a shingle is found without reading the line up to it.
+    margin = F.repeat(F.lit(" "), width - 1)
+    padded = sized.withColumn("line", F.encode(F.concat(margin, "line", margin), "UTF-32"))
+    last = length + width - 2
+    placed = padded.withColumn("place", F.explode(F.sequence(F.lit(0), last, F.lit(_SHINGLES_PER_ROW))))
+    places = {f"shingle_{step}": F.least(F.col("place") + step, last) for step in range(_SHINGLES_PER_ROW)}
+    hashed = (F.xxhash64(F.substring("line", place * 4 + 1, width * 4)).alias(name) for name, place in places.items())
+    shingles = placed.select("line_id", "width", "length", *hashed)
+    products = (", ".join(f"{name} * (xxhash64({at}) | 1)" for name in places) for at in range(_BITS))
+    smallest = (F.expr(f"hash(min(least({each})))").alias(f"min_{at}") for at, each in enumerate(products))
+    # The products are meant to wrap around: each odd factor permutes the hashes.
+    with switched(lines.sparkSession, _OVERFLOW_CHECKS, on=False):
+        return shingles.groupBy("line_id", "width", "length").agg(*smallest)
+
+
+def _in_buckets(entries: DataFrame, promising: Column, scratch: Scratch) -> DataFrame:
+    """The entries of the buckets for which the aggregate ``promising`` holds, with their ``pivot`` and ``size``."""
+    facts = F.min("line_id").alias("pivot"), F.count("*").alias("size"), promising.alias("promising")
+    shared = scratch.table(entries.groupBy("bucket").agg(*facts).where("promising").drop("promising"))
+    strategy = "broadcast" if shared.count() <= BROADCAST_ROWS else "shuffle_hash"
+    return entries.join(shared.hint(strategy), "bucket")
+
+
+def _shared_bands(lines: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+    """As ``_shared_buckets``, for bands of min-hashes. A line's sketch holds a few bits of each of its min-hashes."""
+    hashes = [F.col(f"min_{at}") for at in range(_BITS)]
+    bands = [F.xxhash64(F.lit(at), "width", *(hashes[(at + step) % _BITS] for step in _BAND)) for at in range(_BITS)]
+    sketch = (
+        F.expr(" | ".join(f"shiftleft(bigint(getbit(min_{at}, {bit})), {at})" for at in range(_BITS))).alias(name)
+        for bit, name in enumerate(_SKETCH)
+    )
+    with Scratch() as banding:
+        signed = banding.table(_min_hashes(lines, min_similarity))
+        waves = min(signed.count() // _LINES_PER_WAVE + 1, _MAX_WAVES)
+        buckets = (F.explode(F.array(*bands[wave::waves])).alias("bucket") for wave in range(waves))
+        parts = (_in_buckets(signed.select("line_id", "width", each), F.count("*") > 1, banding) for each in buckets)
+        shared = functools.reduce(DataFrame.unionByName, map(banding.table, parts))
+        sketches = signed.select("line_id", "width", "length", *sketch).hint("shuffle_hash")
+        return scratch.table(shared.join(sketches, ["line_id", "width"]).drop("width"))
+
+
 def _shared_buckets(fingerprints: DataFrame, max_hamming: int, scratch: Scratch) -> DataFrame:
     """Every line in every ``bucket`` that it shares with another, with the bucket's ``pivot`` line.
 
@@ -84,24 +154,25 @@ def _shared_buckets(fingerprints: DataFrame, max_hamming: int, scratch: Scratch)
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
     entries = fingerprints.withColumn("bucket", F.explode(buckets))
     size, distance = F.count("*"), F.bit_count(F.bit_xor("simhash"))
-    promising = ((size > 2) | ((size == 2) & (distance <= max_hamming))).alias("promising")
-    sizes = entries.groupBy("bucket").agg(F.min("line_id").alias("pivot"), size.alias("size"), promising)
-    shared = scratch.table(sizes.where("promising").drop("promising"))
-    strategy = "broadcast" if shared.count() <= BROADCAST_ROWS else "shuffle_hash"
-    return scratch.table(entries.join(shared.hint(strategy), "bucket"))
+    return scratch.table(_in_buckets(entries, (size > 2) | ((size == 2) & (distance <= max_hamming)), scratch))
 
 
-def _is_close(max_hamming: int) -> Column:
-    return F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= max_hamming
+def _is_close(max_hamming: int, min_similarity: float) -> Column:
+    """Whether the entries ``a`` and ``b`` of a bucket, which have fingerprints or sketches, met by more than chance."""
+    distance = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash")))
+    differing = F.bit_count(_any_bits(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _SKETCH))
+    allowed = _allowed_edits(F.greatest("a.length", "b.length"), min_similarity)
+    in_reach = F.abs(F.col("a.length") - F.col("b.length")) <= allowed
+    return (distance <= max_hamming) | (in_reach & (differing <= _BITS - _MIN_AGREEING))
 
 
-def _pivot_pairs(entries: DataFrame, max_hamming: int) -> DataFrame:
+def _pivot_pairs(entries: DataFrame, is_close: Column) -> DataFrame:
     is_pivot = F.col("line_id") == F.col("pivot")
     pairs = entries.where(is_pivot).alias("a").join(entries.where(~is_pivot).alias("b"), "bucket")
-    return pairs.where(_is_close(max_hamming)).select("a.line_id", "b.line_id")
+    return pairs.where(is_close).select("a.line_id", "b.line_id")
 
 
-def _remaining_pairs(entries: DataFrame, roots: DataFrame, max_hamming: int, scratch: Scratch) -> DataFrame:
+def _remaining_pairs(entries: DataFrame, roots: DataFrame, is_close: Column, scratch: Scratch) -> DataFrame:
     """The close pairs of different groups. Each has a line outside the largest group of its bucket."""
     untried = entries.where((F.col("size") > 2) & (F.col("line_id") != F.col("pivot")))
     grouped = scratch.table(_with_group(untried.drop("pivot", "size"), roots))
@@ -110,15 +181,26 @@ def _remaining_pairs(entries: DataFrame, roots: DataFrame, max_hamming: int, scr
     mixed = scratch.table(buckets.where(F.col("n_groups") > 1))
     outsiders = scratch.table(grouped.join(mixed, "bucket").where(F.col("group") != F.col("largest")))
     once = (F.col("b.group") == F.col("a.largest")) | (F.col("a.group") < F.col("b.group"))
-    pairs = outsiders.alias("a").join(grouped.alias("b"), "bucket").where(once & _is_close(max_hamming))
+    pairs = outsiders.alias("a").join(grouped.alias("b"), "bucket").where(once & is_close)
     return pairs.select("a.line_id", "b.line_id")
 
 
+def _remaining_in_waves(entries: DataFrame, roots: DataFrame, is_close: Column, scratch: Scratch) -> DataFrame:
+    waves = min(entries.count() // _ENTRIES_PER_WAVE + 1, _MAX_WAVES)
+
+    def pairs_of(wave: int) -> DataFrame:
+        with Scratch() as pairing:
+            part = entries.where(F.pmod("bucket", F.lit(waves)) == wave)
+            return scratch.table(_remaining_pairs(part, roots, is_close, pairing).toDF("a", "b"))
+
+    return functools.reduce(DataFrame.union, map(pairs_of, range(waves)))
+
+
 def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
     """Whether the edit distance is at most ``allowed``.
 
     That distance costs the square of the length. Editing the lines piece by piece costs only their
-    length and gives an upper bound, so it is tried first: word by word, then in stretches from either end.
+    length and gives an upper bound, so long lines try it first: word by word, then in stretches from either end.
     """
 
     def of_pieces(a: Column, b: Column) -> Column:
@@ -130,7 +212,7 @@ def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
 
     from_the_back = within_by(_STRETCHES, F.reverse(one), F.reverse(other))
     bounded = within_by(_WORDS, one, other) | within_by(_STRETCHES, one, other) | from_the_back
-    return bounded | (F.call_function("levenshtein", one, other, allowed) >= 0)
+    return ((F.length(one) > _LONG_LINE) & bounded) | (F.call_function("levenshtein", one, other, allowed) >= 0)
 
 
 def _verified(pairs: DataFrame, occurrences: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
@@ -141,8 +223,7 @@ def _verified(pairs: DataFrame, occurrences: DataFrame, min_similarity: float, s
     lines = occurrences.select("line_id", "line").join(wanted, "line_id", "left_semi")
     lines = scratch.table(lines.dropDuplicates(["line_id"]))
     texts = pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
-    longer = F.greatest(F.length("line_a"), F.length("line_b"))
-    allowed = F.floor(F.round(longer * (1 - min_similarity), 6)).cast("int")
+    allowed = _allowed_edits(F.greatest(F.length("line_a"), F.length("line_b")), min_similarity)
     return texts.where(_within_edits(F.col("line_a"), F.col("line_b"), allowed)).select("a", "b")
 
 
@@ -152,11 +233,13 @@ def _with_group(lines: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _line_roots(occurrences: DataFrame, max_hamming: int, min_similarity: float, scratch: Scratch) -> DataFrame:
-    fingerprints = scratch.table(simhashes(occurrences.select("line_id", "line").dropDuplicates(["line_id"])))
-    entries = _shared_buckets(fingerprints, max_hamming, scratch)
-    links = _verified(_pivot_pairs(entries, max_hamming), occurrences, min_similarity, scratch)
+    lines = occurrences.select("line_id", "line").dropDuplicates(["line_id"])
+    entries = _shared_buckets(scratch.table(simhashes(lines)), max_hamming, scratch)
+    entries = entries.unionByName(_shared_bands(lines, min_similarity, scratch), allowMissingColumns=True)
+    is_close = _is_close(max_hamming, min_similarity)
+    links = _verified(_pivot_pairs(entries, is_close), occurrences, min_similarity, scratch)
     roots = component_roots(links, scratch)
-    links = _verified(_remaining_pairs(entries, roots, max_hamming, scratch), occurrences, min_similarity, scratch)
+    links = _verified(_remaining_in_waves(entries, roots, is_close, scratch), occurrences, min_similarity, scratch)
     return component_roots(links.union(roots), scratch)
 
 
@@ -193,7 +276,8 @@ def line_dedup_report(
     """Per document: ``doc_id``, the ``text`` that remains, ``n_lines`` and the ``removed_lines``, counted from 0.
 
     Lines end at line feeds and may have any length. Two lines link if their normalised forms have
-    fingerprints within ``max_hamming`` bits and an edit similarity of ``min_similarity`` or more.
+    an edit similarity of ``min_similarity`` or more. Such a pair is always found if its fingerprints are
+    within ``max_hamming`` bits, and otherwise with a probability that rises with the shingles it shares.
     The occurrence that stays has the smallest id, null last, and within it the smallest line number;
     different texts under one id are ordered by their digest. Lines without a letter or digit all stay.
 
