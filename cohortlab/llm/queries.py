@@ -92,7 +92,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of six sevenths of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(7, 2)
-    model = KatzModel.train(docs.where(~held_out))
+    model = KatzModel.train(docs.where(~held_out), min_count=1)
     return model.score(docs).select(
         "doc_id",
         held_out,

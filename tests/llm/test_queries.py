@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from cohortlab.llm import queries, statements
 from cohortlab.llm.token_files import tokenizer_file
 from tests.llm.made_up import documents, words_of
+from tests.llm.test_katz import PlainKatz, chatter
 from tests.support import assert_close, assert_same_rows, stored_tables
 
 
@@ -96,6 +97,14 @@ def test_the_language_model_beats_word_frequencies_on_held_out_documents(docs, b
     assert found.score[held_out].sum() > found.base_score[held_out].sum()
 
 
+def test_the_language_model_keeps_ngrams_seen_once(spark, tmp_path):
+    docs = pd.DataFrame({"doc_id": range(200), "text": map(chatter, range(200))})
+    docs.to_parquet(tmp_path / "documents.parquet")
+    plain = PlainKatz(docs.text[~in_fold(docs, 7, 2)], order=3, min_count=1)
+    found = queries.katz_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert_same_rows(found, [(doc_id, plain.row(doc_id, text)[-1]) for doc_id, text in enumerate(docs.text)])
+
+
 def test_recall_of_the_nearest_neighbours(spark, folder):
     vectors = np.stack(pd.read_parquet(folder / "embeddings.parquet").sort_values("vec_id").embedding).astype(float)
     nearest = np.linalg.norm(vectors[::100, None] - vectors, axis=2).argsort(axis=1)[:, 1:11]
