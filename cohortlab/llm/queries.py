@@ -108,7 +108,7 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, at a Jaccard similarity of 0.9 between sets of three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
-    return similarity_classes(docs, shingle_words=3, min_similarity=0.9, count_links=False)
+    return similarity_classes(docs, shingle_words=3, min_similarity=0.9)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from cohortlab.llm import queries, statements
 from cohortlab.llm.token_files import tokenizer_file
-from tests.llm.made_up import documents, words_of
+from tests.llm.made_up import documents, prose, words_of
 from tests.llm.test_katz import PlainKatz, chatter
 from tests.support import assert_close, assert_same_rows, stored_tables
 
@@ -48,6 +48,14 @@ def test_a_query_returns_what_its_statement_does(spark, folder, query):
     assert_same_rows(query(spark, str(folder)), expected)
 
 
+def test_classes_come_with_their_number_of_links(spark, tmp_path):
+    text = prose(1, 100)
+    rows = [(1, text), (2, text), (3, f"{text} ka"), (4, prose(2, 100))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.jaccard_classes(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert_same_rows(found, [(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 4, 0)])
+
+
 def test_no_line_is_left_twice(docs, by_document):
     left = Counter(line for text in by_document(queries.fuzzy_line_dedup).text for line in text.splitlines())
     distinct = {line for text in docs.text for line in text.splitlines()}
