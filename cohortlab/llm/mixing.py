@@ -7,19 +7,15 @@ the blocks are joined to the slots by index. All draws are functions of the seed
 from the sizes alone. Tokens are words between ASCII white space.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.documents import SPACE, WORD, digest, one_row_per_key, whole_text
-from cohortlab.operators.ordering import KEYS_PER_BUCKET, with_running_totals
+from cohortlab.operators.ordering import KEYS_PER_BUCKET, range_bucket, with_row_numbers, with_running_totals
 from cohortlab.operators.skew import broadcast_if_small
 from cohortlab.sources.tables import local_table
 from cohortlab.workspace import Scratch, materialize_table
@@ -29,18 +25,33 @@ BLOCKS_PER_SHARD = 4096
 MAX_EPOCHS = 3
 
 _SWAP_STEPS = 48
-_SOURCES = "source_no long, source string, source_size long, target double, quota long, n_draws long"
+_TICKETS_PER_CELL = 64
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: int, max_epochs: int) -> list[Fraction]:
-    """Share ``total`` by weight. No share exceeds ``max_epochs`` times its size; the excess is shared again."""
-    targets = [Fraction(0)] * len(sizes)
-    weighted = {index: Fraction(weight) for index, weight in enumerate(weights) if weight > 0}
-    left, left_weight = Fraction(total), sum(weighted.values())
-    for index in sorted(weighted, key=lambda index: sizes[index] / weighted[index]):
-        targets[index] = min(left * weighted[index] / left_weight, Fraction(max_epochs * sizes[index]))
-        left, left_weight = left - targets[index], left_weight - weighted[index]
-    return targets
+def numbered_sources(sources: DataFrame) -> DataFrame:
+    """A stored table of distinct sources with their ``source_no``, from 0 by code point, null last."""
+    named = sources.withColumns({"unnamed": F.isnull("source"), "name": F.coalesce("source", F.lit(""))})
+    order = ["unnamed", "name"]
+    numbered = with_row_numbers(named, [], order, range_bucket(named, order))
+    return numbered.select(*sources.columns, (F.col("row_no") - 1).alias("source_no"))
+
+
+def capped_targets(sources: DataFrame, total: int, max_epochs: int, scratch: Scratch) -> DataFrame:
+    """Share ``total`` by ``weight``, as the ``target`` of each ``source_no``.
+
+    No share exceeds ``max_epochs`` times its ``source_size``; the excess is shared again. In the order of
+    size over weight the capped sources come first, so running sums tell which they are.
+    """
+    weight, cap = F.col("weight"), F.col("source_size") * max_epochs
+    weighted = sources.where(weight > 0).withColumn("ratio", F.try_divide("source_size", weight))
+    order = ["ratio", "source_no"]
+    summed = with_running_totals(weighted, [], order, range_bucket(weighted, order), {"cap": cap, "weight": weight})
+    later_weight = F.greatest(F.col("total_weight") - F.col("running_weight"), F.lit(0.0))
+    is_capped = cap * later_weight <= (total - F.col("running_cap")) * weight
+    marked, capped = scratch.table(summed.select(*sources.columns, is_capped.alias("capped"))), F.col("capped")
+    used, left_weight = marked.agg(F.sum(F.when(capped, cap)), F.sum(F.when(~capped, weight))).first()
+    share = F.least(weight * (total - (used or 0)) / F.lit(left_weight), cap)
+    return marked.withColumn("target", F.when(capped, cap).otherwise(share)).drop("capped")
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -64,24 +75,34 @@ def _row_key() -> Column:
     return digest("doc_id", "text", "source")
 
 
-def _draws_needed(quota: int, size: int, block_tokens: int) -> int:
-    epochs, rest = divmod(quota, max(size, 1))
-    return epochs * math.ceil(size / block_tokens) + math.ceil(rest / block_tokens)
+def _with_draws(sources: DataFrame, block_tokens: int) -> DataFrame:
+    """Add each source's ``quota`` of whole tokens, and the ``n_draws`` of blocks that fill it."""
+    quota, size = F.rint("target").cast("long"), F.greatest("source_size", F.lit(1))
+    per_epoch, in_last = (_quotient(tokens + block_tokens - 1, block_tokens) for tokens in (size, quota % size))
+    return sources.withColumns({"quota": quota, "n_draws": _quotient(quota, size) * per_epoch + in_last})
 
 
-def _shard_counts(spark: SparkSession, n_draws: list[int], blocks_per_shard: int, seed: int) -> DataFrame:
-    """Each shard's multinomial ``count`` per source. The closing shard asks for all, to settle what is owed."""
-    quotas = np.array(n_draws, np.int64)
-    closing = sum(n_draws) // blocks_per_shard
+def _shard_counts(sources: DataFrame, blocks_per_shard: int, seed: int) -> DataFrame:
+    """Each shard's multinomial ``count`` per source. The closing shard asks for all, to settle what is owed.
 
-    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            random = np.random.default_rng([seed, shard])
-            counts = quotas if shard == closing else random.multinomial(blocks_per_shard, quotas / quotas.sum())
-            drawn = np.flatnonzero(counts)
-            yield pa.record_batch({"shard": np.full(len(drawn), shard), "source_no": drawn, "count": counts[drawn]})
-
-    return spark.range(closing + 1).mapInArrow(draw, "shard long, source_no long, count long")
+    A source holds a run of tickets, one for each of its draws, and every slot picks one of all tickets.
+    """
+    drawn = sources.where(F.col("n_draws") > 0).select("source_no", "n_draws")
+    n_tickets = drawn.agg(F.sum("n_draws")).first()[0] or 0
+    closing = n_tickets // blocks_per_shard
+    owed = drawn.select(F.lit(closing).cast("long").alias("shard"), "source_no", F.col("n_draws").alias("count"))
+    if not closing:
+        return owed
+
+    bucket = _quotient(F.col("source_no"), KEYS_PER_BUCKET)
+    runs = with_running_totals(drawn, [], ["source_no"], bucket, {"draws": F.col("n_draws")})
+    first, last = F.col("running_draws") - F.col("n_draws"), F.col("running_draws") - 1
+    cells = F.sequence(_quotient(first, _TICKETS_PER_CELL), _quotient(last, _TICKETS_PER_CELL))
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n_tickets))
+    slots = sources.sparkSession.range(closing * blocks_per_shard)
+    picks = slots.withColumns({"ticket": ticket, "cell": _quotient(ticket, _TICKETS_PER_CELL)})
+    won = picks.join(runs.withColumn("cell", F.explode(cells)), "cell").where(F.col("ticket").between(first, last))
+    return won.groupBy(_quotient(F.col("id"), blocks_per_shard).alias("shard"), "source_no").count().unionByName(owed)
 
 
 def _slots(counts: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
@@ -117,7 +138,7 @@ class Mixture:
     def plan(
         cls,
         docs: DataFrame,
-        weights: Mapping[str | None, float],
+        weights: Mapping[str | None, float] | DataFrame,
         total_tokens: int | None = None,
         max_epochs: int = MAX_EPOCHS,
         block_tokens: int = BLOCK_TOKENS,
@@ -130,39 +151,45 @@ class Mixture:
         lapse, a closing shard makes up what is missing, and the last block drawn is cut short. No
         token is taken twice before all of its source were taken once.
 
+        ``weights`` is a mapping or, for any number of sources, a stored table of ``numbered_sources``
+        with their ``weight``.
+
         The null source is weighted under None, and a source without a weight gives nothing. A null
         text has no tokens, and a long one spans many blocks. Repeated rows and rows with a null id
         are documents like any other. The plan does not depend on the order or partitioning of the
         rows, and that of an empty table is empty.
         """
-        if min(weights.values(), default=0) < 0 or min(block_tokens, blocks_per_shard) < 1:
+        if isinstance(weights, Mapping):
+            listed = [(number, source, float(weight)) for number, (source, weight) in enumerate(weights.items())]
+            weights = local_table(docs.sparkSession, listed, "source_no long, source string, weight double")
+        weights = weights.select("source_no", "source", F.col("weight").cast("double"))
+        n_sources, lightest = weights.agg(F.count("*"), F.min("weight")).first()
+        if (lightest or 0) < 0 or min(block_tokens, blocks_per_shard) < 1:
             raise ValueError("weights must not be negative, and blocks and shards must not be empty")
-        spark, names = docs.sparkSession, list(weights)
-        numbers = broadcast_if_small(local_table(spark, enumerate(names), "source_no long, name string"), len(names))
+        numbers = broadcast_if_small(weights.select("source_no", F.col("source").alias("name")), n_sources)
         size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
         rows = docs.select(_row_key().alias("key"), "doc_id", "source", size.alias("size"))
         rows = rows.join(numbers, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
         with Scratch() as scratch:
             rows = scratch.table(rows.fillna({"source_no": -1}))
-            totals = rows.groupBy("source_no").agg(F.sum("size"), F.count("*")).collect()
-            size_of = {number: tokens for number, tokens, _ in totals}
-            sizes = [size_of.get(number, 0) for number in range(len(names))]
-            total = sum(sizes) if total_tokens is None else total_tokens
-            targets = capped_targets(sizes, list(weights.values()), total, max_epochs)
-            quotas = list(map(round, targets))
-            n_draws = [_draws_needed(quota, size, block_tokens) for quota, size in zip(quotas, sizes, strict=True)]
-            facts = zip(range(len(names)), names, sizes, map(float, targets), quotas, n_draws, strict=True)
-            sources = broadcast_if_small(local_table(spark, facts, _SOURCES), len(names))
+            amounts = F.sum("size").alias("source_size"), F.count("*").alias("n_rows")
+            totals = scratch.table(rows.groupBy("source_no").agg(*amounts).join(weights, "source_no", "left"))
+            sized = F.when(F.col("source_no") >= 0, F.col("source_size"))
+            held, most_rows = totals.agg(F.sum(sized), F.max("n_rows")).first()
+            targets = capped_targets(totals, (held or 0) if total_tokens is None else total_tokens, max_epochs, scratch)
+            sources = totals.where(F.col("source_no") >= 0).join(targets["source_no", "target"], "source_no", "left")
+            sources = scratch.table(_with_draws(sources.drop("weight", "n_rows").fillna({"target": 0.0}), block_tokens))
+            counts = scratch.table(_shard_counts(sources, blocks_per_shard, seed))
+            sources = broadcast_if_small(sources, n_sources)
 
             # Documents lie in the order of a hash, whose leading bits cut a hot source into even buckets.
-            bucket_bits = (max((count for _, _, count in totals), default=0) // KEYS_PER_BUCKET).bit_length() + 6
+            bucket_bits = ((most_rows or 0) // KEYS_PER_BUCKET).bit_length() + 6
             rows = rows.withColumn("order", F.xxhash64(F.lit(seed), "key"))
             bucket = F.shiftright("order", 64 - bucket_bits)
             rows = with_running_totals(rows, ["source_no"], ["order", "key"], bucket, {"size": F.col("size")})
             start = F.col("running_size") - F.col("size")
             placed = rows.select("key", "doc_id", "source", "source_no", "size", start.alias("start"))
             placed = placed.join(sources.select("source_no", "source_size", "target"), "source_no", "left")
-            counts = scratch.table(_shard_counts(spark, n_draws, blocks_per_shard, seed))
             slots = _slots(counts, sources, block_tokens, seed)
             return cls(docs, materialize_table(placed), materialize_table(slots), block_tokens)
 

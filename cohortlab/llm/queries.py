@@ -4,8 +4,6 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,19 +12,18 @@ from cohortlab.llm.jaccard_join import similarity_classes
 from cohortlab.llm.katz import KatzModel
 from cohortlab.llm.language import LanguageIdentifier
 from cohortlab.llm.line_dedup import line_dedup_report
-from cohortlab.llm.mixing import Mixture
+from cohortlab.llm.mixing import Mixture, numbered_sources
 from cohortlab.llm.neighbours import NeighbourIndex
 from cohortlab.llm.quality import quality_scores
 from cohortlab.llm.secret_scan import GENERIC_RULES, find_secrets
 from cohortlab.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from cohortlab.sources.filesystem import escape_glob
-from cohortlab.workspace import new_folder
+from cohortlab.workspace import Scratch, materialize_table, new_folder
 
 # Documents have no URL. Their source stands for the host, and their language for its section.
 HOST, PATH = "source", "lang"
 TOKENIZER, END_ID = "byte_bpe_50k.json", 0
 SOURCE_WEIGHTS = (1, 2, 3)
-MAX_SOURCES = 1 << 18
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,13 +35,12 @@ def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
-def source_weights(docs: DataFrame) -> dict[str | None, int]:
-    """``SOURCE_WEIGHTS`` in turn for the sources by code point, null last."""
-    sources = [row.source for row in docs.select("source").distinct().limit(MAX_SOURCES + 1).collect()]
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources are too many to weigh one by one")
-    in_order = sorted(sources, key=lambda source: (source is None, source))
-    return dict(zip(in_order, itertools.cycle(SOURCE_WEIGHTS)))
+def source_weights(docs: DataFrame) -> DataFrame:
+    """Every ``source`` with its number and ``weight``: ``SOURCE_WEIGHTS`` in turn by code point, null last."""
+    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), (F.col("source_no") % len(SOURCE_WEIGHTS)).cast("int"))
+    with Scratch() as scratch:
+        sources = numbered_sources(scratch.table(docs.select("source").distinct()))
+        return materialize_table(sources.withColumn("weight", weight))
 
 
 def export_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.llm.mixing import Mixture, capped_targets, permuted
+from cohortlab.sources.tables import local_table
+from cohortlab.workspace import Scratch
 from tests.llm.made_up import ODD_ROWS, documents, tally, words_of
 
 SOURCES = ["hot"] * 14 + ["mid"] * 3 + ["rare", None, "unwanted"]
@@ -25,10 +27,17 @@ def mixture(spark) -> Mixture:
     return plan(documents(spark, ROWS))
 
 
-def test_the_excess_of_capped_sources_is_shared_again():
-    assert capped_targets([1000, 10, 100, 0], [1, 3, 2, 1], total=1110, max_epochs=3) == [780, 30, 300, 0]
-    assert capped_targets([10, 10, 10], [1, 2, 0], total=30, max_epochs=3) == [10, 20, 0]
-    assert capped_targets([10, 10], [1, 2], total=1000, max_epochs=3) == [30, 30]
+def test_the_excess_of_capped_sources_is_shared_again(spark):
+    def targets(sizes: list[int], weights: list[int], total: int, max_epochs: int) -> list[float]:
+        rows = zip(range(len(sizes)), sizes, map(float, weights))
+        sources = local_table(spark, rows, "source_no long, source_size long, weight double")
+        with Scratch() as scratch:
+            found = dict(capped_targets(sources, total, max_epochs, scratch).select("source_no", "target").collect())
+        return [found.get(number, 0) for number in range(len(sizes))]
+
+    assert targets([1000, 10, 100, 0], [1, 3, 2, 1], total=1110, max_epochs=3) == [780, 30, 300, 0]
+    assert targets([10, 10, 10], [1, 2, 0], total=30, max_epochs=3) == [10, 20, 0]
+    assert targets([10, 10], [1, 2], total=1000, max_epochs=3) == [30, 30]
 
 
 def test_every_key_gives_another_permutation(spark):

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlab.llm import queries, statements
@@ -83,7 +84,16 @@ def test_token_checksums(docs, by_document):
 
 def test_sources_are_weighted_by_code_point_with_null_last(spark):
     rows = [(0, "", "aa", source) for source in ("b", None, "é", "B", "a10", "a2", "b")]
-    assert queries.source_weights(documents(spark, rows)) == {"B": 1, "a10": 2, "a2": 3, "b": 1, "é": 2, None: 3}
+    weights = queries.source_weights(documents(spark, rows)).select("source", "weight")
+    assert dict(weights.collect()) == {"B": 1, "a10": 2, "a2": 3, "b": 1, "é": 2, None: 3}
+
+
+def test_a_mix_of_more_sources_than_fit_a_broadcast(spark, tmp_path):
+    source = F.format_string("host%06d", "id").alias("source")
+    docs = spark.range(270_000).select(F.col("id").alias("doc_id"), F.lit("ka lo").alias("text"), source)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.source_mix(spark, str(tmp_path)).groupBy(F.col("doc_id") % 3, "target", "taken").count()
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 90_000), (1, 2, 2, 90_000), (2, 3, 3, 90_000)]
 
 
 def test_the_mix_is_as_large_as_the_corpus(docs, by_document):
