@@ -6,11 +6,11 @@ import pytest
 
 from cohortlab.operators.expression import usable_lines
 from cohortlab.plans.evaluation import report_prediction_files
-from cohortlab.sources import keyed_table
+from cohortlab.sources import filesystem, keyed_table
 from cohortlab.sources.delimited import read_clinical, read_sample_map, write_delimited
 from cohortlab.sources.expression_folder import read_expression_folder, write_expression_folder
 from cohortlab.sources.filesystem import PathError
-from cohortlab.sources.gdf import read_networks, write_networks
+from cohortlab.sources.gdf import EDGE_HEADER, GENOME_NODE_HEADER, read_networks, write_genome_network, write_networks
 from cohortlab.sources.keyed_table import KeyedTable
 from cohortlab.sources.predictions import (
     read_fold_files,
@@ -117,6 +117,23 @@ def test_each_network_is_one_file_in_numeric_order_even_if_empty(spark, tmp_path
     assert rows_of(lines.where("line_no = 5")) == [(1, 5, "edge", None, 9, 10, -0.75)]
 
 
+def test_the_genome_network_is_sorted_in_parts_and_joined_in_order(spark, tmp_path, configure, monkeypatch):
+    configure({"adaptive.coalescePartitions.enabled": False})
+    parts, glob = [], filesystem.glob
+    monkeypatch.setattr(filesystem, "glob", lambda *where: parts.extend(glob(*where)) or glob(*where))
+    pairs = [(a, b) for a in range(30) for b in range(a + 1, 30)]
+    nodes = local_table(spark, [(gene, 0, 29) for gene in range(30)], "gene_id int, community_id int, degree long")
+    edges = local_table(spark, [(*pair, 0.5) for pair in pairs[::-1]], "gene_a int, gene_b int, weight double")
+    path = tmp_path / "new folder" / "genome.gdf"
+    write_genome_network(nodes, edges, str(path))
+    node_lines, edge_lines = [f"{gene},0,29" for gene in range(30)], [f"{a},{b},0.5" for a, b in pairs]
+    assert path.read_text().splitlines() == [GENOME_NODE_HEADER, *node_lines, EDGE_HEADER, *edge_lines]
+    assert len(parts) > 1
+    write_genome_network(nodes.limit(0), edges.limit(0), str(path))
+    assert path.read_text().splitlines() == [GENOME_NODE_HEADER, EDGE_HEADER]
+    assert list(path.parent.iterdir()) == [path]
+
+
 @pytest.mark.parametrize("index", [(), ("key",)])
 def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path, monkeypatch, index):
     monkeypatch.setattr(keyed_table, "COMPACTION_FOLDERS", (2, 2))
