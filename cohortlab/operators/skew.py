@@ -35,6 +35,16 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str,
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def sized_lookup(rows: DataFrame, lookup: DataFrame, key: str, size: str) -> DataFrame:
+    """Join ``rows`` to the single ``lookup`` row of their ``key``, whose ``size`` says how many they are.
+
+    The ``MAX_HOT_KEYS`` largest keys are broadcast, so their rows stay where they are. Any key that is
+    shuffled holds under one row in that many. Both tables are read twice, so pass stored ones.
+    """
+    hot = F.broadcast(lookup.orderBy(F.desc(size), key).limit(MAX_HOT_KEYS))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(lookup, key))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over enough tasks for all cores, which Spark then keeps apart however small."""
     spark = rows.sparkSession
