@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.decontamination import find_contamination
+from cohortlab.llm.divergence import source_divergence
+from cohortlab.llm.fill_in_middle import FillInMiddle
 from cohortlab.llm.jaccard_join import similarity_classes
 from cohortlab.llm.katz import KatzModel
 from cohortlab.llm.language import LanguageIdentifier
@@ -16,6 +18,7 @@ from cohortlab.llm.mixing import Mixture, numbered_sources
 from cohortlab.llm.neighbours import NeighbourIndex
 from cohortlab.llm.quality import quality_scores
 from cohortlab.llm.secret_scan import GENERIC_RULES, find_secrets
+from cohortlab.llm.simhash import simhash_classes
 from cohortlab.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from cohortlab.sources.filesystem import escape_glob
 from cohortlab.workspace import Scratch, materialize_table, new_folder
@@ -130,3 +133,28 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and its class of documents linked within two bits."""
+    classes = simhash_classes(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+    return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from every other's in a language, and the 50 terms it overuses most."""
+    return source_divergence(read_table(spark, data_dir, "documents"), min_documents=30, smoothing=5, top_terms=50)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut between lines for filling in the middle, with digests of the example and its original."""
+    infilling = FillInMiddle(seed=7, unit="line", percent=100, spm_percent=50)
+    return infilling.transform(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
