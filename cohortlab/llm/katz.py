@@ -10,49 +10,51 @@ The backoff weight makes P(. | h) sum to exactly 1 over the vocabulary and one u
 gets what the discounts of single words leave. The extra count in T keeps some probability for new
 words after a context whose followers are all too frequent to be discounted.
 
-A text's tokens are its words between ASCII white space, with A to Z in lower case, and one end
-token. Counts and weights are tables partitioned by the hash of the n-gram, so a frequent word or
-context burdens no task more than any other, and nothing is broadcast.
+The corpus is shuffled once, as its longest n-grams in compact word ids. The shorter ones are sums of
+those counts, and each backoff weight is computed beside its context's followers. Scoring follows the
+recursion: all tokens ask the table of the longest n-grams, and only those it lacks ask the next.
 """
 
 import json
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
-from typing import Self
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.documents import id_and_text, text_bytes, whole_text
-from cohortlab.llm.shards import (
-    BLOCKS,
-    ShardedTable,
-    pack,
-    pack_by_key,
-    shard_count,
-    shard_of,
-    sum_by_key,
-    union_all,
-    unpack,
-    wave_count,
-    with_chunks,
+from cohortlab.llm.documents import id_and_text, whole_text
+from cohortlab.llm.ngram_tables import (
+    MISSING,
+    Answers,
+    Layout,
+    NGramService,
+    Row,
+    SortedNGrams,
+    map_rows,
+    ngrams_of,
+    positions_in,
+    sequence_keys,
+    shortened,
 )
-from cohortlab.llm.words import Ragged, hashed_words, mix, place_weight, text_batches
+from cohortlab.llm.packing import packed, unpacked
+from cohortlab.llm.word_ids import WordCounts, WordIds, tokens_of
 from cohortlab.sources.filesystem import escape_glob
 from cohortlab.sources.tables import local_table
 from cohortlab.workspace import Scratch, materialize_table
 
 ORDER = 3
-MIN_COUNT = 2
 MAX_DISCOUNTED = 5
-TEXT_BYTES_PER_SHARD = 3 << 20
-MAX_WAVES = 5
+TOKENS_PER_SHARD = 3 << 19
 
-_START, _END = 1, 2
-_SUMS = np.dtype([("key", "u8"), ("count", "i8"), ("kept", "f8"), ("lower", "f8")])
-_ENTRY = np.dtype([("key", "u8"), ("count", "i8"), ("log_backoff", "f8")])
+_SPECTRUM = MAX_DISCOUNTED + 2
+_SUMS = "total", "kept", "lower"
+_WEIGHTED = "shard long, records binary, log_backoffs binary, context array<long>, " + ", ".join(
+    f"{name} array<double>" for name in _SUMS
+)
+_PROGRESS = "chunk long, doc_id array<long>, totals binary, pending binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -71,216 +73,215 @@ def good_turing_discounts(n_grams: list[int]) -> list[float]:
     return discounts
 
 
+def _log_backoff(total: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """From the sums, over a context's followers, of counts, discounted counts and shorter contexts' probabilities."""
+    return np.log10((1 - kept / (total + 1)) / (1 - lower))
+
+
 @dataclass(frozen=True)
 class Statistics:
-    """What every task needs to know of the whole training corpus."""
+    """What every task needs to know of the whole training corpus. ``spectra`` has counts of counts by length."""
+
+    words: WordCounts
+    spectra: list[list[int]]
+    min_count: int
+
+    @property
+    def n_tokens(self) -> int:
+        return self.words.n_tokens
+
+    def discounted(self, length: int, counts: np.ndarray) -> np.ndarray:
+        factors = np.array(good_turing_discounts(self.spectra[length - 1]))
+        kept = counts if length == 1 else counts * (counts >= self.min_count)
+        return kept * factors[np.minimum(counts, MAX_DISCOUNTED + 1).astype(np.intp)]
+
+    def word_probabilities(self, ids: np.ndarray) -> np.ndarray:
+        times, counts = np.arange(_SPECTRUM), self.words.of(ids)
+        unknown = 1 + (times - self.discounted(1, times)) @ self.spectra[0]
+        return np.where(counts > 0, self.discounted(1, counts), unknown) / (self.n_tokens + 1)
 
-    discounts: list[list[float]]
-    n_tokens: int
-    n_types: int
-    unknown_probability: float
+
+def _spectrum(counted: DataFrame) -> list[int]:
+    def of_shard(shard: Row) -> Iterator[Row]:
+        counts = unpacked(shard["records"])[-1]
+        yield {"n_grams": np.bincount(counts[counts < _SPECTRUM], minlength=_SPECTRUM)}
+
+    totals = (F.sum(F.col("n_grams")[times]) for times in range(_SPECTRUM))
+    return [total or 0 for total in map_rows(counted, of_shard, "n_grams array<long>").agg(*totals).first()]
+
+
+class _SplitContexts(NamedTuple):
+    """The few contexts of a table of which no shard has all followers, with what their parts add up to."""
+
+    keys: np.ndarray
+    totals: np.ndarray
+    log_backoffs: np.ndarray
 
     @classmethod
-    def of(cls, spectrum: list[Row], order: int) -> Self:
-        n_grams = np.zeros((order, MAX_DISCOUNTED + 3), np.int64)
-        for row in spectrum:
-            n_grams[row.length - 1, row.times] = row.n_grams
-        discounts = [good_turing_discounts(of_length) for of_length in n_grams.tolist()]
-        n_tokens = sum(row.occurrences for row in spectrum if row.length == 1)
-        freed = sum((1 - factor) * times * n_grams[0, times] for times, factor in enumerate(discounts[0]))
-        return cls(discounts, n_tokens, int(n_grams[0].sum()), float(freed + 1) / (n_tokens + 1))
+    def of(cls, weighted: DataFrame) -> Self:
+        parts = weighted.select(F.inline(F.arrays_zip("context", *_SUMS)))
+        sums = parts.groupBy("context").agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow().sort_by("context")
+        keys, totals, kept, lower = (column.to_numpy() for column in sums.columns)
+        return cls(keys, np.append(totals, 0), np.append(_log_backoff(totals, kept, lower), 0))
+
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The place of each n-gram's context. That of any other context is the last, which holds zeros."""
+        return positions_in(self.keys, sequence_keys(grams[:-1]).view(np.int64))
+
+
+def _service(weighted: DataFrame, split: _SplitContexts, layout: Layout, min_count: int, copies: int) -> NGramService:
+    """Answers an n-gram with its count and its context's, or if the model lacks it, with the log backoff weight."""
+
+    def load(shard: Row) -> tuple:
+        ngrams = SortedNGrams(shard["records"])
+        in_all_shards = split.totals[split.find(ngrams.grams[:, ngrams.first_followers])].astype(np.int64)
+        return ngrams, np.maximum(ngrams.per_context(ngrams.counts), in_all_shards), unpacked(shard["log_backoffs"])[0]
+
+    def answer(shard: tuple, grams: np.ndarray) -> Answers:
+        ngrams, totals, backoffs = shard
+        contexts, found = ngrams.find(grams)
+        is_held = (found != MISSING) & (ngrams.counts[found] >= min_count)
+        backoff = np.where(is_held | (contexts == MISSING), 0.0, backoffs[contexts])
+        return [ngrams.counts[found] * is_held, totals[contexts] * is_held, backoff]
+
+    return NGramService(layout, weighted.select("shard", "records", "log_backoffs"), load, answer, 3, copies)
+
+
+def _weighted(counted: DataFrame, shorter: DataFrame | None, layout: Layout, statistics: Statistics) -> DataFrame:
+    """Store each shard with its contexts' log backoff weights. A split context has 0 there, and lists its sums."""
+
+    def weigh(shard: Row, answers: Answers | None = None) -> Iterator[Row]:
+        ngrams = SortedNGrams(shard["records"])
+        length = len(ngrams.grams)
+        if answers is None:
+            lower = statistics.word_probabilities(ngrams.grams[-1])
+        else:
+            lower = statistics.discounted(length - 1, answers[0]) / (answers[1] + 1)
+        kept = statistics.discounted(length, ngrams.counts)
+        sums = np.stack([ngrams.per_context(amounts) for amounts in (ngrams.counts, kept, lower * (kept > 0))])
+        contexts, backoffs = ngrams.grams[:, ngrams.first_followers], _log_backoff(*sums)
+        split = layout.place(contexts)[1]
+        backoffs[split] = 0
+        partial_sums = dict(zip(_SUMS, sums[:, split]), context=sequence_keys(contexts[:-1, split]).view(np.int64))
+        yield shard | {"log_backoffs": packed(backoffs)} | partial_sums
+
+    def ask(shard: Row) -> np.ndarray:
+        return shortened(np.stack(unpacked(shard["records"])[:-1]))
+
+    if shorter is None:
+        return materialize_table(map_rows(counted, weigh, _WEIGHTED))
+    with Scratch() as scratch:
+        service = _service(shorter, _SplitContexts.of(shorter), layout, statistics.min_count, copies=1)
+        return materialize_table(service.lookup(counted, "shard", ask, weigh, _WEIGHTED, scratch))
+
+
+class _Progress(NamedTuple):
+    """A chunk of texts on its way: the result columns so far, and the n-grams and texts of the unscored tokens."""
+
+    totals: list[np.ndarray]
+    grams: np.ndarray
+    owners: np.ndarray
 
-    @property
-    def order(self) -> int:
-        return len(self.discounts)
-
-    def discounted(self, length: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-        return counts * np.array(self.discounts)[length - 1, np.minimum(counts, MAX_DISCOUNTED + 1)]
-
-
-def _ngram_type(order: int) -> np.dtype:
-    """An n-gram's words run from the last to the first, and are 0 beyond its length."""
-    return np.dtype([("words", "u8", (order,)), ("count", "i8")])
-
-
-def _keys(words: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(words), np.uint64)
-    for place in range(words.shape[1]):
-        total += words[:, place] * place_weight(place)
-    return mix(total)
-
-
-def _histories(texts: pa.Array | pa.ChunkedArray, order: int) -> Ragged:
-    """For the start of each text and each of its tokens, the ``order`` tokens up to there, latest first."""
-    words = hashed_words(texts)
-    rows = Ragged.of_lengths(np.empty((order, len(words.values) + 2 * words.n_rows), np.uint64).T, words.lengths + 2)
-    starts = rows.bounds[:-1]
-    marks = np.column_stack([words.bounds[:-1], words.bounds[1:]]).ravel()
-    rows.values[:, 0] = np.insert(words.values, marks, np.tile([_START, _END], words.n_rows))
-    for back in range(1, order):
-        rows.values[1:, back] = rows.values[:-1, back - 1]
-        rows.values[starts, back] = _START
-    return rows
-
-
-def _count_ngrams(texts: DataFrame, order: int, min_count: int, n_shards: int, waves: int, wave: int) -> DataFrame:
-    """Blocks of the n-grams of one wave's shards that the model keeps, and rows of their counts of counts."""
-    ngram_type = _ngram_type(order)
-    in_wave = np.arange(n_shards) % waves == wave
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            histories = _histories(batch["text"], order).values
-            for length in range(1, order + 1):
-                keys = _keys(histories[:, :length])
-                chosen = np.flatnonzero(in_wave[shard_of(keys, n_shards)])
-                ngrams = np.zeros(len(chosen), ngram_type)
-                ngrams["words"][:, :length] = histories[chosen, :length]
-                ngrams["count"] = 1
-                ngrams, keys = sum_by_key(ngrams, keys[chosen], ["count"])
-                yield from pack(ngrams, shard_of(keys, n_shards)).to_batches()
-
-    def total(blocks: pa.Table) -> pa.Table:
-        ngrams = unpack(blocks, ngram_type)
-        ngrams, keys = sum_by_key(ngrams, _keys(ngrams["words"]), ["count"])
-        lengths, counts = np.count_nonzero(ngrams["words"], axis=1), ngrams["count"].copy()
-        kept = np.flatnonzero((lengths == 1) | (counts >= min_count))
-        classes = pa.table({"length": lengths, "times": np.minimum(counts, MAX_DISCOUNTED + 2), "count": counts})
-        predicted = classes.filter(ngrams["words"][:, 0] != _START).group_by(["length", "times"], use_threads=False)
-        spectrum = predicted.aggregate([([], "count_all"), ("count", "sum")])
-        spectrum = spectrum.rename_columns({"count_all": "n_grams", "count_sum": "occurrences"})
-        blocks = pack(ngrams.take(kept), shard_of(keys[kept], n_shards))
-        return pa.concat_tables([blocks, spectrum], promote_options="default")
-
-    schema = f"{BLOCKS}, length long, times long, n_grams long, occurrences long"
-    return texts.mapInArrow(count, BLOCKS).groupBy("shard").applyInArrow(total, schema)
-
-
-def _own_sums(ngrams: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(ngrams), _SUMS)
-    sums["key"], sums["count"] = _keys(ngrams["words"]), ngrams["count"]
-    return sums
-
-
-def _context_sums(part: DataFrame, ngrams: DataFrame, statistics: Statistics, n_shards: int) -> DataFrame:
-    """What the n-grams of ``part`` add to their own entries and to those of their contexts.
-
-    A context adds up the discounted counts of its followers as ``kept``, and the probabilities that
-    the same followers have after the shorter context as ``lower``.
-    """
-    ngram_type = _ngram_type(statistics.order)
-
-    def counts_by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = unpack(batch, ngram_type)
-            yield from pack_by_key(_own_sums(grams.compress(grams["words"][:, -1] == 0)), n_shards).to_batches()
-
-    def ask(blocks: pa.Table) -> tuple[np.ndarray, tuple]:
-        grams = unpack(blocks, ngram_type)
-        lengths = np.count_nonzero(grams["words"], axis=1)
-        follows = (lengths > 1) & (grams["words"][:, 0] != _START)
-        followers, lengths = grams.compress(follows), lengths[follows]
-        shorter = followers["words"].copy()
-        shorter[np.arange(len(shorter)), lengths - 1] = 0
-        return np.stack([_keys(shorter), _keys(shorter[:, 1:])]), (grams, followers, lengths)
-
-    def use(state: tuple, found: np.ndarray) -> pa.Table:
-        grams, followers, lengths = state
-        shorter, its_context = found["count"]
-        its_context = np.where(lengths == 2, statistics.n_tokens, its_context)
-        shares = np.zeros(len(followers), _SUMS)
-        shares["key"] = _keys(followers["words"][:, 1:])
-        shares["kept"] = statistics.discounted(lengths, followers["count"])
-        shares["lower"] = statistics.discounted(lengths - 1, shorter) / (its_context + 1)
-        sums = np.concatenate([_own_sums(grams), shares])
-        return pack_by_key(sum_by_key(sums, sums["key"].copy(), ["count", "kept", "lower"])[0], n_shards)
-
-    shorter_ngrams = ShardedTable(ngrams.mapInArrow(counts_by_key, BLOCKS), _SUMS, n_shards)
-    return shorter_ngrams.join(part.withColumnRenamed("shard", "chunk"), ["count"], ask, use, BLOCKS)
-
-
-def _entries(sums: DataFrame, n_shards: int) -> DataFrame:
-    def normalise(blocks: pa.Table) -> pa.Table:
-        parts = unpack(blocks, _SUMS)
-        totals, keys = sum_by_key(parts, parts["key"].copy(), ["count", "kept", "lower"])
-        backoff = (1 - totals["kept"] / (totals["count"] + 1)) / (1 - totals["lower"])
-        return pack_by_key(np.rec.fromarrays([keys, totals["count"], np.log10(backoff)], dtype=_ENTRY), n_shards)
-
-    return sums.groupBy("shard").applyInArrow(normalise, BLOCKS)
-
-
-def _log_probabilities(found: np.ndarray, at: np.ndarray, length: int, statistics: Statistics) -> np.ndarray:
-    """Katz's recursion for the tokens ``at``; ``found[n - 1]`` has the entry of the n-gram that ends at each token."""
-    counts = found[length - 1]["count"][at]
-    seen = counts > 0
-    logs = np.empty(len(at))
-    if length == 1:
-        totals = statistics.n_tokens + 1
-        logs[~seen] = np.log10(statistics.unknown_probability)
-    else:
-        contexts, unseen = found[length - 2], at[~seen]
-        totals = contexts["count"][at[seen] - 1] + 1
-        logs[~seen] = contexts["log_backoff"][unseen - 1] + _log_probabilities(found, unseen, length - 1, statistics)
-    logs[seen] = np.log10(statistics.discounted(length, counts[seen]) / totals)
-    return logs
+    @classmethod
+    def of(cls, chunk: Row, statistics: Statistics) -> Self:
+        if "pending" in chunk:
+            *grams, owners = unpacked(chunk["pending"])
+            return cls(unpacked(chunk["totals"]), np.stack(grams), owners)
+        tokens, words = tokens_of(chunk), statistics.words
+        counts = words.of(tokens.values)
+        add_one = np.log10((counts + 1) / (words.n_tokens + words.n_types + 1))
+        totals = [tokens.lengths, tokens.sums(counts > 0), tokens.sums(add_one), np.zeros(tokens.n_rows)]
+        return cls(totals, ngrams_of(tokens, len(statistics.spectra)), tokens.owners())
+
+    def totals_with(self, logs: np.ndarray) -> list[np.ndarray]:
+        *others, scores = self.totals
+        return [*others, scores + np.bincount(self.owners, logs, len(scores))]
+
+
+def _backed_off(
+    chunks: DataFrame, service: NGramService, split: _SplitContexts, statistics: Statistics, scratch: Scratch
+) -> DataFrame:
+    """One step of the recursion: score the tokens whose n-gram the service holds, and shorten the others."""
+
+    def ask(chunk: Row) -> np.ndarray:
+        if "pending" in chunk:
+            return np.stack(unpacked(chunk["pending"])[:-1])
+        return ngrams_of(tokens_of(chunk), len(statistics.spectra))
+
+    def use(chunk: Row, answers: Answers) -> Iterator[Row]:
+        progress, (counts, totals, logs) = _Progress.of(chunk, statistics), answers
+        held, rest = np.flatnonzero(counts), np.flatnonzero(counts == 0)
+        logs[held] = np.log10(statistics.discounted(len(progress.grams), counts[held]) / (totals[held] + 1))
+        logs[rest] += split.log_backoffs[split.find(progress.grams[:, rest])]
+        pending = packed(*shortened(progress.grams[:, rest]), progress.owners[rest])
+        yield chunk | {"totals": packed(*progress.totals_with(logs)), "pending": pending}
+
+    return service.lookup(chunks, "chunk", ask, use, _PROGRESS, scratch)
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The count and the backoff weight of every n-gram, and the corpus's discounts."""
+    """The vocabulary, and for each length from 2 a table of all n-grams with their counts and backoff weights."""
 
-    entries: ShardedTable
+    vocabulary: WordIds
+    tables: list[DataFrame]
+    layout: Layout
     statistics: Statistics
 
     @classmethod
     def train(
-        cls,
-        docs: DataFrame,
-        order: int = ORDER,
-        min_count: int = MIN_COUNT,
-        text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
+        cls, docs: DataFrame, order: int = ORDER, min_count: int = 1, tokens_per_shard: int = TOKENS_PER_SHARD
     ) -> Self:
         """Count every n-gram of up to ``order`` tokens in every whole ``text``.
 
-        As Katz proposes, longer n-grams seen fewer than ``min_count`` times shape the discounts and
-        then hand their mass to the backoff; a text is thus not praised for predicting itself. Single
-        words are all kept. A null text is empty, a repeated row counts each time, and a model of no
-        rows knows only the unknown word, whose probability is 1.
+        With a ``min_count`` above 1, longer n-grams seen less often shape the discounts and then hand
+        their mass to the backoff, as Katz proposes; a text is then not praised for predicting itself.
+        A null text is empty, a repeated row counts each time, and a model of no rows knows only the
+        unknown word, whose probability is 1.
         """
         if order < 1:
             raise ValueError("the order must be at least 1")
-        texts = docs.select(whole_text())
-        n_shards = shard_count(text_bytes(texts), text_bytes_per_shard)
-        waves = wave_count(docs.sparkSession, n_shards, MAX_WAVES)
-        in_waves = [F.col("shard") % waves == wave for wave in range(waves)]
-        with Scratch() as summing:
-            with Scratch() as counting:
-                parts = (_count_ngrams(texts, order, min_count, n_shards, waves, wave) for wave in range(waves))
-                counted = union_all(map(counting.table, parts))
-                totals = (F.sum(name).alias(name) for name in ("n_grams", "occurrences"))
-                spectrum = counted.dropna(subset="length").groupBy("length", "times").agg(*totals)
-                statistics = Statistics.of(spectrum.collect(), order)
-                ngrams = counted.dropna(subset="shard").select("shard", "records")
-                parts = (_context_sums(ngrams.where(wave), ngrams, statistics, n_shards) for wave in in_waves)
-                sums = union_all(map(summing.table, parts))
-            entries = union_all(materialize_table(_entries(sums.where(wave), n_shards)) for wave in in_waves)
-        return cls(ShardedTable(entries, _ENTRY, n_shards), statistics)
+        texts = docs.select(F.lit(None).cast("long").alias("doc_id"), whole_text())
+        vocabulary = WordIds.of(texts)
+        words = vocabulary.counts()
+
+        def longest(chunk: Row) -> tuple[np.ndarray, None]:
+            return ngrams_of(tokens_of(chunk), order), None
+
+        def suffixes(shard: Row) -> tuple[np.ndarray, np.ndarray]:
+            *grams, counts = unpacked(shard["records"])
+            return shortened(np.stack(grams)), counts
+
+        with Scratch() as scratch:
+            chunks = vocabulary.encode(texts, scratch)
+            layout = Layout.of(chunks, order, words.n_tokens, tokens_per_shard)
+            counted = [scratch.replace(chunks, layout.count(chunks, longest))] if order > 1 else []
+            while len(counted) < order - 1:
+                counted.insert(0, scratch.table(layout.count(counted[0], suffixes)))
+            statistics = Statistics(words, [words.spectrum(_SPECTRUM), *map(_spectrum, counted)], min_count)
+            tables = []
+            for counts in counted:
+                tables.append(_weighted(counts, tables[-1] if tables else None, layout, statistics))
+                scratch.release(counts)
+        return cls(vocabulary, tables, layout, statistics)
 
     def save(self, path: str) -> None:
         """Write the model to a folder that does not hold one yet."""
-        blocks = self.entries.blocks
-        blocks.write.parquet(f"{path}/entries", compression="zstd")
-        facts = [(self.entries.n_shards, json.dumps(asdict(self.statistics)))]
-        local_table(blocks.sparkSession, facts, "n_shards long, statistics string").write.parquet(f"{path}/corpus")
+        for length, table in enumerate([self.vocabulary.table, *self.tables], 1):
+            table.write.parquet(f"{path}/{length}-grams", compression="zstd")
+        facts = self.layout.n_shards, self.layout.hot.tolist(), self.statistics.spectra, self.statistics.min_count
+        spark = self.vocabulary.table.sparkSession
+        local_table(spark, [(json.dumps(facts),)], "facts string").write.parquet(f"{path}/corpus")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        n_shards, statistics = spark.read.parquet(escape_glob(f"{path}/corpus")).first()
-        blocks = spark.read.schema(BLOCKS).parquet(escape_glob(f"{path}/entries"))
-        return cls(ShardedTable(blocks, _ENTRY, n_shards), Statistics(**json.loads(statistics)))
+        n_shards, hot, spectra, min_count = json.loads(spark.read.parquet(escape_glob(f"{path}/corpus")).first()[0])
+        words, *tables = (spark.read.parquet(escape_glob(f"{path}/{at + 1}-grams")) for at in range(len(spectra)))
+        statistics = Statistics(WordIds(words).counts(), spectra, min_count)
+        return cls(WordIds(words), tables, Layout(n_shards, np.array(hot, np.uint64)), statistics)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row for every row of ``docs``, repeated rows and null ids included.
+        """One row for every row of ``docs``, repeated rows and null ids included; none for an empty table.
 
         ``score`` is the log10 probability of the whole text, of any length; ``n_tokens`` counts its
         words and its end, so a null or empty text has one token; ``n_known`` counts those seen in
@@ -288,26 +289,20 @@ class KatzModel:
         """
         statistics = self.statistics
 
-        def ask(rows: pa.Table) -> tuple[np.ndarray, tuple]:
-            histories = _histories(rows["text"], statistics.order)
-            keys = np.stack([_keys(histories.values[:, : length + 1]) for length in range(statistics.order)])
-            tokens = Ragged(np.arange(len(histories.values)), histories.bounds).where(histories.places() > 0)
-            return keys, (rows["doc_id"], tokens)
-
-        def use(state: tuple, found: np.ndarray) -> pa.Table:
-            ids, tokens = state
-            counts = found[0]["count"][tokens.values]
-            add_one = np.log10((counts + 1) / (statistics.n_tokens + statistics.n_types + 1))
-            logs = _log_probabilities(found, tokens.values, statistics.order, statistics)
-            columns = [ids, tokens.lengths, tokens.sums(counts > 0), tokens.sums(add_one), tokens.sums(logs)]
-            return pa.table(columns, ["doc_id", "n_tokens", "n_known", "unigram_score", "score"])
-
-        def score_part(part: DataFrame) -> DataFrame:
-            with Scratch() as scratch:
-                chunks = scratch.table(with_chunks(part))
-                return materialize_table(self.entries.join(chunks, ["count", "log_backoff"], ask, use, _SCORES))
-
-        texts = id_and_text(docs)
-        waves = wave_count(docs.sparkSession, shard_count(text_bytes(texts), TEXT_BYTES_PER_SHARD), MAX_WAVES)
-        wave_of_row = F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves))
-        return union_all(score_part(texts.where(wave_of_row == wave)) for wave in range(waves))
+        def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in (chunk for batch in batches for chunk in batch.to_pylist()):
+                progress = _Progress.of(chunk, statistics)
+                totals = progress.totals_with(np.log10(statistics.word_probabilities(progress.grams[0])))
+                columns = [pa.array(chunk["doc_id"], pa.int64()), *totals]
+                yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "unigram_score", "score"])
+
+        with Scratch() as scratch:
+            chunks = self.vocabulary.encode(id_and_text(docs), scratch)
+            n_tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
+            copies = max(1, n_tokens // (self.layout.n_shards * TOKENS_PER_SHARD))
+            for table in reversed(self.tables):
+                split = _SplitContexts.of(table)
+                service = _service(table, split, self.layout, statistics.min_count, copies)
+                with Scratch() as answering:
+                    chunks = scratch.replace(chunks, _backed_off(chunks, service, split, statistics, answering))
+            return materialize_table(chunks.mapInArrow(finish, _SCORES))

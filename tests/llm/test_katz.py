@@ -3,10 +3,15 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from cohortlab.llm import katz
+from cohortlab.llm import katz, ngram_tables, word_ids
 from cohortlab.llm.katz import KatzModel, good_turing_discounts
+from cohortlab.llm.ngram_tables import SortedNGrams
+from cohortlab.llm.packing import packed, unpacked
 from tests.llm.made_up import ODD_ROWS, documents, words_of
 from tests.support import assert_same_rows
 
@@ -66,10 +71,12 @@ SCORED = [(seed, chatter(seed)) for seed in range(380, 450)] + ODD_ROWS
 
 @pytest.fixture(scope="module")
 def trigrams(spark) -> KatzModel:
-    """Trained in many shards and two waves."""
+    """Trained from many chunks with many rare words, in many shards and two waves, with a cutoff."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(katz, "MAX_WAVES", 2)
-        return KatzModel.train(documents(spark, TRAINING), text_bytes_per_shard=500)
+        patch.setattr(ngram_tables, "MAX_WAVES", 2)
+        patch.setattr(word_ids, "COMMON_IDS", 20)
+        patch.setattr(word_ids, "TEXT_BYTES_PER_CHUNK", 5000)
+        return KatzModel.train(documents(spark, TRAINING), min_count=2, tokens_per_shard=450)
 
 
 def test_discounts_worked_by_hand():
@@ -78,17 +85,38 @@ def test_discounts_worked_by_hand():
 
 
 def test_a_saved_model_scores_like_the_textbook_in_several_waves(spark, trigrams, tmp_path, monkeypatch):
-    monkeypatch.setattr(katz, "MAX_WAVES", 2)
-    monkeypatch.setattr(katz, "TEXT_BYTES_PER_SHARD", 500)
+    monkeypatch.setattr(ngram_tables, "MAX_WAVES", 2)
+    monkeypatch.setattr(katz, "TOKENS_PER_SHARD", 1000)
     trigrams.save(str(tmp_path))
     plain = PlainKatz([row[1] for row in TRAINING], order=3, min_count=2)
     scores = KatzModel.load(spark, str(tmp_path)).score(documents(spark, SCORED))
     assert_same_rows(scores, [plain.row(*row) for row in SCORED])
 
 
+def test_frequent_contexts_are_split_so_that_shards_stay_even(trigrams):
+    shards = trigrams.tables[0].collect()
+    loads = [SortedNGrams(shard.records).counts for shard in shards]
+    assert len(shards) == trigrams.layout.n_shards and sum(bool(shard.context) for shard in shards) == len(shards)
+    assert max(map(len, loads)) < 2 * np.mean(list(map(len, loads)))
+
+
+def test_relays_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "FAN_OUT", 2)
+    model = KatzModel.train(documents(spark, TRAINING), tokens_per_shard=1700)
+    plain = PlainKatz([row[1] for row in TRAINING], order=3, min_count=1)
+    assert model.layout.n_shards == 5
+    assert_same_rows(model.score(documents(spark, SCORED[:75])), [plain.row(*row) for row in SCORED[:75]])
+
+
+@given(st.lists(st.tuples(st.integers(0, 2**63 - 1), st.integers(0, 300), st.just(0), st.floats(allow_nan=False))))
+def test_packed_columns_come_back_unchanged(rows):
+    columns = [np.array([row[at] for row in rows], kind) for at, kind in enumerate([int, int, int, float])]
+    assert list(zip(*unpacked(packed(*columns)))) == rows
+
+
 @pytest.mark.parametrize("order", [1, 4])
 def test_other_orders_without_a_cutoff(spark, order):
-    model = KatzModel.train(documents(spark, TRAINING), order, min_count=1)
+    model = KatzModel.train(documents(spark, TRAINING), order)
     plain = PlainKatz([row[1] for row in TRAINING], order, min_count=1)
     assert_same_rows(model.score(documents(spark, SCORED[:75])), [plain.row(*row) for row in SCORED[:75]])
 
