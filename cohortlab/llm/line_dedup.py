@@ -1,50 +1,24 @@
 """Removal of repeated and nearly repeated lines across a corpus, in DataFrame functions alone.
 
-Every distinct normalised line gets a 64-bit SimHash (Charikar, 2002). Fingerprints that differ in
-few bits agree in most of their blocks, so an equi-join on combinations of blocks finds them all
-(Manku et al., 2007). A few changed words already move a fingerprint further than that, so lines also
-meet in bands of min-hashes of their character shingles (Broder, 1997). Lines that meet either way link
-if their edit similarity confirms it, and each connected group keeps only its first occurrence.
-
-Buckets are not expanded into all their pairs. Each line is first tried against one pivot per bucket,
-which connects most of a family of variants, and then against the lines that this left in other groups.
+The distinct normalised lines are joined on the blocks of their SimHashes. Lines that meet there link if
+their edit similarity confirms it, and each connected group keeps only its first occurrence.
 """
 
-import functools
-import itertools
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import component_roots
-from cohortlab.llm.documents import digest, one_row_per_key
-from cohortlab.operators.skew import BROADCAST_ROWS, broadcast_if_small
-from cohortlab.workspace import Scratch, materialize_table, switched
+from cohortlab.llm.documents import one_row_per_key
+from cohortlab.llm.edit_distance import within_edits
+from cohortlab.llm.line_fingerprints import ANCHORS_PER_DOUBLING, allowed_edits, candidate_pairs
+from cohortlab.operators.skew import broadcast_if_small
+from cohortlab.workspace import Scratch, materialize_table
 
-MAX_HAMMING = 3
 MIN_SIMILARITY = 0.8
 
-_BITS = 64
-_LANE = 32
-# With keys this much longer than it takes to number the lines, at most one line in 128 meets two others by chance.
-_SPARE_KEY_BITS = 3
-# Each band takes the min-hashes at these distances from its own number, so that two bands share one at most.
-_BAND = (0, 1, 3, 7)
-# Up to each length, the characters of a shingle: few enough to survive edits, and too many to be shared by chance.
-_SHINGLE_WIDTHS = {16: 2, 64: 3, 1 << 10: 5, 1 << 14: 7, 1 << 31: 9}
-# Unrelated lines that meet in a band agree in the sketches of about 10 of their 64 min-hashes.
-_SKETCH = [f"sketch_{bit}" for bit in range(4)]
-_MIN_AGREEING = 16
-# Updating a minimum costs more than hashing a shingle, so each update serves several.
-_SHINGLES_PER_ROW = 8
-# Buckets are joined in waves, each of which frees its shuffle files before the next.
-_LINES_PER_WAVE, _ENTRIES_PER_WAVE, _MAX_WAVES = 50_000, 600_000, 8
-_WORDS, _STRETCHES = "[^ ]+ ?", ".{1,256}"
-_LONG_LINE = 2048
+_LETTER_OR_DIGIT = r"[\p{L}\p{M}\p{N}]"
 # Naming a to z first spares most characters the Unicode tables.
 _SEPARATOR = r"[^a-z\p{L}\p{M}\p{N}]"
-_OVERFLOW_CHECKS = "spark.sql.ansi.enabled"
 
 
 def normalized_line(line: Column) -> Column:
@@ -53,245 +27,79 @@ def normalized_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), all_but_a_lone_space, " "))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """The ``simhash`` of each ``line_id``'s normalised ``line``. Its distinct words vote by their length.
-
-    One 64-bit sum counts the votes on two bits, and the votes are added up where the line already is.
-    """
-    words = lines.select("line_id", F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
-    votes = words.select("line_id", F.xxhash64("word").alias("bits"), F.octet_length("word").alias("weight"))
-    pairs = [F.shiftrightunsigned("bits", bit).bitwiseAND(1 << _LANE | 1) * F.col("weight") for bit in range(_LANE)]
-    tallies = (F.sum(pair).alias(f"tally_{bit}") for bit, pair in enumerate(pairs))
-    # No line is long enough to fill a lane, and checking for that costs more than the sums themselves.
-    with switched(lines.sparkSession, _OVERFLOW_CHECKS, on=False):
-        counted = votes.groupBy("line_id").agg(F.shiftright(F.sum("weight"), 1).alias("half"), *tallies)
-
-    # Each lane starts at 2^30 plus half of all votes, so taking away a majority clears its bit 30.
-    lanes = 1 << _LANE | 1
-    start = F.shiftleft("half", _LANE).bitwiseOR(F.col("half")).bitwiseOR(lanes << (_LANE - 2))
-    majorities = (
-        F.shiftleft(F.shiftright(F.bitwise_not(start - F.col(f"tally_{bit}")), _LANE - 2).bitwiseAND(lanes), bit)
-        for bit in range(_LANE)
-    )
-    return counted.select("line_id", _any_bits(majorities).alias("simhash"))
-
-
-def block_masks(n_lines: int, max_hamming: int) -> list[int]:
-    """Bit masks such that fingerprints within ``max_hamming`` bits agree under at least one.
-
-    More lines get more and wider masks, to keep chance meetings rare. The links found are the same.
-    """
-    key_bits = n_lines.bit_length() + _SPARE_KEY_BITS
-    agreeing = next(count for count in itertools.count(1) if _BITS * count // (count + max_hamming) >= key_bits)
-    n_blocks = agreeing + max_hamming
-    blocks = [sum(1 << bit for bit in range(block, _BITS, n_blocks)) for block in range(n_blocks)]
-    masks = map(sum, itertools.combinations(blocks, agreeing))
-    return [mask - (mask >> (_BITS - 1) << _BITS) for mask in masks]
-
-
-def _any_bits(values: Iterable[Column]) -> Column:
-    return functools.reduce(lambda a, b: a.bitwiseOR(b), values)
-
-
-def _allowed_edits(length: Column, min_similarity: float) -> Column:
-    return F.floor(length * (1 - min_similarity) + 5e-7).cast("int")
-
-
-def _min_hashes(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """64 min-hashes of each line, for its own shingle ``width`` and that of any shorter line it could link with."""
-    length, width = F.col("length"), F.col("width")
-    shortest = length - _allowed_edits(length, min_similarity)
-    classes = itertools.pairwise([0, *_SHINGLE_WIDTHS])
-    widths = F.array(*(F.when((length > low) & (shortest <= high), _SHINGLE_WIDTHS[high]) for low, high in classes))
-    sized = lines.withColumn("length", F.length("line")).withColumn("width", F.explode(widths)).dropna(subset="width")
-    # With four bytes to every character, a shingle is found without reading the line up to it.
-    margin = F.repeat(F.lit(" "), width - 1)
-    padded = sized.withColumn("line", F.encode(F.concat(margin, "line", margin), "UTF-32"))
-    last = length + width - 2
-    placed = padded.withColumn("place", F.explode(F.sequence(F.lit(0), last, F.lit(_SHINGLES_PER_ROW))))
-    places = {f"shingle_{step}": F.least(F.col("place") + step, last) for step in range(_SHINGLES_PER_ROW)}
-    hashed = (F.xxhash64(F.substring("line", place * 4 + 1, width * 4)).alias(name) for name, place in places.items())
-    shingles = placed.select("line_id", "width", "length", *hashed)
-    products = (", ".join(f"{name} * (xxhash64({at}) | 1)" for name in places) for at in range(_BITS))
-    smallest = (F.expr(f"hash(min(least({each})))").alias(f"min_{at}") for at, each in enumerate(products))
-    # The products are meant to wrap around: each odd factor permutes the hashes.
-    with switched(lines.sparkSession, _OVERFLOW_CHECKS, on=False):
-        return shingles.groupBy("line_id", "width", "length").agg(*smallest)
-
-
-def _in_buckets(entries: DataFrame, promising: Column, scratch: Scratch) -> DataFrame:
-    """The entries of the buckets for which the aggregate ``promising`` holds, with their ``pivot`` and ``size``."""
-    facts = F.min("line_id").alias("pivot"), F.count("*").alias("size"), promising.alias("promising")
-    shared = scratch.table(entries.groupBy("bucket").agg(*facts).where("promising").drop("promising"))
-    strategy = "broadcast" if shared.count() <= BROADCAST_ROWS else "shuffle_hash"
-    return entries.join(shared.hint(strategy), "bucket")
-
-
-def _shared_bands(lines: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
-    """As ``_shared_buckets``, for bands of min-hashes. A line's sketch holds a few bits of each of its min-hashes."""
-    hashes = [F.col(f"min_{at}") for at in range(_BITS)]
-    bands = [F.xxhash64(F.lit(at), "width", *(hashes[(at + step) % _BITS] for step in _BAND)) for at in range(_BITS)]
-    sketch = (
-        F.expr(" | ".join(f"shiftleft(bigint(getbit(min_{at}, {bit})), {at})" for at in range(_BITS))).alias(name)
-        for bit, name in enumerate(_SKETCH)
-    )
-    with Scratch() as banding:
-        signed = banding.table(_min_hashes(lines, min_similarity))
-        waves = min(signed.count() // _LINES_PER_WAVE + 1, _MAX_WAVES)
-        buckets = (F.explode(F.array(*bands[wave::waves])).alias("bucket") for wave in range(waves))
-        parts = (_in_buckets(signed.select("line_id", "width", each), F.count("*") > 1, banding) for each in buckets)
-        shared = functools.reduce(DataFrame.unionByName, map(banding.table, parts))
-        sketches = signed.select("line_id", "width", "length", *sketch).hint("shuffle_hash")
-        return scratch.table(shared.join(sketches, ["line_id", "width"]).drop("width"))
-
-
-def _shared_buckets(fingerprints: DataFrame, max_hamming: int, scratch: Scratch) -> DataFrame:
-    """Every line in every ``bucket`` that it shares with another, with the bucket's ``pivot`` line.
+def _document_key() -> Column:
+    """Orders documents by id, null last, and different texts under one id by their hash."""
+    named = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id")
+    return F.struct(F.isnull("doc_id").alias("unnamed"), named, F.xxhash64("text").alias("text_hash"))
 
-    Nearly all chance meetings are of just two lines, whose distance the count of the bucket can tell.
-    """
-    masks = block_masks(fingerprints.count(), max_hamming)
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    entries = fingerprints.withColumn("bucket", F.explode(buckets))
-    size, distance = F.count("*"), F.bit_count(F.bit_xor("simhash"))
-    return scratch.table(_in_buckets(entries, (size > 2) | ((size == 2) & (distance <= max_hamming)), scratch))
-
-
-def _is_close(max_hamming: int, min_similarity: float) -> Column:
-    """Whether the entries ``a`` and ``b`` of a bucket, which have fingerprints or sketches, met by more than chance."""
-    distance = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash")))
-    differing = F.bit_count(_any_bits(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _SKETCH))
-    allowed = _allowed_edits(F.greatest("a.length", "b.length"), min_similarity)
-    in_reach = F.abs(F.col("a.length") - F.col("b.length")) <= allowed
-    return (distance <= max_hamming) | (in_reach & (differing <= _BITS - _MIN_AGREEING))
-
-
-def _pivot_pairs(entries: DataFrame, is_close: Column) -> DataFrame:
-    is_pivot = F.col("line_id") == F.col("pivot")
-    pairs = entries.where(is_pivot).alias("a").join(entries.where(~is_pivot).alias("b"), "bucket")
-    return pairs.where(is_close).select("a.line_id", "b.line_id")
-
-
-def _remaining_pairs(entries: DataFrame, roots: DataFrame, is_close: Column, scratch: Scratch) -> DataFrame:
-    """The close pairs of different groups. Each has a line outside the largest group of its bucket."""
-    untried = entries.where((F.col("size") > 2) & (F.col("line_id") != F.col("pivot")))
-    grouped = scratch.table(_with_group(untried.drop("pivot", "size"), roots))
-    per_bucket = F.max_by("group", "count").alias("largest"), F.count("*").alias("n_groups")
-    buckets = grouped.groupBy("bucket", "group").count().groupBy("bucket").agg(*per_bucket)
-    mixed = scratch.table(buckets.where(F.col("n_groups") > 1))
-    outsiders = scratch.table(grouped.join(mixed, "bucket").where(F.col("group") != F.col("largest")))
-    once = (F.col("b.group") == F.col("a.largest")) | (F.col("a.group") < F.col("b.group"))
-    pairs = outsiders.alias("a").join(grouped.alias("b"), "bucket").where(once & is_close)
-    return pairs.select("a.line_id", "b.line_id")
-
-
-def _remaining_in_waves(entries: DataFrame, roots: DataFrame, is_close: Column, scratch: Scratch) -> DataFrame:
-    waves = min(entries.count() // _ENTRIES_PER_WAVE + 1, _MAX_WAVES)
-
-    def pairs_of(wave: int) -> DataFrame:
-        with Scratch() as pairing:
-            part = entries.where(F.pmod("bucket", F.lit(waves)) == wave)
-            return scratch.table(_remaining_pairs(part, roots, is_close, pairing).toDF("a", "b"))
-
-    return functools.reduce(DataFrame.union, map(pairs_of, range(waves)))
 
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """Every normalised ``line`` with its ``line_id`` and its ``first`` place: a document's ``key`` and a ``line_no``."""
+    split = F.posexplode_outer(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
+    lines = docs.select(_document_key().alias("key"), "text").select("key", split)
+    lines = lines.select(normalized_line(F.col("line")).alias("line"), F.struct("key", "line_no").alias("place"))
+    per_line = lines.groupBy(F.xxhash64("line").alias("line_id"))
+    return per_line.agg(F.first("line").alias("line"), F.min("place").alias("first"))
 
-def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
-    """Whether the edit distance is at most ``allowed``.
 
-    That distance costs the square of the length. Editing the lines piece by piece costs only their
-    length and gives an upper bound, so long lines try it first: word by word, then in stretches from either end.
-    """
-
-    def of_pieces(a: Column, b: Column) -> Column:
-        return F.when(a == b, 0).otherwise(F.coalesce(F.levenshtein(a, b), F.length(F.coalesce(a, b))))
-
-    def within_by(piece: str, *lines: Column) -> Column:
-        pieces = (F.regexp_extract_all(line, F.lit(piece), 0) for line in lines)
-        return F.aggregate(F.zip_with(*pieces, of_pieces), F.lit(0), lambda total, edits: total + edits) <= allowed
-
-    from_the_back = within_by(_STRETCHES, F.reverse(one), F.reverse(other))
-    bounded = within_by(_WORDS, one, other) | within_by(_STRETCHES, one, other) | from_the_back
-    return ((F.length(one) > _LONG_LINE) & bounded) | (F.call_function("levenshtein", one, other, allowed) >= 0)
-
-
-def _verified(pairs: DataFrame, occurrences: DataFrame, min_similarity: float, scratch: Scratch) -> DataFrame:
+def _links(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose edit distance is at most ``1 - min_similarity`` of the longer line."""
-    ordered = pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = scratch.table(ordered.distinct())
-    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line_id")))
-    lines = occurrences.select("line_id", "line").join(wanted, "line_id", "left_semi")
-    lines = scratch.table(lines.dropDuplicates(["line_id"]))
-    texts = pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
-    allowed = _allowed_edits(F.greatest(F.length("line_a"), F.length("line_b")), min_similarity)
-    return texts.where(_within_edits(F.col("line_a"), F.col("line_b"), allowed)).select("a", "b")
-
-
-def _with_group(lines: DataFrame, roots: DataFrame) -> DataFrame:
-    grouped = lines.join(broadcast_if_small(roots).toDF("line_id", "group"), "line_id", "left")
-    return grouped.withColumn("group", F.coalesce("group", "line_id"))
+    texts = lines.select("line_id", "line")
+    pairs = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
+    allowed = allowed_edits(F.greatest(F.length("one"), F.length("other")), min_similarity)
+    return within_edits(pairs.withColumn("allowed", allowed))
 
 
-def _line_roots(occurrences: DataFrame, max_hamming: int, min_similarity: float, scratch: Scratch) -> DataFrame:
-    lines = occurrences.select("line_id", "line").dropDuplicates(["line_id"])
-    entries = _shared_buckets(scratch.table(simhashes(lines)), max_hamming, scratch)
-    entries = entries.unionByName(_shared_bands(lines, min_similarity, scratch), allowMissingColumns=True)
-    is_close = _is_close(max_hamming, min_similarity)
-    links = _verified(_pivot_pairs(entries, is_close), occurrences, min_similarity, scratch)
-    roots = component_roots(links, scratch)
-    links = _verified(_remaining_in_waves(entries, roots, is_close, scratch), occurrences, min_similarity, scratch)
-    return component_roots(links.union(roots), scratch)
+def _kept_lines(docs: DataFrame, min_similarity: float, anchors_per_doubling: float) -> DataFrame:
+    """For the ``key`` of each document that has any, the numbers of the lines that come first in their groups."""
+    with Scratch() as scratch:
+        lines = scratch.table(distinct_lines(docs)).where(F.col("line_id") != F.xxhash64(F.lit("")))
+        pairs = candidate_pairs(lines, min_similarity, scratch, anchors_per_doubling)
+        roots = component_roots(_links(pairs, lines, min_similarity), scratch)
+        grouped = lines.join(broadcast_if_small(roots).toDF("line_id", "root"), "line_id", "left")
+        firsts = grouped.groupBy(F.coalesce("root", "line_id")).agg(F.min("first").alias("first")).select("first.*")
+        return materialize_table(firsts.groupBy("key").agg(F.collect_list("line_no").alias("kept")))
 
 
-def _repeated_lines(docs: DataFrame, max_hamming: int, min_similarity: float) -> DataFrame:
-    """For the ``key`` of each document that has any, the sorted numbers of its ``repeated`` lines."""
-    keyed = docs.select(digest("doc_id", "text").alias("key"), "doc_id", "text")
-    lines = keyed.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("line", normalized_line(F.col("line")))
-    lines = lines.withColumn("line_id", F.when(F.col("line") != "", F.xxhash64("line")))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "line_no")
-    with Scratch() as scratch:
-        occurrences = scratch.table(lines).dropna(subset="line_id")
-        grouped = _with_group(occurrences.drop("line"), _line_roots(occurrences, max_hamming, min_similarity, scratch))
-        groups = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-        firsts = scratch.table(groups.where(F.col("size") > 1))
-        later = grouped.join(firsts, "group").where(place != F.col("first"))
-        return materialize_table(later.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("repeated")))
+def _deduplicated(docs: DataFrame, min_similarity: float, anchors_per_doubling: float) -> DataFrame:
+    if not 0 < min_similarity <= 1 or anchors_per_doubling <= 0:
+        raise ValueError("min_similarity must be above 0 and at most 1, and anchors_per_doubling above 0")
+    kept = _kept_lines(docs, min_similarity, anchors_per_doubling)
+    rows = one_row_per_key(docs, _document_key()).join(kept, "key", "left")
+    rows = rows.withColumn("lines", F.split("row.text", "\n"))
 
+    def numbers_except(numbers: Column) -> Column:
+        return F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), numbers)
 
-def _deduplicated(docs: DataFrame, max_hamming: int, min_similarity: float) -> DataFrame:
-    if not 0 <= max_hamming <= 8:
-        raise ValueError("max_hamming must be between 0 and 8")
-    repeats = _repeated_lines(docs, max_hamming, min_similarity)
-    rows = one_row_per_key(docs, digest("doc_id", "text")).join(repeats, "key", "left")
-    repeated = F.coalesce("repeated", F.array().cast("array<int>"))
-    rows = rows.select("row", repeated.alias("repeated"), F.split("row.text", "\n").alias("lines"))
-    kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "repeated")
-    return rows.withColumn("text", F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n"))
+    none = F.array().cast("array<int>")
+    removed = F.filter(numbers_except(F.coalesce("kept", none)), lambda at: F.get("lines", at).rlike(_LETTER_OR_DIGIT))
+    rows = rows.withColumn("removed", F.coalesce(removed, none))
+    remaining = F.array_join(F.transform(numbers_except(F.col("removed")), lambda at: F.get("lines", at)), "\n")
+    return rows.withColumn("text", F.when(F.size("removed") > 0, remaining).otherwise(F.col("row.text")))
 
 
 def line_dedup_report(
-    docs: DataFrame, max_hamming: int = MAX_HAMMING, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, anchors_per_doubling: float = ANCHORS_PER_DOUBLING
 ) -> DataFrame:
     """Per document: ``doc_id``, the ``text`` that remains, ``n_lines`` and the ``removed_lines``, counted from 0.
 
-    Lines end at line feeds and may have any length. Two lines link if their normalised forms have
-    an edit similarity of ``min_similarity`` or more. Such a pair is always found if its fingerprints are
-    within ``max_hamming`` bits, and otherwise with a probability that rises with the shingles it shares.
-    The occurrence that stays has the smallest id, null last, and within it the smallest line number;
-    different texts under one id are ordered by their digest. Lines without a letter or digit all stay.
+    Lines end at line feeds and may have any length. Two lines link if their normalised forms have an edit
+    similarity of ``min_similarity`` or more. Equal forms always do. Others are found unless their edits
+    touch all their fingerprints, which more ``anchors_per_doubling`` make less likely. The occurrence that
+    stays has the smallest id, null last, and within it the smallest line number; different texts under
+    one id are ordered by their hash. Lines without a letter or digit all stay.
 
     Rows that agree in id and text are one document and are returned once. A null text stays null and
     has no lines, a text that loses all lines becomes empty, and an empty table gives no rows.
     """
     n_lines = F.coalesce(F.array_size("lines"), F.lit(0))
-    columns = "row.doc_id", "text", n_lines.alias("n_lines"), F.col("repeated").alias("removed_lines")
-    return _deduplicated(docs, max_hamming, min_similarity).select(*columns)
+    columns = "row.doc_id", "text", n_lines.alias("n_lines"), F.col("removed").alias("removed_lines")
+    return _deduplicated(docs, min_similarity, anchors_per_doubling).select(*columns)
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_hamming: int = MAX_HAMMING, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, anchors_per_doubling: float = ANCHORS_PER_DOUBLING
 ) -> DataFrame:
     """The documents with all their columns, and the ``text`` of ``line_dedup_report``."""
-    rows = _deduplicated(docs, max_hamming, min_similarity)
+    rows = _deduplicated(docs, min_similarity, anchors_per_doubling)
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
