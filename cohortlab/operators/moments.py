@@ -94,19 +94,6 @@ def pool_others(moments: DataFrame, keys: Sequence[str], part: str) -> DataFrame
     return summed.where(n > 0).withColumns(centred).drop("origin", "total")
 
 
-def negated(moments: DataFrame) -> DataFrame:
-    """Moments that take their rows back out when pooled. ``low`` and ``high`` then remain as outer bounds."""
-    return moments.withColumns({name: -F.col(name) for name in ("n", "positives", "squares", "products")})
-
-
-def outlived_extremes() -> Column:
-    """Whether the rows left after a removal span only a small part of ``low`` to ``high``.
-
-    Values that still spanned it would have ``squares`` of at least half that range squared.
-    """
-    return varies() & ~(is_finite(F.col("squares")) & (F.col("squares") > 0.01 * (F.col("high") - F.col("low")) ** 2))
-
-
 def varies() -> Column:
     """Whether the values differ. Rounding can leave ``squares`` above zero when they do not."""
     return F.col("low") < F.col("high")

@@ -33,7 +33,8 @@ def invalid_revisions(revisions: DataFrame) -> DataFrame:
 def base_forms(clinical_raw: DataFrame) -> DataFrame:
     """The distinct study fields of the forms that name a patient, as stored forms without a revision."""
     forms = clinical_raw.select(*STUDY_FIELDS).dropna(subset="patient_id").distinct()
-    return forms.withColumns({"revision_id": F.lit(None), "revised_at": F.lit(None), "withdrawn": F.lit(False)})
+    unrevised = {"revision_id": F.lit(None).cast("bigint"), "revised_at": F.lit(None).cast("timestamp_ntz")}
+    return forms.withColumns(unrevised | {"withdrawn": F.lit(False)})
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -55,7 +56,13 @@ def live_forms(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("withdrawn")).select(*STUDY_FIELDS, "revision_id")
 
 
+def revised_forms(clinical_raw: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The ``live_forms`` after all revisions, in one step and without a stored table."""
+    latest = latest_revisions(revisions)
+    return live_forms(base_forms(clinical_raw).join(latest, "patient_id", "left_anti").unionByName(latest))
+
+
 def patient_groups(stored: DataFrame) -> DataFrame:
-    """``tumor_size`` and ``label``, once for every patient who is in the study and has a clean form."""
+    """``patient_id``, ``tumor_size`` and ``label`` of every patient who is in the study and has a clean form."""
     coded = clean_forms(live_forms(stored)).select("patient_id", "gender_code", "tumor_size", "label")
-    return one_form_per_patient(coded).select("tumor_size", "label")
+    return one_form_per_patient(coded).select("patient_id", "tumor_size", "label")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import deliveries, revisions
-from cohortlab.sources.keyed_table import KeyedTable
+from cohortlab.sources.bucketed_table import BucketedTable
 from cohortlab.sources.tables import SCHEMAS
 from cohortlab.workspace import materialize
 
@@ -32,25 +32,24 @@ def id_ranges(rows: DataFrame, column: str, batches: int) -> list[Column]:
 class ClinicalStore:
     """The clinical forms in ``<folder>/forms`` and the revisions set aside in ``<folder>/quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        key = "patient_id"
-        self.forms = KeyedTable(spark, f"{folder}/forms", revisions.STORED_FORM_SCHEMA, key, index=[key])
-        quarantine_schema = f"{SCHEMAS['clinical_revisions']}, reason string"
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", quarantine_schema, "revision_id")
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        schema = revisions.STORED_FORM_SCHEMA
+        self.forms = BucketedTable(spark, f"{folder}/forms", schema, "patient_id", buckets=buckets)
+        schema = f"{SCHEMAS['clinical_revisions']}, reason string"
+        self.quarantine = BucketedTable(spark, f"{folder}/quarantine", schema, "revision_id", buckets=buckets)
 
-    def initialize(self, clinical_raw: DataFrame) -> DataFrame:
-        """Store the exported forms as version 0, unless that has happened, and return that version."""
-        return self.forms.replace(revisions.base_forms(clinical_raw), version=0)
+    def initialize(self, clinical_raw: DataFrame) -> None:
+        """Store the exported forms, unless that has happened."""
+        if self.forms.read().isEmpty():
+            self.forms.upsert(revisions.base_forms(clinical_raw))
 
-    def merge(self, batch: DataFrame, version: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """Apply a batch of revisions. Returns the stored rows that it replaced and those that it wrote."""
-        version = self.forms.next_version() if version is None else version
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Apply a batch of revisions, and return the last valid one of each patient in it."""
         self.quarantine.upsert(revisions.invalid_revisions(batch))
         latest = materialize(revisions.latest_revisions(batch))
-        stored = self.forms.lookup(latest, before=version)
-        newer = revisions.newer_than(latest, stored, "patient_id", revisions.REVISION_ORDER)
-        written = self.forms.upsert(newer, version)
-        return stored.join(written, "patient_id", "left_semi"), written
+        stored = self.forms.buckets_of(latest)
+        self.forms.upsert(revisions.newer_than(latest, stored, "patient_id", revisions.REVISION_ORDER))
+        return latest
 
     def merge_all(self, clinical_revisions: DataFrame, batches: int = BATCHES) -> None:
         """Apply a backlog in ``batches``, each of which is kept if a later one fails."""
@@ -64,15 +63,15 @@ class ClinicalStore:
 class ExpressionStore:
     """One row per gene file and gene, from the file's latest delivery that had usable lines."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         schema = "file string, gene_id int, expression double, delivery_id bigint, received_at timestamp_ntz"
-        self.table = KeyedTable(spark, path, schema, "file", index=("file", *deliveries.ARRIVAL_ORDER))
+        self.table = BucketedTable(spark, path, schema, "file", buckets=buckets)
 
     def load(self, expression_raw: DataFrame, file_deliveries: DataFrame) -> None:
         """Load whole deliveries. One that is newer than a file's stored delivery replaces all its rows."""
         pieces = materialize(deliveries.delivered_pieces(expression_raw, file_deliveries))
         latest = deliveries.latest_deliveries(pieces)
-        newer = revisions.newer_than(latest, self.table.read_index(), "file", deliveries.ARRIVAL_ORDER)
+        newer = revisions.newer_than(latest, self.table.buckets_of(pieces), "file", deliveries.ARRIVAL_ORDER)
         self.table.upsert(deliveries.values_of_deliveries(pieces, expression_raw, newer))
 
     def load_all(self, expression_raw: DataFrame, file_deliveries: DataFrame, batches: int = BATCHES) -> None:

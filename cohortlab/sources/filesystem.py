@@ -32,11 +32,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, percent-encoded."""
     system, location = _locate(spark, path)
@@ -103,11 +98,6 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [f"{uri}/{quote(name)}" for name in children(spark, path, "[^._]*")[0]] if is_folder(spark, path) else [uri]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.createNewFile(location)
-
-
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that does not exist yet, and have it removed when the application ends."""
     system, location = _locate(spark, path)

@@ -6,46 +6,34 @@ from cohortlab.operators import moments
 from cohortlab.operators.expression import line_pieces
 from cohortlab.operators.profiles import merge_pieces, unpack
 from cohortlab.operators.selection import SELECTED_GENES, correlations_of, flag_genes, strongest
-from cohortlab.sources.keyed_table import KeyedTable
+from cohortlab.sources.bucketed_table import BucketedTable, PartitionedTable
 from cohortlab.streaming.job import StreamJob
 from cohortlab.workspace import cached, materialize
 
 _PROFILE_SCHEMA = "file string, gene_id array<int>, expression array<double>, label double"
-
-
-def _gene_moments(profiles: DataFrame) -> DataFrame:
-    return moments.summarize(unpack(profiles), ["gene_id"])
+_MOMENT_SCHEMA = f"gene_id int, {moments.SCHEMA}, bucket int"
 
 
 class LiveCorrelations(StreamJob):
     """Publishes ``n``, ``r`` and ``selected`` for every gene after each batch.
 
-    A later, smaller count replaces an earlier one. So a batch takes the stored profiles of its files
-    out of the per-gene moments and adds the merged ones; all other files stay unread.
+    A later, smaller count replaces an earlier one. So the per-gene moments are kept for each bucket of
+    files: a batch measures the buckets that it touches again, and pools them with the others' moments.
     """
 
-    def __init__(self, samples: DataFrame, folder: str, k: int = SELECTED_GENES):
+    def __init__(self, samples: DataFrame, folder: str, k: int = SELECTED_GENES, buckets: int | None = None):
         spark = samples.sparkSession
-        super().__init__(spark, folder, "gene_id int, n bigint, r double, selected boolean", "gene_id")
+        super().__init__(spark, folder, "gene_id int, n bigint, r double, selected boolean", "gene_id", buckets=1)
         self.k = k
         self.labels = materialize(samples.select("file", "label"))
-        self.profiles = KeyedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, "file", index=["file"])
-        self.moments = KeyedTable(spark, f"{folder}/moments", f"gene_id int, {moments.SCHEMA}", "gene_id")
+        self.profiles = BucketedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, "file", buckets=buckets)
+        self.moments = PartitionedTable(spark, f"{folder}/moments", _MOMENT_SCHEMA, "bucket")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(line_pieces(batch)) as arrived:
-            replaced = materialize(self.profiles.lookup(arrived, before=batch_id))
-            merged = merge_pieces(arrived.unionByName(replaced.drop("label")), batch, details=self.labels)
-            written = self.profiles.upsert(merged, batch_id)
-        changes = _gene_moments(written).unionByName(moments.negated(_gene_moments(replaced)))
-        updated = materialize(moments.pool(self.moments.read(before=batch_id).unionByName(changes), ["gene_id"]))
-        correlations = correlations_of(self.moments.replace(self._refreshed(updated, batch_id), batch_id))
-        self.output.replace(flag_genes(correlations, strongest(correlations, self.k), "selected"), batch_id)
-
-    def _refreshed(self, updated: DataFrame, batch_id: int) -> DataFrame:
-        """Recompute the few genes that lost so extreme a value that subtraction left mostly rounding error."""
-        stale = updated.where(moments.outlived_extremes()).select("gene_id")
-        if stale.isEmpty():
-            return updated
-        facts = unpack(self.profiles.read(before=batch_id + 1)).join(stale, "gene_id", "left_semi")
-        return updated.where(~moments.outlived_extremes()).unionByName(moments.summarize(facts, ["gene_id"]))
+            pieces = arrived.unionByName(self.profiles.lookup(arrived).drop("label"))
+            self.profiles.upsert(merge_pieces(pieces, batch, details=self.labels))
+            measured = moments.summarize(unpack(self.profiles.buckets_of(arrived)), ["bucket", "gene_id"])
+        self.moments.overwrite(measured.hint("rebalance", "bucket"))
+        correlations = correlations_of(moments.pool(self.moments.read(), ["gene_id"]))
+        self.output.replace(flag_genes(correlations, strongest(correlations, self.k), "selected"))

@@ -7,32 +7,35 @@ from cohortlab.operators.deliveries import weekly_deliveries
 from cohortlab.operators.evaluation import confusion_counts
 from cohortlab.operators.revisions import patient_groups
 from cohortlab.plans.maintenance import ClinicalStore
+from cohortlab.sources.bucketed_table import PartitionedTable
 from cohortlab.streaming.job import AggregateJob, StreamJob
 
 
 class CohortCounts(StreamJob):
     """Publishes the number of patients by tumour size and label after each batch of clinical revisions.
 
-    A batch moves the patients it changes from their old group to their new one and recounts nobody
-    else. Version 0 of the tables is the exported forms, so batch ``b`` commits version ``b + 1``.
+    The counts are kept for each bucket of patients. All are counted when the job starts, and a batch
+    then recounts only the buckets that it touches.
     """
 
-    def __init__(self, clinical_raw: DataFrame, folder: str):
-        spark = clinical_raw.sparkSession
-        super().__init__(spark, folder, "tumor_size double, label double, patients bigint", "tumor_size", "label")
-        self.store = ClinicalStore(spark, folder)
-        self._publish(patient_groups(self.store.initialize(clinical_raw)).withColumn("patients", F.lit(1)), version=0)
+    def __init__(self, clinical_raw: DataFrame, folder: str, buckets: int | None = None):
+        spark, schema = clinical_raw.sparkSession, "tumor_size double, label double, patients bigint"
+        super().__init__(spark, folder, schema, "tumor_size", "label", buckets=1)
+        self.store = ClinicalStore(spark, folder, buckets)
+        self.counts = PartitionedTable(spark, f"{folder}/counts", f"{schema}, bucket int", "bucket")
+        self.store.initialize(clinical_raw)
+        self._recount(self.store.forms.read())
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        replaced, written = self.store.merge(batch, version)
-        leaving = patient_groups(replaced).withColumn("patients", F.lit(-1))
-        joining = patient_groups(written).withColumn("patients", F.lit(1))
-        self._publish(self.output.read(before=version).unionByName(leaving).unionByName(joining), version)
-
-    def _publish(self, contributions: DataFrame, version: int) -> None:
-        counts = contributions.groupBy("tumor_size", "label").agg(F.sum("patients").alias("patients"))
-        self.output.replace(counts.where(F.col("patients") > 0), version)
+        self._recount(self.store.forms.buckets_of(self.store.merge(batch)))
+
+    def _recount(self, whole_buckets: DataFrame) -> None:
+        # Every form adds a row without a group, so that a bucket in which nobody counts any more is replaced too.
+        members = patient_groups(whole_buckets).unionByName(whole_buckets.select("patient_id"), allowMissingColumns=True)
+        groups = members.groupBy("tumor_size", "label", self.store.forms.bucket.alias("bucket"))
+        self.counts.overwrite(groups.agg(F.count("label").alias("patients")).hint("rebalance", "bucket"))
+        totals = self.counts.read().groupBy("tumor_size", "label").agg(F.sum("patients").alias("patients"))
+        self.output.replace(totals.where(F.col("patients") > 0))
 
 
 class DeliveryWeeks(AggregateJob):

@@ -8,7 +8,7 @@ from cohortlab.operators.clinical import CLINICAL_FACTORS
 from cohortlab.operators.expression import line_pieces
 from cohortlab.operators.matrix import assemble
 from cohortlab.operators.profiles import keep_genes, merge_pieces
-from cohortlab.sources.keyed_table import KeyedTable
+from cohortlab.sources.bucketed_table import BucketedTable
 from cohortlab.streaming.job import StreamJob
 from cohortlab.workspace import cached, materialize
 
@@ -19,17 +19,16 @@ class SampleScoring(StreamJob):
     Only the model's genes are kept. Files that still lack some wait in ``profiles`` across batches.
     """
 
-    def __init__(self, model_path: str, samples: DataFrame, folder: str):
+    def __init__(self, model_path: str, samples: DataFrame, folder: str, buckets: int | None = None):
         spark = samples.sparkSession
-        super().__init__(spark, folder, "file string, patient_id string, score double", "file")
+        super().__init__(spark, folder, "file string, patient_id string, score double", "file", buckets=buckets)
         self.saved = load_model(spark, model_path)
         self.samples = materialize(samples.select("file", "patient_id", *CLINICAL_FACTORS))
         profile_schema = "file string, gene_id array<int>, expression array<double>"
-        self.profiles = KeyedTable(spark, f"{folder}/profiles", profile_schema, "file", index=["file"])
+        self.profiles = BucketedTable(spark, f"{folder}/profiles", profile_schema, "file", buckets=buckets)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(keep_genes(line_pieces(batch), self.saved.gene_ids).where(F.size("gene_id") > 0)) as arrived:
-            waiting = self.profiles.lookup(arrived, before=batch_id)
-            written = self.profiles.upsert(merge_pieces(arrived.unionByName(waiting), batch), batch_id)
-        assembled = assemble(written.join(self.samples, "file"), self.saved.gene_ids)
-        self.output.upsert(self.saved.score(assembled), batch_id)
+            merged = materialize(merge_pieces(arrived.unionByName(self.profiles.lookup(arrived)), batch))
+        self.profiles.upsert(merged)
+        self.output.upsert(self.saved.score(assemble(merged.join(self.samples, "file"), self.saved.gene_ids)))

@@ -1,5 +1,7 @@
 """Incremental jobs fed in random batches, stopped half-way through a batch, and resumed."""
 
+import functools
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -25,7 +27,7 @@ from tests.support import assert_same_rows
 def run_with_a_stop(messy, tmp_path):
     """Stream a table in three batches. The second fails around its last write, and a new job resumes."""
 
-    def run(make_job, name: str, after_write: bool = True):
+    def run(make_job, name: str, after_write: bool = True, after_first_batch=lambda job: None):
         rows = pq.read_table(messy.folder / f"{name}.parquet")
         (tmp_path / f"{name}.parquet").mkdir()
         for number, part in enumerate(np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)):
@@ -33,18 +35,18 @@ def run_with_a_stop(messy, tmp_path):
         stream = stream_table(messy.spark, str(tmp_path), name, files_per_batch=1)
 
         stopped = make_job(str(tmp_path / "job"))
-        commit, commits = stopped.output._commit, []
+        writes = []
 
-        def failing_commit(*arguments):
-            commits.append(commit(*arguments) if after_write or not commits else None)
-            if len(commits) == 2:
+        def failing(write, rows):
+            writes.append(write(rows) if after_write or not writes else None)
+            if len(writes) == 2:
                 raise RuntimeError("stopped on purpose")
-            return commits[-1]
+            after_first_batch(stopped)
 
-        stopped.output._commit = failing_commit
+        stopped.output.upsert = functools.partial(failing, stopped.output.upsert)
+        stopped.output.replace = functools.partial(failing, stopped.output.replace)
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             stopped.catch_up(stream)
-        assert stopped.output.next_version() > 0
         resumed = make_job(str(tmp_path / "job"))
         resumed.catch_up(stream)
         return resumed
@@ -83,8 +85,13 @@ def test_sample_scoring(messy, run_with_a_stop, tmp_path):
     matrix, model_path = load_matrix(messy.spark, str(messy.folder)), str(tmp_path / "model")
     train_and_save(matrix, model_path)
     samples = messy.query("cohort_samples")
-    job = run_with_a_stop(lambda folder: SampleScoring(model_path, samples, folder), "expression_raw")
-    assert job.output.read(before=1).isEmpty()
+    scored_early = []
+    job = run_with_a_stop(
+        lambda folder: SampleScoring(model_path, samples, folder),
+        "expression_raw",
+        after_first_batch=lambda job: scored_early.append(job.output.read().count()),
+    )
+    assert scored_early == [0]
     assert_same_rows(job.output.read(), load_model(messy.spark, model_path).score(matrix.assembled))
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from cohortlab.operators import profiles
 from cohortlab.plans import scoring
-from cohortlab.sources.keyed_table import KeyedTable
+from cohortlab.sources.bucketed_table import BucketedTable
 from cohortlab.sources.tables import local_table
 
 
@@ -81,10 +81,15 @@ def test_no_cross_joins_and_no_python_per_row(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(name))
 
 
-def test_a_lookup_of_many_keys_opens_only_the_files_that_hold_them(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "key int, value int", "key", index=["key"])
-    for version, keys in enumerate([range(400), range(400, 800), range(400), range(800, 1200)]):
-        stored.upsert(local_table(spark, [(key, version) for key in keys], stored.schema).coalesce(2))
-    found = stored.lookup(local_table(spark, [(key,) for key in range(-50, 450)], "key int"))
-    assert sorted(found.collect()) == [(key, 2 if key < 400 else 1) for key in range(450)]
-    assert sorted(re.findall(r"(\d)-changes", " ".join(found.inputFiles()))) == ["1", "2", "2"]
+def test_a_batch_reads_and_rewrites_only_the_buckets_of_its_keys(spark, tmp_path, capsys):
+    schema = "key int, value int"
+    stored = BucketedTable(spark, str(tmp_path), schema, "key", buckets=32)
+    stored.upsert(local_table(spark, [(key, 0) for key in range(1000)], schema))
+    before, batch = set(tmp_path.rglob("part-*")), local_table(spark, [(7, 1), (2001, 1)], schema)
+    stored.upsert(batch)
+    assert len({part.parent for part in before ^ set(tmp_path.rglob("part-*"))}) == 2
+
+    found = stored.lookup(batch)
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: \[bucket_of_32#\d+ IN \(\d+,\d+\)\]", capsys.readouterr().out)
+    assert sorted(found.collect()) == [(7, 1), (2001, 1)] and stored.read().count() == 1001

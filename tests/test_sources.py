@@ -6,12 +6,12 @@ import pytest
 
 from cohortlab.operators.expression import usable_lines
 from cohortlab.plans.evaluation import report_prediction_files
-from cohortlab.sources import filesystem, keyed_table
+from cohortlab.sources import filesystem
+from cohortlab.sources.bucketed_table import BucketedTable, PartitionedTable
 from cohortlab.sources.delimited import read_clinical, read_sample_map, write_delimited
 from cohortlab.sources.expression_folder import read_expression_folder, write_expression_folder
 from cohortlab.sources.filesystem import PathError
 from cohortlab.sources.gdf import EDGE_HEADER, GENOME_NODE_HEADER, read_networks, write_genome_network, write_networks
-from cohortlab.sources.keyed_table import KeyedTable
 from cohortlab.sources.predictions import (
     read_fold_files,
     read_fold_predictions,
@@ -134,30 +134,30 @@ def test_the_genome_network_is_sorted_in_parts_and_joined_in_order(spark, tmp_pa
     assert list(path.parent.iterdir()) == [path]
 
 
-@pytest.mark.parametrize("index", [(), ("key",)])
-def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path, monkeypatch, index):
-    monkeypatch.setattr(keyed_table, "COMPACTION_FOLDERS", (2, 2))
+def test_a_bucketed_table_replaces_whole_keys_and_keeps_its_buckets_when_reopened(spark, tmp_path):
     schema = "key string, value int"
-    stored = KeyedTable(spark, str(tmp_path), schema, "key", index=index)
-    assert stored.read().isEmpty()
-    for rows in ([("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5), ("c", 6)], [("c", 7)]):
+    assert BucketedTable(spark, str(tmp_path), schema, "key").read().isEmpty()
+    for buckets, rows in enumerate(([("a", 1), ("a", 2), ("b", 3)], [], [("a", 4), ("c", 5), ("c", 6)]), 2):
+        stored = BucketedTable(spark, str(tmp_path), schema, "key", buckets=buckets)
         stored.upsert(local_table(spark, rows, schema))
-    stored.upsert(local_table(spark, [("a", 99)], schema), version=3)
-    never_committed = tmp_path / "000000000004-changes" / "rows"
-    local_table(spark, [("b", 99)], schema).write.parquet(str(never_committed))
-
-    assert (tmp_path / "000000000002-snapshot").exists()
-    assert_same_rows(stored.read(), [("a", 4), ("b", 3), ("c", 7)])
-    assert_same_rows(stored.read(before=2), [("a", 4), ("b", 3)])
-    if index:
-        keys = local_table(spark, [("c",), ("a",), ("z",)], "key string")
-        assert_same_rows(stored.lookup(keys.where("key = 'c'"), before=3), [("c", 5), ("c", 6)])
-        assert_same_rows(stored.lookup(keys), [("a", 4), ("c", 7)])
-
-
-def test_a_keyed_table_removes_the_superseded_versions_that_it_wrote_itself(spark, tmp_path):
-    earlier, stored = (KeyedTable(spark, str(tmp_path), "key int", "key") for _ in range(2))
-    for version, writer in enumerate([earlier, *[stored] * 5]):
-        writer.replace(local_table(spark, [(version,)], "key int"))
-    assert [int(folder.name[:12]) for folder in sorted(tmp_path.iterdir())] == [0, 3, 4, 5]
-    assert rows_of(stored.read()) == [(5,)] and rows_of(stored.read(before=5)) == [(4,)]
+    assert stored.buckets == 2 and [folder.name for folder in tmp_path.iterdir()] == ["rows"]
+    plain = spark.read.parquet(str(tmp_path / "rows")).select("key", "value")
+    assert_same_rows(plain, [("a", 4), ("b", 3), ("c", 5), ("c", 6)])
+    assert rows_of(stored.lookup(local_table(spark, [("a",), ("z",)], "key string"))) == [("a", 4)]
+
+
+def test_a_stop_while_buckets_are_replaced_loses_no_row(spark, tmp_path, monkeypatch):
+    schema, overwrite = "key int, value int", PartitionedTable.overwrite
+
+    def lose_the_buckets(table, rows, whole=False):
+        overwrite(table, rows if whole else rows.limit(0), whole=True)
+        if not whole:
+            raise RuntimeError("stopped on purpose")
+
+    stopped = BucketedTable(spark, str(tmp_path), schema, "key", buckets=1)
+    stopped.upsert(local_table(spark, [(1, 0), (2, 0)], schema))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(PartitionedTable, "overwrite", lose_the_buckets)
+        stopped.upsert(local_table(spark, [(2, 1), (3, 1)], schema))
+    assert not list(tmp_path.glob("rows/*=*"))
+    assert_same_rows(BucketedTable(spark, str(tmp_path), schema, "key").read(), [(1, 0), (2, 1), (3, 1)])
