@@ -4,6 +4,8 @@ Missing values are NaN. The moments are one array whose first axis holds the cou
 the two sums of squared deviations and the sum of products. Moments of disjoint rows can be merged.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 # Shares of a sum of squares, and of a mean, below which a spread is only rounding error.
@@ -31,7 +33,17 @@ def _from_sums(n, centre_x, centre_y, sum_x, sum_y, sum_xx, sum_yy, sum_xy) -> n
 
 def crosswise_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The moments of every column of ``left`` with every column of ``right``."""
-    (centre_x, x, has_x), (centre_y, y, has_y) = _centred(left), _centred(right)
+    return _of_centred(_centred(left), _centred(right))
+
+
+def block_moments(blocks: Iterable[np.ndarray], products: Iterable[tuple[int, int]]) -> Iterator[np.ndarray]:
+    """The ``crosswise_moments`` of each pair of block numbers in ``products``. A block is centred once for all."""
+    centred = list(map(_centred, blocks))
+    return (_of_centred(centred[left], centred[right]) for left, right in products)
+
+
+def _of_centred(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> np.ndarray:
+    (centre_x, x, has_x), (centre_y, y, has_y) = left, right
 
     def sum_where_present(values: np.ndarray, present: np.ndarray) -> np.ndarray:
         # Only rows with a gap need a matrix product; the others count for every partner.

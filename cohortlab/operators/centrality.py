@@ -1,55 +1,160 @@
-"""Closeness and betweenness of every gene, by Brandes's two sweeps (2001) from all genes at once.
+"""Closeness and betweenness of every gene, by Brandes's two sweeps (2001) from batches of sources.
 
-A *level* holds every pair of a ``source`` and a gene at one distance from it, with the number of
-shortest ``paths`` between them. Paths are counted, never listed, and each level is one join with the
-edges. The work is set by the genes and their edges, not by the number of files.
+Trees that hang off the network are folded into the genes they hang from (Sariyüce et al., 2013). Such a
+gene stands for ``weight`` genes, whose distances to it add up to ``depth``, and only the remaining
+core is swept. Paths are counted, never listed, and in logarithms, since their number can exceed any float.
 """
 
 import functools
+import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.functions.arrays import in_slices
+from cohortlab.functions.shortest_paths import Adjacency
 from cohortlab.operators.graph import both_directions
-from cohortlab.operators.skew import broadcast_if_small
+from cohortlab.operators.skew import broadcast_if_small, spread
 from cohortlab.workspace import Scratch, materialize_table
 
+# Up to this many arcs, every task gets the core and sweeps its own sources. A larger core is swept by joins.
+MAX_BROADCAST_ARCS = 1 << 22
+# A batch has so few sources that it stores at most this many pairs of a source and a gene.
+PAIRS_PER_BATCH = 1 << 25
+# Folding ends when it would remove fewer genes than this, or less than this share of those left.
+MIN_FOLDED, MIN_FOLDED_SHARE = 256, 0.05
+
+_ARCS_PER_SWEEP = 1 << 20
+_LOG_STEP = 300
 _PAIR = ["source", "gene_id"]
+# What the sweeps add to a gene: as a source its ``module_size`` and ``farness``, and on the way ``through``.
+_SWEPT = "gene_id int, module_size double, farness double, through double"
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _leaves(genes: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The genes with one neighbour, their ``parent``. Of two that have only each other, the larger is the leaf."""
+    ends = arcs.groupBy("gene_id").agg(F.count("*").alias("degree"), F.min("neighbour").alias("parent"))
+    single = ends.where(F.col("degree") == 1).drop("degree")
+    larger = single.where(F.col("gene_id") > F.col("parent")).select(F.col("gene_id").alias("parent"))
+    return genes.join(single.join(larger, "parent", "left_anti"), "gene_id")
+
+
+def _fold_trees(genes: DataFrame, arcs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """The genes and arcs of the core, and the leaves that each step removed."""
+    layers, n_genes, weight = [], genes.count(), F.col("weight")
+    while n_genes > MIN_FOLDED:
+        leaves = scratch.table(_leaves(genes, arcs))
+        n_leaves = leaves.count()
+        if n_leaves < max(MIN_FOLDED, MIN_FOLDED_SHARE * n_genes):
+            break
+        branches = leaves.select("parent", weight, F.col("depth") + weight, weight * weight)
+        remaining = genes.join(leaves, "gene_id", "left_anti").union(branches)
+        genes = scratch.table(remaining.groupBy("gene_id").sum("weight", "depth", "squares").toDF(*genes.columns))
+        for end in ("gene_id", "neighbour"):
+            arcs = arcs.join(broadcast_if_small(leaves.select(F.col("gene_id").alias(end)), n_leaves), end, "left_anti")
+        arcs, n_genes = scratch.table(arcs), n_genes - n_leaves
+        layers.append(leaves)
+    return genes, arcs, layers
+
+
+def _sweep_in_tasks(genes: DataFrame, arcs: DataFrame) -> DataFrame:
+    linked = genes.join(arcs.select("gene_id").distinct(), "gene_id").toArrow().sort_by("gene_id")
+    ids, weights, depths = (linked[name].to_numpy() for name in ("gene_id", "weight", "depth"))
+    ends = (np.searchsorted(ids, column) for column in arcs.select("gene_id", "neighbour").toArrow().columns)
+    shared = genes.sparkSession.sparkContext.broadcast((ids, weights, depths, *Adjacency.of(*ends, len(ids))))
 
+    def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, weights, depths, *lists = shared.value
+        network, totals = Adjacency(*lists), np.zeros((3, len(ids)))
+        for batch in in_slices(batches, math.ceil(_ARCS_PER_SWEEP / (len(network.neighbours) + 1))):
+            sources = batch["id"].to_numpy()
+            distances, dependencies = network.sweep(sources, weights)
+            totals[0, sources] = (distances >= 0) @ weights
+            totals[1, sources] = distances.clip(0) @ weights + (distances >= 0) @ depths
+            totals[2] += weights[sources] @ dependencies
+        yield pa.record_batch([ids, *totals], ["gene_id", "module_size", "farness", "through"]).filter(totals.any(axis=0))
 
-def _summed_at_neighbours(level: DataFrame, arcs: DataFrame, amount: Column, name: str) -> DataFrame:
-    return level.join(arcs, "gene_id").groupBy("source", "neighbour").agg(F.sum(amount)).toDF(*_PAIR, name)
+    return spread(genes.sparkSession.range(len(ids))).mapInArrow(sweep, _SWEPT)
 
 
-def _levels(nodes: DataFrame, arcs: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """The levels from distance 0 on, up to the first that is empty."""
-    levels = [nodes.select(F.col("gene_id").alias("source"), "gene_id", F.lit(1.0).alias("paths"))]
+def _log_sum_at_neighbours(level: DataFrame, arcs: DataFrame, logs: Column, name: str) -> DataFrame:
+    """The logarithm of the sum of what each neighbour receives. Amounts of like magnitude are added first."""
+    scaled = level.select(*_PAIR, logs.alias("log")).withColumn("base", F.floor(F.col("log") / _LOG_STEP) * _LOG_STEP)
+    scaled = scaled.withColumn("amount", F.exp(F.col("log") - F.col("base"))).join(arcs, "gene_id")
+    parts = scaled.groupBy("source", "neighbour", "base").agg((F.log(F.sum("amount")) + F.col("base")).alias("log"))
+    gathered = parts.groupBy("source", "neighbour").agg(F.collect_list("log").alias("logs"), F.max("log").alias("top"))
+    shares = F.aggregate("logs", F.lit(0.0), lambda total, log: total + F.exp(log - F.col("top")))
+    return gathered.select("source", "neighbour", F.col("top") + F.log(shares)).toDF(*_PAIR, name)
+
+
+def _sweep_by_joins(sources: DataFrame, genes: DataFrame, arcs: DataFrame, scratch: Scratch) -> DataFrame:
+    """A *level* holds every pair of a source and a gene at one distance from it, and is one join with the arcs."""
+    log_paths, weight, dependency = F.col("log_paths"), F.col("weight"), F.col("dependency")
+    levels = [sources.select(F.col("gene_id").alias("source"), "gene_id", F.lit(0.0).alias("log_paths"))]
     while not levels[-1].isEmpty():
         # In an undirected graph, a step leads back by one level at most.
-        known = functools.reduce(DataFrame.unionByName, levels[-2:])
-        reached = _summed_at_neighbours(levels[-1], arcs, F.col("paths"), "paths")
-        levels.append(scratch.table(reached.join(known, _PAIR, "left_anti")))
-    return levels
+        reached = _log_sum_at_neighbours(levels[-1], arcs, log_paths, "log_paths")
+        levels.append(scratch.table(reached.join(_union(levels[-2:]), _PAIR, "left_anti")))
+
+    nothing = {"dependency": F.lit(0.0), "distance": F.lit(0)}
+    credited = [level.join(genes, "gene_id").withColumns(nothing) for level in (levels[0], levels[-1])]
+    for distance in reversed(range(1, len(levels) - 1)):
+        credit = _log_sum_at_neighbours(credited[-1], arcs, F.log(weight + dependency) - log_paths, "credit")
+        columns = {"dependency": F.zeroifnull(F.exp(log_paths + F.col("credit"))), "distance": F.lit(distance)}
+        level = levels[distance].join(credit, _PAIR, "left").join(genes, "gene_id").withColumns(columns)
+        credited.append(scratch.replace(levels[distance], level.drop("credit")))
+
+    pairs = _union(credited).join(sources.select("gene_id", "weight").toDF("source", "source_weight"), "source")
+    sums = F.sum(weight).alias("module_size"), F.sum(weight * F.col("distance") + F.col("depth")).alias("farness")
+    through = pairs.groupBy("gene_id").agg(F.sum(F.col("source_weight") * dependency).alias("through"))
+    return _union([pairs.groupBy(F.col("source").alias("gene_id")).agg(*sums), through])
+
+
+def _sweep_in_batches(genes: DataFrame, arcs: DataFrame, scratch: Scratch) -> DataFrame:
+    n_genes = genes.count()
+    n_batches = min(n_genes, math.ceil(n_genes**2 / PAIRS_PER_BATCH))
+    lookup = broadcast_if_small(genes.drop("squares"), n_genes)
+
+    def sweep(batch: int) -> DataFrame:
+        sources = genes.where(F.pmod(F.xxhash64("gene_id"), F.lit(n_batches)) == batch)
+        with Scratch() as levels:
+            return scratch.table(_sweep_by_joins(sources, lookup, arcs, levels))
+
+    return _union(map(sweep, range(n_batches)))
 
 
 def path_centralities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For every gene: how many others are ``reachable``, its ``closeness`` to them, and its ``betweenness``.
 
     Every edge has length 1. Betweenness counts each pair of other genes once and is not normalised.
+    Both tables are read several times, so pass materialised ones.
     """
-    arcs = broadcast_if_small(both_directions(edges))
+    weight, size, farness = F.col("weight"), F.col("module_size"), F.col("farness")
+    genes = nodes.select("gene_id").withColumns({"weight": F.lit(1.0), "depth": F.lit(0.0), "squares": F.lit(0.0)})
     with Scratch() as scratch:
-        *nearer, beyond = _levels(nodes, arcs, scratch)
-        credited = [beyond.withColumns({"dependency": F.lit(0.0), "distance": F.lit(0)})]
-        for distance in reversed(range(1, len(nearer))):
-            credit = _summed_at_neighbours(credited[-1], arcs, (1 + F.col("dependency")) / F.col("paths"), "credit")
-            columns = {"dependency": F.col("paths") * F.zeroifnull("credit"), "distance": F.lit(distance)}
-            level = nearer[distance].join(credit, _PAIR, "left").withColumns(columns).drop("credit")
-            credited.append(scratch.table(level))
-        totals = functools.reduce(DataFrame.unionByName, credited).groupBy("gene_id")
-        totals = totals.agg(
-            F.count("*").alias("reachable"),
-            (1 / F.avg("distance")).alias("closeness"),
-            (F.sum("dependency") / 2).alias("betweenness"),
-        )
-        return materialize_table(nodes.join(totals, "gene_id", "left").fillna(0))
+        genes, arcs, layers = _fold_trees(genes, both_directions(edges), scratch)
+        fits_a_task = arcs.count() <= MAX_BROADCAST_ARCS
+        swept = _sweep_in_tasks(genes, arcs) if fits_a_task else _sweep_in_batches(genes, arcs, scratch)
+        totals = swept.groupBy("gene_id").agg(*(F.sum(name).alias(name) for name in swept.columns[1:]))
+        unlinked = {"module_size": F.coalesce(size, weight), "farness": F.coalesce(farness, "depth")}
+        known = genes.join(totals, "gene_id", "left").withColumns(unlinked)
+        for leaves in reversed(layers):
+            # From a parent to its leaf, the leaf's own genes come one step nearer and all others go one further.
+            unfolded = leaves.join(known.select(F.col("gene_id").alias("parent"), size, farness), "parent")
+            unfolded = unfolded.withColumn("farness", farness + size - 2 * weight).drop("parent")
+            known = scratch.table(_union([known, unfolded]))
+
+        between_branches = ((weight - 1) ** 2 - F.col("squares")) / 2 + (weight - 1) * (size - weight)
+        columns = {
+            "reachable": (size - 1).cast("bigint"),
+            "closeness": F.zeroifnull(F.try_divide(size - 1, farness)),
+            "betweenness": F.zeroifnull("through") / 2 + between_branches,
+        }
+        return materialize_table(known.withColumns(columns).select("gene_id", *columns))

@@ -3,7 +3,6 @@
 Both functions read ``profiles`` more than once; pass a materialised table.
 """
 
-import itertools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -17,9 +16,9 @@ from cohortlab.functions.statistics import strength
 from cohortlab.operators.network import EDGE_THRESHOLD
 from cohortlab.operators.pairwise import (
     BLOCK_WIDTH,
-    Block,
+    AllPairs,
     Limits,
-    blocks_of,
+    Tile,
     correlate_chunks,
     correlate_listed,
     tile_chunks,
@@ -36,16 +35,12 @@ SCREENING_MARGIN = 0.1
 
 
 def _chunks(profiles: DataFrame, panel: GenePanel, block_width: int, weight: float = 1.0) -> DataFrame:
-    def cut(batch: pa.RecordBatch) -> Iterable[tuple[Block, Block]]:
-        return itertools.combinations_with_replacement(blocks_of(panel.ids, panel.dense(batch), block_width), 2)
+    def cut(batch: pa.RecordBatch) -> Iterable[Tile]:
+        return AllPairs(len(panel), block_width).tiles(panel.ids, panel.dense(batch))
 
     return tile_chunks(profiles.select("gene_id", "expression"), cut, panel.rows_per_slice, weight)
 
 
-def _tile_count(panel: GenePanel, block_width: int) -> int:
-    return math.comb(math.ceil(len(panel) / block_width) + 1, 2)
-
-
 def _as_edges(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(strength(F.col("r")) > threshold).drop("tile").toDF("gene_a", "gene_b", "n", "weight")
 
@@ -58,7 +53,7 @@ def coexpression_edges(
     The ``weight`` is Pearson's r over the ``n`` files that hold both genes; nothing is filled in.
     """
     panel = GenePanel.of(profiles)
-    chunks, tiles = _chunks(profiles, panel, block_width), _tile_count(panel, block_width)
+    chunks, tiles = _chunks(profiles, panel, block_width), len(AllPairs(len(panel), block_width))
     return _as_edges(correlate_chunks(chunks, tiles, Limits(MIN_SHARED_FILES, threshold)), threshold)
 
 
@@ -104,7 +99,7 @@ def screened_coexpression_edges(
     others = _chunks(profiles.where(gene_set != usual), panel, block_width)
     screen = _chunks(sketch, panel, block_width, files / rows).unionByName(others)
 
-    tiles = _tile_count(panel, block_width)
+    tiles = len(AllPairs(len(panel), block_width))
     promising = materialize_table(correlate_chunks(screen, tiles, Limits(min_strength=threshold - SCREENING_MARGIN)))
     limits = Limits(MIN_SHARED_FILES, threshold)
     return _as_edges(correlate_listed(_chunks(profiles, panel, block_width), promising, tiles, limits), threshold)

@@ -1,14 +1,15 @@
 """Correlate very many pairs of columns over very many rows, as a blocked matrix product.
 
-The grid of pairs is cut into *tiles* of one block of columns against another, and the rows into
-chunks. Tasks fold chunks into a tile's moments; those are merged in stripes, and only the pairs that
-pass the caller's limits become rows. Memory per task is set by the block width, not by the data.
+The columns are cut into blocks and the rows into chunks. A *tile* is a few blocks with the products
+among them that one task computes. Tasks fold chunks into a tile's moments; those are merged in stripes,
+and only the pairs that pass the caller's limits become rows. Memory per task is set by the size of a
+tile, not by the data.
 """
 
 import functools
 import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
@@ -18,15 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import in_slices
-from cohortlab.functions.pair_moments import correlation_of, crosswise_moments, listed_moments, merge_moments, weighted
+from cohortlab.functions.pair_moments import block_moments, correlation_of, listed_moments, merge_moments, weighted
 from cohortlab.operators.skew import broadcast_if_small
 
 BLOCK_WIDTH = 1024
 ROWS_PER_PRODUCT = 2048
 PAIRS_PER_STRIPE = 1 << 14
 
-_CHUNK_SCHEMA = "tile int, left_ids binary, right_ids binary, values binary"
-_STRIPE_SCHEMA = "tile int, stripe int, pairs binary, moments binary"
+_CHUNK_SCHEMA = "tile int, ids binary, cuts binary, products binary, values binary"
+_STRIPE_SCHEMA = "tile int, stripe bigint, pairs binary, moments binary"
 _RESULT_SCHEMA = "tile int, left_id int, right_id int, n bigint, r double"
 
 
@@ -38,6 +39,14 @@ class Block:
     values: np.ndarray
 
 
+@dataclass(frozen=True)
+class Tile:
+    """Some blocks, and the pairs of their numbers to multiply. A block against itself gives each of its pairs once."""
+
+    blocks: Sequence[Block]
+    products: Sequence[tuple[int, int]] = ((0, 1),)
+
+
 @dataclass(frozen=True)
 class Limits:
     """The pairs to keep: enough shared rows, and a defined correlation of at least this magnitude."""
@@ -50,22 +59,53 @@ def blocks_of(ids: np.ndarray, values: np.ndarray, width: int) -> list[Block]:
     return [Block(ids[start : start + width], values[:, start : start + width]) for start in range(0, len(ids), width)]
 
 
+@dataclass(frozen=True)
+class AllPairs:
+    """Tiles that cover every pair of ``n_columns`` once, each with the pairs of four blocks of ``width`` at most.
+
+    For a prime q, the columns form q * q blocks, which are the points of an affine plane. Each of its
+    lines is a tile: any two blocks share exactly one, and a block is copied only to its q + 1 lines.
+    A genome's values are thus copied 8 times, where a tile for every two blocks would take 20.
+    """
+
+    n_columns: int
+    width: int = BLOCK_WIDTH
+
+    @property
+    def order(self) -> int:
+        primes = (q for q in itertools.count(2) if all(q % divisor for divisor in range(2, math.isqrt(q) + 1)))
+        return next(q for q in primes if math.comb(self.n_columns, 2) <= 4 * self.width**2 * q * (q + 1))
+
+    def __len__(self) -> int:
+        return 1 if self.n_columns <= self.width else self.order * (self.order + 1)
+
+    def tiles(self, ids: np.ndarray, values: np.ndarray) -> Iterator[Tile]:
+        if len(self) == 1:
+            yield Tile([Block(ids, values)], [(0, 0)])
+            return
+        q = self.order
+        points = list(map(Block, np.array_split(ids, q * q), np.array_split(values, q * q, axis=1)))
+        for x in range(q):
+            yield Tile(points[x * q : (x + 1) * q], list(itertools.combinations_with_replacement(range(q), 2)))
+        for slope, offset in itertools.product(range(q), repeat=2):
+            line = [points[x * q + (slope * x + offset) % q] for x in range(q)]
+            yield Tile(line, list(itertools.combinations(range(q), 2)))
+
+
 def tile_chunks(
     rows: DataFrame,
-    cut: Callable[[pa.RecordBatch], Iterable[tuple[Block, Block]]],
+    cut: Callable[[pa.RecordBatch], Iterable[Tile]],
     rows_per_slice: int,
     weight: float = 1.0,
 ) -> DataFrame:
     """The rows as chunks of tiles, each row standing for ``weight`` rows.
 
-    ``cut`` turns a slice of rows into the two blocks of each tile, always in the same order. A block
-    set against itself gives each of its pairs once.
+    ``cut`` turns a slice of rows into its tiles, always in the same order.
     """
 
     def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, rows_per_slice):
-            for tile, (left, right) in enumerate(cut(batch)):
-                yield _chunk(tile, left, right)
+            yield from itertools.starmap(_chunk, enumerate(cut(batch)))
 
     return rows.mapInArrow(to_chunks, _CHUNK_SCHEMA).withColumn("weight", F.lit(weight))
 
@@ -83,11 +123,10 @@ def correlate_chunks(chunks: DataFrame, tiles: int, limits: Limits) -> DataFrame
     """``tile``, ``left_id``, ``right_id``, ``n`` and ``r`` for the pairs of all ``tiles``."""
 
     def fold_into_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, pairs, moments in _fold_chunks(batches):
-            yield _stripes(tile, pairs, moments)
+        return itertools.starmap(_stripes, _fold_chunks(batches))
 
     def fold_into_results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, pairs, moments in _fold_chunks(batches):
+        for tile, _, pairs, moments in _fold_chunks(batches):
             yield _results(tile, pairs, moments, limits)
 
     if tiles > 1:
@@ -111,7 +150,7 @@ def correlate_listed(chunks: DataFrame, pairs: DataFrame, tiles: int, limits: Li
             listed = np.array([listing["lefts"], listing["rights"]])
             parts = (_moments_of_listed(chunk, listed) for chunk in run)
             moments = functools.reduce(merge_moments, parts, np.zeros((6, listed.shape[1])))
-            yield _stripes(listing["tile"], listed, moments)
+            yield _stripes(listing["tile"], 0, listed, moments)
 
     lanes = _lane_count(chunks, tiles)
     in_order = F.sort_array(F.collect_list(F.struct("left_id", "right_id")))
@@ -124,40 +163,40 @@ def correlate_listed(chunks: DataFrame, pairs: DataFrame, tiles: int, limits: Li
 
 
 def _moments_of_listed(chunk: dict, pairs: np.ndarray) -> np.ndarray:
-    ids = np.frombuffer(chunk["left_ids"] + chunk["right_ids"], np.int32)
+    ids = np.frombuffer(chunk["ids"], np.int32)
     used, columns = np.unique(np.searchsorted(ids, pairs), return_inverse=True)
     return listed_moments(np.frombuffer(chunk["values"]).reshape(-1, len(ids))[:, used], columns)
 
 
-def _chunk(tile: int, left: Block, right: Block) -> pa.RecordBatch:
-    """One row with the two blocks side by side. A block against itself is sent once."""
-    alone = right is left
+def _chunk(number: int, tile: Tile) -> pa.RecordBatch:
+    """One row with the tile's blocks side by side, and the ``cuts`` between them."""
     return pa.record_batch(
         {
-            "tile": pa.array([tile], pa.int32()),
-            "left_ids": [left.ids.astype(np.int32).tobytes()],
-            "right_ids": [b"" if alone else right.ids.astype(np.int32).tobytes()],
-            "values": [(left.values if alone else np.hstack([left.values, right.values])).tobytes()],
+            "tile": pa.array([number], pa.int32()),
+            "ids": [np.concatenate([block.ids for block in tile.blocks]).astype(np.int32).tobytes()],
+            "cuts": [np.cumsum([len(block.ids) for block in tile.blocks[:-1]], dtype=np.int32).tobytes()],
+            "products": [np.array(tile.products, np.int32).tobytes()],
+            "values": [np.hstack([block.values for block in tile.blocks]).tobytes()],
         }
     )
 
 
-def _fold_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The id pairs and their moments for each run of chunks of one tile."""
-    chunks = (chunk for batch in batches for chunk in batch.to_pylist())
-    for (tile, *ids), run in itertools.groupby(chunks, itemgetter("tile", "left_ids", "right_ids")):
-        left_ids, right_ids = (np.frombuffer(side, np.int32) for side in ids)
-        alone = not len(right_ids)
-        moments = functools.reduce(merge_moments, _products(run, len(left_ids), len(right_ids))).reshape(6, -1)
-        pairs = np.stack(np.meshgrid(left_ids, left_ids if alone else right_ids, indexing="ij")).reshape(2, -1)
-        wanted = pairs[0] < pairs[1] if alone else slice(None)
-        yield tile, pairs[:, wanted], moments[:, wanted]
-
-
-def _products(chunks: Iterable[dict], n_left: int, n_right: int) -> Iterator[np.ndarray]:
-    for weight, run in itertools.groupby(chunks, itemgetter("weight")):
-        for rows in _stacked(np.frombuffer(chunk["values"]).reshape(-1, n_left + n_right) for chunk in run):
-            yield weighted(crosswise_moments(rows[:, :n_left], rows[:, n_left:] if n_right else rows), weight)
+def _fold_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each run of chunks of one tile and each of its products: their numbers, the id pairs and their moments."""
+    chunks = (chunk for batch in in_slices(batches, 1) for chunk in batch.to_pylist())
+    for (tile, *layout), run in itertools.groupby(chunks, itemgetter("tile", "ids", "cuts", "products")):
+        ids, cuts, products = (np.frombuffer(part, np.int32) for part in layout)
+        products, totals = products.reshape(-1, 2), {}
+        for weight, alike in itertools.groupby(run, itemgetter("weight")) if len(ids) else ():
+            for rows in _stacked(np.frombuffer(chunk["values"]).reshape(-1, len(ids)) for chunk in alike):
+                for product, moments in enumerate(block_moments(np.split(rows, cuts, axis=1), products)):
+                    moments = weighted(moments, weight).reshape(6, -1)
+                    totals[product] = merge_moments(totals[product], moments) if product in totals else moments
+        for product, (left, right) in zip(list(totals), products):
+            block_ids = np.split(ids, cuts)
+            pairs = np.stack(np.meshgrid(block_ids[left], block_ids[right], indexing="ij")).reshape(2, -1)
+            wanted = pairs[0] < pairs[1] if left == right else slice(None)
+            yield tile, product, pairs[:, wanted], totals.pop(product)[:, wanted]
 
 
 def _stacked(slices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -172,12 +211,12 @@ def _stacked(slices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.vstack(held)
 
 
-def _stripes(tile: int, pairs: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
+def _stripes(tile: int, product: int, pairs: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
     spans = [slice(start, start + PAIRS_PER_STRIPE) for start in range(0, pairs.shape[1], PAIRS_PER_STRIPE)]
     return pa.record_batch(
         {
             "tile": pa.array([tile] * len(spans), pa.int32()),
-            "stripe": pa.array(range(len(spans)), pa.int32()),
+            "stripe": np.arange(len(spans)) + (product << 32),
             "pairs": pa.array([pairs[:, span].astype(np.int32).tobytes() for span in spans], pa.binary()),
             "moments": pa.array([moments[:, span].tobytes() for span in spans], pa.binary()),
         }

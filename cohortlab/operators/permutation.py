@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import array_literal, as_lists, as_matrix
-from cohortlab.operators.pairwise import BLOCK_WIDTH, Block, Limits, blocks_of, correlate_chunks, tile_chunks
+from cohortlab.operators.pairwise import BLOCK_WIDTH, Block, Limits, Tile, blocks_of, correlate_chunks, tile_chunks
 from cohortlab.operators.panel import GenePanel
 from cohortlab.operators.selection import gene_correlations
 from cohortlab.operators.splits import SEED, in_split_order
@@ -68,9 +68,9 @@ def permutation_test(
     cohort = materialize(cohort.select("file", "label", "gene_id", "expression"))
     panel = GenePanel.of(cohort)
 
-    def cut(batch: pa.RecordBatch) -> Iterable[tuple[Block, Block]]:
+    def cut(batch: pa.RecordBatch) -> Iterable[Tile]:
         labels = Block(np.arange(shuffles), as_matrix(batch["shuffled"]).astype(float))
-        return [(genes, labels) for genes in blocks_of(panel.ids, panel.dense(batch), block_width)]
+        return [Tile([genes, labels]) for genes in blocks_of(panel.ids, panel.dense(batch), block_width)]
 
     dealt = shuffled_labels(cohort, shuffles, seed).hint("merge")
     rows = cohort.join(dealt, "file").select("gene_id", "expression", "shuffled")

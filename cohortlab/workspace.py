@@ -116,3 +116,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def partitioned(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but computed at once, so that later plans know the partitioning and do not shuffle again."""
+    with cached(rows):
+        rows.count()
+        yield rows

@@ -137,3 +137,20 @@ def components(genes, links) -> dict[int, int]:
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
     return {gene: min(group) for gene, group in groups.items()}
+
+
+def centralities(n_nodes: int, links) -> list[tuple]:
+    """Each node's number of reachable others, closeness and betweenness, from powers of the adjacency matrix."""
+    a, b = np.array(links, int).reshape(-1, 2).T
+    linked, paths = np.zeros((n_nodes, n_nodes)), np.eye(n_nodes)
+    linked[a, b] = linked[b, a] = 1
+    distances, walks, rows = np.where(paths, 0, math.nan), paths, []
+    for length in range(1, n_nodes):
+        walks = walks @ linked * np.isnan(distances)
+        paths, distances[walks > 0] = paths + walks, length
+    for at in range(n_nodes):
+        others = distances[at] > 0
+        through = np.outer(others, others) & (np.add.outer(distances[at], distances[at]) == distances)
+        betweenness = (np.outer(paths[at], paths[at])[through] / paths[through]).sum() / 2
+        rows.append((others.sum(), others.sum() / max(distances[at][others].sum(), 1), betweenness))
+    return rows

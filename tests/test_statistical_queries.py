@@ -216,15 +216,6 @@ def test_loose_prediction_report(dataset):
 def test_network_bridge_genes(dataset):
     actual, edges = dataset.actual("network_bridge_genes", "gene_id"), dataset.expected("genome_wide_coexpression")
     assert list(actual.index) == list(np.unique(dataset.expected("expression_values").gene_id))
-    a, b = np.searchsorted(actual.index, [edges.gene_a, edges.gene_b])
-    linked, paths = np.zeros((len(actual), len(actual))), np.eye(len(actual))
-    linked[a, b] = linked[b, a] = 1
-    distances, walks = np.where(paths, 0, math.nan), paths
-    for length in range(1, len(actual)):
-        walks = walks @ linked * np.isnan(distances)
-        paths, distances[walks > 0] = paths + walks, length
-    for at, row in enumerate(actual.itertuples(index=False)):
-        others = distances[at] > 0
-        through = np.outer(others, others) & (np.add.outer(distances[at], distances[at]) == distances)
-        betweenness = (np.outer(paths[at], paths[at])[through] / paths[through]).sum() / 2
-        assert_close(row, [others.sum(), others.sum() / max(distances[at][others].sum(), 1), betweenness])
+    links = np.searchsorted(actual.index, [edges.gene_a, edges.gene_b]).T
+    for row, expected in zip(actual.itertuples(index=False), brute_force.centralities(len(actual), links), strict=True):
+        assert_close(row, expected)
