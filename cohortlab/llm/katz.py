@@ -31,15 +31,14 @@ from cohortlab.llm.ngram_tables import (
     Answers,
     Layout,
     NGramService,
-    Row,
     SortedNGrams,
-    map_rows,
     ngrams_of,
     positions_in,
     sequence_keys,
     shortened,
 )
 from cohortlab.llm.packing import packed, unpacked
+from cohortlab.llm.serving import Row, map_rows
 from cohortlab.llm.word_ids import WordCounts, WordIds, tokens_of
 from cohortlab.sources.filesystem import escape_glob
 from cohortlab.sources.tables import local_table

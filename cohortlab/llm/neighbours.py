@@ -1,12 +1,15 @@
 """Approximate nearest neighbours by greedy search in an NN-descent graph.
 
-All queries walk the graph together. In each hop a query sends its vector to the shards that hold the
-nodes it wants to visit, keeps the nearest nodes met so far as its beam, and next visits the links of
-those that have just entered it. It ends when its beam no longer changes. Equal vectors are one node,
-in the graph and among the queries, so copies neither crowd a neighbourhood nor repeat a walk.
+Queries walk the graph in batches. In each hop a batch sends its vectors to the shards that hold the
+nodes it wants to visit. Each query keeps the nearest nodes met so far as its beam, and next visits the
+links of those that have just entered it. It ends when its beam no longer changes. Equal vectors are one
+node, in the graph and among the queries, so copies neither crowd a neighbourhood nor repeat a walk.
 """
 
+import logging
 import math
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,130 +17,136 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType
 
-from cohortlab.llm.nn_descent import neighbour_graph
-from cohortlab.llm.shards import ShardedTable, pack, shard_count, shard_of, union_all, unpack, unpack_sorted
-from cohortlab.llm.words import Ragged, mix, opens_run
-from cohortlab.operators.skew import broadcast_if_small
+from cohortlab.functions.arrays import flat_values
+from cohortlab.llm.nn_descent import SLOT_BITS, Kind, leading, neighbour_graph, slots_of
+from cohortlab.llm.packing import packed, unpacked
+from cohortlab.llm.serving import BLOCKS, Row, blocks_for, map_rows, receive, reply_to
+from cohortlab.llm.words import opens_run
+from cohortlab.operators.ordering import with_row_numbers
+from cohortlab.operators.skew import spread
 from cohortlab.workspace import Scratch, materialize_table
 
+log = logging.getLogger(__name__)
+
 DEGREE = 32
-MAX_ITERATIONS = 12
-COMPONENTS_PER_SHARD = 1 << 18
+MAX_ITERATIONS = 50
+# A shard holds at most this many components, and is made smaller for idle cores down to this many nodes.
+COMPONENTS_PER_SHARD, MIN_NODES_PER_SHARD = 1 << 20, 1024
+# A batch has so few queries that their beams hold at most this many nodes.
+BEAM_NODES_PER_BATCH = 1 << 15
 
 _ENTRY_POINTS = 32
-_VISIT_BYTES_PER_TASK = 16 << 20
-_BEAM = np.dtype([("key", "u8"), ("distance", "f8")])
-# A walk has a row with its beam and one for each shard that it visits next, or one with the nodes found.
-_WALKS = "query long, vector array<double>, shard long, records binary, bound double, found array<long>"
-_WALK_FIELDS = pa.schema(
-    {
-        "query": pa.int64(),
-        "vector": pa.list_(pa.float64()),
-        "shard": pa.int64(),
-        "records": pa.binary(),
-        "bound": pa.float64(),
-        "found": pa.list_(pa.int64()),
-    }
-)
+_COMPONENTS_AT_ONCE = 1 << 16
+_WALKS = "batch long, queries array<long>, dimension int, vectors binary, beams binary, wanted binary, n_wanted long"
 
 
 def default_beam_width(n_nodes: int) -> int:
     """Among vectors without structure, the same recall takes a beam that grows like the root of their number."""
-    return min(max(math.isqrt(2 * n_nodes), 256), 4096)
+    return max(math.isqrt(2 * n_nodes), 256)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """The distinct ``vec_id`` and ``vector`` of the rows that take part, with the ``node`` of that vector."""
-    single = rows.select("embedding").schema[0].dataType.elementType == FloatType()
-    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
+    """The distinct ``vec_id`` and ``vector`` of the rows that take part, with the ``key`` of that vector."""
     finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    rows = rows.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda value: value != 0))
-    return rows.distinct().withColumn("node", F.xxhash64(F.col("vector").cast("array<double>")).bitwiseOR(1))
+    return rows.distinct().withColumn("key", F.xxhash64("vector"))
 
 
-def _walk_rows(walk: pa.Table, beam: np.ndarray, bound: float, wanted: np.ndarray, n_shards: int) -> pa.Table:
-    visits = pack(wanted, shard_of(wanted, n_shards))
-    rows = pa.concat_tables([visits, pa.table({"records": [beam.tobytes()]})], promote_options="default")
-    same = walk.select(["query", "vector"]).take(np.zeros(rows.num_rows, np.int64))
-    columns = [*same.columns, *rows.columns, np.full(rows.num_rows, bound), pa.nulls(rows.num_rows)]
-    return pa.table(columns, _WALK_FIELDS.names).cast(_WALK_FIELDS)
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The distinct vectors with their ``dimension``, and their ``rank`` from 0 among the ``n_nodes`` of that length."""
+    distinct = rows.select("key", F.size("vector").alias("dimension"), "vector").dropDuplicates(["dimension", "key"])
+    numbered = with_row_numbers(distinct, ["dimension"], ["key"], F.shiftright("key", 48))
+    return numbered.select(*distinct.columns, (F.col("row_no") - 1).alias("rank"), F.col("row_count").alias("n_nodes"))
 
 
-def _start(queries: DataFrame, n_shards: int) -> DataFrame:
-    """Every walk begins at some random nodes, and at the node of its own vector if the graph has one."""
+def _kinds(nodes: DataFrame, degree: int, components_per_shard: int) -> DataFrame:
+    """The ``Kind`` of each length. There are fewer lengths than the root of twice all components."""
+    n_nodes, cores = F.col("n_nodes"), nodes.sparkSession.sparkContext.defaultParallelism
+    by_memory = n_nodes * F.greatest("dimension", F.lit(2 * degree)) / components_per_shard
+    needed = F.greatest(by_memory, n_nodes / (1 << SLOT_BITS), F.least(n_nodes / MIN_NODES_PER_SHARD, F.lit(cores)))
+    kinds = nodes.select("dimension", n_nodes, F.least(F.ceil(needed), n_nodes).alias("n_shards")).distinct()
+    return kinds.withColumn("first_shard", F.sum("n_shards").over(Window.orderBy("dimension")) - F.col("n_shards"))
+
+
+def _as_one_row(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("rank")
+    vectors = pa.array([flat_values(rows["vector"].combine_chunks()).tobytes()])
+    return rows.select(["shard", *Kind._fields]).slice(0, 1).append_column("vectors", vectors)
 
-    def start(walk: pa.Table) -> pa.Table:
-        own = walk["query"].to_numpy().view(np.uint64)
-        wanted = np.append(own, mix(own + np.arange(_ENTRY_POINTS, dtype=np.uint64)))
-        return _walk_rows(walk, np.empty(0, _BEAM), np.inf, wanted, n_shards)
-
-    walks = queries.select(F.col("node").alias("query"), F.col("vector").cast("array<double>"))
-    return walks.dropDuplicates(["query"]).groupBy("query").applyInArrow(start, _WALKS)
-
-
-def _visit(visits: DataFrame, graph: ShardedTable, met_type: np.dtype, width: int) -> DataFrame:
-    """The nodes that each walk meets within its bound. A shard that many walks visit is copied to several tasks."""
-    node_type = graph.dtype
-    # Nodes lie in shards at random, so no shard supplies much more than its share of a beam.
-    most_per_shard = 2 * width // graph.n_shards + 16
-
-    def measure(visits: pa.Table, blocks: pa.Table) -> pa.Table:
-        nodes = unpack_sorted(blocks, node_type)
-        visits = visits if len(nodes) else visits.slice(0, 0)
-        keys, wanted = nodes["key"].copy(), Ragged.of_binary(visits["records"], np.uint64)
-        replies = []
-        for row, (vector, bound) in enumerate(zip(visits["vector"].to_numpy(), visits["bound"].to_numpy())):
-            # A key that is no node, as an entry point is, stands for the next node.
-            at = np.searchsorted(keys[:-1], wanted.row(row))
-            distances = np.square(nodes["vector"][at] - vector).sum(axis=1)
-            near = np.flatnonzero(distances <= bound)
-            near = near[np.argsort(distances[near], kind="stable")[:most_per_shard]]
-            met = np.rec.fromarrays([keys[at[near]], distances[near], nodes["links"][at[near]]], dtype=met_type)
-            replies.append(met.tobytes())
-        return pa.table({"query": visits["query"], "records": pa.array(replies, pa.binary())})
-
-    load = F.sum(F.length("records") + 8 * F.size("vector"))
-    loads = visits.groupBy("shard").agg(F.ceil(load / _VISIT_BYTES_PER_TASK).alias("copies"))
-    loads = broadcast_if_small(loads, graph.n_shards)
-    dealt = visits.join(loads, "shard").withColumn("copy", F.pmod(F.xxhash64("query"), "copies"))
-    copies = graph.blocks.join(loads, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    both = dealt.drop("copies").groupBy("shard", "copy").cogroup(copies.drop("copies").groupBy("shard", "copy"))
-    return both.applyInArrow(measure, "query long, records binary")
-
-
-def _hop(walks: DataFrame, graph: ShardedTable, width: int, n_wanted: int) -> DataFrame:
-    n_shards = graph.n_shards
-    met_type = np.dtype([*_BEAM.descr, ("links", graph.dtype["links"])])
-
-    def advance(walk: pa.Table, replies: pa.Table) -> pa.Table:
-        old, met = unpack(walk, _BEAM), unpack_sorted(replies, met_type)
-        met = met.compress(opens_run(met["key"]) & ~np.isin(met["key"], old["key"]))
-        both = np.append(old, met[["key", "distance"]].astype(_BEAM))
-        nearest = np.argsort(both["distance"], kind="stable")[:width]
-        beam = both[nearest]
-        links = np.sort(met["links"][nearest[nearest >= len(old)] - len(old)], axis=None)
-        wanted = np.setdiff1d(links[opens_run(links) & (links != 0)], beam["key"], assume_unique=True)
-        if len(wanted):
-            return _walk_rows(walk, beam, beam["distance"][-1] if len(beam) == width else np.inf, wanted, n_shards)
-        # Ties with the last node wanted go along, for the ids to decide.
-        found = beam["key"][beam["distance"] <= beam["distance"][:n_wanted].max(initial=0) * (1 + 1e-9)]
-        return pa.Table.from_pylist([{"query": walk["query"][0], "found": found.view(np.int64)}], _WALK_FIELDS)
-
-    replies = _visit(walks.dropna(subset="shard").drop("found"), graph, met_type, width)
-    beams = walks.where(F.isnull("shard") & F.isnull("found")).select("query", "vector", "records")
-    return beams.groupBy("query").cogroup(replies.groupBy("query")).applyInArrow(advance, _WALKS)
+
+def _wanting(queries: np.ndarray, nodes: np.ndarray, beams: list[np.ndarray]) -> Row:
+    """A batch's ``beams`` and the distinct pairs of a query and a node outside them, in the order of the nodes."""
+    span = queries.max(initial=0) + beams[0].max(initial=0) + 1
+    pairs = np.sort(nodes * span + queries)
+    nodes, queries = np.divmod(np.setdiff1d(pairs[opens_run(pairs)], beams[1] * span + beams[0], True), span)
+    return {"beams": packed(*beams), "wanted": packed(queries, nodes), "n_wanted": len(nodes)}
+
+
+def _start(queries: pa.Table) -> pa.Table:
+    """Every walk begins at some random nodes, and at the node of its own vector if the graph has one."""
+    queries = queries.sort_by("key")
+    kind, keys = Kind.of(queries.slice(0, 1).to_pylist()[0]), queries["key"].to_numpy()
+    ranks = queries["own_rank"].to_numpy()[:, None] + np.arange(_ENTRY_POINTS)
+    no_beams = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+    walks = {"queries": keys, "vectors": flat_values(queries["vector"].combine_chunks()).tobytes()}
+    walks |= _wanting(np.arange(len(keys)).repeat(_ENTRY_POINTS), kind.nodes(ranks).ravel(), no_beams)
+    return pa.table({name: queries[name][:1] for name in ("batch", "dimension")} | {k: [v] for k, v in walks.items()})
+
+
+def _hop(walks: DataFrame, graph: DataFrame, width: int, copies: int) -> DataFrame:
+    def request(batch: Row) -> Iterator[Row]:
+        (queries, nodes), (owners, _, distances) = unpacked(batch["wanted"]), unpacked(batch["beams"])
+        vectors, bounds = np.frombuffer(batch["vectors"]).reshape(-1, batch["dimension"]), np.zeros(len(batch["queries"]))
+        np.maximum.at(bounds, owners, distances)
+        bounds[np.bincount(owners, minlength=len(bounds)) < width] = np.inf
+        for block in blocks_for(batch["batch"], nodes >> SLOT_BITS, [queries, nodes]):
+            visitors = np.unique(unpacked(block["records"])[0])
+            yield block | {"records": pickle.dumps((block["records"], vectors[visitors], bounds[visitors]))}
+
+    def load(shard: Row) -> tuple[np.ndarray, np.ndarray]:
+        vectors = Kind.of(shard).vectors(shard)
+        return vectors, unpacked(shard["links"])[0].reshape(len(vectors), -1)
+
+    def measure(shard: tuple[np.ndarray, np.ndarray], visit: bytes) -> bytes:
+        """The pairs that may enter a beam, with their squared distances, and the links of their distinct nodes."""
+        (vectors, links), (pairs, visitors, bounds) = shard, pickle.loads(visit)
+        queries, nodes = unpacked(pairs)
+        rows, slots = np.unique(queries, return_inverse=True)[1], slots_of(nodes)
+        slices = np.array_split(np.arange(len(rows)), math.ceil(len(rows) * vectors.shape[1] / _COMPONENTS_AT_ONCE))
+        differences = (vectors[slots[some]] - visitors[rows[some]] for some in slices)
+        distances = np.concatenate([np.vecdot(each, each) for each in differences])
+        near = np.flatnonzero(distances <= bounds[rows])
+        near = near[leading(queries[near], nodes[near], distances[near], width)[0]]
+        met = packed(queries[near], nodes[near], distances[near])
+        return pickle.dumps((met, packed(links[np.unique(slots[near])].ravel())))
+
+    def advance(batch: Row, replies: list[bytes]) -> Iterator[Row]:
+        if replies:
+            met, links = (np.hstack(list(map(unpacked, parts))) for parts in zip(*map(pickle.loads, replies)))
+            old, distinct = unpacked(batch["beams"]), np.unique(met[1])
+            queries, nodes, distances = (np.append(own, new.astype(own.dtype)) for own, new in zip(old, met))
+            kept = leading(queries, nodes, distances, width)[0]
+            entered = kept[kept >= len(old[0])]
+            onward = links.reshape(max(len(distinct), 1), -1)[np.searchsorted(distinct, nodes[entered])]
+            beams = [queries[kept], nodes[kept], distances[kept]]
+            batch |= _wanting(queries[entered].repeat(onward.shape[1]), onward.ravel(), beams)
+        yield batch
+
+    replies = reply_to(graph, map_rows(walks, request, BLOCKS), load, measure, copies)
+    return receive(walks, "batch", replies, "sender", advance, _WALKS)
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The ``graph`` of the distinct vectors, and every indexed row with its node as ``rows``."""
+    """The ``graph`` of the distinct vectors, their numbers as ``nodes``, and all indexed ``rows``."""
 
-    graph: ShardedTable
-    n_nodes: int
+    graph: DataFrame
+    kinds: DataFrame
+    nodes: DataFrame
     rows: DataFrame
+    converged: bool
 
     @classmethod
     def build(
@@ -149,44 +158,61 @@ class NeighbourIndex:
     ) -> Self:
         """Index every ``vec_id`` and ``embedding``, with ``degree`` neighbours to a node.
 
-        A row takes no part if its id is null, or if its vector is null, empty or zero, has a null or
-        non-finite component, or is not of the most common length (the shorter in a tie). Rows that
-        agree in id and vector count once. An index of no rows finds nothing.
+        Vectors of different lengths have no distance, so each is linked and searched among its own kind.
+        A row takes no part if its id is null, or if its vector is null, empty or zero or has a null or
+        non-finite component. Rows that agree in id and vector count once. An index of no rows finds
+        nothing. A graph that still changes after ``max_iterations`` is logged and not ``converged``.
         """
+        rows = materialize_table(_usable(embeddings))
         with Scratch() as scratch:
-            usable = materialize_table(_usable(embeddings))
-            dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-            rows = usable.where(F.size("vector") == dimension)
-            vectors = scratch.table(rows.select("node", "vector").dropDuplicates(["node"]))
-            n_nodes = vectors.count()
-            component = "f4" if rows.schema["vector"].dataType.elementType == FloatType() else "f8"
-            n_shards = shard_count(n_nodes * max(dimension, 2 * degree), components_per_shard)
-            vector_type = np.dtype((component, (dimension,)))
-            return cls(neighbour_graph(vectors, vector_type, n_nodes, n_shards, degree, max_iterations), n_nodes, rows)
-
-    def _nearest_nodes(self, queries: DataFrame, n_wanted: int, width: int) -> DataFrame:
+            distinct = scratch.table(_numbered(rows))
+            kinds = F.broadcast(materialize_table(_kinds(distinct, degree, components_per_shard)))
+            shard, slot = F.col("first_shard") + F.col("rank") % F.col("n_shards"), F.expr("rank div n_shards")
+            placed = distinct.drop("n_nodes").join(kinds, "dimension").withColumn("shard", shard)
+            nodes = materialize_table(placed.select("key", "rank", (F.shiftleft(shard, SLOT_BITS) + slot).alias("node")))
+            schema = placed.select("shard", *Kind._fields).schema.add("vectors", "binary")
+            shards = scratch.table(spread(placed, "shard").groupBy("shard").applyInArrow(_as_one_row, schema))
+            graph, converged = neighbour_graph(shards, nodes.count(), degree, max_iterations)
+        if not converged:
+            log.warning("the neighbour graph still changed after %d iterations, so recall may be low", max_iterations)
+        return cls(graph, kinds, nodes, rows, converged)
+
+    def _nearest_nodes(self, queries: DataFrame, n_wanted: int, beam_width: int | None) -> DataFrame:
+        """The nodes in the first ``n_wanted`` places of each query's final beam, with those that tie with the last."""
+        most_nodes, n_shards = self.kinds.agg(F.max("n_nodes"), F.sum("n_shards")).first()
+        width = max(beam_width or default_beam_width(most_nodes or 0), n_wanted)
+
+        def found(batch: Row) -> Iterator[Row]:
+            owners, nodes, distances = unpacked(batch["beams"])
+            for query, own in zip(batch["queries"], np.split(np.arange(len(nodes)), np.flatnonzero(opens_run(owners))[1:])):
+                yield {"query": query, "nodes": nodes[own][distances[own] <= distances[own][:n_wanted][-1] * (1 + 1e-9)]}
+
+        batch = F.xxhash64("dimension", F.floor(F.col("rank") / math.ceil(BEAM_NODES_PER_BATCH / width)))
+        known = _numbered(queries).drop("n_nodes").join(self.kinds, "dimension")
+        known = known.join(self.nodes.select("key", F.col("rank").alias("own_rank")), "key", "left")
+        known = known.withColumns({"batch": batch, "own_rank": F.coalesce("own_rank", F.pmod("key", "n_nodes"))})
         with Scratch() as scratch:
-            hops = [scratch.table(_start(queries, self.graph.n_shards))]
-            while not hops[-1].dropna(subset="shard").isEmpty():
-                hops.append(scratch.table(_hop(hops[-1], self.graph, width, n_wanted)))
-            return materialize_table(union_all(hops).select("query", F.explode("found").alias("node")))
+            walks = scratch.table(spread(known, "batch").groupBy("batch").applyInArrow(_start, _WALKS))
+            while walking := walks.where(F.col("n_wanted") > 0).count():
+                walks = scratch.replace(walks, _hop(walks, self.graph, width, math.ceil(walking / n_shards)))
+            beams = map_rows(walks, found, "query long, nodes array<long>")
+            return materialize_table(beams.select("query", F.explode("nodes").alias("node")))
 
     def search(self, queries: DataFrame, k: int = 10, beam_width: int | None = None) -> DataFrame:
         """The ``k`` nearest rows found for each of ``queries``: ``query_id``, ``rank``, ``vec_id`` and ``distance``.
 
         Queries have the columns of the index and take part by the same rules. A query never finds its
-        own id, and finds all rows if there are fewer than ``k``. The distance is Euclidean, computed
-        in double precision from the original vectors, and ties go to the smaller id. Different query
-        vectors under one id each get their own ranks. A wider beam finds more of the true neighbours.
+        own id, and finds all rows of its length if there are fewer than ``k``. The distance is Euclidean,
+        computed in double precision from the original vectors, and ties go to the smaller id. Different
+        query vectors under one id each get their own ranks. A wider beam finds more of the true neighbours.
         """
-        (dimension,) = self.graph.dtype["vector"].shape
-        queries = materialize_table(_usable(queries).where(F.size("vector") == dimension))
-        nodes = self._nearest_nodes(queries, k + 1, max(beam_width or default_beam_width(self.n_nodes), k + 1))
+        queries = materialize_table(_usable(queries))
+        nodes = self._nearest_nodes(queries, k + 1, beam_width).join(self.nodes.drop("rank"), "node")
         # Of equal vectors only the first few ids can be among the nearest; Spark cuts the rest in the scan's task.
-        among_copies = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
+        among_copies = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))
         rows = self.rows.withColumn("copy", among_copies).where(F.col("copy") <= k + 1)
-        pairs = queries.toDF("query_id", "query_vector", "query").join(nodes, "query").join(rows, "node")
-        squares = F.zip_with("query_vector", "vector", lambda a, b: (a.cast("double") - b.cast("double")) ** 2)
+        pairs = queries.toDF("query_id", "query_vector", "query").join(nodes, "query").join(rows, "key")
+        squares = F.zip_with("query_vector", "vector", lambda a, b: (a - b) ** 2)
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
         pairs = pairs.where(F.col("query_id") != F.col("vec_id")).withColumn("distance", distance)
         rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy("distance", "vec_id"))

@@ -20,11 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cohortlab.llm.packing import packed, unpacked
-from cohortlab.llm.serving import serve
+from cohortlab.llm.serving import BLOCKS, Row, arrow_fields, blocks_for, map_rows, reply_to
 from cohortlab.llm.shards import shard_count, shard_of, union_all, wave_count
 from cohortlab.llm.word_ids import START, tokens_of
 from cohortlab.llm.words import GOLDEN, Ragged, mix, opens_run
@@ -38,10 +36,8 @@ MISSING = -1
 # A context is hot if it alone would fill this part of a shard, as judged by this many sampled uses.
 _HOT_SHARE, _HOT_SAMPLES = 1 / 4, 32
 _ID_BITS = 40
-_BLOCKS = "sender long, shard long, records binary"
 
-type Row = dict
-type Answers = list[np.ndarray]
+Answers = list[np.ndarray]
 
 
 def ngrams_of(tokens: Ragged, length: int) -> np.ndarray:
@@ -72,17 +68,6 @@ def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == values, at, MISSING) if len(ordered) else np.full(len(values), MISSING)
 
 
-def map_rows(rows: DataFrame, function: Callable[[Row], Iterable[Row]], schema: str) -> DataFrame:
-    """Apply ``function`` to rows of which each holds megabytes, one at a time."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, at in ((batch, at) for batch in batches for at in range(batch.num_rows)):
-            yield pa.RecordBatch.from_pylist(list(function(batch.slice(at, 1).to_pylist()[0])), fields)
-
-    return rows.mapInArrow(apply, schema)
-
-
 def _distinct(columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct combination, in lexicographic order, and each position's rank among those."""
     keys = np.int64(0)
@@ -97,11 +82,6 @@ def _distinct(columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order[opens], ranks
 
 
-def _blocks(sender: int, shards: np.ndarray, records: Iterable[np.ndarray]) -> Iterator[Row]:
-    for start, stop in itertools.pairwise([*np.flatnonzero(opens_run(shards)), len(shards)]):
-        yield {"sender": sender, "shard": shards[start], "records": packed(*(each[start:stop] for each in records))}
-
-
 class SortedNGrams:
     """The distinct n-grams of one shard with their counts, as a trie of sorted arrays."""
 
@@ -170,7 +150,7 @@ class Layout:
         def dealt(grams: np.ndarray, counts: np.ndarray | None, size: int) -> Iterator[Row]:
             shards = self.place(grams)[0] // size
             firsts, ranks = _distinct([shards, *grams])
-            return _blocks(0, shards[firsts], [*grams[:, firsts], np.bincount(ranks, counts).astype(np.int64)])
+            return blocks_for(0, shards[firsts], [*grams[:, firsts], np.bincount(ranks, counts).astype(np.int64)])
 
         def merging_for(size: int) -> Callable[[pa.Table], pa.Table]:
             def merge(blocks: pa.Table) -> pa.Table:
@@ -180,11 +160,11 @@ class Layout:
             return merge
 
         sizes = self._ranges()
-        blocks = map_rows(rows, lambda row: dealt(*counted(row), sizes[0]), _BLOCKS)
+        blocks = map_rows(rows, lambda row: dealt(*counted(row), sizes[0]), BLOCKS)
         for size, next_size in itertools.pairwise([*sizes, 1]):
             relayed = blocks.withColumn("relay", F.pmod(F.xxhash64("records"), F.lit(size)))
             groups = relayed.repartition(self.n_shards, "shard", "relay").groupBy("shard", "relay")
-            blocks = groups.applyInArrow(merging_for(next_size), _BLOCKS)
+            blocks = groups.applyInArrow(merging_for(next_size), BLOCKS)
         return blocks.drop("sender")
 
 
@@ -219,7 +199,7 @@ class NGramService[Shard]:
         """
         layout, size, n_answers = self.layout, self.layout._ranges()[hop], self.n_answers
         waves = 1 if hop else wave_count(rows.sparkSession, layout.n_shards, MAX_WAVES)
-        fields = to_arrow_schema(StructType.fromDDL(schema))
+        fields = arrow_fields(schema)
 
         def replies_of(wave: int) -> DataFrame:
             def request(row: Row) -> Iterator[Row]:
@@ -227,11 +207,11 @@ class NGramService[Shard]:
                 shards = layout.place(grams)[0] // size
                 chosen = np.flatnonzero(shards % waves == wave)
                 chosen = chosen[_distinct([shards[chosen], *grams[:, chosen]])[0]]
-                return _blocks(row[key], shards[chosen], grams[:, chosen])
+                return blocks_for(row[key], shards[chosen], grams[:, chosen])
 
             in_wave = self.shards.where(F.floor(F.col("shard") / size) % waves == wave)
             service = NGramService(layout, in_wave, self.load, self.answer, n_answers, self.copies)
-            requests = map_rows(rows, request, _BLOCKS)
+            requests = map_rows(rows, request, BLOCKS)
             with Scratch() as relaying:
                 return scratch.table(service._served(requests) if size == 1 else service._relayed(requests, hop, relaying))
 
@@ -251,11 +231,10 @@ class NGramService[Shard]:
     def _served(self, requests: DataFrame) -> DataFrame:
         answer = self.answer
 
-        def reply(shard: Shard, blocks: pa.RecordBatch) -> pa.RecordBatch:
-            replies = [packed(*answer(shard, np.stack(unpacked(block)))) for block in blocks["records"].to_pylist()]
-            return blocks.select(["sender", "shard"]).append_column("records", pa.array(replies))
+        def reply(shard: Shard, block: bytes) -> bytes:
+            return packed(*answer(shard, np.stack(unpacked(block))))
 
-        return serve(self.shards, requests, self.load, reply, _BLOCKS, self.copies, F.xxhash64("sender"))
+        return reply_to(self.shards, requests, self.load, reply, self.copies)
 
     def _relayed(self, requests: DataFrame, hop: int, scratch: Scratch) -> DataFrame:
         """A relay asks for all that its senders do, and cuts the answers apart again."""
@@ -271,4 +250,4 @@ class NGramService[Shard]:
         per_range = self.layout._ranges()[hop] * self.copies
         relay = F.col("shard") * per_range + F.pmod(F.xxhash64("sender"), F.lit(per_range))
         relays = requests.groupBy(relay.alias("relay")).agg(F.collect_list(F.struct("*")).alias("blocks"))
-        return self.lookup(scratch.table(relays), "relay", ask, use, _BLOCKS, scratch, hop + 1)
+        return self.lookup(scratch.table(relays), "relay", ask, use, BLOCKS, scratch, hop + 1)

@@ -1,214 +1,249 @@
 """A nearest-neighbour graph by NN-descent (Dong et al., 2011): a neighbour's neighbour is likely a neighbour.
 
-Every node starts with random neighbours. An iteration is three joins on blocks of nodes:
+The graph has a row for each shard of nodes, and a node's number is its shard and its slot there. Every
+node starts with random neighbours among the vectors of its own length. An iteration is three joins:
 
-1. the graph with its reversed edges, which gives each node its neighbourhood;
-2. the neighbourhoods with their members' vectors, to introduce the members to each other;
+1. the graph with its reversed edges, from which each node samples a *circle* of neighbours, new ones first;
+2. the circles with their members' vectors, to introduce the members to each other;
 3. the graph with those introductions, of which each node keeps the nearest.
 
-Edges are cut to the nearest few per node before each shuffle, so a hub costs no more than any node.
+Vectors travel in half precision, once to each shard that needs them. Edges are cut to the best few per
+node before each shuffle, so a hub costs no more than any node. A node stands in for its missing neighbours.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.arrays import as_matrix, in_slices
-from cohortlab.llm.shards import BLOCKS, ShardedTable, pack, pack_by_key, shard_of, unpack, unpack_sorted
-from cohortlab.llm.words import Ragged, mix, opens_run
+from cohortlab.llm.packing import packed, unpacked
+from cohortlab.llm.serving import BLOCKS, Row, blocks_for, map_rows, receive, reply_to
+from cohortlab.llm.words import Ragged, mix
 from cohortlab.workspace import Scratch, materialize_table
 
-# The descent ends when fewer than this share of the edges changed in an iteration.
-MIN_CHANGE = 0.03
+SLOT_BITS = 14
+# The descent has converged when fewer than this share of the edges changed in an iteration.
+MIN_CHANGE = 0.05
 
-_NO_NODE = 0
 _SHORTCUTS = 4
 _INTRODUCTIONS = 3
 _NODES_PER_PRODUCT = 128
-_EDGE = np.dtype([("key", "u8"), ("other", "u8"), ("distance", "f8"), ("fresh", "?")])
+_GRAPH = "shard long, n_nodes long, compact binary, edges binary, changed long"
+# A distance is kept as the leading bits of its square, which compare in the same way.
+_DROPPED_BITS = 40
+_UNMEASURED = int(np.float64(np.inf).view(np.int64) >> _DROPPED_BITS)
 
 
-def _node_type(vector: np.dtype, degree: int) -> np.dtype:
-    """``radius`` is the squared distance of the farthest neighbour; ``fresh`` marks the last iteration's edges."""
-    edges = [("others", "u8", (degree,)), ("distances", "f8", (degree,)), ("fresh", "?", (degree,))]
-    return np.dtype([("key", "u8"), ("vector", vector), ("radius", "f8"), *edges])
+class Kind(NamedTuple):
+    """The ``n_nodes`` vectors of one length, dealt in turn to ``n_shards`` shards from ``first_shard`` on."""
 
+    dimension: int
+    n_nodes: int
+    first_shard: int
+    n_shards: int
 
-def _edges(keys: np.ndarray, others: np.ndarray, distances: np.ndarray, fresh: np.ndarray | bool) -> np.ndarray:
-    edges = np.empty(others.shape, _EDGE)
-    edges["key"], edges["other"], edges["distance"], edges["fresh"] = keys, others, distances, fresh
-    return edges.ravel().compress(others.ravel() != _NO_NODE)
+    @classmethod
+    def of(cls, row: Row) -> Self:
+        return cls(*(row[name] for name in cls._fields))
 
+    def nodes(self, ranks: np.ndarray) -> np.ndarray:
+        slots, shards = np.divmod(ranks % self.n_nodes, self.n_shards)
+        return (shards + self.first_shard) << SLOT_BITS | slots
 
-def _out_edges(nodes: np.ndarray) -> np.ndarray:
-    return _edges(nodes["key"][:, None], nodes["others"], nodes["distances"], nodes["fresh"])
+    def vectors(self, row: Row) -> np.ndarray:
+        return np.frombuffer(row["vectors"]).reshape(-1, self.dimension)
 
 
-def _nearest(edges: np.ndarray, degree: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shortest distinct edges of each key and their ranks. Of an edge that comes twice, the old one counts."""
-    pairs = mix(mix(edges["key"]) + edges["other"]) << 1 | edges["fresh"]
-    order = np.argsort(pairs)
-    order = order[opens_run(pairs[order] >> 1)]
-    order = order[np.argsort(edges["distance"][order])]
-    _, owners, counts = np.unique(edges["key"][order], return_inverse=True, return_counts=True)
-    order = order[np.argsort(owners.astype(np.min_scalar_type(len(counts))), kind="stable")]
-    ranks = Ragged.of_lengths(order, counts).places()
-    return edges.take(order[ranks < degree]), ranks[ranks < degree]
+def slots_of(nodes: np.ndarray) -> np.ndarray:
+    return nodes & (1 << SLOT_BITS) - 1
 
 
-def _edge_matrix(keys: np.ndarray, edges: np.ndarray, degree: int) -> np.ndarray:
-    """A row with the nearest edges of each of the sorted ``keys``."""
-    matrix = np.zeros((len(keys), degree), _EDGE)
-    matrix["distance"] = np.inf
-    edges, ranks = _nearest(edges, degree)
-    matrix[np.searchsorted(keys, edges["key"]), ranks] = edges
-    return matrix
+def leading(owners: np.ndarray, others: np.ndarray, priorities: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each owner's first ``k`` others by priority, and their ranks. Of a repeated pair the first counts."""
+    owners = np.unique(owners, return_inverse=True)[1]
+    chosen = np.unique(owners * (others.max(initial=0) + 1) + others, return_index=True)[1]
+    chosen = chosen[np.lexsort((priorities[chosen], owners[chosen]))]
+    ranks = Ragged.of_lengths(chosen, np.bincount(owners[chosen])).places()
+    return chosen[ranks < k], ranks[ranks < k]
 
 
-def _link(nodes: np.ndarray, edges: np.ndarray) -> None:
-    matrix = _edge_matrix(nodes["key"].copy(), edges, nodes["others"].shape[1])
-    nodes["others"], nodes["distances"], nodes["fresh"] = matrix["other"], matrix["distance"], matrix["fresh"]
-    nodes["radius"] = matrix["distance"][:, -1]
+class _Edges(NamedTuple):
+    """``fresh`` marks the edges that have not been in a circle yet."""
 
+    nodes: np.ndarray
+    others: np.ndarray
+    distances: np.ndarray
+    fresh: np.ndarray
 
-def _rounded(distances: np.ndarray) -> np.ndarray:
-    """Without their last bits, so that a pair measured in different neighbourhoods compares the same."""
-    fractions, exponents = np.frexp(distances)
-    return np.ldexp(fractions.astype(np.float32).astype(np.float64), exponents)
+    @classmethod
+    def of(cls, shard: Row, blocks: Iterable[bytes] = ()) -> Self:
+        return cls(*np.hstack([unpacked(block) for block in (shard["edges"], *blocks)]))
 
+    def take(self, positions: np.ndarray) -> Self:
+        return _Edges(*(column[positions] for column in self))
 
-def _random_graph(vectors: DataFrame, node_type: np.dtype, n_shards: int) -> DataFrame:
-    """Link nodes at random within the groups of two independent dealings, so that every group reaches every other."""
+    def best(self, priority: Callable[[Self], np.ndarray], k: int) -> tuple[Self, np.ndarray]:
+        """The first ``k`` edges of each node, in the order of the nodes, and their ranks."""
+        proper = self.take(self.nodes != self.others)
+        chosen, ranks = leading(proper.nodes, proper.others, priority(proper), k)
+        return proper.take(chosen), ranks
 
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 4096):
-            nodes = np.zeros(batch.num_rows, node_type)
-            nodes["key"], nodes["vector"] = batch["node"].to_numpy().view(np.uint64), as_matrix(batch["vector"])
-            yield from pack(nodes, shard_of(mix(nodes["key"]), n_shards)).to_batches()
+    def blocks(self, shard: Row) -> Iterator[Row]:
+        return blocks_for(shard["shard"], self.nodes >> SLOT_BITS, self)
 
-    def link(blocks: pa.Table) -> pa.Table:
-        nodes = unpack_sorted(blocks, node_type)
-        points = nodes["vector"].astype(np.float64)
-        steps = np.random.default_rng(nodes["key"][0]).permutation(len(nodes) - 1)[: nodes["others"].shape[1]] + 1
-        edges = [_out_edges(nodes)]
-        for step in steps:
-            distances = _rounded(np.square(points - np.roll(points, step, axis=0)).sum(axis=1))
-            edges.append(_edges(nodes["key"], np.roll(nodes["key"], step), distances, True))
-        _link(nodes, np.concatenate(edges))
-        return pack_by_key(nodes, n_shards)
 
-    across_shards = vectors.mapInArrow(deal, BLOCKS).groupBy("shard").applyInArrow(link, BLOCKS)
-    return across_shards.groupBy("shard").applyInArrow(link, BLOCKS)
+def _nearest_first(edges: _Edges) -> np.ndarray:
+    return edges.distances
 
 
-def _with_reversed_edges(graph: ShardedTable):
-    """The blocks of each shard, grouped with the edges that point into it."""
-    node_type, n_shards = graph.dtype, graph.n_shards
+def _fresh_first(edges: _Edges) -> np.ndarray:
+    chance = mix(mix(edges.nodes.view(np.uint64)) + edges.others.view(np.uint64)) >> 44
+    return ((1 - edges.fresh) << 30 | edges.distances) << 20 | chance.view(np.int64)
 
-    def reverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, 64):
-            edges = _out_edges(unpack(batch, node_type))
-            turned = _edges(edges["other"], edges["key"], edges["distance"], edges["fresh"])
-            yield from pack_by_key(_nearest(turned, node_type["others"].shape[0])[0], n_shards).to_batches()
 
-    return graph.blocks.groupBy("shard").cogroup(graph.blocks.mapInArrow(reverse, BLOCKS).groupBy("shard"))
+def _compact_type(dimension: int) -> np.dtype:
+    return np.dtype([("dimension", "i4"), ("radius", "i4"), ("scale", "f8"), ("direction", "f2", (dimension,))])
 
 
-def _neighbourhoods(nodes: np.ndarray, incoming: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's neighbours and the nearest other nodes that point to it, and which of them are fresh."""
-    keys, others = nodes["key"].copy(), nodes["others"]
-    mutual = (others[np.searchsorted(keys, incoming["key"])] == incoming["other"][:, None]).any(axis=1)
-    admirers = _edge_matrix(keys, incoming.compress(~mutual), others.shape[1])
-    return np.hstack([others, admirers["other"]]), np.hstack([nodes["fresh"], admirers["fresh"]])
+def _compact(data: bytes) -> np.ndarray:
+    """Vectors in half precision. ``radius`` is the distance that a new neighbour of each has to beat."""
+    return np.frombuffer(data, _compact_type(np.frombuffer(data, "i4", 1)[0]))
 
 
-def _introductions(members: np.ndarray, fresh: np.ndarray, found: np.ndarray) -> Iterator[np.ndarray]:
-    """Edges from each member of each neighbourhood to its nearest fellows, where they beat what it has."""
-    points = found["vector"].astype(np.float64)
-    points -= points[:, :1].copy()
-    distances = points @ points.transpose(0, 2, 1)
-    squares = np.where(members == _NO_NODE, np.inf, np.diagonal(distances, axis1=1, axis2=2))
-    distances *= -2
-    distances += squares[:, :, None]
-    distances += squares[:, None, :]
-    met_before = ~(fresh[:, :, None] | fresh[:, None, :]) | np.eye(members.shape[1], dtype=bool)
-    distances[met_before] = np.inf
-    for _ in range(_INTRODUCTIONS):
-        fellow = distances.argmin(axis=2, keepdims=True)
-        distance = _rounded(np.take_along_axis(distances, fellow, axis=2)[..., 0])
-        others = np.take_along_axis(members, fellow[..., 0], axis=1)
-        yield _edges(members, np.where(distance < found["radius"], others, _NO_NODE), distance, True)
-        np.put_along_axis(distances, fellow, np.inf, axis=2)
-
-
-def _descend(graph: ShardedTable) -> DataFrame:
-    """One iteration: the blocks of the new graph, each with its number of ``changed`` edges."""
-    node_type, n_shards = graph.dtype, graph.n_shards
-    (degree,) = node_type["others"].shape
-    circle_type = np.dtype([("members", "u8", (2 * degree,)), ("fresh", "?", (2 * degree,))])
-
-    def gather(blocks: pa.Table, incoming: pa.Table) -> pa.Table:
-        nodes = unpack_sorted(blocks, node_type)
-        circles = np.empty(len(nodes), circle_type)
-        circles["members"], circles["fresh"] = _neighbourhoods(nodes, unpack(incoming, _EDGE))
-        stirred = circles["fresh"].any(axis=1)
-        return pack(circles.compress(stirred), shard_of(nodes["key"][stirred], n_shards))
-
-    def ask(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        circles = unpack(blocks, circle_type)
-        return circles["members"], circles
-
-    def introduce(circles: np.ndarray, found: np.ndarray) -> pa.Table:
-        edges = []
-        for start in range(0, len(circles), _NODES_PER_PRODUCT):
+def _random_graph(shards: DataFrame, degree: int) -> DataFrame:
+    def link(shard: Row) -> Iterator[Row]:
+        kind = Kind.of(shard)
+        vectors = kind.vectors(shard)
+        compact, scales = np.empty(len(vectors), _compact_type(kind.dimension)), np.abs(vectors).max(axis=1)
+        compact["dimension"], compact["radius"] = kind.dimension, _UNMEASURED
+        compact["scale"], compact["direction"] = scales, vectors / scales[:, None]
+        nodes = np.repeat(shard["shard"] << SLOT_BITS | np.arange(len(vectors)), degree)
+        others = kind.nodes(np.random.default_rng(shard["shard"]).integers(kind.n_nodes, size=len(nodes)))
+        edges = packed(nodes, others, np.full(len(nodes), _UNMEASURED), np.ones_like(nodes))
+        yield {"shard": shard["shard"], "n_nodes": len(vectors), "compact": compact.tobytes(), "edges": edges}
+
+    return map_rows(shards, link, _GRAPH)
+
+
+def _with_circles(graph: DataFrame, priority: Callable[[_Edges], np.ndarray], size: int) -> DataFrame:
+    """For each node: itself and ``size`` of those that it points to or that point to it, and which are fresh."""
+
+    def reverse(shard: Row) -> Iterator[Row]:
+        edges = _Edges.of(shard)
+        return edges._replace(nodes=edges.others, others=edges.nodes).best(priority, size // 2)[0].blocks(shard)
+
+    def gather(shard: Row, incoming: list[bytes]) -> Iterator[Row]:
+        edges, ranks = _Edges.of(shard, incoming).best(priority, size)
+        members = np.repeat(shard["shard"] << SLOT_BITS | np.arange(shard["n_nodes"])[:, None], size + 1, axis=1)
+        fresh, places = np.zeros_like(members), (slots_of(edges.nodes), ranks + 1)
+        members[places], fresh[places] = edges.others, edges.fresh
+        yield shard | {"circles": packed(members.ravel(), fresh.ravel())}
+
+    edges = graph.select("shard", "n_nodes", "edges")
+    incoming = map_rows(edges, reverse, BLOCKS)
+    return receive(edges, "shard", incoming, "shard", gather, "shard long, n_nodes long, circles binary")
+
+
+def _measure_circles(
+    graph: DataFrame, circles: DataFrame, use: Callable[[Row, Iterator[tuple]], Iterable[Row]], schema: str
+) -> DataFrame:
+    """Give ``use`` a shard's circles in slices: members, fresh marks, radii and the distances between the members."""
+
+    def request(shard: Row) -> Iterator[Row]:
+        wanted = np.unique(unpacked(shard["circles"])[0])
+        return blocks_for(shard["shard"], wanted >> SLOT_BITS, [slots_of(wanted)])
+
+    def measured(shard: Row, replies: list[bytes]) -> Iterator[tuple]:
+        members, fresh = (column.reshape(shard["n_nodes"], -1) for column in unpacked(shard["circles"]))
+        places, found = np.unique(members, return_inverse=True)[1], _compact(b"".join(replies))
+        for start in range(0, len(members), _NODES_PER_PRODUCT):
             some = slice(start, start + _NODES_PER_PRODUCT)
-            edges += _introductions(circles["members"][some], circles["fresh"][some], found[some])
-        return pack_by_key(_nearest(np.concatenate(edges), degree)[0], n_shards)
-
-    def adopt(blocks: pa.Table, offers: pa.Table) -> pa.Table:
-        nodes = unpack_sorted(blocks, node_type)
-        nodes["fresh"] = False
-        _link(nodes, np.concatenate([_out_edges(nodes), unpack(offers, _EDGE)]))
-        blocks = pack_by_key(nodes, n_shards)
-        changed = Ragged.of_binary(blocks["records"], node_type).sums(nodes["fresh"].sum(axis=1))
-        return blocks.append_column("changed", pa.array(changed))
-
-    circles = _with_reversed_edges(graph).applyInArrow(gather, BLOCKS).withColumnRenamed("shard", "chunk")
-    offers = graph.join(circles, ["vector", "radius"], ask, introduce, BLOCKS)
-    return graph.blocks.groupBy("shard").cogroup(offers.groupBy("shard")).applyInArrow(adopt, f"{BLOCKS}, changed long")
-
-
-def _for_searching(graph: ShardedTable) -> ShardedTable:
-    """Link each node to its whole neighbourhood, and to a few random nodes that lead out of closed clusters."""
-    node_type, n_shards = graph.dtype, graph.n_shards
-    n_links = 2 * node_type["others"].shape[0] + _SHORTCUTS
-    linked_type = np.dtype([("key", "u8"), ("vector", node_type["vector"]), ("links", "u8", (n_links,))])
-
-    def link(blocks: pa.Table, incoming: pa.Table) -> pa.Table:
-        nodes = unpack_sorted(blocks, node_type)
-        members, _ = _neighbourhoods(nodes, unpack(incoming, _EDGE))
-        linked = np.empty(len(nodes), linked_type)
-        linked["key"], linked["vector"] = nodes["key"], nodes["vector"]
-        linked["links"] = np.column_stack([members, *(np.roll(nodes["key"], 7**step) for step in range(_SHORTCUTS))])
-        return pack_by_key(linked, n_shards)
-
-    blocks = materialize_table(_with_reversed_edges(graph).applyInArrow(link, BLOCKS))
-    return ShardedTable(blocks, linked_type, n_shards)
-
-
-def neighbour_graph(
-    vectors: DataFrame, vector_type: np.dtype, n_nodes: int, n_shards: int, degree: int, max_iterations: int
-) -> ShardedTable:
-    """Records of ``key``, ``vector`` and ``links`` for ``vectors``, whose ``node`` is a unique hash other than 0."""
-    node_type = _node_type(vector_type, degree)
+            vectors = found.take(places[some])
+            points = vectors["direction"] * vectors["scale"][..., None]
+            points -= points[:, :1].copy()
+            squares = points @ points.transpose(0, 2, 1)
+            own = np.diagonal(squares, axis1=1, axis2=2).copy()
+            squares *= -2
+            squares += own[:, :, None] + own[:, None, :]
+            yield members[some], fresh[some] > 0, vectors["radius"], np.abs(squares).view(np.int64) >> _DROPPED_BITS
+
+    replies = reply_to(
+        graph.select("shard", "compact"),
+        map_rows(circles, request, BLOCKS),
+        lambda shard: _compact(shard["compact"]),
+        lambda compact, block: compact.take(unpacked(block)[0]).tobytes(),
+    )
+    return receive(circles, "shard", replies, "sender", lambda shard, found: use(shard, measured(shard, found)), schema)
+
+
+def _introductions(members: np.ndarray, fresh: np.ndarray, radii: np.ndarray, distances: np.ndarray) -> Iterator:
+    """Edges from each member of each circle to its nearest fellows, where they beat what it has."""
+    met_before = ~(fresh[:, :, None] | fresh[:, None, :]) | (members[:, :, None] == members[:, None, :])
+    distances[met_before] = _UNMEASURED
+    for _ in range(_INTRODUCTIONS):
+        fellows = distances.argmin(axis=2, keepdims=True)
+        nearest = np.take_along_axis(distances, fellows, axis=2)[..., 0]
+        better, others = nearest < radii, np.take_along_axis(members, fellows[..., 0], axis=1)
+        yield np.stack([members[better], others[better], nearest[better], better[better]])
+        np.put_along_axis(distances, fellows, _UNMEASURED, axis=2)
+
+
+def _descend(graph: DataFrame, degree: int, scratch: Scratch) -> DataFrame:
+    """One iteration: the shards of the new graph, each with its number of ``changed`` edges."""
+
+    def introduce(shard: Row, slices: Iterator[tuple]) -> Iterator[Row]:
+        offers = _Edges(*np.hstack([edges for circles in slices for edges in _introductions(*circles)]))
+        return offers.best(_nearest_first, degree)[0].blocks(shard)
+
+    def adopt(shard: Row, offers: list[bytes]) -> Iterator[Row]:
+        edges, compact = _Edges.of(shard, offers), _compact(shard["compact"]).copy()
+        edges.fresh[: len(_Edges.of(shard).fresh)] = 0
+        edges, ranks = edges.take(edges.distances < _UNMEASURED).best(_nearest_first, degree)
+        farthest = edges.take(ranks == degree - 1)
+        compact["radius"][slots_of(farthest.nodes)] = farthest.distances
+        yield shard | {"compact": compact.tobytes(), "edges": packed(*edges), "changed": edges.fresh.sum()}
+
+    circles = scratch.table(_with_circles(graph, _fresh_first, 3 * degree // 2))
+    return receive(graph, "shard", _measure_circles(graph, circles, introduce, BLOCKS), "shard", adopt, _GRAPH)
+
+
+def _diversified(members: np.ndarray, distances: np.ndarray, n_links: int) -> np.ndarray:
+    """The best links of each circle's centre. A member that a nearer link is closer to comes last (Fu et al., 2019)."""
+    hidden = members == members[:, :1]
+    for place in range(2, members.shape[1]):
+        is_behind = distances[:, place, :place] < distances[:, place, :1]
+        hidden[:, place] |= (is_behind & ~hidden[:, :place]).any(axis=1)
+    return np.take_along_axis(members[:, 1:], np.argsort(hidden[:, 1:], axis=1, kind="stable")[:, :n_links], axis=1)
+
+
+def _for_searching(graph: DataFrame, shards: DataFrame, degree: int, scratch: Scratch) -> DataFrame:
+    """Link each node to diverse neighbours, and to a few unrelated nodes through which any node can be reached."""
+
+    def choose(shard: Row, slices: Iterator[tuple]) -> Iterator[Row]:
+        links = np.vstack([_diversified(members, distances, 3 * degree // 2) for members, *_, distances in slices])
+        yield shard | {"links": packed(links.ravel())}
+
+    def add_shortcuts(shard: Row) -> Iterator[Row]:
+        kind = Kind.of(shard)
+        ranks = np.arange(shard["shard"] - kind.first_shard, kind.n_nodes, kind.n_shards)[:, None]
+        links = unpacked(shard["links"])[0].reshape(len(ranks), -1), kind.nodes(ranks + 7 ** np.arange(_SHORTCUTS))
+        yield shard | {"links": packed(np.hstack(links).ravel())}
+
+    circles = scratch.table(_with_circles(graph, _nearest_first, 2 * degree))
+    linked = shards.join(_measure_circles(graph, circles, choose, "shard long, links binary"), "shard")
+    return materialize_table(map_rows(linked, add_shortcuts, linked.schema.toDDL()))
+
+
+def neighbour_graph(shards: DataFrame, n_nodes: int, degree: int, max_iterations: int) -> tuple[DataFrame, bool]:
+    """The stored ``shards``, which have ``vectors`` and their ``Kind``, with ``links``; and whether those converged."""
+    converged = False
     with Scratch() as scratch:
-        blocks = scratch.table(_random_graph(vectors, node_type, n_shards))
+        graph = scratch.table(_random_graph(shards, degree))
         for _ in range(max_iterations):
-            graph = ShardedTable(blocks.select("shard", "records"), node_type, n_shards)
-            blocks = scratch.replace(blocks, _descend(graph))
-            if (blocks.agg(F.sum("changed")).first()[0] or 0) <= MIN_CHANGE * n_nodes * degree:
+            with Scratch() as iteration:
+                graph = scratch.replace(graph, _descend(graph, degree, iteration))
+            if converged := (graph.agg(F.sum("changed")).first()[0] or 0) <= MIN_CHANGE * n_nodes * degree:
                 break
-        return _for_searching(ShardedTable(blocks.select("shard", "records"), node_type, n_shards))
+        return _for_searching(graph, shards, degree, scratch), converged

@@ -1,15 +1,62 @@
-"""Lookups in a table whose shards are each one row, such as a transducer or a sorted array."""
+"""Working with tables whose shards are each one row, such as a transducer or a sorted array.
 
-from collections.abc import Callable, Iterable, Iterator
+Rows exchange *blocks*: many small records, packed into one value, from one ``sender`` for one ``shard``.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from cohortlab.functions.arrays import in_slices
+from cohortlab.llm.packing import packed
 from cohortlab.llm.words import opens_run
 
+BLOCKS = "sender long, shard long, records binary"
+
+Row = dict
+
+
+def arrow_fields(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def map_rows(rows: DataFrame, function: Callable[[Row], Iterable[Row]], schema: str) -> DataFrame:
+    """Apply ``function`` to rows of which each holds megabytes, one at a time."""
+    fields = arrow_fields(schema)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 1):
+            yield pa.RecordBatch.from_pylist(list(function(batch.to_pylist()[0])), fields)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def blocks_for(sender: int, shards: np.ndarray, records: Sequence[np.ndarray]) -> Iterator[Row]:
+    """A block for each run of ``shards``, which names the shard of each record in these columns."""
+    for start, stop in pairwise([*np.flatnonzero(opens_run(shards)), len(shards)]):
+        yield {"sender": sender, "shard": shards[start], "records": packed(*(each[start:stop] for each in records))}
+
+
+def receive(
+    rows: DataFrame, key: str, blocks: DataFrame, end: str, use: Callable[[Row, list[bytes]], Iterable[Row]], schema: str
+) -> DataFrame:
+    """What ``use`` makes of each row and the blocks whose ``end`` is its ``key``, in the order of their other ends."""
+    fields = arrow_fields(schema)
+
+    def apply(row: pa.Table, arrived: pa.Table) -> pa.Table:
+        records = arrived.sort_by("other_end")["block"].to_pylist()
+        return pa.Table.from_pylist(list(use(row.to_pylist()[0], records)), fields)
+
+    (other_end,) = {"sender", "shard"} - {end}
+    addressed = blocks.select(end, other_end, "records").toDF("end", "other_end", "block")
+    return rows.groupBy(key).cogroup(addressed.groupBy("end")).applyInArrow(apply, schema)
+
 
 def serve[Shard](
     shards: DataFrame,
@@ -45,3 +92,19 @@ def serve[Shard](
     held = placed(shards, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))), 0)
     rows = held.unionByName(placed(requests, F.pmod(salt, F.lit(copies)), 1), allowMissingColumns=True)
     return rows.repartition("slot").sortWithinPartitions("place").mapInArrow(run, schema)
+
+
+def reply_to[Shard](
+    shards: DataFrame,
+    requests: DataFrame,
+    load: Callable[[Row], Shard],
+    answer: Callable[[Shard, bytes], bytes],
+    copies: int = 1,
+) -> DataFrame:
+    """``serve`` for blocks: each request comes back with the ``answer`` to its records."""
+
+    def reply(shard: Shard, blocks: pa.RecordBatch) -> pa.RecordBatch:
+        replies = [answer(shard, block.as_py()) for block in blocks["records"]]
+        return blocks.select(["sender", "shard"]).append_column("records", pa.array(replies))
+
+    return serve(shards, requests, load, reply, BLOCKS, copies, F.xxhash64("sender"))

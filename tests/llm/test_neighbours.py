@@ -1,8 +1,10 @@
 import numpy as np
+import pytest
 
 from cohortlab.llm import neighbours
-from cohortlab.llm.neighbours import NeighbourIndex
-from cohortlab.llm.shards import unpack
+from cohortlab.llm.neighbours import NeighbourIndex, default_beam_width
+from cohortlab.llm.nn_descent import SLOT_BITS
+from cohortlab.llm.packing import unpacked
 from cohortlab.sources.tables import local_table
 from tests.made_up import INF, NAN
 from tests.support import assert_same_rows
@@ -14,15 +16,18 @@ def embeddings(spark, rows, element: str = "double"):
 
 
 def test_the_graph_and_the_search_find_the_true_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_VISIT_BYTES_PER_TASK", 20_000)
+    monkeypatch.setattr(neighbours, "BEAM_NODES_PER_BATCH", 200)
     random = np.random.default_rng(0)
     points, new_points = random.normal(size=(1500, 8)), random.normal(size=(40, 8))
     index = NeighbourIndex.build(embeddings(spark, enumerate(points.tolist())), degree=16, components_per_shard=12_000)
 
-    nodes = unpack(index.graph.blocks.toArrow(), index.graph.dtype)
-    nearest = np.linalg.norm(nodes["vector"][:, None] - nodes["vector"], axis=2).argsort(axis=1)[:, 1:11]
-    assert index.graph.n_shards == 4 and len(nodes) == 1500
-    assert (nodes["key"][nearest][:, :, None] == nodes["links"][:, None]).any(axis=2).mean() > 0.95
+    shards = index.graph.collect()
+    vectors = [np.frombuffer(shard.vectors).reshape(-1, 8) for shard in shards]
+    nodes = np.concatenate([shard.shard << SLOT_BITS | np.arange(len(own)) for shard, own in zip(shards, vectors)])
+    vectors, links = np.vstack(vectors), np.hstack([unpacked(shard.links) for shard in shards]).reshape(1500, -1)
+    nearest = np.linalg.norm(vectors[:, None] - vectors, axis=2).argsort(axis=1)[:, 1:11]
+    assert len(shards) == 4 and index.converged
+    assert (nodes[nearest][:, :, None] == links[:, None]).any(axis=2).mean() > 0.95
 
     found = index.search(embeddings(spark, enumerate(new_points.tolist(), 5000)), beam_width=30).toPandas()
     distances = np.linalg.norm(new_points[:, None] - points, axis=2)
@@ -34,7 +39,7 @@ def test_the_graph_and_the_search_find_the_true_neighbours(spark, monkeypatch):
 def test_copies_ties_and_odd_rows(spark):
     copies = [(vec_id, [1.0, 0.0]) for vec_id in range(100, 400)]
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (3, [1.0, 3.0]), (2, [1.0, 1.0]), (500, [1.0, 4.0]), (7, [1e30, 0.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [-INF, 2.0], [1.0, 2.0, 0.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [-INF, 2.0]]
     rows = embeddings(spark, [*copies, *usable, *enumerate(unusable, 10), (None, [1.0, 2.0])], "float")
     found = NeighbourIndex.build(rows).search(rows.where("vec_id IN (1, 101, 300) OR vec_id BETWEEN 10 AND 20"), k=3)
     expected = [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 100, 2.0)]
@@ -47,3 +52,21 @@ def test_fewer_rows_than_wanted(spark):
     twins = embeddings(spark, [(1, [3.0]), (2, [3.0])])
     assert_same_rows(NeighbourIndex.build(twins).search(twins), [(1, 1, 2, 0.0), (2, 1, 1, 0.0)])
     assert NeighbourIndex.build(embeddings(spark, [])).search(twins).isEmpty()
+
+
+def test_each_length_is_searched_among_its_own_kind_and_an_unfinished_graph_is_reported(spark, caplog):
+    random = np.random.default_rng(1)
+    points = [random.normal(size=(2, 5)[at % 2]) for at in range(120)] + [np.ones(3)]
+    rows = embeddings(spark, enumerate(point.tolist() for point in points))
+    index = NeighbourIndex.build(rows, degree=8, max_iterations=1, components_per_shard=400)
+    assert not index.converged and "still changed after 1 iterations" in caplog.text
+
+    expected = []
+    for query in range(120):
+        others = sorted((np.linalg.norm(points[query] - points[at]), at) for at in range(query % 2, 120, 2))
+        expected += [(query, rank, at, distance) for rank, (distance, at) in enumerate(others[1:4], 1)]
+    assert_same_rows(index.search(rows.union(embeddings(spark, [(500, [1.0] * 4)])), k=3), expected)
+
+
+def test_the_default_beam_keeps_growing():
+    assert default_beam_width(10**10) == pytest.approx(10 * default_beam_width(10**8), rel=1e-3)
