@@ -3,6 +3,9 @@
 A word is a run of letters of one script. Its script narrows the candidates to the languages that
 are written in it, its character n-grams give it a score for each of them, and the Viterbi algorithm
 finds the labelling of all words with the best total score less a penalty for every switch.
+
+The model is a table with a row per language. Languages compete in groups, one pass over the texts
+for each: those that win any word of a text stay its *rivals*, and meet the next group with their scores.
 """
 
 import sys
@@ -14,15 +17,19 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.functions.arrays import flat_values, row_of_values
 from cohortlab.llm.documents import id_and_text, whole_text
 from cohortlab.llm.words import GOLDEN, Ragged, opens_run, spaced_bytes, text_batches
+from cohortlab.operators.ordering import range_bucket, with_row_numbers
+from cohortlab.workspace import Scratch, materialize_table
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
-MAX_LANGUAGES = 512
+# So many languages, of half a megabyte each, are broadcast and scored together.
+LANGUAGES_PER_GROUP = 128
 
 # The Unicode blocks of the common scripts, first and last code point. Other letters form one more script.
 SCRIPT_RANGES = {
@@ -58,7 +65,9 @@ _SMOOTHING = 0.02
 # No single word, such as a name, speaks more strongly against a language of its script.
 _MAX_WORD_EVIDENCE = 8.0
 _EXCLUDED = -1e4
-_SPAN = "struct<start long, end long, lang string>"
+_N_FEATURES = _N_BUCKETS + _N_SCRIPTS + 1
+_UNDECIDED = "doc_id long, text string, rivals array<string>, rival_scores binary"
+_LABELLED = "doc_id long, lang string, score double, spans array<struct<start long, end long, lang string>>"
 
 
 def _script_table() -> np.ndarray:
@@ -147,7 +156,7 @@ def _feature_counts(examples: DataFrame, script_table: np.ndarray) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
-                counts = np.zeros(_N_BUCKETS + _N_SCRIPTS + 1, np.int64)
+                counts = np.zeros(_N_FEATURES, np.int64)
                 for part in text_batches([batch.filter(pc.equal(batch["lang"], language))], _BATCH_BYTES):
                     words = _Words.of(part["text"], script_table)
                     for buckets in words.ngram_buckets():
@@ -161,83 +170,141 @@ def _feature_counts(examples: DataFrame, script_table: np.ndarray) -> DataFrame:
     return partial.groupBy("lang", "feature").agg(F.sum("n").alias("n"))
 
 
-@dataclass(frozen=True)
-class LanguageIdentifier:
-    """Character n-gram models of a fixed size, half a megabyte for each language."""
+class _Group(NamedTuple):
+    """Some languages in the order of their names, with the log frequency of every n-gram bucket in each."""
 
-    languages: list[str]
+    names: list[str]
     log_priors: np.ndarray
     log_frequencies: np.ndarray
     candidates_by_script: np.ndarray
-    script_table: np.ndarray
 
-    @classmethod
-    def train(cls, docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Self:
-        """Learn from every whole ``text`` whose ``lang`` is not null. A repeated row counts each time.
-
-        More than ``max_languages`` labels are taken for a wrong column and refused. Without any
-        labelled row, the only language is ``und``.
-        """
-        examples = docs.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
-        languages = sorted(row.lang for row in examples.select("lang").distinct().take(max_languages + 1))
-        if len(languages) > max_languages:
-            raise ValueError(f"lang has more than {max_languages} values")
-        languages = languages or [UNDETERMINED]
-        script_table = _script_table()
-        totals = _feature_counts(examples, script_table).toArrow()
-        counts = np.zeros((len(languages), _N_BUCKETS + _N_SCRIPTS + 1))
-        rows = pc.index_in(totals["lang"], pa.array(languages)).to_numpy()
-        counts[rows, totals["feature"].to_numpy()] = totals["n"].to_numpy()
-
-        ngrams, letters, texts = np.split(counts, [_N_BUCKETS, -1], axis=1)
-        own = ngrams / ngrams.sum(axis=1, keepdims=True).clip(1)
-        pooled = (1 - _SMOOTHING) * own.mean(axis=0) + _SMOOTHING / _N_BUCKETS
-        log_frequencies = np.log((1 - _SMOOTHING) * own + _SMOOTHING * pooled).astype(np.float32)
-        written = (letters > _MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)).T
-        candidates = written | ~written.any(axis=1, keepdims=True)
-        return cls(languages, np.log(texts.ravel().clip(1)), log_frequencies, candidates, script_table)
-
-    def _word_scores(self, words: _Words) -> np.ndarray:
-        """Each word's log-likelihood in each language, relative to its best. A text's first word carries the priors."""
+    def word_scores(self, words: _Words) -> np.ndarray:
+        """Each word's log-likelihood in each language, or minus infinity where its script excludes that."""
         candidates = self.candidates_by_script[words.scripts]
         buckets = list(words.ngram_buckets())
         scores = np.zeros(candidates.shape, np.float32)
         for language in np.flatnonzero(candidates.any(axis=0)):
             per_character = sum(self.log_frequencies[language].take(of_length) for of_length in buckets)
             scores[:, language] = np.add.reduceat(per_character, words.spelling.bounds[:-1]) / _LONGEST_NGRAM
-        scores -= scores.max(axis=1, keepdims=True, where=candidates, initial=-np.inf)
-        scores = np.where(candidates, np.maximum(scores, -_MAX_WORD_EVIDENCE), np.float32(_EXCLUDED))
-        scores[words.starts.places() == 0] += self.log_priors
-        return scores
-
-    def _label(self, batch: pa.RecordBatch, switch_penalty: float) -> pa.RecordBatch:
-        words = _Words.of(batch["text"], self.script_table)
-        texts, owners, n_languages = words.starts, words.starts.owners(), len(self.languages)
-        scores = self._word_scores(words)
-        labels = viterbi(scores, texts.bounds, switch_penalty)
-        letters = np.bincount(owners * n_languages + labels, words.n_letters, texts.n_rows * n_languages)
-        letters = letters.reshape(texts.n_rows, n_languages)
+        return np.where(candidates, scores, -np.inf)
+
+
+class _Contest:
+    """A batch of texts labelled with the best of their rivals and of one group.
+
+    Each text has its own columns: first its rivals, padded to the most in the batch, then the group.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, group: _Group, script_table: np.ndarray, switch_penalty: float):
+        self.batch, self.words = batch, _Words.of(batch["text"], script_table)
+        texts, n_rivals = self.words.starts, pc.list_value_length(batch["rivals"]).to_numpy()
+        padding = ((0, 0), (n_rivals.max(), 0))
+
+        def for_every_text(values: np.ndarray, filler) -> np.ndarray:
+            return np.pad(np.tile(values, (texts.n_rows, 1)), padding, constant_values=filler)
+
+        self.names = for_every_text(np.array(group.names, object), UNDETERMINED)
+        self.priors = for_every_text(group.log_priors.astype(np.float32), 0)
+        self.likelihoods = np.pad(group.word_scores(self.words), padding, constant_values=-np.inf)
+        for row in np.flatnonzero(n_rivals):
+            own, rivals = slice(*texts.bounds[row : row + 2]), slice(n_rivals[row])
+            carried = np.frombuffer(batch["rival_scores"][row].as_buffer(), np.float32).reshape(-1, n_rivals[row])
+            self.names[row, rivals] = batch["rivals"][row].as_py()
+            self.priors[row, rivals], self.likelihoods[own, rivals] = carried[0], carried[1:]
+
+        best = self.likelihoods.max(axis=1, keepdims=True, initial=np.finfo(np.float32).min)
+        relative = np.maximum(self.likelihoods - best, -_MAX_WORD_EVIDENCE)
+        self.scores = np.where(np.isfinite(self.likelihoods), relative, np.float32(_EXCLUDED))
+        self.scores[texts.places() == 0] += self.priors[texts.lengths > 0]
+        self.labels = viterbi(self.scores, texts.bounds, switch_penalty)
+        self.cells = texts.owners() * self.names.shape[1] + self.labels
+
+    def undecided(self) -> pa.RecordBatch:
+        """The texts with the languages that won any of their words, and those languages' priors and word scores."""
+        won = np.bincount(self.cells, minlength=self.names.size).reshape(self.names.shape) > 0
+        by_text = np.split(self.likelihoods, self.words.starts.bounds[1:-1])
+        scores = [np.vstack([prior, own])[:, kept].tobytes() for prior, own, kept in zip(self.priors, by_text, won)]
+        rivals = pa.array([list(names[kept]) for names, kept in zip(self.names, won)], pa.list_(pa.string()))
+        texts = self.batch.select(["doc_id", "text"])
+        return texts.append_column("rivals", rivals).append_column("rival_scores", pa.array(scores))
+
+    def labelled(self) -> pa.RecordBatch:
+        words, texts, rows = self.words, self.words.starts, np.arange(self.batch.num_rows)
+        letters = np.bincount(self.cells, words.n_letters, self.names.size).reshape(self.names.shape)
         winners, n_letters = letters.argmax(axis=1), letters.sum(axis=1)
 
-        won = labels == winners[owners]
-        evidence = np.column_stack([texts.sums(of_language * won) for of_language in scores.T])
+        won = self.labels == winners[texts.owners()]
+        evidence = np.column_stack([texts.sums(of_language * won) for of_language in self.scores.T])
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        certainty = odds[np.arange(texts.n_rows), winners] / odds.sum(axis=1)
+        certainty = odds[rows, winners] / odds.sum(axis=1)
 
-        names = pa.array([*self.languages, UNDETERMINED])
-        opens = opens_run(owners * n_languages + labels)
+        opens = opens_run(self.cells)
         first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-        fields = [texts.values[first], words.ends[last], names.take(labels[first])]
+        fields = [texts.values[first], words.ends[last], pa.array(self.names.ravel()[self.cells[first]], pa.string())]
         spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
         return pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
-                "lang": names.take(np.where(n_letters > 0, winners, n_languages)),
+                "doc_id": self.batch["doc_id"],
+                "lang": pa.array(np.where(n_letters > 0, self.names[rows, winners], UNDETERMINED), pa.string()),
                 "score": certainty * letters.max(axis=1) / n_letters.clip(1),
                 "spans": pa.ListArray.from_arrays(np.searchsorted(first, texts.bounds), spans),
             }
         )
 
+
+@dataclass(frozen=True)
+class LanguageIdentifier:
+    """``table`` has each ``lang`` with its ``number`` by name, and its ``features`` with their ``shares``.
+
+    An n-gram bucket has its share of the language's n-grams, a script that of its letters, and the last
+    feature holds the number of texts. The table may be written and read like any other.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def train(cls, docs: DataFrame) -> Self:
+        """Learn any number of languages from every whole ``text`` whose ``lang`` is not null.
+
+        A repeated row counts each time. Without any labelled row, the only language is ``und``.
+        """
+        examples = docs.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
+        feature, n = F.col("feature"), F.col("n")
+
+        def share_among(first: int, end: int) -> Column:
+            return n / F.sum(F.when(feature.between(first, end - 1), n)).over(Window.partitionBy("lang"))
+
+        share = F.when(feature < _N_BUCKETS, share_among(0, _N_BUCKETS))
+        share = share.when(feature < _N_FEATURES - 1, share_among(_N_BUCKETS, _N_FEATURES - 1)).otherwise(n)
+        entries = F.collect_list(F.struct(feature, "share"))
+        per_language = _feature_counts(examples, _script_table()).withColumn("share", share).groupBy("lang")
+        with Scratch() as scratch:
+            table = scratch.table(per_language.agg(entries.feature.alias("features"), entries.share.alias("shares")))
+            numbered = with_row_numbers(table.select("lang"), [], ["lang"], range_bucket(table, ["lang"]))
+            return cls(materialize_table(table.join(numbered.select("lang", F.col("row_no").alias("number")), "lang")))
+
+    def _groups(self) -> Iterator[tuple[_Group, bool]]:
+        """Each group, and whether it is the last. What all languages have in common has a fixed size."""
+        n_languages, totals, largest = self.table.count(), np.zeros(_N_FEATURES), np.zeros(_N_FEATURES)
+        entries = self.table.select(F.inline(F.arrays_zip("features", "shares"))).groupBy("features")
+        features, *found = entries.agg(F.sum("shares"), F.max("shares")).toArrow().columns
+        totals[features], largest[features] = found
+        pooled = (1 - _SMOOTHING) * totals[:_N_BUCKETS] / max(n_languages, 1) + _SMOOTHING / _N_BUCKETS
+        unwritten = largest[_N_BUCKETS:-1] <= _MIN_SCRIPT_SHARE
+
+        for first in range(0, max(n_languages, 1), LANGUAGES_PER_GROUP):
+            rows = self.table.where(F.col("number").between(first + 1, first + LANGUAGES_PER_GROUP))
+            rows = rows.toArrow().sort_by("number")
+            features, values = rows["features"].combine_chunks(), rows["shares"].combine_chunks()
+            shares = np.zeros((max(rows.num_rows, 1), _N_FEATURES))
+            shares[row_of_values(features), flat_values(features)] = flat_values(values)
+            ngrams, letters, texts = np.split(shares, [_N_BUCKETS, -1], axis=1)
+            log_frequencies = np.array([np.log((1 - _SMOOTHING) * own + _SMOOTHING * pooled) for own in ngrams], "f4")
+            candidates = ((letters > _MIN_SCRIPT_SHARE) | unwritten).T
+            names = rows["lang"].to_pylist() or [UNDETERMINED]
+            group = _Group(names, np.log(texts.ravel().clip(1)), log_frequencies, candidates)
+            yield group, first + LANGUAGES_PER_GROUP >= n_languages
+
     def identify(self, docs: DataFrame, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
         """For every row of ``docs``, from its whole ``text`` alone: ``doc_id``, ``lang``, ``score`` and ``spans``.
 
@@ -245,14 +312,25 @@ class LanguageIdentifier:
         the language of most letters, the first by name in a tie. ``score``, from 0 to 1, is its share
         of the letters times its posterior probability there. A script that no language was seen in
         excludes none. A null text, or one without a letter, is ``und`` with the score 0. Repeated
-        rows and null ids are labelled like any other row.
+        rows and null ids are labelled like any other row, and an empty table gives no rows.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(vars(self))
-        batch_bytes = min(_BATCH_BYTES, _SCORES_PER_BATCH // len(self.languages))
-
-        def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            identifier = LanguageIdentifier(**shared.value)
-            for batch in text_batches(batches, batch_bytes):
-                yield identifier._label(batch, switch_penalty)
-
-        return id_and_text(docs).mapInArrow(label, f"doc_id long, lang string, score double, spans array<{_SPAN}>")
+        context, script_table = docs.sparkSession.sparkContext, _script_table()
+
+        def contested(texts: DataFrame, group: _Group, is_last: bool) -> DataFrame:
+            shared = context.broadcast((tuple(group), script_table))
+            batch_bytes = min(_BATCH_BYTES, _SCORES_PER_BATCH // len(group.names))
+
+            def contest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in text_batches(batches, batch_bytes):
+                    result = _Contest(batch, _Group(*shared.value[0]), shared.value[1], switch_penalty)
+                    yield result.labelled() if is_last else result.undecided()
+
+            return texts.mapInArrow(contest, _LABELLED if is_last else _UNDECIDED)
+
+        texts = id_and_text(docs).withColumn("rivals", F.array().cast("array<string>"))
+        with Scratch() as scratch:
+            for number, (group, is_last) in enumerate(self._groups()):
+                result = contested(texts, group, is_last)
+                if not is_last:
+                    texts = scratch.replace(texts, result) if number else scratch.table(result)
+            return materialize_table(result) if number else result

@@ -1,11 +1,17 @@
 import itertools
+import math
+import random
+import re
+import string
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from cohortlab.llm.language import LanguageIdentifier, viterbi
+from cohortlab.llm import language
+from cohortlab.llm.language import SWITCH_PENALTY, LanguageIdentifier, viterbi
 from tests.llm.made_up import ODD_ROWS, SYLLABLES, documents, prose, tally
+from tests.support import rows_of
 
 
 def corpus(seeds: range, n_words: int) -> list[tuple]:
@@ -57,8 +63,59 @@ def test_odd_rows(spark, identifier):
     assert all(0 < row.score <= 1 if row.lang != "und" else row.score == 0 for row in found)
 
 
-def test_empty_tables_and_too_many_labels(spark, identifier):
+def test_empty_tables(spark, identifier):
     assert identifier.identify(documents(spark, [])).isEmpty()
     assert LanguageIdentifier.train(documents(spark, [])).identify(documents(spark, [(1, "ka")])).first().lang == "und"
-    with pytest.raises(ValueError, match="more than 2"):
-        LanguageIdentifier.train(documents(spark, corpus(range(3), 1)), max_languages=2)
+
+
+def plain_spans(training: list[tuple], text: str) -> list[tuple]:
+    """The spans of the best of all labellings of a Latin text, from n-grams counted as strings."""
+
+    def ngrams(word: str) -> list[tuple]:
+        return [(size, f"{word} "[max(end - size, 0) : end]) for end in range(1, len(word) + 2) for size in range(1, 5)]
+
+    counts = {lang: Counter() for lang in sorted({row[2] for row in training})}
+    for _, example, lang in training:
+        counts[lang].update(gram for word in example.split() for gram in ngrams(word))
+
+    def score(word: str, lang: str) -> float:
+        shares = [{name: own[gram] / own.total() for name, own in counts.items()} for gram in ngrams(word)]
+        pooled = [0.98 * sum(each.values()) / len(counts) + 0.02 / 2**17 for each in shares]
+        return sum(math.log(0.98 * each[lang] + 0.02 * mean) for each, mean in zip(shares, pooled)) / 4
+
+    words = list(re.finditer(r"\w+", text))
+    scores = [{lang: score(word[0], lang) for lang in counts} for word in words]
+
+    def total(labels: tuple) -> float:
+        evidence = sum(max(each[lang] - max(each.values()), -8) for each, lang in zip(scores, labels))
+        return evidence - SWITCH_PENALTY * sum(a != b for a, b in itertools.pairwise(labels))
+
+    best = max(itertools.product(counts, repeat=len(words)), key=total)
+    runs = (list(run) for _, run in itertools.groupby(zip(best, words), lambda pair: pair[0]))
+    return [(run[0][1].start(), run[-1][1].end(), run[0][0]) for run in runs]
+
+
+@pytest.mark.parametrize("languages_per_group", [128, 1])
+def test_spans_equal_the_best_of_all_labellings_and_a_tie_goes_to_the_first_name(spark, monkeypatch, languages_per_group):
+    monkeypatch.setattr(language, "LANGUAGES_PER_GROUP", languages_per_group)
+    twins = {"aa": "aa", "bb": "bb", "bb again": "bb"}
+    training = [(seed, prose(seed, 200, lang), name) for name, lang in twins.items() for seed in range(5)]
+    texts = [f"{prose(seed, seed % 5 + 1)} {prose(seed, seed % 3 + 1, 'bb')} {prose(-seed, seed % 2)}" for seed in range(30)]
+    found = LanguageIdentifier.train(documents(spark, training)).identify(documents(spark, list(enumerate(texts))))
+    expected = [plain_spans(training, text) for text in texts]
+    assert {len(spans) for spans in expected} == {1, 2}
+    assert sorted(rows_of(found.select("doc_id", "spans"))) == list(enumerate(expected))
+
+
+def test_six_hundred_languages(spark):
+    def speech(lang: int, seed: int, n_words: int) -> str:
+        syllables = ["".join(random.Random(8 * lang + at).sample(string.ascii_lowercase, 3)) for at in range(8)]
+        return " ".join("".join(random.Random(seed + at).choices(syllables, k=2)) for at in range(n_words))
+
+    identifier = LanguageIdentifier.train(documents(spark, [(at, speech(at, 0, 60), f"l{at}") for at in range(600)]))
+    rows = [(at, f"{speech(at, 100, 12)} {speech(599 - at, 200, 5)}") for at in range(0, 600, 7)] + ODD_ROWS[:4]
+    found = {row.doc_id: row for row in identifier.identify(documents(spark, rows)).collect()}
+    assert all(found[doc_id][1:] == ("und", 0, []) for doc_id, *_ in ODD_ROWS[:4])
+    for at in range(0, 600, 7):
+        assert found[at].lang == f"l{at}" and 0.5 < found[at].score <= 1
+        assert [span.lang for span in found[at].spans] == [f"l{at}", f"l{599 - at}"]
