@@ -217,7 +217,8 @@ def quality_scores(
 
     Repeated labels vote, and a tie or any other value is no label. Without labels of both kinds every
     text is an even bet. A null host or path is a site like any other, and repeated rows count each time.
-    A null or wordless text has quality 0, is never kept and says nothing about its site.
+    A null or wordless text has quality 0, is never kept and says nothing about its site. An empty table
+    gives no rows.
     """
     return _assess(docs, labels, host, path, min_quality, max_training_rows).drop("key")
 

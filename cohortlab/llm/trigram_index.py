@@ -3,6 +3,9 @@
 The index is partitioned by documents: a *segment* covers a few megabytes of text and has a posting
 list for each trigram in it. However frequent a trigram is, no list outgrows its segment, and lists are
 intersected segment by segment. A to Z are folded to lower case, in the texts and in the queries.
+
+Patterns are read with Python's own parser, ``re._parser``, which is not a public interface. The tests
+pass on CPython 3.13; run them before moving to another version.
 """
 
 import functools

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import duckdb
@@ -31,6 +32,21 @@ def planted() -> list[tuple]:
     return [*enumerate(reversed(texts)), (None, ITEMS[6][1]), (None, ITEMS[6][1]), *ODD_ROWS]
 
 
+def plain_contamination(docs: list[tuple], items: list[tuple]) -> list[tuple]:
+    def shingles(text: str | None, width: int) -> set[tuple]:
+        words = re.findall(r"\w+", (text or "").lower())
+        return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+    found = []
+    for item_id, item in set(items):
+        width = min(len(re.findall(r"\w+", item or "")), 5)
+        for doc_id, text in {row[:2] for row in docs} if width else ():
+            wanted = shingles(item, width)
+            if 5 * (shared := len(wanted & shingles(text, width))) >= 4 * len(wanted):
+                found.append((doc_id, item_id, shared / len(wanted), shared, len(wanted)))
+    return found
+
+
 @pytest.mark.parametrize("index_text_bytes", [10**6, 4000])
 def test_the_search_equals_all_pairs(spark, index_text_bytes):
     docs, items = documents(spark, planted()), benchmark(spark, ITEMS + ODD_ITEMS)
@@ -39,6 +55,7 @@ def test_the_search_equals_all_pairs(spark, index_text_bytes):
     database.register("benchmark", items.toArrow())
     found = find_contamination(docs, items, index_text_bytes=index_text_bytes)
     assert_same_rows(found, database.sql(BENCHMARK_CONTAMINATION).to_arrow_table())
+    assert_same_rows(found, plain_contamination(planted(), ITEMS + ODD_ITEMS))
     by_hand = [(0, 3, 1.0), (0, None, 1.0), (1, 5, 1.0), (3, 4, 0.8), (4, 7, 130 / 146)]
     assert tally(found.where("doc_id BETWEEN 0 AND 4"), "doc_id", "item_id", "containment") == Counter(by_hand)
 

@@ -9,6 +9,7 @@ from cohortlab.llm.quality import SitePrior, keep_good_documents, quality_scores
 from cohortlab.llm.quality_features import FEATURES, text_features
 from cohortlab.sources.tables import local_table
 from tests.llm.made_up import ODD_ROWS, documents, prose, tally
+from tests.support import assert_close, stored_tables
 
 LABELS = "doc_id long, quality int"
 
@@ -69,6 +70,34 @@ def test_the_strength_of_each_level_is_recovered(spark):
     assert (prior.mean, prior.host_strength, prior.path_strength) == pytest.approx((0.7, 12, 25), rel=0.1)
 
 
+def test_posteriors_equal_those_of_the_joint_normal_model(spark, monkeypatch):
+    """Text scores are a mean plus a host's, a path's and their own noise, and every posterior is a regression."""
+    mean, host_strength, path_strength = 0.6, 7.0, 3.0
+    monkeypatch.setattr(SitePrior, "estimate", lambda paths: SitePrior(mean, host_strength, path_strength))
+    rows = [(seed, text, f"p{seed % 5 % 3}", f"h{seed % 11 % 4}") for seed, text, *_ in mostly_good(range(60))]
+    labels = local_table(spark, [(seed, int(seed % 4 > 0)) for seed in range(20)], LABELS)
+    found = quality_scores(documents(spark, rows), labels, "source", "lang").orderBy("doc_id").toPandas()
+
+    paths, hosts = np.array([row[2:] for row in rows]).T
+    of_hosts = np.equal.outer(hosts, hosts) / host_strength
+    of_sites = of_hosts + np.equal.outer(hosts, hosts) * np.equal.outer(paths, paths) / path_strength
+    covariance, deviations = of_sites + np.eye(len(rows)), found.text_score.to_numpy() - mean
+    assert_close(found.host_score, mean + of_hosts @ np.linalg.solve(covariance, deviations))
+    for at, row in enumerate(found.itertuples()):
+        others = np.arange(len(rows)) != at
+        prior = mean + of_sites[at, others] @ np.linalg.solve(covariance[np.ix_(others, others)], deviations[others])
+        good, bad = prior * row.text_score / 15, (1 - prior) * (1 - row.text_score) / 5
+        assert_close([row.path_score, row.quality], [prior, good / (good + bad)])
+
+
+def test_held_out_labels_of_the_stored_corpus(spark):
+    docs, labels = (spark.read.parquet(str(stored_tables("sf0.1") / f"{name}.parquet")) for name in ("documents", "labels"))
+    is_held_out = F.xxhash64("doc_id") % 3 == 0
+    judged = quality_scores(docs, labels.where(~is_held_out), "source", "lang").select("doc_id", "keep")
+    outcomes = tally(judged.join(labels.where(is_held_out), "doc_id"), "quality", "keep")
+    assert outcomes[1, True] > 50 * outcomes[1, False] and outcomes[0, False] > 10 * outcomes[0, True]
+
+
 def test_odd_rows_without_any_label(spark):
     scores = quality_scores(documents(spark, ODD_ROWS), local_table(spark, [], LABELS), "source", "lang")
     assert tally(scores, "doc_id", "keep") == Counter((row[0], bool((row[1] or "").split())) for row in ODD_ROWS)
