@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.documents import SPACE, WORD, digest, one_row_per_key, whole_text
 from cohortlab.operators.ordering import KEYS_PER_BUCKET, range_bucket, with_row_numbers, with_running_totals
-from cohortlab.operators.skew import broadcast_if_small
+from cohortlab.operators.skew import broadcast_if_small, spread
 from cohortlab.sources.tables import local_table
 from cohortlab.workspace import Scratch, materialize_table
 
 BLOCK_TOKENS = 1024
 BLOCKS_PER_SHARD = 4096
 MAX_EPOCHS = 3
+# The column in which mixed documents say where their pieces go.
+PLACES = "mix_places"
 
 _SWAP_STEPS = 48
 _TICKETS_PER_CELL = 64
@@ -111,7 +113,7 @@ def _slots(counts: DataFrame, sources: DataFrame, block_tokens: int, seed: int)
     counts = with_running_totals(counts, ["source_no"], ["shard"], bucket, {"count": F.col("count")})
     first, last = F.col("running_count") - F.col("count"), F.least("running_count", "n_draws") - 1
     owed = counts.join(sources, "source_no").where(first <= last)
-    draws = owed.withColumn("draw", F.explode(F.sequence(first, last)))
+    draws = spread(owed, "shard").withColumn("draw", F.explode(F.sequence(first, last)))
 
     size = F.col("source_size")
     n_blocks, n_full = _quotient(size + block_tokens - 1, block_tokens), _quotient(size, block_tokens)
@@ -228,9 +230,12 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix in the columns of the documents: a row for every pass that takes tokens of a document.
 
-        A document taken whole is unchanged. Of any other, ``text`` holds the stretches that were taken.
+        A document taken whole is unchanged. Of any other, ``text`` holds the stretches that were taken. One
+        more column, ``mix_places``, replaces any of that name. It lists the ``shard``, ``slot``, ``offset`` and
+        ``length`` of the text's pieces, so that ``placed_pieces`` can bring a stored mix back into its order.
         """
-        stretches = F.sort_array(F.collect_list(F.struct("first", "length"))).alias("stretches")
+        stretch = F.struct("first", "shard", "slot", "offset", "length")
+        stretches = F.sort_array(F.collect_list(stretch)).alias("stretches")
         whole = (F.sum("length") == F.col("size")).alias("whole")
         passes = self.spans().groupBy("key", "start", "size", "epoch").agg(stretches, whole)
 
@@ -242,4 +247,22 @@ class Mixture:
         words = F.array(F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0))
         text = F.when(F.col("whole"), F.col("row.text")).otherwise(F.transform(words, cut)[0])
         rows = one_row_per_key(self.docs, _row_key()).join(passes, "key")
-        return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        places = F.transform("stretches", lambda each: each.dropFields("first"))
+        return rows.select(F.col("row").withField("text", text).withField(PLACES, places).alias("row")).select("row.*")
+
+
+def placed_pieces(mixed: DataFrame) -> DataFrame:
+    """Cut ``Mixture.documents`` at the ends of its blocks: ``doc_id``, ``shard``, ``slot``, ``offset`` and ``text``.
+
+    A piece keeps the white space after its words, so a document's pieces add up to its text.
+    """
+    lengths = F.col(PLACES)["length"]
+    starts = F.aggregate(lengths, F.array(F.lit(1).cast("long")), lambda sums, n: F.array_append(sums, F.array_max(sums) + n))
+
+    def cut(words: Column) -> Column:
+        return F.zip_with(starts, lengths, lambda start, length: F.array_join(F.slice(words, start, length), ""))
+
+    words = F.array(F.regexp_extract_all("text", F.lit(f"{SPACE}*{WORD}{SPACE}*"), 0))
+    texts = F.when(F.size(PLACES) > 1, F.slice(F.transform(words, cut)[0], 1, F.size(PLACES))).otherwise(F.array("text"))
+    pieces = mixed.select("doc_id", F.inline_outer(F.arrays_zip(F.col(PLACES), texts.alias("text"))))
+    return pieces.select("doc_id", f"{PLACES}.shard", f"{PLACES}.slot", f"{PLACES}.offset", "text")

@@ -14,12 +14,12 @@ from cohortlab.llm.jaccard_join import similarity_classes
 from cohortlab.llm.katz import KatzModel
 from cohortlab.llm.language import LanguageIdentifier
 from cohortlab.llm.line_dedup import line_dedup_report
-from cohortlab.llm.mixing import Mixture, numbered_sources
+from cohortlab.llm.mixing import Mixture, numbered_sources, placed_pieces
 from cohortlab.llm.neighbours import NeighbourIndex
 from cohortlab.llm.quality import quality_scores
 from cohortlab.llm.secret_scan import GENERIC_RULES, find_secrets
 from cohortlab.llm.simhash import simhash_classes
-from cohortlab.llm.token_files import read_token_files, tokenizer_file, write_token_files
+from cohortlab.llm.token_files import read_token_files, tokenizer_file, write_token_files, write_token_shards
 from cohortlab.sources.filesystem import escape_glob
 from cohortlab.workspace import Scratch, materialize_table, new_folder
 
@@ -46,12 +46,17 @@ def source_weights(docs: DataFrame) -> DataFrame:
         return materialize_table(sources.withColumn("weight", weight))
 
 
-def export_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``docs`` as token files, by default into a temporary folder, and describe each as read back from them."""
-    folder = folder or new_folder(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID)
-    written = read_token_files(docs.sparkSession, folder)
-    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+def _read_back(spark: SparkSession, folder: str) -> DataFrame:
+    written = read_token_files(spark, folder)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "shard")
+
+
+def export_mix(mixed: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write a mix as token shards, by default into a temporary folder, and describe each piece as read back."""
+    folder = folder or new_folder(mixed.sparkSession, "tokens")
+    with Scratch() as scratch:
+        write_token_shards(scratch.table(placed_pieces(mixed)), folder, tokenizer_file(TOKENIZER), END_ID)
+    return _read_back(mixed.sparkSession, folder)
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +79,9 @@ def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place, length and checksum in the Simple-8b token files of the corpus."""
-    return export_tokens(read_table(spark, data_dir, "documents"))
+    folder = new_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file(TOKENIZER), END_ID)
+    return _read_back(spark, folder).drop("shard")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,30 @@
-"""A corpus as binary files of Simple-8b token ids, in the order of its document ids.
+"""A corpus as binary files of Simple-8b token ids, in the order of its document ids or of its shards.
 
-A folder holds the ``.s8b`` files and ``manifest``, a Parquet table that lists them in order with the
-number of ids before each. The manifest is written last, so a folder without it is incomplete.
+A folder holds the ``.s8b`` files and ``manifest``, a Parquet table that lists them in order, each with
+its shard and the number of ids before it. The manifest is written last, so a folder without it is incomplete.
 
 All numbers in a file are little-endian. After the magic bytes come eight 64-bit counts (documents,
-documents with an id, token ids, blocks, words, escapes, bytes per escape, and the CRC-32 of the rest),
-then as 64-bit arrays the document ids, the documents' bounds among the token ids, the blocks' word
-offsets, their escape offsets and the words, and last the escapes.
+documents without an id, token ids, blocks, words, escapes, bytes per escape, and the CRC-32 of the rest),
+then as 64-bit arrays the document ids, the places of the documents without one, the documents' bounds
+among the token ids, the blocks' word offsets, their escape offsets and the words, and last the escapes.
 """
 
+import itertools
 import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm.documents import id_and_text, text_bytes
+from cohortlab.llm.documents import id_and_text, text_bytes, whole_text
 from cohortlab.llm.shards import shard_count
 from cohortlab.llm.simple8b import PackedIds
 from cohortlab.llm.tokenizing import Encoder
@@ -36,26 +37,28 @@ from cohortlab.workspace import Scratch
 
 IDS_PER_FILE = 1 << 22
 TEXT_BYTES_PER_TASK = 64 << 20
-MAGIC = b"TOKS8B01"
+MAGIC = b"TOKS8B02"
 
 _HEADER = "<8s8Q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _IDS_PER_BATCH = 1 << 20
 _TASKS_PER_BUCKET = 1024
+_ENTRIES = "task long, file string, shard long, n_docs long, n_tokens long"
 
 
 class TokenFile(NamedTuple):
-    """The content of one file. Documents without an id come last."""
+    """The content of one file."""
 
     doc_ids: pa.Array
     doc_bounds: np.ndarray
     ids: PackedIds
 
     def to_bytes(self) -> bytes:
-        named, ids = self.doc_ids.drop_null().to_numpy(), self.ids
-        sections = [part.astype("<i8") for part in (named, self.doc_bounds, ids.word_offsets, ids.escape_offsets)]
+        unnamed, ids = np.flatnonzero(self.doc_ids.is_null()), self.ids
+        sections = self.doc_ids.fill_null(0).to_numpy(), unnamed, self.doc_bounds, ids.word_offsets, ids.escape_offsets
+        sections = [part.astype("<i8") for part in sections]
         body = b"".join([*sections, ids.words.astype("<u8"), ids.escapes.astype(f"<u{ids.escapes.itemsize}")])
-        counts = len(self.doc_ids), len(named), ids.n_ids, len(ids.word_offsets) - 1, len(ids.words), len(ids.escapes)
+        counts = len(self.doc_ids), len(unnamed), ids.n_ids, len(ids.word_offsets) - 1, len(ids.words), len(ids.escapes)
         return struct.pack(_HEADER, MAGIC, *counts, ids.escapes.itemsize, zlib.crc32(body)) + body
 
     @classmethod
@@ -63,14 +66,15 @@ class TokenFile(NamedTuple):
         if len(data) < _HEADER_BYTES or data[: len(MAGIC)] != MAGIC:
             raise ValueError("not a token file")
         _, *counts, escape_bytes, checksum = struct.unpack_from(_HEADER, data)
-        n_docs, n_named, n_ids, n_blocks, n_words, n_escapes = counts
+        n_docs, n_unnamed, n_ids, n_blocks, n_words, n_escapes = counts
         body = memoryview(data)[_HEADER_BYTES:]
         if zlib.crc32(body) != checksum:
             raise ValueError("the token file is damaged")
-        ends = np.cumsum([n_named, n_docs + 1, n_blocks + 1, n_blocks + 1, n_words])
-        named, bounds, word_offsets, escape_offsets, words = np.split(np.frombuffer(body, "<i8", ends[-1]), ends[:-1])
+        ends = np.cumsum([n_docs, n_unnamed, n_docs + 1, n_blocks + 1, n_blocks + 1, n_words])
+        sections = np.split(np.frombuffer(body, "<i8", ends[-1]), ends[:-1])
+        doc_ids, unnamed, bounds, word_offsets, escape_offsets, words = sections
         escapes = np.frombuffer(body, f"<u{escape_bytes}", n_escapes, 8 * ends[-1])
-        doc_ids = pa.concat_arrays([pa.array(named), pa.nulls(n_docs - n_named, pa.int64())])
+        doc_ids = pa.array(doc_ids, mask=np.isin(np.arange(n_docs), unnamed))
         return cls(doc_ids, bounds, PackedIds(n_ids, word_offsets, escape_offsets, words.view("<u8"), escapes))
 
 
@@ -107,46 +111,73 @@ def _publish(uri: str, name: str, content: bytes) -> None:
     system.move(draft, f"{folder}/{name}")
 
 
-def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: Path | str, end_id: int, ids_per_file: int = IDS_PER_FILE
-) -> None:
-    """Encode every whole ``text``, append ``end_id`` and write the ids into a new or empty ``folder``.
+def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    runs = (
+        batch.slice(start, stop - start)
+        for batch in batches
+        for start, stop in itertools.pairwise([*np.flatnonzero(opens_run(batch["shard"].to_numpy())), batch.num_rows])
+    )
+    return itertools.groupby(runs, lambda run: run["shard"][0].as_py())
 
-    ``tokenizer`` is a definition for the ``tokenizers`` library on the submitting machine. Executors
-    must reach the folder through PyArrow's file systems. A null text is empty and so holds the end id
-    alone. Every row is written: rows that share an id are ordered by a hash of their text, and null
-    ids come last. A document is never split between files. An empty table gives an empty manifest.
-    """
-    spark = docs.sparkSession
+
+def _write_in_order(
+    texts: DataFrame, order: Sequence[Column | str], folder: str, tokenizer: Path | str, end_id: int, ids_per_file: int
+) -> None:
+    spark = texts.sparkSession
     filesystem.make_empty_folder(spark, folder)
     uri = filesystem.absolute_uri(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for number, file in enumerate(_fill_files(batches, Encoder(definition.value), end_id, ids_per_file)):
-            name = f"tokens-{task:07d}-{number:05d}.s8b"
-            _publish(uri, name, file.to_bytes())
-            entry = {"task": task, "file": name, "n_docs": len(file.doc_ids), "n_tokens": file.ids.n_ids}
-            yield pa.RecordBatch.from_pylist([entry])
-
-    texts = id_and_text(docs)
+        task, encoder, numbers = TaskContext.get().partitionId(), Encoder(definition.value), itertools.count()
+        for shard, run in _by_shard(batches):
+            for file in _fill_files(run, encoder, end_id, ids_per_file):
+                name = f"tokens-{task:07d}-{next(numbers):07d}.s8b"
+                _publish(uri, name, file.to_bytes())
+                sizes = {"n_docs": len(file.doc_ids), "n_tokens": file.ids.n_ids}
+                yield pa.RecordBatch.from_pylist([{"task": task, "file": name, "shard": shard, **sizes}])
+
     size = text_bytes(texts)
     # Long tasks reuse more of the words that they have encoded.
     busy_cores = min(spark.sparkContext.defaultParallelism, shard_count(size, min(ids_per_file, BATCH_BYTES)))
-    order = F.col("doc_id").asc_nulls_last(), F.col("tie")
-    ranges = texts.withColumn("tie", F.xxhash64("text"))
-    ranges = ranges.repartitionByRange(max(busy_cores, shard_count(size, TEXT_BYTES_PER_TASK)), *order)
-    files = ranges.sortWithinPartitions(*order).mapInArrow(write, "task long, file string, n_docs long, n_tokens long")
+    ranges = texts.repartitionByRange(max(busy_cores, shard_count(size, TEXT_BYTES_PER_TASK)), *order)
+    files = ranges.sortWithinPartitions(*order).mapInArrow(write, _ENTRIES)
     with Scratch() as scratch:
         bucket = F.floor(F.col("task") / _TASKS_PER_BUCKET)
         files = with_running_totals(scratch.table(files), [], ["file"], bucket, {"tokens": F.col("n_tokens")})
         start = F.col("running_tokens") - F.col("n_tokens")
-        files.select("file", start.alias("start"), "n_docs", "n_tokens").write.parquet(f"{folder}/manifest")
+        files.select("file", "shard", start.alias("start"), "n_docs", "n_tokens").write.parquet(f"{folder}/manifest")
+
+
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer: Path | str, end_id: int, ids_per_file: int = IDS_PER_FILE
+) -> None:
+    """Encode every whole ``text``, append ``end_id`` and write the ids into a new or empty ``folder``.
+
+    ``tokenizer`` is a definition for the ``tokenizers`` library on the submitting machine. Executors
+    must reach the folder through PyArrow's file systems. A null text is empty and so holds the end id
+    alone. Every row is written: rows that share an id are ordered by a hash of their text, and null
+    ids come last. A document is never split between files. An empty table gives an empty manifest.
+    """
+    texts = id_and_text(docs).withColumns({"shard": F.lit(0), "tie": F.xxhash64("text")})
+    _write_in_order(texts, [F.col("doc_id").asc_nulls_last(), "tie"], folder, tokenizer, end_id, ids_per_file)
+
+
+def write_token_shards(
+    pieces: DataFrame, folder: str, tokenizer: Path | str, end_id: int, ids_per_file: int = IDS_PER_FILE
+) -> None:
+    """Like ``write_token_files`` for the pieces of a mix, in the order of ``shard``, ``slot`` and ``offset``.
+
+    Each piece is written as a document, and no file holds pieces of two shards. The pieces are read three
+    times, so pass a stored table.
+    """
+    order = "shard", "slot", "offset"
+    texts = pieces.select(F.col("doc_id").cast("long"), whole_text(), *order)
+    _write_in_order(texts, order, folder, tokenizer, end_id, ids_per_file)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per document of the folder: ``doc_id``, ``start``, ``n_tokens`` and ``ids``.
+    """A row per document of the folder: ``doc_id``, ``start``, ``n_tokens``, ``ids`` and ``shard``.
 
     ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned 32-bit
     integers, ready for ``numpy.frombuffer``. A damaged file fails the job.
@@ -163,7 +194,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 bounds = file.doc_bounds[first : end + 1]
                 ids = Ragged(file.ids.decode(bounds[0], bounds[-1], np.dtype("<u4")), bounds - bounds[0])
                 columns = [file.doc_ids[first:end], entry["start"] + bounds[:-1], ids.lengths, ids.to_binary()]
-                yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
+                shards = np.full(end - first, entry["shard"])
+                yield pa.record_batch([*columns, shards], ["doc_id", "start", "n_tokens", "ids", "shard"])
 
-    manifest = spark.read.schema("file string, start long").parquet(filesystem.escape_glob(f"{folder}/manifest"))
-    return spread(manifest).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    manifest = spark.read.parquet(filesystem.escape_glob(f"{folder}/manifest"))
+    return spread(manifest).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary, shard long")

@@ -1,10 +1,16 @@
+import itertools
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from cohortlab.llm.mixing import Mixture, capped_targets, permuted
+from cohortlab.llm.mixing import PLACES, Mixture, capped_targets, permuted, placed_pieces
+from cohortlab.llm.queries import TOKENIZER
+from cohortlab.llm.token_files import read_token_files, tokenizer_file, write_token_shards
 from cohortlab.sources.tables import local_table
 from cohortlab.workspace import Scratch
 from tests.llm.made_up import ODD_ROWS, documents, tally, words_of
@@ -62,7 +68,7 @@ def test_each_source_gives_its_target_and_spreads_it_evenly(mixture):
 def test_blocks_documents_and_usage_describe_the_same_mix(spark, mixture):
     blocks, mixed = mixture.blocks().collect(), mixture.documents()
     tokens = Counter(token for block in blocks for token in block.tokens)
-    assert mixed.dtypes == documents(spark, []).dtypes
+    assert mixed.drop(PLACES).dtypes == documents(spark, []).dtypes
     assert Counter(word for row in mixed.collect() for word in row.text.split()) == tokens
     taken = Counter(int(token.split(":")[0]) for token in tokens.elements())
     assert taken == +Counter(dict(mixture.usage().select("doc_id", "taken").collect()))
@@ -76,6 +82,58 @@ def test_blocks_documents_and_usage_describe_the_same_mix(spark, mixture):
     assert 1.5 < np.std([hot[shard] for shard in range(20)]) < 5
 
 
+def spark_hash(*values: tuple[str, int] | str | None) -> int:
+    """Spark's ``xxhash64`` of strings, nulls and numbers with their ``struct`` formats."""
+    result = 42
+    for value in filter(None, values):
+        result = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else struct.pack(*value), result)
+    return result - (result >> 63 << 64)
+
+
+def plain_draws(source: str | None, tokens: list[str], quota: int) -> list[tuple]:
+    """The blocks that a source gives, pass after pass, each with the hash that places it in its shard."""
+    blocks, n_full, draws = list(itertools.batched(tokens, 8)), len(tokens) // 8, []
+    while quota:
+        epoch, place = divmod(len(draws), len(blocks))
+        key = "q", spark_hash(("i", 0), source, ("q", epoch))
+        for step in range(1, 49) if place < n_full else ():
+            partner = (spark_hash(key, ("i", step)) - place) % n_full
+            place = partner if spark_hash(key, ("i", step), ("q", max(place, partner))) < 0 else place
+        draws.append((spark_hash(key, ("q", len(draws))), source, list(blocks[place][:quota])))
+        quota -= len(draws[-1][2])
+    return draws
+
+
+def test_blocks_draws_and_slots_equal_the_plain_version(mixture):
+    texts, draws = {row[0]: row[1] for row in ROWS}, {}
+    for source in WEIGHTS:
+        own = mixture.placed.where(F.col("source").eqNullSafe(source)).orderBy("start").collect()
+        tokens = [word for row in own for word in texts[row.doc_id].split()]
+        draws[source] = plain_draws(source, tokens, round(own[0].target) if own else 0)
+
+    tickets, expected = [source for source, own in draws.items() for _ in own], []
+    picks = [tickets[spark_hash(("i", 0), ("q", slot)) % len(tickets)] for slot in range(len(tickets) // 50 * 50)]
+    for shard, sources in enumerate([*itertools.batched(picks, 50), tickets]):
+        drawn = sorted(draws[source].pop(0) for source in sources if draws[source])
+        expected += [(shard, slot, *block[1:]) for slot, block in enumerate(drawn)]
+    assert sorted(map(tuple, mixture.blocks().collect())) == expected
+
+
+def test_token_shards_hold_their_drawn_blocks_in_order(spark, mixture, tmp_path):
+    tokenizer, blocks = Tokenizer.from_file(str(tokenizer_file(TOKENIZER))), sorted(mixture.blocks().collect())
+    with Scratch() as scratch:
+        pieces = scratch.table(placed_pieces(mixture.documents()))
+        write_token_shards(pieces, str(tmp_path), tokenizer_file(TOKENIZER), 0, ids_per_file=20_000)
+    written = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    texts = [tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1]) for row in written]
+    words = [(row.shard, word) for row, text in zip(written, texts) for word in text.split()]
+    assert words == [(block.shard, word) for block in blocks for word in block.tokens]
+
+    switches = sum(SOURCES[a.doc_id % 20] != SOURCES[b.doc_id % 20] for a, b in itertools.pairwise(written))
+    n_repeats, adjacent = len(texts) - len(set(texts)), sum(a == b for a, b in itertools.pairwise(texts))
+    assert switches > len(blocks) / 2 and n_repeats > 500 and adjacent < n_repeats / 100
+
+
 def test_only_the_seed_changes_the_mix(spark, mixture):
     assert tally(plan(documents(spark, ROWS[::-1]).repartition(5)).usage(), "*") == tally(mixture.usage(), "*")
     assert tally(plan(documents(spark, ROWS), seed=1).usage(), "*") != tally(mixture.usage(), "*")
@@ -87,6 +145,8 @@ def test_odd_rows(spark):
     sizes = [(row[0], len(words_of(row[1]))) for row in ODD_ROWS]
     assert tally(mixture.usage(), "doc_id", "size", "taken") == Counter((*row, 2 * row[1]) for row in sizes)
     assert tally(mixture.documents(), "doc_id", "text") == Counter(row[:2] for row in ODD_ROWS * 2 if words_of(row[1]))
+    pieces = placed_pieces(mixture.documents()).where("doc_id = 9009").collect()
+    assert sum(len(piece.text) for piece in pieces) == 2 * len(ODD_ROWS[-2][1])
 
 
 def test_an_empty_table(spark):

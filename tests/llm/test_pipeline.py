@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cohortlab.llm.mixing import PLACES
 from cohortlab.sources.tables import local_table
 from cohortlab.workspace import materialize_table
 from tests.llm.made_up import ODD_ROWS, documents, edited, prose, words_of
@@ -29,7 +30,7 @@ def test_every_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
     folder = write_tables(spark, tmp_path, CLEAN + JUNK + COPIES + LEAKS + ODD_ROWS)
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:
-        assert tables[-1].dtypes == tables[0].dtypes
+        assert tables[-1].drop(PLACES).dtypes == tables[0].dtypes
         tables.append(materialize_table(stage(spark, tables[-1], folder)))
     _, good, distinct, clean, mixed, tokenized = (table.collect() for table in tables)
 
@@ -38,7 +39,8 @@ def test_every_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
     before, after = (Counter(row.source for row in rows for _ in words_of(row.text)) for rows in (clean, mixed))
     assert after["side"] == 3 * before["side"] and after.total() == pytest.approx(before.total(), abs=2)
     assert all(row.n_chars == len(row.text) for row in mixed)
-    assert Counter(row.doc_id for row in tokenized) == Counter(row.doc_id for row in mixed)
+    places = sorted((place[:3], row.doc_id) for row in mixed for place in row[PLACES])
+    assert [row.doc_id for row in sorted(tokenized, key=lambda row: row.start)] == [doc_id for _, doc_id in places]
 
 
 def test_an_empty_corpus(spark, tmp_path):
