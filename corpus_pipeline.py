@@ -12,7 +12,7 @@ from cohortlab.llm.decontamination import drop_contaminated
 from cohortlab.llm.jaccard_join import drop_near_duplicates
 from cohortlab.llm.mixing import Mixture
 from cohortlab.llm.quality import keep_good_documents
-from cohortlab.llm.queries import HOST, PATH, export_tokens, read_table, source_weights
+from cohortlab.llm.queries import HOST, PATH, export_mix, read_table, source_weights
 from cohortlab.workspace import Scratch, materialize_table
 
 
@@ -37,15 +37,16 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, cut and leave out documents so that every source, null included, has its share of the words.
 
-    A repeated document keeps its id, and a text without words is never taken.
+    A repeated document keeps its id, and a text without words is never taken. One more column,
+    ``mix_places``, says in which shards and slots its pieces lie.
     """
     mixed = Mixture.plan(docs, source_weights(docs)).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the token files, and return the place, length and checksum of each document in them."""
-    return export_tokens(docs, folder)
+    """Write the mix's blocks by shard and slot, and return the place, length and checksum of each piece of a document."""
+    return export_mix(docs, folder)
 
 
 STAGES = [
