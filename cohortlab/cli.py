@@ -1,4 +1,4 @@
-"""The command line: run the study, cross-validate, choose a model, evaluate predictions, or run any query."""
+"""The command line: run the study, refresh it, report on it, choose and evaluate models, or run any query."""
 
 import argparse
 import dataclasses
@@ -14,10 +14,14 @@ from cohortlab.operators.splits import FOLDS, SEED
 from cohortlab.plans.cross_validation import STUDY_EXPERIMENTS, Experiment, run_cross_validation
 from cohortlab.plans.evaluation import evaluate_predictions, report_prediction_files
 from cohortlab.plans.model_selection import select_model
-from cohortlab.plans.study import StudySettings, read_text_cohort, run_study
+from cohortlab.plans.nonlinear import run_forest_study
+from cohortlab.plans.refresh import refresh_study
+from cohortlab.plans.reports import report_candidate_genes, report_patient_risks
+from cohortlab.plans.study import StudySettings, read_text_cohort, read_text_inputs, run_study
 from cohortlab.queries.catalogue import QUERIES
 from cohortlab.session import build_session
 from cohortlab.sources.filesystem import PathError, check_paths
+from cohortlab.sources.tables import read_table
 
 _TEXT_INPUTS = {
     "clinical": "tab-separated clinical file, or a folder of them",
@@ -36,6 +40,7 @@ _STUDY_SETTINGS = {
     "step_size": "size of the regression's first step",
     "edge_threshold": "magnitude of correlation above which two genes are linked",
 }
+_REFRESH_TABLES = ("clinical_raw", "sample_map", "expression_raw", "clinical_revisions", "file_deliveries")
 _EXPERIMENT_FORMAT = "a model with its seeds, such as regression:1-8 or svm=10:1-5"
 _SHOWN_ROWS = 100
 
@@ -73,6 +78,28 @@ def _select_model(spark: SparkSession, output: str, genes: int, **inputs: str) -
     select_model(read_text_cohort(spark, **inputs), output, genes=genes).orderBy("candidate", "seed").show(_SHOWN_ROWS)
 
 
+def _candidates(spark: SparkSession, output: str, genes: int, **inputs: str) -> None:
+    check_paths(spark, inputs, {"output": output})
+    report_candidate_genes(*read_text_inputs(spark, **inputs), output, genes).orderBy("gene_rank").show(_SHOWN_ROWS)
+
+
+def _risks(spark: SparkSession, output: str, genes: int, **inputs: str) -> None:
+    check_paths(spark, inputs, {"output": output})
+    report = report_patient_risks(*read_text_inputs(spark, **inputs), output, genes)
+    report.orderBy(report["score"].desc(), "patient_id", "reason_rank").show(_SHOWN_ROWS)
+
+
+def _forest(spark: SparkSession, output: str, genes: int, seed: int, **inputs: str) -> None:
+    check_paths(spark, inputs, {"output": output})
+    run_forest_study(*read_text_inputs(spark, **inputs), output, seed, genes).comparison.show()
+
+
+def _refresh(spark: SparkSession, data_dir: str, output: str, genes: int) -> None:
+    check_paths(spark, {name: f"{data_dir}/{name}.parquet" for name in _REFRESH_TABLES}, {"output": output})
+    changes = refresh_study(*(read_table(spark, data_dir, name) for name in _REFRESH_TABLES), output, genes)
+    changes.groupBy("kind", "status").count().orderBy("kind", "status").show()
+
+
 def _evaluate(
     spark: SparkSession, predictions: str | None, runs: str | None, lists: list[list[str]] | None, output: str | None
 ) -> None:
@@ -118,7 +145,14 @@ def _parser() -> argparse.ArgumentParser:
     repeated.add_argument("--stratified", action="store_true", help="keep the class balance in every fold")
     output = {"output": "folder for the fold predictions, the best model and its holdout predictions"}
     choice = command("select-model", _select_model, "choose, save and test the best model", _TEXT_INPUTS | output)
-    for selecting in (study, repeated, choice):
+    reporting = _TEXT_INPUTS | {"output": "folder for the report's tables"}
+    candidates = command("candidates", _candidates, "report the selected genes by name, with their evidence", reporting)
+    risks = command("risks", _risks, "report each patient's out-of-sample score and its reasons", reporting)
+    forest = command("forest", _forest, "cross-validate random forests on all genes against the regression", reporting)
+    forest.add_argument("--seed", type=int, default=SEED, help="seed of the forests")
+    paths = {"data_dir": "folder of the tables", "output": "folder for the facts, the four outputs and the changes"}
+    refresh = command("refresh", _refresh, "rerun the study after revisions and resent files", paths)
+    for selecting in (study, repeated, choice, candidates, risks, forest, refresh):
         selecting.add_argument("--genes", type=int, default=SELECTED_GENES, help="number of genes to select")
 
     evaluate = command("evaluate", _evaluate, "summarise cross-validation runs, or lists of prediction files", {})

@@ -6,7 +6,7 @@ vectors and applied in one more. A fit sees its own training rows only, also for
 
 import functools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -123,6 +123,10 @@ class Design:
         ``features`` and ``folds`` give way to ``variant`` (the place of the models among the arguments),
         ``split_no``, ``fold`` and ``score``, which is null where the fit has no model.
         """
+        return self.scores(Fit.holds_out, *variants)
+
+    def scores(self, chooses: Callable[[Fit, np.ndarray], np.ndarray], *variants: Models) -> DataFrame:
+        """Like ``held_out_scores``, for the rows that each fit ``chooses`` by their folds."""
         kept = self.rows.drop("features", "folds").columns
         added = StructType.fromDDL("variant int, split_no int, fold int, score double")
         schema = StructType([*self.rows.select(*kept).schema, *added])
@@ -132,7 +136,7 @@ class Design:
                 features, folds = as_matrix(batch["features"]), as_matrix(batch["folds"])
                 for variant, models in enumerate(variants):
                     for fit, model in models.items():
-                        own = np.flatnonzero(fit.holds_out(folds))
+                        own = np.flatnonzero(chooses(fit, folds))
                         tags = [np.full(len(own), tag, np.int32) for tag in (variant, *fit)]
                         scores = model.predict(features[own]) if model else pa.nulls(len(own), pa.float64())
                         yield pa.record_batch([*batch.select(kept).take(own).columns, *tags, scores], schema.names)

@@ -15,6 +15,7 @@ from cohortlab.operators.profiles import (
     unpack,
 )
 from cohortlab.operators.selection import SELECTED_GENES, correlations_of, strongest
+from cohortlab.workspace import materialize
 
 ARRIVAL_ORDER = ("received_at", "delivery_id")
 UNKNOWN_LAB = "unknown"
@@ -41,6 +42,13 @@ def values_of_deliveries(pieces: DataFrame, expression_raw: DataFrame, chosen: D
     return unpack(merge_pieces(pieces.drop("received_at"), expression_raw, _PER_DELIVERY, details=chosen))
 
 
+def current_profiles(expression_raw: DataFrame, file_deliveries: DataFrame, samples: DataFrame) -> DataFrame:
+    """Each of the ``samples`` with the profile of its file's latest delivery that had usable lines."""
+    pieces = materialize(delivered_pieces(expression_raw, file_deliveries))
+    current = latest_deliveries(pieces).join(samples, "file")
+    return merge_pieces(pieces.drop("received_at"), expression_raw, _PER_DELIVERY, details=current).drop(*ARRIVAL_ORDER)
+
+
 def _month_received() -> Column:
     return F.trunc(F.col("received_at").cast("date"), "month")
 

@@ -11,9 +11,13 @@ from cohortlab.functions.parsing import site_of
 from cohortlab.operators import moments
 from cohortlab.operators.profiles import unpack
 from cohortlab.operators.reduction import tree_reduce
+from cohortlab.operators.selection import SELECTED_GENES, all_ranks
 from cohortlab.operators.skew import broadcast_if_small
 from cohortlab.workspace import materialize, materialize_table
 
+# A gene left with no more than this share of its variance has only rounding error left.
+_FULLY_EXPLAINED = 1e-9
+
 
 def _quantiles(ascending: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return np.interp(shares * (len(ascending) - 1), np.arange(len(ascending)), ascending)
@@ -49,21 +53,53 @@ def quantile_normalize(profiles: DataFrame) -> DataFrame:
     return normalized.select("file", F.inline(F.arrays_zip("gene_id", "expression", "normalized")))
 
 
-def correct_for_sites(cohort: DataFrame) -> DataFrame:
-    """Every fact with its ``site``, and its value ``corrected`` by that site's shift for the gene.
+def _with_site(cohort: DataFrame) -> DataFrame:
+    return cohort.select("file", "gene_id", site_of(F.col("patient_id")).alias("site"), "expression", "label")
+
+
+def _site_shifts(facts: DataFrame) -> DataFrame:
+    """The moments of every gene and site, with the site's ``shift``.
 
     A gene is fitted as a level per site plus one effect of the label, so a site is not blamed for having
-    more metastases. The fit follows from the moments per gene and site, and keeps each gene's mean.
+    more metastases. The fit follows from the moments alone, and the shifts keep each gene's mean.
     """
-    site = site_of(F.col("patient_id")).alias("site")
-    facts = unpack(materialize(cohort.select("file", "gene_id", site, "expression", "label")))
     n, positives, gene = F.col("n"), F.col("positives"), Window.partitionBy("gene_id")
     effect = F.try_divide(F.sum("products").over(gene), F.sum(positives * (n - positives) / n).over(gene))
     level = F.col("mean") - F.coalesce(effect, F.lit(0.0)) * positives / n
     differs = (F.min("low").over(gene) < F.max("high").over(gene)) & (F.count("*").over(gene) > 1)
     shift = F.when(differs, F.col("level") - F.sum(n * F.col("level")).over(gene) / F.sum(n).over(gene)).otherwise(0.0)
-    levels = moments.summarize(facts, ["gene_id", "site"]).withColumn("level", level)
-    shifts = materialize_table(levels.select("gene_id", "site", shift.alias("shift")))
+    return moments.summarize(facts, ["gene_id", "site"]).withColumn("level", level).withColumn("shift", shift)
+
+
+def correct_for_sites(cohort: DataFrame) -> DataFrame:
+    """Every fact with its ``site``, and its value ``corrected`` by that site's shift for the gene."""
+    facts = unpack(materialize(_with_site(cohort)))
+    shifts = materialize_table(_site_shifts(facts).select("gene_id", "site", "shift"))
     corrected = (F.col("expression") - F.col("shift")).alias("corrected")
     shifted = facts.join(broadcast_if_small(shifts), ["gene_id", "site"])
     return shifted.select("file", "gene_id", "site", "expression", corrected)
+
+
+def compare_site_corrected_selection(cohort: DataFrame, k: int = SELECTED_GENES) -> DataFrame:
+    """The genes among the top ``k`` before or after the site correction, with both correlations and ranks.
+
+    The ``status`` is ``kept``, ``entered``, or ``dropped`` for a gene that owed its place to the sites.
+    A gene that they explain entirely has no ``corrected_r``. Shifting a site only moves its mean, so the
+    facts are read once and never corrected one by one.
+    """
+    by_site = materialize_table(_site_shifts(unpack(_with_site(cohort))))
+
+    def pooled(parts: DataFrame, prefix: str) -> DataFrame:
+        genes = moments.pool(parts, ["gene_id"]).select("gene_id", "squares", moments.label_correlation())
+        return genes.toDF("gene_id", f"{prefix}squares", f"{prefix}r")
+
+    corrected = pooled(by_site.withColumn("mean", F.col("mean") - F.col("shift")), "corrected_")
+    unexplained = F.col("corrected_squares") > _FULLY_EXPLAINED * F.col("squares")
+    genes = pooled(by_site, "").dropna(subset="r").join(corrected, "gene_id")
+    genes = materialize_table(genes.withColumn("corrected_r", F.when(unexplained, F.col("corrected_r"))))
+
+    ranked = genes.join(all_ranks(genes, "r", "gene_rank"), "gene_id")
+    ranked = ranked.join(all_ranks(genes, "corrected_r", "corrected_rank"), "gene_id", "left")
+    before, after = F.col("gene_rank") <= k, F.col("corrected_rank") <= k
+    status = F.when(before & after, "kept").when(before, "dropped").when(after, "entered").alias("status")
+    return ranked.select("gene_id", "r", "gene_rank", "corrected_r", "corrected_rank", status).dropna(subset="status")

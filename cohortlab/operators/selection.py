@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.statistics import strength
 from cohortlab.operators import moments
+from cohortlab.operators.ordering import range_bucket, with_row_numbers
 from cohortlab.operators.profiles import unpack
 from cohortlab.workspace import materialize
 
@@ -35,6 +36,14 @@ def strongest(correlations: DataFrame, k: int = SELECTED_GENES, group: Sequence[
     return ranked.where(F.col("gene_rank") <= k)
 
 
+def all_ranks(genes: DataFrame, correlation: str, name: str) -> DataFrame:
+    """The place of every gene of a stored table in the order of ``strongest``, unless its ``correlation`` is null."""
+    keyed = genes.dropna(subset=correlation).select("gene_id", (1 - strength(F.col(correlation))).alias("weakness"))
+    order = ["weakness", "gene_id"]
+    numbered = with_row_numbers(keyed, [], order, range_bucket(keyed, order))
+    return numbered.select("gene_id", F.col("row_no").cast("int").alias(name))
+
+
 def top_genes(cohort: DataFrame, k: int = SELECTED_GENES) -> DataFrame:
     """The selected genes. ``gene_order`` is a gene's place among them in a feature vector."""
     gene_order = F.row_number().over(Window.orderBy("gene_id"))

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlab.models.elimination import eliminate_genes
 from cohortlab.operators import gene_statistics, selection
 from cohortlab.operators.deliveries import top_genes_by_month
+from cohortlab.operators.normalization import compare_site_corrected_selection
 from cohortlab.operators.permutation import permutation_test
 from cohortlab.operators.splits import patient_kfold_split
-from cohortlab.queries.inputs import load_cohort, load_profiles, load_samples
+from cohortlab.plans.reports import report_candidate_genes
+from cohortlab.queries.inputs import load_cohort, load_profiles, load_samples, load_study_inputs
 from cohortlab.sources.tables import read_table
-from cohortlab.workspace import cached
+from cohortlab.workspace import cached, new_folder
 
 
 def gene_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,13 @@ def site_batch_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_gene_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five quantiles of each gene's expression over all gene files, from a mergeable sketch."""
     return gene_statistics.sketched_quantiles(load_profiles(spark, data_dir))
+
+
+def site_corrected_top_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top 100 genes before and after the site correction, to show which owed their place to a site."""
+    return compare_site_corrected_selection(load_cohort(spark, data_dir))
+
+
+def candidate_gene_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selected genes by name, each with its effect, significance, stability and possible confounding."""
+    return report_candidate_genes(*load_study_inputs(spark, data_dir), new_folder(spark, "candidates"))

@@ -25,3 +25,8 @@ def load_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_matrix(spark: SparkSession, data_dir: str) -> FeatureMatrix:
     return FeatureMatrix.of(load_cohort(spark, data_dir))
+
+
+def load_study_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The clinical forms, the sample map and the expression lines."""
+    return [read_table(spark, data_dir, name) for name in ("clinical_raw", "sample_map", "expression_raw")]

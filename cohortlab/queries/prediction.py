@@ -13,9 +13,11 @@ from cohortlab.operators.evaluation import compare_paired, subgroup_errors
 from cohortlab.operators.matrix import with_clinical_factors
 from cohortlab.plans import cross_validation, site_holdout
 from cohortlab.plans.model_selection import select_model
+from cohortlab.plans.nonlinear import run_forest_study
+from cohortlab.plans.reports import report_patient_risks
 from cohortlab.plans.scoring import score_unstaged, train_and_save
 from cohortlab.plans.study import evaluate_holdout, write_holdout_scores
-from cohortlab.queries.inputs import load_cohort, load_matrix
+from cohortlab.queries.inputs import load_cohort, load_matrix, load_study_inputs
 from cohortlab.sources.tables import read_table
 from cohortlab.workspace import materialize, new_folder
 
@@ -146,3 +148,18 @@ def unstaged_patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     train_and_save(load_matrix(spark, data_dir), f"{folder}/model")
     tables = (read_table(spark, data_dir, name) for name in ("clinical_raw", "sample_map", "expression_raw"))
     return score_unstaged(f"{folder}/model", *tables, report_path=f"{folder}/incomplete_files")
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated regression on growing shares of its training files, to show whether more would help."""
+    return cross_validation.learning_curve(load_matrix(spark, data_dir).vectors)
+
+
+def patient_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient's out-of-sample score, with the five clinical factors or genes that move it most."""
+    return report_patient_risks(*load_study_inputs(spark, data_dir), new_folder(spark, "risks"))
+
+
+def nonlinear_model_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample's out-of-sample probability of metastasis under a random forest on all genes."""
+    return run_forest_study(*load_study_inputs(spark, data_dir), new_folder(spark, "forests")).probabilities
