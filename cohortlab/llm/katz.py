@@ -121,7 +121,7 @@ class _SplitContexts(NamedTuple):
         parts = weighted.select(F.inline(F.arrays_zip("context", *_SUMS)))
         sums = parts.groupBy("context").agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow().sort_by("context")
         keys, totals, kept, lower = (column.to_numpy() for column in sums.columns)
-        return cls(keys, np.append(totals, 0), np.append(_log_backoff(totals, kept, lower), 0))
+        return cls(keys, np.append(totals, 0).astype(np.int64), np.append(_log_backoff(totals, kept, lower), 0))
 
     def find(self, grams: np.ndarray) -> np.ndarray:
         """The place of each n-gram's context. That of any other context is the last, which holds zeros."""
@@ -133,7 +133,7 @@ def _service(weighted: DataFrame, split: _SplitContexts, layout: Layout, min_cou
 
     def load(shard: Row) -> tuple:
         ngrams = SortedNGrams(shard["records"])
-        in_all_shards = split.totals[split.find(ngrams.grams[:, ngrams.first_followers])].astype(np.int64)
+        in_all_shards = split.totals[split.find(ngrams.grams.take(ngrams.first_followers, axis=1))]
         return ngrams, np.maximum(ngrams.per_context(ngrams.counts), in_all_shards), unpacked(shard["log_backoffs"])[0]
 
     def answer(shard: tuple, grams: np.ndarray) -> Answers:
@@ -158,7 +158,7 @@ def _weighted(counted: DataFrame, shorter: DataFrame | None, layout: Layout, sta
             lower = statistics.discounted(length - 1, answers[0]) / (answers[1] + 1)
         kept = statistics.discounted(length, ngrams.counts)
         sums = np.stack([ngrams.per_context(amounts) for amounts in (ngrams.counts, kept, lower * (kept > 0))])
-        contexts, backoffs = ngrams.grams[:, ngrams.first_followers], _log_backoff(*sums)
+        contexts, backoffs = ngrams.grams.take(ngrams.first_followers, axis=1), _log_backoff(*sums)
         split = layout.place(contexts)[1]
         backoffs[split] = 0
         partial_sums = dict(zip(_SUMS, sums[:, split]), context=sequence_keys(contexts[:-1, split]).view(np.int64))
@@ -211,8 +211,9 @@ def _backed_off(
         progress, (counts, totals, logs) = _Progress.of(chunk, statistics), answers
         held, rest = np.flatnonzero(counts), np.flatnonzero(counts == 0)
         logs[held] = np.log10(statistics.discounted(len(progress.grams), counts[held]) / (totals[held] + 1))
-        logs[rest] += split.log_backoffs[split.find(progress.grams[:, rest])]
-        pending = packed(*shortened(progress.grams[:, rest]), progress.owners[rest])
+        missed = progress.grams.take(rest, axis=1)
+        logs[rest] += split.log_backoffs[split.find(missed)]
+        pending = packed(*shortened(missed), progress.owners[rest])
         yield chunk | {"totals": packed(*progress.totals_with(logs)), "pending": pending}
 
     return service.lookup(chunks, "chunk", ask, use, _PROGRESS, scratch)

@@ -12,9 +12,9 @@ the same n-gram.
 """
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from cohortlab.workspace import Scratch
 
 FAN_OUT = 1024
 MAX_HOT_CONTEXTS = 1 << 18
-MAX_WAVES = 3
+MAX_WAVES = 2
 MISSING = -1
 
 # A context is hot if it alone would fill this part of a shard, as judged by this many sampled uses.
@@ -68,18 +68,48 @@ def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == values, at, MISSING) if len(ordered) else np.full(len(values), MISSING)
 
 
-def _distinct(columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct combination, in lexicographic order, and each position's rank among those."""
-    keys = np.int64(0)
-    for column in columns:
-        span = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * span >> 63:
-            keys = _distinct([keys])[1]
-        keys = keys * span + column
-    order = np.argsort(keys)
-    opens, ranks = opens_run(keys[order]), np.empty_like(order)
-    ranks[order] = np.cumsum(opens) - 1
-    return order[opens], ranks
+class _Runs(NamedTuple):
+    """The positions of some records in lexicographic ``order``, and which of those ``open`` a run of equal ones."""
+
+    order: np.ndarray
+    opens: np.ndarray
+
+    @classmethod
+    def of(cls, columns: Sequence[np.ndarray]) -> Self:
+        """A radix sort on digits that leave room for a position, as NumPy sorts values far faster than it ranks them."""
+        positions = np.arange(len(columns[0]))
+        position_bits = len(positions).bit_length()
+        digit_bits, digits, filled = 63 - position_bits, [np.zeros_like(positions)], 0
+        for column in reversed(columns):
+            digits[-1] |= column << filled
+            filled += (width := int(column.max(initial=0)).bit_length())
+            while filled > digit_bits:
+                filled -= digit_bits
+                digits[-1] &= (1 << digit_bits) - 1
+                digits.append(column >> width - filled)
+
+        order = positions
+        for place in range(len(digits)):
+            keys = digits[place] << position_bits
+            keys |= positions
+            keys.sort()
+            moves = keys & (1 << position_bits) - 1
+            digits = [keys >> position_bits if at == place else digit.take(moves) for at, digit in enumerate(digits)]
+            order = order.take(moves) if place else moves
+        return cls(order, np.logical_or.reduce(list(map(opens_run, digits))))
+
+    @property
+    def firsts(self) -> np.ndarray:
+        return self.order.compress(self.opens)
+
+    def totals(self, counts: np.ndarray | None) -> np.ndarray:
+        starts = np.flatnonzero(self.opens)
+        return np.diff(starts, append=len(self.order)) if counts is None else np.add.reduceat(counts[self.order], starts)
+
+    def ranks(self) -> np.ndarray:
+        ranks = np.empty_like(self.order)
+        ranks[self.order] = np.cumsum(self.opens) - 1
+        return ranks
 
 
 class SortedNGrams:
@@ -134,7 +164,10 @@ class Layout:
     def place(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shard of each n-gram, and the positions of those whose context is split."""
         keys, unsettled = sequence_keys(grams[:1]), np.arange(grams.shape[1])
+        maybe_hot = np.zeros(1 << 16, bool)
+        maybe_hot[self.hot.astype(np.uint16)] = True
         for words in grams[1:]:
+            unsettled = unsettled.compress(maybe_hot.take(keys[unsettled].astype(np.uint16)))
             unsettled = unsettled[positions_in(self.hot, keys[unsettled]) != MISSING]
             keys[unsettled] = sequence_keys(words[None, unsettled], keys[unsettled])
         return shard_of(keys, self.n_shards), unsettled
@@ -149,8 +182,8 @@ class Layout:
 
         def dealt(grams: np.ndarray, counts: np.ndarray | None, size: int) -> Iterator[Row]:
             shards = self.place(grams)[0] // size
-            firsts, ranks = _distinct([shards, *grams])
-            return blocks_for(0, shards[firsts], [*grams[:, firsts], np.bincount(ranks, counts).astype(np.int64)])
+            runs = _Runs.of([shards, *grams])
+            return blocks_for(0, shards[firsts := runs.firsts], [*grams.take(firsts, axis=1), runs.totals(counts)])
 
         def merging_for(size: int) -> Callable[[pa.Table], pa.Table]:
             def merge(blocks: pa.Table) -> pa.Table:
@@ -205,9 +238,10 @@ class NGramService[Shard]:
             def request(row: Row) -> Iterator[Row]:
                 grams = ask(row)
                 shards = layout.place(grams)[0] // size
-                chosen = np.flatnonzero(shards % waves == wave)
-                chosen = chosen[_distinct([shards[chosen], *grams[:, chosen]])[0]]
-                return blocks_for(row[key], shards[chosen], grams[:, chosen])
+                chosen = np.flatnonzero((np.arange(layout.n_shards) % waves == wave)[shards])
+                shards, grams = shards[chosen], grams.take(chosen, axis=1)
+                firsts = _Runs.of([shards, *grams]).firsts
+                return blocks_for(row[key], shards[firsts], grams.take(firsts, axis=1))
 
             in_wave = self.shards.where(F.floor(F.col("shard") / size) % waves == wave)
             service = NGramService(layout, in_wave, self.load, self.answer, n_answers, self.copies)
@@ -219,11 +253,12 @@ class NGramService[Shard]:
             (row,) = asking.to_pylist()
             grams = ask(row)
             shards = layout.place(grams)[0] // size
-            firsts, ranks = _distinct([shards, *grams])
+            runs = _Runs.of([shards, *grams])
+            firsts, ranks = runs.firsts, runs.ranks()
             answers, starts = np.zeros((n_answers, len(firsts))), np.searchsorted(shards[firsts], replies["shard"])
             for start, reply in zip(starts, map(unpacked, replies["records"].to_pylist())):
                 answers[:, start : start + len(reply[0])] = reply
-            return pa.Table.from_pylist(list(use(row, [each[ranks] for each in answers])), fields)
+            return pa.Table.from_pylist(list(use(row, [each.take(ranks) for each in answers])), fields)
 
         replies = union_all(map(replies_of, range(waves)))
         return rows.groupBy(key).cogroup(replies.groupBy("sender")).applyInArrow(finish, schema)

@@ -60,7 +60,10 @@ class WordCounts(NamedTuple):
         return int(self.bounds[-1] - self.bounds[1])
 
     def of(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.bounds, ids, "right") - 1]
+        common = np.repeat(self.counts, np.diff(self.bounds.clip(max=COMMON_IDS)))
+        counts, rare = common.take(ids, mode="clip"), np.flatnonzero(ids >= len(common))
+        counts[rare] = self.counts[np.searchsorted(self.bounds, ids[rare], "right") - 1]
+        return counts
 
     def spectrum(self, length: int) -> list[int]:
         """How many words were seen 0, 1, and so on up to ``length - 1`` times."""
