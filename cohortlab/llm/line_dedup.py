@@ -4,11 +4,10 @@ The distinct normalised lines are joined on the blocks of their SimHashes. Lines
 their edit similarity confirms it, and each connected group keeps only its first occurrence.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import component_roots
-from cohortlab.llm.documents import one_row_per_key
 from cohortlab.llm.edit_distance import within_edits
 from cohortlab.llm.line_fingerprints import ANCHORS_PER_DOUBLING, allowed_edits, candidate_pairs
 from cohortlab.operators.skew import broadcast_if_small
@@ -16,6 +15,8 @@ from cohortlab.workspace import Scratch, materialize_table
 
 MIN_SIMILARITY = 0.8
 
+_DOCUMENT = ["unnamed", "doc_id", "text_hash"]
+_PLACE = [*_DOCUMENT, "line_no"]
 _LETTER_OR_DIGIT = r"[\p{L}\p{M}\p{N}]"
 # Naming a to z first spares most characters the Unicode tables.
 _SEPARATOR = r"[^a-z\p{L}\p{M}\p{N}]"
@@ -27,19 +28,24 @@ def normalized_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), all_but_a_lone_space, " "))
 
 
-def _document_key() -> Column:
+def _document_key() -> list[Column]:
     """Orders documents by id, null last, and different texts under one id by their hash."""
-    named = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id")
-    return F.struct(F.isnull("doc_id").alias("unnamed"), named, F.xxhash64("text").alias("text_hash"))
+    parts = F.isnull("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("text")
+    return [part.alias(name) for part, name in zip(parts, _DOCUMENT)]
+
+
+def _first_of_each(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Spark keeps one row of a group in each task before it shuffles, so a hot group burdens none."""
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Every normalised ``line`` with its ``line_id`` and its ``first`` place: a document's ``key`` and a ``line_no``."""
+    """Every normalised ``line`` with its ``line_id`` and the place where it first occurs."""
     split = F.posexplode_outer(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
-    lines = docs.select(_document_key().alias("key"), "text").select("key", split)
-    lines = lines.select(normalized_line(F.col("line")).alias("line"), F.struct("key", "line_no").alias("place"))
-    per_line = lines.groupBy(F.xxhash64("line").alias("line_id"))
-    return per_line.agg(F.first("line").alias("line"), F.min("place").alias("first"))
+    lines = docs.select(*_document_key(), "text").select(*_DOCUMENT, split)
+    lines = lines.withColumn("line", normalized_line(F.col("line"))).withColumn("line_id", F.xxhash64("line"))
+    return _first_of_each(lines, ["line_id"], _PLACE)
 
 
 def _links(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
@@ -51,21 +57,25 @@ def _links(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFra
 
 
 def _kept_lines(docs: DataFrame, min_similarity: float, anchors_per_doubling: float) -> DataFrame:
-    """For the ``key`` of each document that has any, the numbers of the lines that come first in their groups."""
+    """For each document that has any, the numbers of the lines that come first in their groups."""
     with Scratch() as scratch:
         lines = scratch.table(distinct_lines(docs)).where(F.col("line_id") != F.xxhash64(F.lit("")))
         pairs = candidate_pairs(lines, min_similarity, scratch, anchors_per_doubling)
         roots = component_roots(_links(pairs, lines, min_similarity), scratch)
-        grouped = lines.join(broadcast_if_small(roots).toDF("line_id", "root"), "line_id", "left")
-        firsts = grouped.groupBy(F.coalesce("root", "line_id")).agg(F.min("first").alias("first")).select("first.*")
-        return materialize_table(firsts.groupBy("key").agg(F.collect_list("line_no").alias("kept")))
+        members = roots.union(roots.select("root", "root").distinct()).toDF("line_id", "root")
+        linked = scratch.table(lines.drop("line").join(broadcast_if_small(members), "line_id"))
+        alone = lines.join(broadcast_if_small(linked.select("line_id")), "line_id", "left_anti")
+        firsts = alone.select(*_PLACE).union(_first_of_each(linked, ["root"], _PLACE).select(*_PLACE))
+        per_document = firsts.repartition(*_DOCUMENT).groupBy(*reversed(_DOCUMENT))
+        return materialize_table(per_document.agg(F.collect_list("line_no").alias("kept")))
 
 
 def _deduplicated(docs: DataFrame, min_similarity: float, anchors_per_doubling: float) -> DataFrame:
     if not 0 < min_similarity <= 1 or anchors_per_doubling <= 0:
         raise ValueError("min_similarity must be above 0 and at most 1, and anchors_per_doubling above 0")
     kept = _kept_lines(docs, min_similarity, anchors_per_doubling)
-    rows = one_row_per_key(docs, _document_key()).join(kept, "key", "left")
+    rows, key = docs.select(*_document_key(), F.struct("*").alias("row")), _DOCUMENT[::-1]
+    rows = _first_of_each(rows, key, key).join(kept, key, "left")
     rows = rows.withColumn("lines", F.split("row.text", "\n"))
 
     def numbers_except(numbers: Column) -> Column:
