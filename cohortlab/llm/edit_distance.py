@@ -1,77 +1,93 @@
-"""Whether two strings are within a number of edits, exactly and in DataFrame functions alone.
+"""Whether two strings are within a number of edits, exactly, for many pairs at once.
 
-The edit distance costs the product of the lengths. Most pairs that are worth asking about are spared that.
+Only the diagonals of the distance table that so few edits can reach are computed (Ukkonen, 1985), first
+for a small limit and then for ever larger ones. Distances never fall along a diagonal, so every row
+bounds the result from below and above, and most pairs are settled long before their last row.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable, Iterator
 
-# Long strings are aligned at marks of this many characters, this far apart.
-_MARK, _MARK_SPACING = 10, 24
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+from cohortlab.llm.words import code_points, text_batches
 
-def _distance_up_to(one: Column, other: Column, limit: Column) -> Column:
-    """The edit distance, or null if it exceeds ``limit``."""
-    distance = F.array(F.call_function("levenshtein", one, other, limit))
-    return F.get(F.array_remove(distance, -1), 0)
+_FIRST_LIMIT, _LIMIT_GROWTH = 24, 16
+_ROWS_PER_STEP = 48
+_CELLS_AT_ONCE = 1 << 17
+_PADDING = -1
 
 
-def _shared_length(one: Column, other: Column, end) -> Column:
-    """How many characters two strings share at the ``end`` that ``F.left`` or ``F.right`` cuts, by bisection."""
+def _columns(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The characters at ``places``, a column for each string. Strings that go on alike are no further apart."""
+    return np.where((places >= 0) & (places < lengths), points.take(starts + places, mode="clip"), _PADDING)
 
-    def extend(shared: Column, bit: Column) -> Column:
-        longer = shared + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(end(one, longer) == end(other, longer), longer).otherwise(shared)
 
-    highest_bit = F.floor(F.log2(F.octet_length(one) + 1)).cast("int")
-    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), extend)
+def _within_band(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """``starts`` and ``lengths`` have a row for the shorter string of each pair and one for the longer.
 
-
-def _aligned_distance(one: Column, other: Column, limit: Column) -> Column:
-    """An upper bound of the distance, or null: the sum over the pieces between marks of ``one`` found in ``other``."""
-
-    def state(done: Column, reached: Column, edits: Column) -> Column:
-        return F.struct(done.alias("done"), reached.alias("reached"), edits.alias("edits"))
-
-    def with_pieces(so_far: Column, end: Column, other_end: Column) -> Column:
-        piece = one.substr(so_far.done, end - so_far.done)
-        other_piece = other.substr(so_far.reached, other_end - so_far.reached)
-        edits = F.when(piece == other_piece, 0).otherwise(_distance_up_to(piece, other_piece, limit - so_far.edits))
-        return so_far.edits + edits
-
-    def advance(so_far: Column, mark: Column) -> Column:
-        def up_to(found: Column) -> Column:
-            drift = F.abs((found - so_far.reached) - (mark - so_far.done))
-            fits = (found > 0) & (drift <= limit - so_far.edits)
-            return F.when(fits, state(mark, found, with_pieces(so_far, mark, found))).otherwise(so_far)
-
-        return F.transform(F.array(F.position(one.substr(mark, F.lit(_MARK)), other, so_far.reached)), up_to)[0]
-
-    marks = F.sequence(F.lit(1 + _MARK_SPACING), F.length(one) - _MARK, F.lit(_MARK_SPACING))
-    ends = F.length(one) + 1, F.length(other) + 1
-    return F.aggregate(marks, state(F.lit(1), F.lit(1), F.lit(0)), advance, lambda last: with_pieces(last, *ends))
-
-
-def _is_worth_aligning(one: Column, other: Column) -> Column:
-    """Whether the strings are long, and most of a few marks spread over one occur in the other."""
-    length = F.length(one)
-    marks = (one.substr(F.floor((length - _MARK) * (fifth + 0.5) / 5), F.lit(_MARK)) for fifth in range(5))
-    return (length > 3 * _MARK_SPACING) & (sum(other.contains(mark).cast("int") for mark in marks) >= 3)
-
-
-def within_edits(pairs: DataFrame) -> DataFrame:
-    """The other columns of the rows whose strings ``one`` and ``other`` differ by at most ``allowed`` edits.
-
-    What both begin and end with is cut off first, which leaves the distance as it is. Short rests settle
-    the matter, as does a cheap alignment that stays within the limit. Only the other pairs get the full
-    computation, which stops as soon as it exceeds the limit.
+    The odd and the even diagonals advance in turn, as each needs only the other's latest distances.
     """
-    one, other, allowed = F.col("one"), F.col("other"), F.col("allowed")
-    for end, opposite in ((F.left, F.right), (F.right, F.left)):
-        # Unlike a projection, a generator keeps the optimiser from copying its input into every use.
-        pairs = pairs.withColumn("shared", F.explode_outer(F.array(_shared_length(one, other, end))))
-        rests = (opposite(name, F.length(name) - F.col("shared")).alias(name) for name in ("one", "other"))
-        pairs = pairs.select(*pairs.drop("one", "other", "shared").columns, F.inline_outer(F.array(F.struct(*rests))))
-    is_short = F.greatest(F.length(one), F.length(other)) <= allowed
-    aligns = _is_worth_aligning(one, other) & F.isnotnull(_aligned_distance(one, other, allowed))
-    return pairs.where(is_short | aligns | F.isnotnull(_distance_up_to(one, other, allowed))).drop(one, other, allowed)
+    gaps = lengths[1] - lengths[0]
+    below = (limits - gaps + 3) // 4
+    half = int((below + (limits + gaps) // 4).max()) + 1
+    costs = np.abs(np.arange(2 * half)[:, None] - 2 * below).astype(np.int16 if half < 1 << 12 else np.int32)
+    within, pairs, row = np.zeros(len(limits), bool), np.arange(len(limits)), 0
+    while len(pairs):
+        reach, even, odd = np.arange(row, row + half + _ROWS_PER_STEP)[:, None], costs[0::2].copy(), costs[1::2].copy()
+        shorter = _columns(points, starts[0, pairs], lengths[0, pairs], reach[::-1] - half + below[pairs])
+        longer = _columns(points, starts[1, pairs], lengths[1, pairs], reach - below[pairs])
+        for step in range(_ROWS_PER_STEP):
+            letters, back = longer[step : step + half], _ROWS_PER_STEP - step
+            _advance(odd, shorter[back : back + half] != letters, even + 1, slice(None, -1), slice(1, None))
+            _advance(even, shorter[back - 1 : back - 1 + half] != letters, odd + 1, slice(1, None), slice(None, -1))
+        costs[0::2], costs[1::2], row = even, odd, row + _ROWS_PER_STEP
+
+        at_least = costs[(gaps + 2 * below)[pairs], np.arange(len(pairs))]
+        rows_left = (lengths[0] + (gaps + 1) // 2 - row)[pairs].clip(0)
+        within[pairs] = at_least + rows_left <= limits[pairs]
+        is_open = ~within[pairs] & (at_least <= limits[pairs])
+        pairs, costs = pairs[is_open], costs.compress(is_open, axis=1)
+    return within
+
+
+def _advance(costs: np.ndarray, differs: np.ndarray, sideways: np.ndarray, own: slice, neighbours: slice) -> None:
+    costs += differs.view(np.int8)
+    np.minimum(costs, sideways, out=costs)
+    np.minimum(costs[own], sideways[neighbours], out=costs[own])
+
+
+def are_within_edits(one: pa.Array, other: pa.Array, allowed: np.ndarray) -> np.ndarray:
+    texts = code_points(pa.concat_arrays([one, other]))
+    rows = np.arange(texts.n_rows).reshape(2, -1)
+    rows = np.take_along_axis(rows, texts.lengths[rows].argsort(axis=0), axis=0)
+    starts, lengths = texts.bounds[rows], texts.lengths[rows]
+    within, tried, limit = lengths[1] <= allowed, -1, _FIRST_LIMIT
+    while tried < allowed.max(initial=0):
+        limits = np.minimum(allowed, limit)
+        pairs = np.flatnonzero(~within & (allowed > tried) & (lengths[1] - lengths[0] <= limits))
+        pairs = pairs[np.lexsort((-lengths[0, pairs], -limits[pairs]))]
+        while len(pairs):
+            some, pairs = np.split(pairs, [_CELLS_AT_ONCE // (limits[pairs[0]] + 1) + 1])
+            within[some] = _within_band(texts.values, starts[:, some], lengths[:, some], limits[some])
+        tried, limit = limit, limit * _LIMIT_GROWTH
+    return within
+
+
+def allowed_edits(longer: np.ndarray, min_similarity: float) -> np.ndarray:
+    return (longer * (1 - min_similarity) + 5e-7).astype(np.int64)
+
+
+def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The other columns of the rows whose ``text`` and ``other`` differ by ``1 - min_similarity`` of the longer at most."""
+    compared = ["text", "other"]
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            texts = [batch[name] for name in compared]
+            allowed = allowed_edits(np.maximum(*map(pc.utf8_length, texts)), min_similarity)
+            yield batch.drop_columns(compared).filter(are_within_edits(*texts, allowed))
+
+    return pairs.mapInArrow(verify, pairs.drop(*compared).schema)

@@ -1,4 +1,4 @@
-"""Removal of repeated and nearly repeated lines across a corpus, in DataFrame functions alone.
+"""Removal of repeated and nearly repeated lines across a corpus.
 
 The distinct normalised lines are joined on the blocks of their SimHashes. Lines that meet there link if
 their edit similarity confirms it, and each connected group keeps only its first occurrence.
@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.components import component_roots
-from cohortlab.llm.edit_distance import within_edits
-from cohortlab.llm.line_fingerprints import ANCHORS_PER_DOUBLING, allowed_edits, candidate_pairs
+from cohortlab.llm.edit_distance import similar_pairs
+from cohortlab.llm.line_fingerprints import ANCHORS_PER_DOUBLING, candidate_pairs
 from cohortlab.operators.skew import broadcast_if_small
 from cohortlab.workspace import Scratch, materialize_table
 
@@ -49,18 +49,15 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs whose edit distance is at most ``1 - min_similarity`` of the longer line."""
     texts = lines.select("line_id", "line")
-    pairs = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-    allowed = allowed_edits(F.greatest(F.length("one"), F.length("other")), min_similarity)
-    return within_edits(pairs.withColumn("allowed", allowed))
+    return similar_pairs(pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "other"), "b"), min_similarity)
 
 
 def _kept_lines(docs: DataFrame, min_similarity: float, anchors_per_doubling: float) -> DataFrame:
     """For each document that has any, the numbers of the lines that come first in their groups."""
     with Scratch() as scratch:
         lines = scratch.table(distinct_lines(docs)).where(F.col("line_id") != F.xxhash64(F.lit("")))
-        pairs = candidate_pairs(lines, min_similarity, scratch, anchors_per_doubling)
+        pairs = scratch.table(candidate_pairs(lines, min_similarity, scratch, anchors_per_doubling))
         roots = component_roots(_links(pairs, lines, min_similarity), scratch)
         members = roots.union(roots.select("root", "root").distinct()).toDF("line_id", "root")
         linked = scratch.table(lines.drop("line").join(broadcast_if_small(members), "line_id"))

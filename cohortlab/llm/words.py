@@ -125,6 +125,11 @@ def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
             yield batch.slice(start, stop - start)
 
 
+def code_points(texts: pa.Array) -> Ragged:
+    points = Ragged.of_binary(texts).values.tobytes().decode().encode("utf-32-le")
+    return Ragged.of_lengths(np.frombuffer(points, "<i4"), pc.utf8_length(texts).to_numpy())
+
+
 def spaced_bytes(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     """The UTF-8 bytes of each text and one space, so that no word runs on into the next text."""
     return Ragged.of_binary(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
