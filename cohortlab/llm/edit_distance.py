@@ -77,11 +77,12 @@ def are_within_edits(one: pa.Array, other: pa.Array, allowed: np.ndarray) -> np.
 
 
 def allowed_edits(longer: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Edit similarity is 1 less the edits per character of the ``longer`` string."""
     return (longer * (1 - min_similarity) + 5e-7).astype(np.int64)
 
 
 def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The other columns of the rows whose ``text`` and ``other`` differ by ``1 - min_similarity`` of the longer at most."""
+    """The other columns of the rows whose ``text`` and ``other`` have at least that edit similarity."""
     compared = ["text", "other"]
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

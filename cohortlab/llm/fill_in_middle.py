@@ -97,7 +97,8 @@ class FillInMiddle:
         cuts = [_remainder(batch[name], pc.add(n_units, 1)) for name in ("one_cut", "other_cut")]
         prefix, middle, suffix = _pieces(units, pc.min_element_wise(*cuts), pc.max_element_wise(*cuts))
 
-        is_plain = pc.or_(pc.equal(n_units, 0), pc.greater_equal(_remainder(batch["transform_draw"], 100), self.percent))
+        is_spared = pc.greater_equal(_remainder(batch["transform_draw"], 100), self.percent)
+        is_plain = pc.or_(pc.equal(n_units, 0), is_spared)
         for mark in marks:
             is_plain = pc.or_(is_plain, pc.match_substring(texts, mark))
         cases = pc.make_struct(is_plain, pc.less(_remainder(batch["form_draw"], 100), self.spm_percent))

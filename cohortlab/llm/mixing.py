@@ -26,6 +26,8 @@ MAX_EPOCHS = 3
 # The column in which mixed documents say where their pieces go.
 PLACES = "mix_places"
 
+_PLACE_FIELDS = "shard", "slot", "offset", "skipped", "length"
+_PLACES_TYPE = f"array<struct<{','.join(f'{name}:bigint' for name in _PLACE_FIELDS)}>>"
 _SWAP_STEPS = 48
 _TICKETS_PER_CELL = 64
 
@@ -231,13 +233,14 @@ class Mixture:
         """The mix in the columns of the documents: a row for every pass that takes tokens of a document.
 
         A document taken whole is unchanged. Of any other, ``text`` holds the stretches that were taken. One
-        more column, ``mix_places``, replaces any of that name. It lists the ``shard``, ``slot``, ``offset`` and
-        ``length`` of the text's pieces, so that ``placed_pieces`` can bring a stored mix back into its order.
+        more column, ``mix_places``, replaces any of that name. It lists where each piece of the text lies
+        in the mix and in the text, so that ``placed_pieces`` can bring a stored mix back into its order.
         """
-        stretch = F.struct("first", "shard", "slot", "offset", "length")
-        stretches = F.sort_array(F.collect_list(stretch)).alias("stretches")
+        one_pass = "key", "start", "size", "epoch"
+        skipped = F.sum("length").over(Window.partitionBy(*one_pass).orderBy("first")) - F.col("length")
+        stretches = F.sort_array(F.collect_list(F.struct("first", *_PLACE_FIELDS))).alias("stretches")
         whole = (F.sum("length") == F.col("size")).alias("whole")
-        passes = self.spans().groupBy("key", "start", "size", "epoch").agg(stretches, whole)
+        passes = self.spans().withColumn("skipped", skipped).groupBy(*one_pass).agg(stretches, whole)
 
         def cut(words: Column) -> Column:
             taken = F.transform("stretches", lambda each: F.slice(words, each["first"] + 1, each["length"]))
@@ -247,22 +250,24 @@ class Mixture:
         words = F.array(F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0))
         text = F.when(F.col("whole"), F.col("row.text")).otherwise(F.transform(words, cut)[0])
         rows = one_row_per_key(self.docs, _row_key()).join(passes, "key")
-        places = F.transform("stretches", lambda each: each.dropFields("first"))
+        places = F.transform("stretches", lambda each: each.dropFields("first")).cast(_PLACES_TYPE)
         return rows.select(F.col("row").withField("text", text).withField(PLACES, places).alias("row")).select("row.*")
 
 
 def placed_pieces(mixed: DataFrame) -> DataFrame:
     """Cut ``Mixture.documents`` at the ends of its blocks: ``doc_id``, ``shard``, ``slot``, ``offset`` and ``text``.
 
-    A piece keeps the white space after its words, so a document's pieces add up to its text.
+    A piece keeps the white space after its words, so a document's pieces add up to its text. A row without
+    places is one piece of the shard -1, in the order of the ids.
     """
-    lengths = F.col(PLACES)["length"]
-    starts = F.aggregate(lengths, F.array(F.lit(1).cast("long")), lambda sums, n: F.array_append(sums, F.array_max(sums) + n))
+    places = F.col(PLACES) if (PLACES, _PLACES_TYPE) in mixed.dtypes else F.lit(None).cast(_PLACES_TYPE)
+    unplaced = F.array(F.struct(F.lit(-1), "doc_id", F.xxhash64("text"), F.lit(0), F.lit(0))).cast(_PLACES_TYPE)
+    rows = mixed.select("doc_id", "text", F.when(F.size(places) > 0, places).otherwise(unplaced).alias("place"))
 
     def cut(words: Column) -> Column:
-        return F.zip_with(starts, lengths, lambda start, length: F.array_join(F.slice(words, start, length), ""))
+        return F.transform("place", lambda each: F.array_join(F.slice(words, each.skipped + 1, each.length), ""))
 
     words = F.array(F.regexp_extract_all("text", F.lit(f"{SPACE}*{WORD}{SPACE}*"), 0))
-    texts = F.when(F.size(PLACES) > 1, F.slice(F.transform(words, cut)[0], 1, F.size(PLACES))).otherwise(F.array("text"))
-    pieces = mixed.select("doc_id", F.inline_outer(F.arrays_zip(F.col(PLACES), texts.alias("text"))))
-    return pieces.select("doc_id", f"{PLACES}.shard", f"{PLACES}.slot", f"{PLACES}.offset", "text")
+    texts = F.when(F.size("place") > 1, F.transform(words, cut)[0]).otherwise(F.array("text"))
+    pieces = rows.select("doc_id", F.inline_outer(F.arrays_zip("place", texts.alias("text"))))
+    return pieces.select("doc_id", "place.shard", "place.slot", "place.offset", "text")

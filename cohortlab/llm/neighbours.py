@@ -98,7 +98,8 @@ def _start(queries: pa.Table) -> pa.Table:
 def _hop(walks: DataFrame, graph: DataFrame, width: int, copies: int) -> DataFrame:
     def request(batch: Row) -> Iterator[Row]:
         (queries, nodes), (owners, _, distances) = unpacked(batch["wanted"]), unpacked(batch["beams"])
-        vectors, bounds = np.frombuffer(batch["vectors"]).reshape(-1, batch["dimension"]), np.zeros(len(batch["queries"]))
+        vectors = np.frombuffer(batch["vectors"]).reshape(-1, batch["dimension"])
+        bounds = np.zeros(len(vectors))
         np.maximum.at(bounds, owners, distances)
         bounds[np.bincount(owners, minlength=len(bounds)) < width] = np.inf
         for block in blocks_for(batch["batch"], nodes >> SLOT_BITS, [queries, nodes]):
@@ -169,7 +170,8 @@ class NeighbourIndex:
             kinds = F.broadcast(materialize_table(_kinds(distinct, degree, components_per_shard)))
             shard, slot = F.col("first_shard") + F.col("rank") % F.col("n_shards"), F.expr("rank div n_shards")
             placed = distinct.drop("n_nodes").join(kinds, "dimension").withColumn("shard", shard)
-            nodes = materialize_table(placed.select("key", "rank", (F.shiftleft(shard, SLOT_BITS) + slot).alias("node")))
+            node = (F.shiftleft(shard, SLOT_BITS) + slot).alias("node")
+            nodes = materialize_table(placed.select("key", "rank", node))
             schema = placed.select("shard", *Kind._fields).schema.add("vectors", "binary")
             shards = scratch.table(spread(placed, "shard").groupBy("shard").applyInArrow(_as_one_row, schema))
             graph, converged = neighbour_graph(shards, nodes.count(), degree, max_iterations)
@@ -184,8 +186,9 @@ class NeighbourIndex:
 
         def found(batch: Row) -> Iterator[Row]:
             owners, nodes, distances = unpacked(batch["beams"])
-            for query, own in zip(batch["queries"], np.split(np.arange(len(nodes)), np.flatnonzero(opens_run(owners))[1:])):
-                yield {"query": query, "nodes": nodes[own][distances[own] <= distances[own][:n_wanted][-1] * (1 + 1e-9)]}
+            cuts = np.flatnonzero(opens_run(owners))[1:]
+            for query, beam, squares in zip(batch["queries"], np.split(nodes, cuts), np.split(distances, cuts)):
+                yield {"query": query, "nodes": beam[squares <= squares[:n_wanted][-1] * (1 + 1e-9)]}
 
         batch = F.xxhash64("dimension", F.floor(F.col("rank") / math.ceil(BEAM_NODES_PER_BATCH / width)))
         known = _numbered(queries).drop("n_nodes").join(self.kinds, "dimension")

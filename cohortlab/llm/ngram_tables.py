@@ -76,7 +76,7 @@ class _Runs(NamedTuple):
 
     @classmethod
     def of(cls, columns: Sequence[np.ndarray]) -> Self:
-        """A radix sort on digits that leave room for a position, as NumPy sorts values far faster than it ranks them."""
+        """A radix sort on digits that leave room for a position, as NumPy sorts far faster than it ranks."""
         positions = np.arange(len(columns[0]))
         position_bits = len(positions).bit_length()
         digit_bits, digits, filled = 63 - position_bits, [np.zeros_like(positions)], 0
@@ -104,7 +104,9 @@ class _Runs(NamedTuple):
 
     def totals(self, counts: np.ndarray | None) -> np.ndarray:
         starts = np.flatnonzero(self.opens)
-        return np.diff(starts, append=len(self.order)) if counts is None else np.add.reduceat(counts[self.order], starts)
+        if counts is None:
+            return np.diff(starts, append=len(self.order))
+        return np.add.reduceat(counts[self.order], starts)
 
     def ranks(self) -> np.ndarray:
         ranks = np.empty_like(self.order)
@@ -172,7 +174,7 @@ class Layout:
             keys[unsettled] = sequence_keys(words[None, unsettled], keys[unsettled])
         return shard_of(keys, self.n_shards), unsettled
 
-    def _ranges(self) -> list[int]:
+    def hop_ranges(self) -> list[int]:
         """How many shards a block is meant for, on each hop of its way."""
         sizes = itertools.takewhile(lambda size: size < self.n_shards, (FAN_OUT**hop for hop in itertools.count(1)))
         return [1, *sizes][::-1]
@@ -192,7 +194,7 @@ class Layout:
 
             return merge
 
-        sizes = self._ranges()
+        sizes = self.hop_ranges()
         blocks = map_rows(rows, lambda row: dealt(*counted(row), sizes[0]), BLOCKS)
         for size, next_size in itertools.pairwise([*sizes, 1]):
             relayed = blocks.withColumn("relay", F.pmod(F.xxhash64("records"), F.lit(size)))
@@ -230,7 +232,7 @@ class NGramService[Shard]:
         Only a row's distinct n-grams travel, and only the answers come back. The shards are asked in
         waves, each of which frees its shuffle files before the next.
         """
-        layout, size, n_answers = self.layout, self.layout._ranges()[hop], self.n_answers
+        layout, size, n_answers = self.layout, self.layout.hop_ranges()[hop], self.n_answers
         waves = 1 if hop else wave_count(rows.sparkSession, layout.n_shards, MAX_WAVES)
         fields = arrow_fields(schema)
 
@@ -247,7 +249,8 @@ class NGramService[Shard]:
             service = NGramService(layout, in_wave, self.load, self.answer, n_answers, self.copies)
             requests = map_rows(rows, request, BLOCKS)
             with Scratch() as relaying:
-                return scratch.table(service._served(requests) if size == 1 else service._relayed(requests, hop, relaying))
+                replies = service._served(requests) if size == 1 else service._relayed(requests, hop, relaying)
+                return scratch.table(replies)
 
         def finish(asking: pa.Table, replies: pa.Table) -> pa.Table:
             (row,) = asking.to_pylist()
@@ -282,7 +285,7 @@ class NGramService[Shard]:
             parts = np.split(np.stack(answers), ends[:-1], axis=1)
             return (block | {"records": packed(*part)} for block, part in zip(relay["blocks"], parts))
 
-        per_range = self.layout._ranges()[hop] * self.copies
+        per_range = self.layout.hop_ranges()[hop] * self.copies
         relay = F.col("shard") * per_range + F.pmod(F.xxhash64("sender"), F.lit(per_range))
         relays = requests.groupBy(relay.alias("relay")).agg(F.collect_list(F.struct("*")).alias("blocks"))
         return self.lookup(scratch.table(relays), "relay", ask, use, BLOCKS, scratch, hop + 1)

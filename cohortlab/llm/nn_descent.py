@@ -61,7 +61,7 @@ def slots_of(nodes: np.ndarray) -> np.ndarray:
 
 
 def leading(owners: np.ndarray, others: np.ndarray, priorities: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each owner's first ``k`` others by priority, and their ranks. Of a repeated pair the first counts."""
+    """The positions and ranks of each owner's first ``k`` others by priority. A pair counts where it first occurs."""
     owners = np.unique(owners, return_inverse=True)[1]
     chosen = np.unique(owners * (others.max(initial=0) + 1) + others, return_index=True)[1]
     chosen = chosen[np.lexsort((priorities[chosen], owners[chosen]))]

@@ -44,7 +44,12 @@ def blocks_for(sender: int, shards: np.ndarray, records: Sequence[np.ndarray]) -
 
 
 def receive(
-    rows: DataFrame, key: str, blocks: DataFrame, end: str, use: Callable[[Row, list[bytes]], Iterable[Row]], schema: str
+    rows: DataFrame,
+    key: str,
+    blocks: DataFrame,
+    end: str,
+    use: Callable[[Row, list[bytes]], Iterable[Row]],
+    schema: str,
 ) -> DataFrame:
     """What ``use`` makes of each row and the blocks whose ``end`` is its ``key``, in the order of their other ends."""
     fields = arrow_fields(schema)

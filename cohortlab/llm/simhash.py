@@ -65,9 +65,8 @@ def hamming_ball(width: int, radius: int) -> list[int]:
 def _halves(rows: DataFrame, width: int) -> DataFrame:
     """Each row twice: with either half of its ``rest`` as the ``segment``, and the other as the new ``rest``."""
     halves = F.shiftrightunsigned("rest", width), F.col("rest").bitwiseAND((1 << width) - 1)
-    ways = (F.struct(F.lit(side), halves[side], halves[1 - side]).cast("struct<a:int,b:long,c:long>") for side in (0, 1))
-    others = [name for name in rows.columns if name != "rest"]
-    return rows.select(*others, F.inline(F.array(*ways)).alias("side", "segment", "rest"))
+    ways = (F.struct(F.lit(side), halves[side], halves[1 - side]) for side in (0, 1))
+    return rows.select(*rows.drop("rest").columns, F.inline(F.array(*ways)).alias("side", "segment", "rest"))
 
 
 def _inner_bucket(segment: Column) -> Column:
@@ -89,7 +88,9 @@ def _probes(rows: DataFrame, width: int, max_distance: int) -> DataFrame:
     return flipped.select(_inner_bucket(wanted), "fingerprint", "rest", (F.col("radius") - spent).alias("radius"))
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int, scratch: Scratch, max_bucket: int = MAX_BUCKET) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int, scratch: Scratch, max_bucket: int = MAX_BUCKET
+) -> DataFrame:
     """``fingerprint`` and ``other`` for every two distinct values within ``max_distance`` bits, at least once.
 
     ``fingerprints`` is a stored table without repeats. The result reads tables of ``scratch``.

@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that states what two of the queries return, by joining every shingle with its equals."""
+"""Plain DuckDB SQL that states what some of the queries return, in the most direct way."""
 
 JACCARD_CLASSES = r"""
 WITH RECURSIVE worded AS MATERIALIZED (
@@ -57,3 +57,64 @@ FROM postings doc JOIN postings item ON doc.shingle = item.shingle AND item.is_i
 GROUP BY doc.row_no, item.row_no, doc.id, item.id, item.size
 HAVING 100 * count(*) >= 80 * item.size
 """
+
+DIVERGENCE_AUDIT = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT row_no, lang, source, unnest(terms) AS term FROM docs
+), kept AS (
+    SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 30
+), sources AS MATERIALIZED (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, count(row_no)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER of_source AS p,
+           1 + 1000000000 * (sum(n) OVER of_term + 5) // (sum(n) OVER of_lang + 5 * count(*) OVER of_source) AS q
+    FROM counts
+    WINDOW of_source AS (PARTITION BY lang, source), of_term AS (PARTITION BY lang, term),
+           of_lang AS (PARTITION BY lang)
+), findings AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(sum(abs(x.p - y.p)), 0)::BIGINT AS value
+    FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN shares x ON x.lang = a.lang AND x.source = a.source
+    LEFT JOIN shares y ON y.lang = b.lang AND y.source = b.source AND y.term = x.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM findings
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS units, len(units) AS n,
+           [('0x' || sha256(concat('7:', doc_id))[i : i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(units[1 : low], ''), '') AS prefix,
+           coalesce(array_to_string(units[low + 1 : high], ''), '') AS middle,
+           coalesce(array_to_string(units[high + 1 :], ''), '') AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

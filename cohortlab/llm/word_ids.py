@@ -36,7 +36,12 @@ def _hashed_tokens(texts: pa.Array) -> Ragged:
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, TEXT_BYTES_PER_CHUNK):
-        yield pa.record_batch(pa.array(_hashed_tokens(batch["text"]).values).value_counts().flatten(), ["word", "count"])
+        counts = pa.array(_hashed_tokens(batch["text"]).values).value_counts()
+        yield pa.record_batch(counts.flatten(), ["word", "count"])
+
+
+def _one_list(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
 
 
 def tokens_of(chunk: dict) -> Ragged:
@@ -105,9 +110,16 @@ class WordIds:
                 coded = pa.array(np.append(common.value, tokens.values)).dictionary_encode()
                 codes = coded.indices.to_numpy()[n_common:]
                 codes = codes + np.where(codes < n_common, START + 1, COMMON_IDS - n_common)
-                lists = (pa.ListArray.from_arrays([0, len(each)], each) for each in (batch[0], coded.dictionary[n_common:]))
-                row = [chunk], next(lists), [len(codes)], [packed(tokens.lengths)], [packed(codes)], next(lists)
-                yield pa.record_batch(list(row), ["chunk", "doc_id", "n_tokens", "lengths", "codes", "rare"])
+                yield pa.record_batch(
+                    {
+                        "chunk": [chunk],
+                        "doc_id": _one_list(batch["doc_id"]),
+                        "n_tokens": [len(codes)],
+                        "lengths": [packed(tokens.lengths)],
+                        "codes": [packed(codes)],
+                        "rare": _one_list(coded.dictionary[n_common:]),
+                    }
+                )
 
         with Scratch() as drafting:
             drafts = drafting.table(texts.select("doc_id", "text").mapInArrow(encode, _CHUNKS))

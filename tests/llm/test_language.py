@@ -96,11 +96,11 @@ def plain_spans(training: list[tuple], text: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("languages_per_group", [128, 1])
-def test_spans_equal_the_best_of_all_labellings_and_a_tie_goes_to_the_first_name(spark, monkeypatch, languages_per_group):
+def test_spans_are_the_best_labelling_and_ties_go_to_the_first_name(spark, monkeypatch, languages_per_group):
     monkeypatch.setattr(language, "LANGUAGES_PER_GROUP", languages_per_group)
     twins = {"aa": "aa", "bb": "bb", "bb again": "bb"}
     training = [(seed, prose(seed, 200, lang), name) for name, lang in twins.items() for seed in range(5)]
-    texts = [f"{prose(seed, seed % 5 + 1)} {prose(seed, seed % 3 + 1, 'bb')} {prose(-seed, seed % 2)}" for seed in range(30)]
+    texts = [f"{prose(at, at % 5 + 1)} {prose(at, at % 3 + 1, 'bb')} {prose(-at, at % 2)}" for at in range(30)]
     found = LanguageIdentifier.train(documents(spark, training)).identify(documents(spark, list(enumerate(texts))))
     expected = [plain_spans(training, text) for text in texts]
     assert {len(spans) for spans in expected} == {1, 2}

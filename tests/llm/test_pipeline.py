@@ -45,3 +45,9 @@ def test_every_stage_takes_effect_and_survives_odd_rows(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
+
+
+def test_documents_that_no_mix_has_placed_are_written_whole(spark, tmp_path):
+    docs = documents(spark, ODD_ROWS).withColumn(PLACES, F.lit("another column of that name"))
+    written = corpus_pipeline.write_tokens(spark, docs, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in written) == Counter(row[0] for row in ODD_ROWS)

@@ -91,7 +91,7 @@ def test_posteriors_equal_those_of_the_joint_normal_model(spark, monkeypatch):
 
 
 def test_held_out_labels_of_the_stored_corpus(spark):
-    docs, labels = (spark.read.parquet(str(stored_tables("sf0.1") / f"{name}.parquet")) for name in ("documents", "labels"))
+    docs, labels = (spark.read.parquet(f"{stored_tables('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
     is_held_out = F.xxhash64("doc_id") % 3 == 0
     judged = quality_scores(docs, labels.where(~is_held_out), "source", "lang").select("doc_id", "keep")
     outcomes = tally(judged.join(labels.where(is_held_out), "doc_id"), "quality", "keep")

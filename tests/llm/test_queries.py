@@ -17,6 +17,7 @@ from cohortlab.llm import queries, statements
 from cohortlab.llm.token_files import tokenizer_file
 from tests.llm.made_up import documents, prose, words_of
 from tests.llm.test_katz import PlainKatz, chatter
+from tests.llm.test_simhash import plain_classes
 from tests.support import assert_close, assert_same_rows, stored_tables
 
 
@@ -39,7 +40,10 @@ def in_fold(docs: pd.DataFrame, folds: int, fold: int) -> np.ndarray:
     return np.array([zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in docs.index])
 
 
-@pytest.mark.parametrize("query", [queries.jaccard_classes, queries.benchmark_contamination])
+@pytest.mark.parametrize(
+    "query",
+    [queries.jaccard_classes, queries.benchmark_contamination, queries.divergence_audit, queries.infilling_examples],
+)
 def test_a_query_returns_what_its_statement_does(spark, folder, query):
     database = duckdb.connect()
     for name in ("documents", "benchmark"):
@@ -57,6 +61,12 @@ def test_classes_come_with_their_number_of_links(spark, tmp_path):
     assert_same_rows(found, [(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 4, 0)])
 
 
+def test_simhash_components(spark, folder, docs):
+    expected = plain_classes(list(docs.text.items()), width=3, max_distance=2)
+    in_hex = [(doc_id, f"{fingerprint % 2**64:016x}", *others) for doc_id, fingerprint, *others in expected]
+    assert_same_rows(queries.simhash_components(spark, str(folder)), in_hex)
+
+
 def test_no_line_is_left_twice(docs, by_document):
     left = Counter(line for text in by_document(queries.fuzzy_line_dedup).text for line in text.splitlines())
     distinct = {line for text in docs.text for line in text.splitlines()}
