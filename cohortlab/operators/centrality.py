@@ -79,7 +79,8 @@ def _sweep_in_tasks(genes: DataFrame, arcs: DataFrame) -> DataFrame:
             totals[0, sources] = (distances >= 0) @ weights
             totals[1, sources] = distances.clip(0) @ weights + (distances >= 0) @ depths
             totals[2] += weights[sources] @ dependencies
-        yield pa.record_batch([ids, *totals], ["gene_id", "module_size", "farness", "through"]).filter(totals.any(axis=0))
+        swept = pa.record_batch([ids, *totals], ["gene_id", "module_size", "farness", "through"])
+        yield swept.filter(totals.any(axis=0))
 
     return spread(genes.sparkSession.range(len(ids))).mapInArrow(sweep, _SWEPT)
 

@@ -16,7 +16,8 @@ def symbol_catalogue(expression_raw: DataFrame) -> DataFrame:
     """
     name = F.concat_ws("|", "gene_id", F.substring_index("gene_key", "|", 1))
     usable = F.when(F.isnotnull("gene_id") & F.isnotnull("expression"), name).alias("name")
-    per_file = parse_lines(expression_raw).select("file", usable).groupBy("file").agg(F.collect_set("name").alias("names"))
+    lines = parse_lines(expression_raw).select("file", usable)
+    per_file = lines.groupBy("file").agg(F.collect_set("name").alias("names"))
     counted = per_file.select(F.explode("names").alias("name")).groupBy("name").agg(F.count("*").alias("files"))
     gene_id, symbol = (F.substring_index("name", "|", side) for side in (1, -1))
     return counted.select(gene_id.cast("int").alias("gene_id"), symbol.alias("symbol"), "files")

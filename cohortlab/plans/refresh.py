@@ -18,11 +18,12 @@ from cohortlab.sources.tables import write_table
 from cohortlab.workspace import cached
 
 
-def _findings(matrix: FeatureMatrix, scores: DataFrame, edge_threshold: float, value: str) -> DataFrame:
-    """A ``kind``, an ``item`` and its ``value`` for each sample, selected gene, edge and holdout prediction."""
+def _findings(matrix: FeatureMatrix, scores: DataFrame, edge_threshold: float, study: str) -> DataFrame:
+    """A ``kind``, an ``item`` and its value for each sample, selected gene, edge and holdout prediction."""
 
     def items(kind: str, rows: DataFrame, item: Column, measure: str) -> DataFrame:
-        return rows.select(F.lit(kind).alias("kind"), item.cast("string").alias("item"), F.col(measure).alias(value))
+        named = rows.select(F.lit(kind), item.cast("string"), measure, F.lit(True))
+        return named.toDF("kind", "item", f"{study}_value", f"in_{study}")
 
     edges = network.network_edges(matrix.selected, network.pair_correlations(matrix), edge_threshold)
     parts = (
@@ -64,8 +65,8 @@ def refresh_study(
     design = Design.holdout(old.vectors)
     old_scores = design.held_out_scores(fit_regression(design, settings.steps, settings.step_size))
 
-    before = _findings(old, old_scores, settings.edge_threshold, "old_value").withColumn("was", F.lit(True))
-    after = _findings(new, written.regression_scores, settings.edge_threshold, "new_value").withColumn("is", F.lit(True))
-    status = F.when(F.isnull("was"), "added").when(F.isnull("is"), "removed").otherwise("kept").alias("status")
+    before = _findings(old, old_scores, settings.edge_threshold, "old")
+    after = _findings(new, written.regression_scores, settings.edge_threshold, "new")
+    status = F.when(F.isnull("in_old"), "added").when(F.isnull("in_new"), "removed").otherwise("kept").alias("status")
     changes = before.join(after, ["kind", "item"], "full").select("kind", "item", status, "old_value", "new_value")
     return write_table(changes, f"{output_folder}/changes")

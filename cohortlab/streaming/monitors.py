@@ -31,7 +31,8 @@ class CohortCounts(StreamJob):
 
     def _recount(self, whole_buckets: DataFrame) -> None:
         # Every form adds a row without a group, so that a bucket in which nobody counts any more is replaced too.
-        members = patient_groups(whole_buckets).unionByName(whole_buckets.select("patient_id"), allowMissingColumns=True)
+        ungrouped = whole_buckets.select("patient_id")
+        members = patient_groups(whole_buckets).unionByName(ungrouped, allowMissingColumns=True)
         groups = members.groupBy("tumor_size", "label", self.store.forms.bucket.alias("bucket"))
         self.counts.overwrite(groups.agg(F.count("label").alias("patients")).hint("rebalance", "bucket"))
         totals = self.counts.read().groupBy("tumor_size", "label").agg(F.sum("patients").alias("patients"))

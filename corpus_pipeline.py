@@ -45,7 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the mix's blocks by shard and slot, and return the place, length and checksum of each piece of a document."""
+    """Write the mix's blocks by shard and slot, and return the place, length and checksum of each piece in them.
+
+    A document has a piece for each block that it lies in. One that the mix has not placed is written whole.
+    """
     return export_mix(docs, folder)
 
 

@@ -55,7 +55,8 @@ def test_a_refresh_equals_a_new_study_of_the_merged_tables_and_replaces_what_a_s
     report = refresh_study(*inputs_of(dataset), *changes, str(output))
     old, new = findings(dataset), findings(merged)
     statuses = {(True, True): "kept", (True, False): "removed", (False, True): "added"}
-    assert_same_rows(report, [(*key, statuses[key in old, key in new], old.get(key), new.get(key)) for key in old | new])
+    expected = [(*key, statuses[key in old, key in new], old.get(key), new.get(key)) for key in old | new]
+    assert_same_rows(report, expected)
 
     facts = merged.stated("cohort_facts")
     assert_same_rows(dataset.spark.read.parquet(str(output / "facts")).select(*facts.schema.names), facts)
@@ -119,7 +120,8 @@ def test_learning_curve(dataset):
 
 
 def test_site_corrected_top_genes(dataset):
-    labels, r = dataset.expected("cohort_samples", "file").label, dataset.expected("gene_label_correlation", "gene_id").r
+    labels = dataset.expected("cohort_samples", "file").label
+    r = dataset.expected("gene_label_correlation", "gene_id").r
     corrected = {
         gene: np.corrcoef(own.corrected, labels[own.file])[0, 1]
         for gene, own in dataset.actual("site_corrected_expression").groupby("gene_id")
@@ -188,11 +190,12 @@ def test_duplicates_are_found_through_many_tables_and_a_crowded_bucket(spark, mo
 
 def test_the_forest_study_scores_every_file_and_writes_its_outputs(messy, tmp_path):
     study = run_forest_study(*inputs_of(messy), str(tmp_path), seed=3, settings=SMALL_FOREST)
-    found, split = study.probabilities.toPandas().set_index("file").sort_index(), messy.expected("patient_kfold_split", "file")
+    found = study.probabilities.toPandas().set_index("file").sort_index()
+    split = messy.expected("patient_kfold_split", "file")
     assert found[["fold", "label"]].equals(split[["fold", "label"]]) and found.probability.between(0, 1).all()
     assert_close(found.auc, [auc(found.label, found.probability)] * len(found))
-    written = read_fold_predictions(messy.spark, str(tmp_path / "predictions"))
-    assert_same_rows(written.select("fold", "label", "score"), study.probabilities.select("fold", "label", "probability"))
+    written = read_fold_predictions(messy.spark, str(tmp_path / "predictions")).select("fold", "label", "score")
+    assert_same_rows(written, study.probabilities.select("fold", "label", "probability"))
 
     linear = leak_free_scores(messy)
     scores = {"regression": linear, "forest": found.probability[linear.index]}
