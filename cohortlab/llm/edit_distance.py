@@ -1,8 +1,9 @@
 """Whether two strings are within a number of edits, exactly, for many pairs at once.
 
-Only the diagonals of the distance table that so few edits can reach are computed (Ukkonen, 1985), first
-for a small limit and then for ever larger ones. Distances never fall along a diagonal, so every row
-bounds the result from below and above, and most pairs are settled long before their last row.
+Character counts give a lower bound, and a greedy alignment of long strings an upper one. For the pairs
+in between, only the diagonals of the distance table that so few edits can reach are computed (Ukkonen,
+1985), first for a small limit and then for ever larger ones. Distances never fall along a diagonal, so
+most pairs are settled long before their last row.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,13 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortlab.llm.words import code_points, text_batches
+from cohortlab.llm.words import Ragged, code_points, text_batches
 
-_FIRST_LIMIT, _LIMIT_GROWTH = 24, 16
+_FIRST_LIMIT, _LIMIT_GROWTH = 24, 64
 _ROWS_PER_STEP = 48
 _CELLS_AT_ONCE = 1 << 17
 _PADDING = -1
+_LONG, _MARK = 512, 16
+_KINDS = 128
 
 
 def _columns(points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -59,15 +63,48 @@ def _advance(costs: np.ndarray, differs: np.ndarray, sideways: np.ndarray, own:
     np.minimum(costs[own], sideways[neighbours], out=costs[own])
 
 
+def _unmatched_characters(texts: Ragged) -> np.ndarray:
+    """A lower bound of the distance between each text of the first half and its partner in the second."""
+    counts = np.bincount(texts.owners() * _KINDS + texts.values % _KINDS, minlength=texts.n_rows * _KINDS)
+    surplus = np.subtract(*counts.reshape(2, -1, _KINDS))
+    return (np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))) // 2
+
+
+def _shared_ends(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
+    """How many characters two strings, the shorter first, begin with alike, and how many others they end with."""
+    head = int(np.append(one != other[: len(one)], True).argmax())
+    return head, int(np.append(one[head:][::-1] != other[::-1][: len(one) - head], True).argmax())
+
+
+def _aligns_greedily(one: str, other: str, allowed: int) -> bool:
+    """Whether the strings stay within the limit if all is rewritten between the marks of ``one`` that ``other`` has."""
+    done = reached = 0
+    for start in range(0, len(one) - _MARK, _MARK):
+        found = other.find(one[start : start + _MARK], reached, reached + 2 * (start - done + _MARK))
+        if found >= 0:
+            allowed -= max(start - done, found - reached)
+            done, reached = start + _MARK, found + _MARK
+        if start - done > allowed:
+            return False
+    return max(len(one) - done, len(other) - reached) <= allowed
+
+
 def are_within_edits(one: pa.Array, other: pa.Array, allowed: np.ndarray) -> np.ndarray:
     texts = code_points(pa.concat_arrays([one, other]))
     rows = np.arange(texts.n_rows).reshape(2, -1)
     rows = np.take_along_axis(rows, texts.lengths[rows].argsort(axis=0), axis=0)
     starts, lengths = texts.bounds[rows], texts.lengths[rows]
     within, tried, limit = lengths[1] <= allowed, -1, _FIRST_LIMIT
+    possible = _unmatched_characters(texts) <= allowed
+    for pair in np.flatnonzero(possible & (lengths[0] > _LONG)):
+        within[pair] |= _aligns_greedily(one[pair].as_py(), other[pair].as_py(), int(allowed[pair]))
+        if not within[pair]:
+            head, tail = _shared_ends(*map(texts.row, rows[:, pair]))
+            starts[:, pair] += head
+            lengths[:, pair] -= head + tail
     while tried < allowed.max(initial=0):
         limits = np.minimum(allowed, limit)
-        pairs = np.flatnonzero(~within & (allowed > tried) & (lengths[1] - lengths[0] <= limits))
+        pairs = np.flatnonzero(possible & ~within & (allowed > tried) & (lengths[1] - lengths[0] <= limits))
         pairs = pairs[np.lexsort((-lengths[0, pairs], -limits[pairs]))]
         while len(pairs):
             some, pairs = np.split(pairs, [_CELLS_AT_ONCE // (limits[pairs[0]] + 1) + 1])
@@ -91,4 +128,5 @@ def similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
             allowed = allowed_edits(np.maximum(*map(pc.utf8_length, texts)), min_similarity)
             yield batch.drop_columns(compared).filter(are_within_edits(*texts, allowed))
 
-    return pairs.mapInArrow(verify, pairs.drop(*compared).schema)
+    # A batch takes as many steps as its longest string needs.
+    return pairs.sortWithinPartitions(F.octet_length("text")).mapInArrow(verify, pairs.drop(*compared).schema)
