@@ -4,6 +4,8 @@ The distinct normalised lines are joined on the blocks of their SimHashes. Lines
 their edit similarity confirms it, and each connected group keeps only its first occurrence.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,18 @@ MIN_SIMILARITY = 0.8
 
 _DOCUMENT = ["unnamed", "doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_LETTER_OR_DIGIT = r"[\p{L}\p{M}\p{N}]"
-# Naming a to z first spares most characters the Unicode tables.
-_SEPARATOR = r"[^a-z\p{L}\p{M}\p{N}]"
+_LETTERS_AND_DIGITS = r"\p{L}\p{M}\p{N}"
 
 
 def normalized_line(line: Column) -> Column:
     """The line's runs of letters and digits in lower case, with one space between them."""
-    all_but_a_lone_space = f"{_SEPARATOR}(?:{_SEPARATOR}+|(?<! ))"
-    return F.trim(F.regexp_replace(F.lower(line), all_but_a_lone_space, " "))
+
+    @F.arrow_udf("string")
+    def spaced(lines: pa.Array) -> pa.Array:
+        all_but_a_lone_space = f"[^{_LETTERS_AND_DIGITS}]{{2,}}|[^ {_LETTERS_AND_DIGITS}]"
+        return pc.replace_substring_regex(lines, all_but_a_lone_space, " ")
+
+    return F.trim(spaced(F.lower(line)))
 
 
 def _document_key() -> list[Column]:
@@ -79,7 +84,8 @@ def _deduplicated(docs: DataFrame, min_similarity: float, anchors_per_doubling:
         return F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), numbers)
 
     none = F.array().cast("array<int>")
-    removed = F.filter(numbers_except(F.coalesce("kept", none)), lambda at: F.get("lines", at).rlike(_LETTER_OR_DIGIT))
+    later = numbers_except(F.coalesce("kept", none))
+    removed = F.filter(later, lambda at: F.get("lines", at).rlike(f"[{_LETTERS_AND_DIGITS}]"))
     rows = rows.withColumn("removed", F.coalesce(removed, none))
     remaining = F.array_join(F.transform(numbers_except(F.col("removed")), lambda at: F.get("lines", at)), "\n")
     return rows.withColumn("text", F.when(F.size("removed") > 0, remaining).otherwise(F.col("row.text")))
