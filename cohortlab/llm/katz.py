@@ -139,9 +139,11 @@ def _service(weighted: DataFrame, split: _SplitContexts, layout: Layout, min_cou
     def answer(shard: tuple, grams: np.ndarray) -> Answers:
         ngrams, totals, backoffs = shard
         contexts, found = ngrams.find(grams)
-        is_held = (found != MISSING) & (ngrams.counts[found] >= min_count)
-        backoff = np.where(is_held | (contexts == MISSING), 0.0, backoffs[contexts])
-        return [ngrams.counts[found] * is_held, totals[contexts] * is_held, backoff]
+        counts, backoff = ngrams.counts[found], np.zeros(len(found))
+        is_held = (found != MISSING) & (counts >= min_count)
+        backs_off = np.flatnonzero(~is_held & (contexts != MISSING))
+        backoff[backs_off] = backoffs[contexts[backs_off]]
+        return [counts * is_held, totals[contexts] * is_held, backoff]
 
     return NGramService(layout, weighted.select("shard", "records", "log_backoffs"), load, answer, 3, copies)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.packing import packed, unpacked
-from cohortlab.llm.serving import BLOCKS, Row, arrow_fields, blocks_for, map_rows, reply_to
+from cohortlab.llm.serving import BLOCKS, Row, arrow_fields, blocks_for, first_row, map_rows, reply_to
 from cohortlab.llm.shards import shard_count, shard_of, union_all, wave_count
 from cohortlab.llm.word_ids import START, tokens_of
 from cohortlab.llm.words import GOLDEN, Ragged, mix, opens_run
@@ -133,9 +133,13 @@ class SortedNGrams:
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each n-gram's context and its own, either of which may be ``MISSING``."""
         nodes = np.int64(0)
-        for keys, words in zip(self._levels, grams):
-            contexts, nodes = nodes, positions_in(keys, nodes << _ID_BITS | words)
-        return contexts, nodes
+        for keys, words in zip(self._levels[:-1], grams):
+            nodes = positions_in(keys, nodes << _ID_BITS | words)
+        # Most contexts have a single follower, which needs no search.
+        found, wanted = self.first_followers[nodes], nodes << _ID_BITS | grams[-1]
+        others = np.flatnonzero(self._levels[-1][found] != wanted)
+        found[others] = positions_in(self._levels[-1], wanted[others])
+        return nodes, found
 
 
 @dataclass(frozen=True)
@@ -152,7 +156,8 @@ class Layout:
 
         def sampled_contexts(chunk: Row) -> Iterator[Row]:
             grams = ngrams_of(tokens_of(chunk), order)
-            grams = grams[:, np.random.default_rng(chunk["chunk"]).random(grams.shape[1]) < rate]
+            random, n_places = np.random.default_rng(chunk["chunk"]), grams.shape[1]
+            grams = grams[:, random.choice(n_places, random.binomial(n_places, rate), replace=False)]
             return ({"keys": sequence_keys(grams[:length]).view(np.int64)} for length in range(1, order))
 
         n_shards = shard_count(n_tokens, tokens_per_shard)
@@ -253,7 +258,7 @@ class NGramService[Shard]:
                 return scratch.table(replies)
 
         def finish(asking: pa.Table, replies: pa.Table) -> pa.Table:
-            (row,) = asking.to_pylist()
+            row = first_row(asking)
             grams = ask(row)
             shards = layout.place(grams)[0] // size
             runs = _Runs.of([shards, *grams])

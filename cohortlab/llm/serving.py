@@ -26,13 +26,23 @@ def arrow_fields(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def first_row(rows: pa.RecordBatch | pa.Table) -> Row:
+    """As Python values, except that a list of integers without nulls stays one array."""
+
+    def value(cell: pa.Scalar):
+        elements = cell.values if isinstance(cell, pa.ListScalar) else None
+        return elements.to_numpy() if isinstance(elements, pa.Int64Array) and not elements.null_count else cell.as_py()
+
+    return {name: value(rows[name][0]) for name in rows.column_names}
+
+
 def map_rows(rows: DataFrame, function: Callable[[Row], Iterable[Row]], schema: str) -> DataFrame:
     """Apply ``function`` to rows of which each holds megabytes, one at a time."""
     fields = arrow_fields(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 1):
-            yield pa.RecordBatch.from_pylist(list(function(batch.to_pylist()[0])), fields)
+            yield pa.RecordBatch.from_pylist(list(function(first_row(batch))), fields)
 
     return rows.mapInArrow(apply, schema)
 
@@ -56,7 +66,7 @@ def receive(
 
     def apply(row: pa.Table, arrived: pa.Table) -> pa.Table:
         records = arrived.sort_by("other_end")["block"].to_pylist()
-        return pa.Table.from_pylist(list(use(row.to_pylist()[0], records)), fields)
+        return pa.Table.from_pylist(list(use(first_row(row), records)), fields)
 
     (other_end,) = {"sender", "shard"} - {end}
     addressed = blocks.select(end, other_end, "records").toDF("end", "other_end", "block")
@@ -86,7 +96,7 @@ def serve[Shard](
             for start, stop in pairwise([*np.flatnonzero(opens_run(places)), batch.num_rows]):
                 slot, is_request = divmod(places[start], 2)
                 if not is_request:
-                    loaded_slot, shard = slot, load(batch.slice(start, 1).to_pylist()[0])
+                    loaded_slot, shard = slot, load(first_row(batch.slice(start)))
                 elif slot == loaded_slot:
                     yield answer(shard, batch.slice(start, stop - start))
 

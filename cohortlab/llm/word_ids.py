@@ -26,11 +26,14 @@ COMMON_IDS = 1 << 18
 TEXT_BYTES_PER_CHUNK = 8 << 20
 
 _END_HASH = 0
+# Words are hashed in slices of text that stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
 _CHUNKS = "chunk long, doc_id array<long>, n_tokens long, lengths binary, codes binary, rare array<long>"
 
 
 def _hashed_tokens(texts: pa.Array) -> Ragged:
-    words = hashed_words(texts)
+    slices = [hashed_words(some["text"]) for some in text_batches([pa.record_batch({"text": texts})], _CACHED_BYTES)]
+    words = Ragged.of_lengths(*map(np.concatenate, zip(*((each.values, each.lengths) for each in slices))))
     return Ragged.of_lengths(np.insert(words.values.view(np.int64), words.bounds[1:], _END_HASH), words.lengths + 1)
 
 
@@ -47,7 +50,8 @@ def _one_list(values: pa.Array) -> pa.ListArray:
 def tokens_of(chunk: dict) -> Ragged:
     """The ids of each text in a row of ``WordIds.encode``."""
     (codes,), (lengths,) = unpacked(chunk["codes"]), unpacked(chunk["lengths"])
-    return Ragged.of_lengths(np.append(np.arange(COMMON_IDS), np.array(chunk["rare"] or [], np.int64))[codes], lengths)
+    ids = codes if chunk["rare"] is None else np.append(np.arange(COMMON_IDS), chunk["rare"]).take(codes)
+    return Ragged.of_lengths(ids, lengths)
 
 
 class WordCounts(NamedTuple):
@@ -86,7 +90,8 @@ class WordIds:
         counts = texts.select("text").mapInArrow(_word_counts, "word long, count long")
         with Scratch() as scratch:
             words = scratch.table(counts.groupBy("word").agg((-F.sum("count")).alias("rarity")))
-            numbered = with_row_numbers(words, [], ["rarity", "word"], range_bucket(words, ["rarity", "word"]))
+            words = scratch.replace(words, words.withColumn("bucket", range_bucket(words, ["rarity", "word"])))
+            numbered = with_row_numbers(words, [], ["rarity", "word"], F.col("bucket"))
             columns = "word", (F.col("row_no") + START).alias("id"), (-F.col("rarity")).alias("count")
             return cls(materialize_table(numbered.select(*columns)))
 
