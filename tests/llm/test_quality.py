@@ -70,8 +70,8 @@ def test_the_strength_of_each_level_is_recovered(spark):
     assert (prior.mean, prior.host_strength, prior.path_strength) == pytest.approx((0.7, 12, 25), rel=0.1)
 
 
-def test_posteriors_equal_those_of_the_joint_normal_model(spark, monkeypatch):
-    """Text scores are a mean plus a host's, a path's and their own noise, and every posterior is a regression."""
+def test_paths_shrink_towards_the_host_posteriors_of_the_joint_normal_model(spark, monkeypatch):
+    """Text scores are a mean plus a host's, a path's and their own noise, so a host's posterior is a regression."""
     mean, host_strength, path_strength = 0.6, 7.0, 3.0
     monkeypatch.setattr(SitePrior, "estimate", lambda paths: SitePrior(mean, host_strength, path_strength))
     rows = [(seed, text, f"p{seed % 5 % 3}", f"h{seed % 11 % 4}") for seed, text, *_ in mostly_good(range(60))]
@@ -84,8 +84,10 @@ def test_posteriors_equal_those_of_the_joint_normal_model(spark, monkeypatch):
     covariance, deviations = of_sites + np.eye(len(rows)), found.text_score.to_numpy() - mean
     assert_close(found.host_score, mean + of_hosts @ np.linalg.solve(covariance, deviations))
     for at, row in enumerate(found.itertuples()):
-        others = np.arange(len(rows)) != at
-        prior = mean + of_sites[at, others] @ np.linalg.solve(covariance[np.ix_(others, others)], deviations[others])
+        others = (hosts != hosts[at]) | (paths != paths[at])
+        of_host = of_hosts[at, others] @ np.linalg.solve(covariance[np.ix_(others, others)], deviations[others])
+        fellows = deviations[~others & (np.arange(len(rows)) != at)]
+        prior = mean + (fellows.sum() + path_strength * of_host) / (len(fellows) + path_strength)
         good, bad = prior * row.text_score / 15, (1 - prior) * (1 - row.text_score) / 5
         assert_close([row.path_score, row.quality], [prior, good / (good + bad)])
 
