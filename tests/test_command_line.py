@@ -97,3 +97,13 @@ def test_any_listed_query_can_be_stored(spark, messy, tmp_path, capsys):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     main(["query", "clinical_clean", *options(data_dir=messy.folder, output=tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == messy.stated("clinical_clean").num_rows
+
+
+@pytest.mark.parametrize(
+    ("command", "tables"), [("risks", {"risks", "unscored_patients"}), ("candidates", {"candidates", "symbols"})]
+)
+def test_a_report_from_text_inputs_replaces_an_earlier_one(spark, inputs, tmp_path, command, tables):
+    spark.range(3).write.parquet(str(tmp_path / command))
+    main([command, *options(**inputs, output=tmp_path, genes=4)])
+    assert {folder.name for folder in tmp_path.iterdir()} == tables
+    assert spark.read.parquet(str(tmp_path / command)).count() == {"risks": 40 * 5, "candidates": 4}[command]
