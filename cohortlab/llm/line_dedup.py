@@ -1,7 +1,8 @@
 """Removal of repeated and nearly repeated lines across a corpus.
 
 The distinct normalised lines are joined on the blocks of their SimHashes. Lines that meet there link if
-their edit similarity confirms it, and each connected group keeps only its first occurrence.
+their edit similarity confirms it, and each connected group keeps only its first occurrence. The work on
+single characters runs in Arrow batches: in DataFrame functions alone, the job takes over twice the time.
 """
 
 import pyarrow as pa
