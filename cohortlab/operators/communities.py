@@ -8,7 +8,7 @@ A *division* has a row per trial and ``node`` with its ``strength`` and ``commun
 edges from both ends. Weights are scaled so that all strengths of a trial sum to 1.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.operators.graph import both_directions, degrees, module_ids, with_end_values, with_group_size
@@ -53,9 +53,9 @@ def _sweep(division: DataFrame, arcs: DataFrame, n_rows: int, number: int) -> Da
 def _settle(division: DataFrame, arcs: DataFrame, n_rows: int, scratch: Scratch) -> DataFrame:
     peak, number = 0.0, 0
     while True:
-        gains, total = Observation(), F.sum(F.greatest("gain", F.lit(0.0))).alias("total")
-        division = scratch.table(_sweep(division, arcs, n_rows, number).observe(gains, total))
-        promised = (gains.get["total"] or 0.0) / TRIALS
+        division = scratch.table(_sweep(division, arcs, n_rows, number))
+        # An Observation would save this job, but in Spark 4.1 it breaks later Spark ML classifiers of the session.
+        promised = (division.where(F.col("gain") > 0).agg(F.sum("gain")).first()[0] or 0.0) / TRIALS
         peak, number = max(peak, promised), number + 1
         if promised <= min(_NEGLIGIBLE_GAIN, _NEGLIGIBLE_SHARE * peak):
             return division
@@ -113,7 +113,7 @@ def find_communities(edges: DataFrame) -> DataFrame:
         genes = degrees(links).select(trial, F.col("gene_id").alias("node"), "strength")
         alone = scratch.table(genes.withColumn("community", F.col("node")))
         n_rows = alone.count()
-        division = (_divide(alone, arcs, n_rows, scratch) if n_rows else None) or alone
+        division = _divide(alone, arcs, n_rows, scratch) or alone
         best = division.where(F.col("trial") == _best_trial(division, arcs, n_rows))
         members = best.select(F.col("node").alias("gene_id"), "community")
         inner = scratch.table(with_end_values(links, members).where(F.col("community_a") == F.col("community_b")))

@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortlab.operators import ordering, profiles, reduction
+from cohortlab.operators import ordering, profiles, reduction, skew
 from cohortlab.operators.deliveries import top_genes_by_month
 from cohortlab.operators.expression import expression_profiles, expression_values
 from cohortlab.operators.gene_statistics import marker_auc
 from cohortlab.operators.ordering import range_bucket, with_row_numbers, with_running_minimum
 from cohortlab.operators.profiles import Packing, combine_locally, keep_genes, merge_pieces, unpack
-from cohortlab.operators.skew import salted_lookup
+from cohortlab.operators.skew import salted_lookup, sized_lookup
 from cohortlab.queries.inputs import load_cohort
 from cohortlab.sources.expression_folder import write_expression_folder
 from cohortlab.sources.tables import local_table
@@ -120,6 +120,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, crowded, how):
     assert_same_rows(salted_lookup(crowded, names, "group", "id", how), crowded.join(names, "group", how))
 
 
+def test_a_sized_lookup_equals_a_plain_join(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
+    rows = spark.range(300).withColumn("key", F.least(F.col("id") % 30, F.lit(20)))
+    sizes = rows.groupBy("key").count()
+    assert_same_rows(sized_lookup(rows, sizes, "key", "count"), rows.join(sizes, "key"))
+
+
 def test_tree_reduce_merges_in_several_levels(spark, monkeypatch):
     monkeypatch.setattr(reduction, "FAN_IN", 2)
     numbers = spark.range(0, 1000, 1, 9)
