@@ -145,6 +145,17 @@ def test_the_result_equals_that_of_all_pairs_also_in_waves_and_split_buckets(spa
     assert tally(deduplicated, "doc_id", "text") == Counter(plain_dedup(rows))
 
 
+@pytest.mark.parametrize("limits", [{}, {"LINES_PER_SHARD": 50, "ENTRIES_PER_BUCKET": 16, "ENTRIES_PER_TILE": 40}])
+def test_partners_that_lie_far_apart_in_crowded_buckets_are_found(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(line_fingerprints, name, limit)
+    # All lines share both ends. Two edits leave no five characters of a middle intact, so its own anchors are lost.
+    middles = ["".join(random.Random(seed).choices(string.ascii_lowercase, k=6)) for seed in range(150)]
+    lines = [f"open{each}shut" for middle in middles for each in (middle, f"0{middle[1:5]}1")]
+    rows = list(enumerate(lines))
+    assert tally(drop_repeated_lines(documents(spark, rows)), "doc_id", "text") == Counter(plain_dedup(rows))
+
+
 def test_recall_against_edit_similarity_alone(spark):
     lines = []
     for seed in range(40):
