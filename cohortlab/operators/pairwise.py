@@ -226,7 +226,7 @@ def _stripes(tile: int, product: int, pairs: np.ndarray, moments: np.ndarray) ->
 
 def _merge_stripes(stripes: DataFrame, limits: Limits) -> DataFrame:
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
+        parts = (part for batch in in_slices(batches, 1) for part in batch.to_pylist())
         for (tile, _, pairs), run in itertools.groupby(parts, itemgetter("tile", "stripe", "pairs")):
             moments = functools.reduce(merge_moments, (np.frombuffer(part["moments"]).reshape(6, -1) for part in run))
             yield _results(tile, np.frombuffer(pairs, np.int32).reshape(2, -1), moments, limits)

@@ -1,15 +1,21 @@
 """What single tasks do with large input: when they answer, and how much they hold. All profiles are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import as_lists
 from cohortlab.models.linear import Scaling
+from cohortlab.operators import coexpression
 from cohortlab.operators.matrix import flatten
+from cohortlab.operators.panel import GenePanel
 from cohortlab.operators.profiles import LOWEST_PER_FILE, combine_locally, keep_genes, merge_within_partitions
 from cohortlab.sources.tables import local_table
 from cohortlab.workspace import materialize
+from tests.made_up import profiles_of
 from tests.support import assert_same_rows
 
 GENES = 400
@@ -52,3 +58,24 @@ def test_flattening_scales_each_vector_once(spark, capsys):
     entries.explain()
     assert capsys.readouterr().out.count("lambdafunction") == 1
     assert_same_rows(entries, [(1, 1.0), (2, 0.0)])
+
+
+def test_a_task_works_on_a_large_batch_in_less_memory_than_the_batch_takes(task):
+    batch, files = pieces_of(range(10_000)), 0
+    tracemalloc.start()
+    try:
+        for result in task(iter([batch])):
+            assert result.equals(batch.slice(files, result.num_rows))
+            files += result.num_rows
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert files == 10_000 and peak < batch.nbytes
+
+
+def test_dense_chunks_of_a_narrow_panel_do_not_grow_with_the_files(spark):
+    def largest_chunk(files: int) -> int:
+        profiles = profiles_of(spark, np.random.default_rng(0).random((files, 3))).coalesce(1)
+        return coexpression._chunks(profiles, GenePanel.of(profiles), 3).agg(F.max(F.length("values"))).first()[0]
+
+    assert largest_chunk(4000) == largest_chunk(1000)
