@@ -161,3 +161,15 @@ def test_a_stop_while_buckets_are_replaced_loses_no_row(spark, tmp_path, monkeyp
         stopped.upsert(local_table(spark, [(2, 1), (3, 1)], schema))
     assert not list(tmp_path.glob("rows/*=*"))
     assert_same_rows(BucketedTable(spark, str(tmp_path), schema, "key").read(), [(1, 0), (2, 1), (3, 1)])
+
+
+def test_small_gene_files_share_tasks_whatever_the_session_counts_for_opening_one(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    expected = [(f"{number}{ENDING}", "|1", float(number)) for number in range(100 * cores)]
+    for name, gene_key, count in expected:
+        (tmp_path / name).write_text(f"gene_id\tnormalized_count\n{gene_key}\t{count}\n")
+    lines = read_expression_folder(session, str(tmp_path))
+    assert lines.rdd.getNumPartitions() <= cores + 1
+    assert lines.sparkSession is session and session.conf.get("spark.sql.files.openCostInBytes") == "4m"
+    assert_same_rows(lines, expected)
