@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortlab.llm import edit_distance as edit_distances
-from cohortlab.llm import line_fingerprints
+from cohortlab.llm import line_dedup, line_fingerprints
 from cohortlab.llm.line_dedup import drop_repeated_lines, line_dedup_report
 from cohortlab.llm.line_fingerprints import block_entries, candidate_pairs
 from cohortlab.llm.words import GOLDEN, mix
@@ -156,6 +156,33 @@ def test_partners_that_lie_far_apart_in_crowded_buckets_are_found(spark, monkeyp
     assert tally(drop_repeated_lines(documents(spark, rows)), "doc_id", "text") == Counter(plain_dedup(rows))
 
 
+def test_pairs_are_confirmed_in_waves_of_bounded_size_and_none_is_lost(spark, monkeypatch):
+    wave_size, sent = 400_000, []
+
+    def measured(pairs, min_similarity):
+        sent.append(pairs.agg(F.sum(F.length("text"))).first()[0] or 0)
+        return edit_distances.similar_pairs(pairs, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "MIN_WAVE_SIZE", wave_size)
+    monkeypatch.setattr(line_dedup, "similar_pairs", measured)
+    # Short lines with shared ends make many pairs, and a family of long lines makes heavy ones.
+    middles = ["".join(random.Random(seed).choices(string.ascii_lowercase, k=6)) for seed in range(70)]
+    lines = [f"open{each}shut" for middle in middles for each in (middle, f"0{middle[1:5]}1")]
+    rows = list(enumerate(lines + [edited(prose(0, 700), seed, 2) for seed in range(24)]))
+    assert tally(drop_repeated_lines(documents(spark, rows)), "doc_id", "text") == Counter(plain_dedup(rows))
+    assert max(sent) < 1.25 * wave_size < sum(sent)
+
+
+def test_the_waves_of_a_crowded_bucket_are_bounded_and_hold_all_its_pairs(spark):
+    alike = {"key": 1, "rest": 0, "length": 20, "first": 4, "last": 4, "tiles": 3, "seeks": True}
+    columns = (F.lit(value).alias(name) for name, value in alike.items())
+    entries = spark.range(600).select(F.col("id").alias("line_id"), F.col("id").alias("root"), *columns)
+    waves = [pairs.toArrow() for pairs in line_fingerprints.remaining_pairs(entries, 0.8, 50_000)]
+    assert max(map(len, waves)) < 75_000
+    found = sorted(pair for wave in waves for pair in zip(wave["a"].to_pylist(), wave["b"].to_pylist()))
+    assert found == list(itertools.combinations(range(600), 2))
+
+
 def test_recall_against_edit_similarity_alone(spark):
     lines = []
     for seed in range(40):
