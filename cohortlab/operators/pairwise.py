@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.arrays import in_slices
 from cohortlab.functions.pair_moments import block_moments, correlation_of, listed_moments, merge_moments, weighted
-from cohortlab.functions.spooling import spooled
+from cohortlab.functions.spooling import map_in_small_batches
 from cohortlab.operators.skew import broadcast_if_small
 
 BLOCK_WIDTH = 1024
@@ -108,7 +108,7 @@ def tile_chunks(
         for batch in in_slices(batches, rows_per_slice):
             yield from itertools.starmap(_chunk, enumerate(cut(batch)))
 
-    return rows.mapInArrow(spooled(to_chunks), _CHUNK_SCHEMA).withColumn("weight", F.lit(weight))
+    return map_in_small_batches(rows, to_chunks, _CHUNK_SCHEMA).withColumn("weight", F.lit(weight))
 
 
 def _lane_count(chunks: DataFrame, tiles: int) -> int:

@@ -13,11 +13,13 @@ from cohortlab.operators import coexpression
 from cohortlab.operators.matrix import flatten
 from cohortlab.operators.panel import GenePanel
 from cohortlab.operators.profiles import LOWEST_PER_FILE, combine_locally, keep_genes, merge_within_partitions
+from cohortlab.operators.reduction import tree_reduce
 from cohortlab.sources.tables import local_table
 from cohortlab.workspace import materialize
 from tests.made_up import profiles_of
 from tests.support import assert_same_rows
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 GENES = 400
 STEPS = {
     "combine": combine_locally,
@@ -73,6 +75,30 @@ def test_a_task_works_on_a_large_batch_in_less_memory_than_the_batch_takes(task)
     assert files == 10_000 and peak < batch.nbytes
 
 
+def one_partition(spark, files: int):
+    """Profiles in a session of their own, which no earlier step has touched."""
+    ids = F.sequence(F.lit(0), F.lit(GENES - 1))
+    columns = F.col("id").cast("string"), ids, ids.cast("array<double>")
+    return spark.newSession().range(files, numPartitions=1).select(*columns).toDF("file", "gene_id", "expression")
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_the_profiles_of_a_large_partition_reach_python_in_small_batches(spark, step):
+    def sizes(batches):
+        return (pa.record_batch({"files": [batch.num_rows], "size": [batch.nbytes]}) for batch in batches)
+
+    batches = STEPS[step](one_partition(spark, 4000)).mapInArrow(sizes, "files long, size long").collect()
+    assert sum(batch.files for batch in batches) == 4000
+    assert max(batch.size for batch in batches) < 5 << 20
+
+
+def test_a_reduction_reads_small_batches_unless_the_caller_chose_their_size(spark):
+    assert tree_reduce(one_partition(spark, 4000), lambda batch: batch.nbytes, max) < 5 << 20
+    profiles = one_partition(spark, 4000)
+    profiles.sparkSession.conf.set(BATCH_BYTES, "32m")
+    assert tree_reduce(profiles, len, max) == 4000
+
+
 def test_dense_chunks_of_a_narrow_panel_do_not_grow_with_the_files(spark):
     def largest_chunk(files: int) -> int:
         profiles = profiles_of(spark, np.random.default_rng(0).random((files, 3))).coalesce(1)
