@@ -183,6 +183,36 @@ def test_the_waves_of_a_crowded_bucket_are_bounded_and_hold_all_its_pairs(spark)
     assert found == list(itertools.combinations(range(600), 2))
 
 
+def test_the_pairs_of_a_crowded_bucket_are_compared_without_being_stored(spark, monkeypatch, configure):
+    stored, store = [], Scratch.table
+
+    def counted(scratch, rows):
+        table = store(scratch, rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "table", counted)
+    monkeypatch.setattr(line_fingerprints, "ENTRIES_PER_TILE", 100)
+    # Batches end in the middle of tiles.
+    configure({"execution.arrow.maxRecordsPerBatch": 37})
+    middles = ["".join(random.Random(seed).choices(string.ascii_lowercase, k=6)) for seed in range(150)]
+    rows = list(enumerate(f"open{each}shut" for middle in middles for each in (middle, f"0{middle[1:5]}1")))
+    assert tally(drop_repeated_lines(documents(spark, rows)), "doc_id", "text") == Counter(plain_dedup(rows))
+    assert max(stored) < 20 * len(rows)
+
+
+@pytest.mark.parametrize("n_letters", [4, 255, 256, 600])
+def test_texts_that_are_in_many_pairs_are_compared_exactly(n_letters):
+    letters, texts = [chr(0x4E00 + number) for number in range(n_letters - 1)], []
+    for length in (40, 1020, 1040, 1500):
+        line = "".join(random.Random(length).choices(letters, k=length))
+        texts += [line, *(mistyped(line, length, share) for share in (0.01, 0.19, 0.2, 0.21, 0.22, 0.6))]
+    texts.append("".join(letters))
+    pairs = list(itertools.combinations(range(len(texts)), 2))
+    found = edit_distances.are_similar_rows(pa.array(texts), np.array(pairs).T, 0.8)
+    assert found.tolist() == [are_similar(texts[a], texts[b]) for a, b in pairs]
+
+
 def test_recall_against_edit_similarity_alone(spark):
     lines = []
     for seed in range(40):
