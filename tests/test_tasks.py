@@ -14,6 +14,7 @@ from cohortlab.operators.matrix import flatten
 from cohortlab.operators.panel import GenePanel
 from cohortlab.operators.profiles import LOWEST_PER_FILE, combine_locally, keep_genes, merge_within_partitions
 from cohortlab.operators.reduction import tree_reduce
+from cohortlab.sources import expression_folder
 from cohortlab.sources.tables import local_table
 from cohortlab.workspace import materialize
 from tests.made_up import profiles_of
@@ -99,6 +100,18 @@ def test_a_reduction_reads_small_batches_unless_the_caller_chose_their_size(spar
     assert tree_reduce(profiles, len, max) == 4000
 
 
+def test_a_long_file_is_written_in_small_blocks(spark, monkeypatch, tmp_path):
+    def write_sizes(uri, name, blocks):
+        (tmp_path / name).write_text(" ".join(str(len(block)) for block in blocks))
+
+    monkeypatch.setattr(expression_folder, "_publish", write_sizes)
+    columns = F.concat(F.lit("f"), F.col("id") % 1), F.lpad(F.col("id").cast("string"), 45, "G"), F.lit(1.5)
+    lines = spark.newSession().range(300_000).select(*columns).toDF("file", "gene_key", "normalized_count")
+    assert expression_folder.write_expression_folder(lines, str(tmp_path / "folder")) == 1
+    _, *sizes = map(int, (tmp_path / "f0").read_text().split())
+    assert sum(sizes) == 300_000 * 50 and max(sizes) < 5 << 20
+
+
 def test_dense_chunks_of_a_narrow_panel_do_not_grow_with_the_files(spark):
     def largest_chunk(files: int) -> int:
         profiles = profiles_of(spark, np.random.default_rng(0).random((files, 3))).coalesce(1)
