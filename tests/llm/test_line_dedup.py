@@ -170,7 +170,8 @@ def test_pairs_are_confirmed_in_waves_of_bounded_size_and_none_is_lost(spark, mo
     lines = [f"open{each}shut" for middle in middles for each in (middle, f"0{middle[1:5]}1")]
     rows = list(enumerate(lines + [edited(prose(0, 700), seed, 2) for seed in range(24)]))
     assert tally(drop_repeated_lines(documents(spark, rows)), "doc_id", "text") == Counter(plain_dedup(rows))
-    assert max(sent) < 1.25 * wave_size < sum(sent)
+    # Only neighbours are sent pair by pair; the other pairs of the short lines stay in their tiles.
+    assert max(sent) < wave_size < sum(sent) < 1.25 * wave_size
 
 
 def test_the_waves_of_a_crowded_bucket_are_bounded_and_hold_all_its_pairs(spark):
