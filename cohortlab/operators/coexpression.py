@@ -4,7 +4,7 @@ Both functions read ``profiles`` more than once; pass a materialised table.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from cohortlab.operators.pairwise import (
     Tile,
     correlate_chunks,
     correlate_listed,
+    correlate_rows,
     tile_chunks,
 )
 from cohortlab.operators.panel import GenePanel
@@ -34,10 +35,12 @@ SKETCH_ROWS = 512
 SCREENING_MARGIN = 0.1
 
 
-def _chunks(profiles: DataFrame, panel: GenePanel, block_width: int, weight: float = 1.0) -> DataFrame:
-    def cut(batch: pa.RecordBatch) -> Iterable[Tile]:
-        return AllPairs(len(panel), block_width).tiles(panel.ids, panel.dense(batch))
+def _cutter(panel: GenePanel, block_width: int) -> Callable[[pa.RecordBatch], Iterable[Tile]]:
+    return lambda batch: AllPairs(len(panel), block_width).tiles(panel.ids, panel.dense(batch))
+
 
+def _chunks(profiles: DataFrame, panel: GenePanel, block_width: int, weight: float = 1.0) -> DataFrame:
+    cut = _cutter(panel, block_width)
     return tile_chunks(profiles.select("gene_id", "expression"), cut, panel.rows_per_slice, weight)
 
 
@@ -53,8 +56,9 @@ def coexpression_edges(
     The ``weight`` is Pearson's r over the ``n`` files that hold both genes; nothing is filled in.
     """
     panel = GenePanel.of(profiles)
-    chunks, tiles = _chunks(profiles, panel, block_width), len(AllPairs(len(panel), block_width))
-    return _as_edges(correlate_chunks(chunks, tiles, Limits(MIN_SHARED_FILES, threshold)), threshold)
+    rows, tiles = profiles.select("gene_id", "expression"), len(AllPairs(len(panel), block_width))
+    limits = Limits(MIN_SHARED_FILES, threshold)
+    return _as_edges(correlate_rows(rows, _cutter(panel, block_width), panel.rows_per_slice, tiles, limits), threshold)
 
 
 def _count_sketch(alike: DataFrame, row: Column, files_per_row: float) -> DataFrame:

@@ -103,12 +103,15 @@ def tile_chunks(
 
     ``cut`` turns a slice of rows into its tiles, always in the same order.
     """
+    to_chunks = functools.partial(_cut_chunks, cut, rows_per_slice)
+    return map_in_small_batches(rows, to_chunks, _CHUNK_SCHEMA).withColumn("weight", F.lit(weight))
 
-    def to_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, rows_per_slice):
-            yield from itertools.starmap(_chunk, enumerate(cut(batch)))
 
-    return map_in_small_batches(rows, to_chunks, _CHUNK_SCHEMA).withColumn("weight", F.lit(weight))
+def _cut_chunks(
+    cut: Callable[[pa.RecordBatch], Iterable[Tile]], rows_per_slice: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches, rows_per_slice):
+        yield from itertools.starmap(_chunk, enumerate(cut(batch)))
 
 
 def _lane_count(chunks: DataFrame, tiles: int) -> int:
@@ -138,6 +141,23 @@ def correlate_chunks(chunks: DataFrame, tiles: int, limits: Limits) -> DataFrame
     return _merge_stripes(chunks.mapInArrow(fold_into_stripes, _STRIPE_SCHEMA), limits)
 
 
+def correlate_rows(
+    rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterable[Tile]], rows_per_slice: int, tiles: int, limits: Limits
+) -> DataFrame:
+    """``correlate_chunks`` of the rows' ``tile_chunks``.
+
+    A single tile needs no shuffle, so it is cut and folded in one step: two would each keep a worker on every core.
+    """
+
+    def cut_and_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (chunk.append_column("weight", pa.array([1.0])) for chunk in _cut_chunks(cut, rows_per_slice, batches))
+        return itertools.starmap(_stripes, _fold_chunks(chunks))
+
+    if tiles > 1:
+        return correlate_chunks(tile_chunks(rows, cut, rows_per_slice), tiles, limits)
+    return _merge_stripes(map_in_small_batches(rows, cut_and_fold, _STRIPE_SCHEMA), limits)
+
+
 def correlate_listed(chunks: DataFrame, pairs: DataFrame, tiles: int, limits: Limits) -> DataFrame:
     """The same result for the ``pairs`` alone, a stored result of ``correlate_chunks`` on the same tiles.
 

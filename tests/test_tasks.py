@@ -118,3 +118,12 @@ def test_dense_chunks_of_a_narrow_panel_do_not_grow_with_the_files(spark):
         return coexpression._chunks(profiles, GenePanel.of(profiles), 3).agg(F.max(F.length("values"))).first()[0]
 
     assert largest_chunk(4000) == largest_chunk(1000)
+
+
+def test_the_network_of_a_narrow_panel_takes_one_python_worker_per_task(spark, capsys):
+    values = np.random.default_rng(0).random((5000, 3)).cumsum(axis=1)
+    edges = coexpression.coexpression_edges(materialize(profiles_of(spark, values).coalesce(2)))
+    edges.explain()
+    assert max(stage.count("MapInArrow") for stage in capsys.readouterr().out.split("Exchange")) == 1
+    expected = np.corrcoef(values.T)[np.triu_indices(3, 1)]
+    assert [(edge.n, edge.weight) for edge in sorted(edges.collect())] == [(5000, pytest.approx(r)) for r in expected]
