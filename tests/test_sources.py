@@ -54,6 +54,14 @@ def test_only_gene_files_directly_in_the_folder_are_read(spark, tmp_path, subfol
     assert_same_rows(lines, [(name, 100, 0.5) for name in gene_files])
 
 
+def test_a_session_that_was_given_start_up_settings_too_late_reads_the_folder(spark, tmp_path):
+    session = spark.newSession()
+    # This is what ``getOrCreate`` does with a builder's settings when the session exists already.
+    session._jsparkSession.sessionState().conf().setConfString("spark.executor.memory", "3g")
+    (tmp_path / f"x{ENDING}").write_text("gene_id\tnormalized_count\nA|7\t5000\n")
+    assert_same_rows(usable_lines(read_expression_folder(session, str(tmp_path))), [(f"x{ENDING}", 7, 0.5)])
+
+
 def test_the_expression_writer_stays_inside_its_folder(spark, tmp_path):
     names = ["a.gz", "a.gz", "sub/dir/b", *UNWRITABLE_NAMES]
     lines = [{"file": name, "gene_key": "A\t|1", "normalized_count": 0.1 + 0.2} for name in names]
