@@ -184,6 +184,33 @@ def test_the_waves_of_a_crowded_bucket_are_bounded_and_hold_all_its_pairs(spark)
     assert found == list(itertools.combinations(range(600), 2))
 
 
+@pytest.mark.parametrize("tiles", [1, 2, 7])
+def test_a_wave_copies_texts_only_for_its_own_tiles(spark, monkeypatch, tiles):
+    copied, used, placed, in_tiles = [], [], [], line_fingerprints._in_tiles
+
+    def counted(entries, wave, waves):
+        rows = in_tiles(entries, wave, waves)
+        ids = [row.line_id for row in rows.collect()]
+        copied.append(entries.count())
+        used.append(len(set(ids)))
+        placed.extend(ids)
+        return rows
+
+    monkeypatch.setattr(line_fingerprints, "_in_tiles", counted)
+    # Ten buckets of six similar lines, of which the first two are connected already and do not seek.
+    roots = [at % 10 if at < 20 else at for at in range(60)]
+    rows = [(at % 10 - 5, 0, 12, at, 4, 4, root, tiles, at >= 20) for at, root in enumerate(roots)]
+    numbers = "key", "rest", "length", "line_id", "first", "last", "root", "tiles"
+    entries = local_table(spark, rows, ", ".join([*(f"{name} long" for name in numbers), "seeks boolean"]))
+    lines, copies = numbered(spark, [f"open {at:02d} shut" for at in range(60)]), 20 + 40 * tiles
+    with Scratch() as scratch:
+        links = line_fingerprints.remaining_links(scratch.table(entries), lines, 0.8, 20 * copies, scratch)
+        found = set(map(tuple, links.collect()))
+    assert found == {(a, b) for a, b in itertools.combinations(sorted(set(roots)), 2) if a % 10 == b % 10}
+    assert len(copied) == 3 and len(placed) == copies
+    assert copied == used
+
+
 def test_the_pairs_of_a_crowded_bucket_are_compared_without_being_stored(spark, monkeypatch, configure):
     stored, store = [], Scratch.table
 
